@@ -1,0 +1,65 @@
+"""A folder that holds the input tables as Parquet."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_DOWNLOADS, LANDED_LINES, ROUTE_EDITS, TRAFFIC_FEED
+
+INPUT_TABLES = {
+    table.name: table
+    for table in (BRONZE_TRAFFIC, BRONZE_ROUTES, ROUTE_EDITS, TRAFFIC_FEED, LANDED_LINES, FEED_DOWNLOADS)
+}
+
+# How much input one micro-batch takes, so that a backlog is worked off in steps that can be resumed.
+BYTES_PER_BATCH = 256 * 1024**3
+
+
+@dataclass(frozen=True)
+class DataFolder:
+    """Each table is ``NAME.parquet``, a single file or a folder of files, read by its declared schema."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self, name: str) -> DataFrame:
+        table = INPUT_TABLES[name]
+        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{name}.parquet").select(*table.columns)
+
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """The table's files, and any that are added later, as a stream."""
+        reader = self.spark.readStream.schema(INPUT_TABLES[name].schema).option("maxBytesPerTrigger", bytes_per_batch)
+        # A file stream takes a folder or a pattern but no single file; the braces make a pattern.
+        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+
+    @property
+    def traffic(self) -> DataFrame:
+        """The typed history of readings."""
+        return self.read("traffic")
+
+    @property
+    def routes(self) -> DataFrame:
+        """The supplied route list."""
+        return self.read("routes")
+
+    @property
+    def route_edits(self) -> DataFrame:
+        """Changes sent for the route list."""
+        return self.read("route_edits")
+
+    @property
+    def feed(self) -> DataFrame:
+        """The collectors' combined feed, split into fields but untyped."""
+        return self.read("traffic_feed")
+
+    @property
+    def landed_lines(self) -> DataFrame:
+        """The landed CSV files, one row per line."""
+        return self.read("landed_lines")
+
+    @property
+    def downloads(self) -> DataFrame:
+        """The collectors' HTTP answers."""
+        return self.read("feed_downloads")
