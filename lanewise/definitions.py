@@ -1,17 +1,29 @@
 """Plain SQL statements of what the queries return.
 
-Each package keeps them in its ``sql`` folder, one file per query function, in DuckDB's dialect over
-the input tables. They are written for clarity and not for scale, and the tests hold every query to its statement.
+Each package keeps them in its ``sql`` folder, one file per query function, in DuckDB's dialect. They
+read the input tables and the shared views of ``lanewise/sql``. They are written for clarity and not
+for scale, and the tests hold every query to its statement.
 """
 
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
+# Each may read the ones before it.
+_SHARED_VIEWS = ("dated_feed", "typed_feed", "landed_records", "typed_landed", "download_records", "route_details")
+
 
 def sql_definition(query: Callable) -> str | None:
     """The SQL statement of a query function's result; None if the result is not fixed, as for a model."""
     path = files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.is_file() else None
+    if not path.is_file():
+        return None
+    statement = path.read_text(encoding="utf-8")
+    for view in reversed(_SHARED_VIEWS):
+        if re.search(rf"\b{view}\b", statement):
+            definition = (files(__package__) / "sql" / f"{view}.sql").read_text(encoding="utf-8")
+            statement = f"WITH {view} AS (\n{definition})\nSELECT * FROM (\n{statement})\n"
+    return statement

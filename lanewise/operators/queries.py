@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.errors import EmptyBatchError
 from lanewise.operators import routes, rows, summaries
 from lanewise.schemas import SILVER_ROUTES
 from lanewise.sources.data_folder import DataFolder
@@ -46,10 +47,14 @@ def filter_batch_date(spark: SparkSession, data_dir: str, day: dt.date = BATCH_D
     return rows.filter_days(DataFolder(spark, data_dir).feed, day, day)
 
 
-def require_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's dated readings, typed; fails if the feed has none."""
-    dated = rows.dated_readings(DataFolder(spark, data_dir).feed)
-    return rows.with_time_text(rows.require_non_empty(dated, "the feed"))
+def require_non_empty(spark: SparkSession, data_dir: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """One day's feed rows, typed, after a check that there are any; an empty day is logged as an error."""
+    batch = rows.filter_days(DataFolder(spark, data_dir).feed, day, day)
+    try:
+        rows.require_non_empty(batch, f"the batch of {day}")
+    except EmptyBatchError as error:
+        log.error("%s", error)
+    return rows.with_time_text(rows.apply_types(batch))
 
 
 def drop_weather_columns(spark: SparkSession, data_dir: str) -> DataFrame:
