@@ -1,0 +1,184 @@
+"""Run the warehouse's jobs and the ready-made queries from a shell or a scheduler."""
+
+from __future__ import annotations
+
+import argparse
+import datetime as dt
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lanewise.errors import FeedRefusedError, LoadError, MissingTableError
+from lanewise.maintenance.compaction import compact
+from lanewise.operators.rows import filter_days, preview
+from lanewise.plans import audit, bronze, gold, landing, nightly, silver
+from lanewise.plans.warehouse import LAYER_TABLES, Warehouse
+from lanewise.registry import all_queries
+from lanewise.sinks.jdbc import DatabaseLayer
+from lanewise.sinks.layer import Layer
+from lanewise.sources import Source, feeds
+from lanewise.sources.jdbc import Database
+
+_SHOWN_ROWS = 50
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and print its report. The exit status is 1 if a feed or a load was refused."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        report = args.command(args)
+    except (FeedRefusedError, LoadError, MissingTableError) as error:
+        print(f"lanewise: {error}", file=sys.stderr)
+        return 1
+    if isinstance(report, DataFrame):
+        report.show(_SHOWN_ROWS, truncate=False)
+    else:
+        print(json.dumps(report, indent=2, default=str))
+    return 0
+
+
+def _land(args: argparse.Namespace) -> dict:
+    """Land the day before the run date, once."""
+    return asdict(landing.land_daily_batch(_downloads(args), _warehouse(args).landing, args.run_date))
+
+
+def _backfill(args: argparse.Namespace) -> DataFrame:
+    """Land the days of a range that are still missing."""
+    report = landing.backfill(feeds.feed_rows(_downloads(args)), _warehouse(args).landing, args.first, args.last)
+    return report.orderBy("batch_date")
+
+
+def _bronze(args: argparse.Namespace) -> dict[str, int]:
+    """Replace the bronze tables with the route list and all landed days, typed."""
+    sources = bronze.csv_sources(_warehouse(args).landing, args.routes)
+    if args.database:
+        return _layer(args, "bronze").publish(bronze.ingest(_session(args), sources, strict=args.strict))
+    return bronze.load_bronze(sources, _warehouse(args).bronze, strict=args.strict)
+
+
+def _silver(args: argparse.Namespace) -> dict[str, int]:
+    """Rebuild both silver tables from bronze."""
+    return silver.build_silver(_source(args, "bronze"), _layer(args, "silver"))
+
+
+def _gold(args: argparse.Namespace) -> dict[str, int]:
+    """Rebuild both summaries from silver."""
+    return gold.build_gold(_source(args, "silver"), _layer(args, "gold"))
+
+
+def _nightly(args: argparse.Namespace) -> dict:
+    """Land the day before the run date and carry all that is new through to gold; safe to run again."""
+    day = landing.batch_day(args.run_date)
+    return asdict(nightly.run(_warehouse(args), filter_days(feeds.feed_rows(_downloads(args)), day, day), args.routes))
+
+
+def _audit(args: argparse.Namespace) -> DataFrame:
+    """Count the six tables, and show where readings were multiplied or lost."""
+    return audit.audit_layers({name: _source(args, name) for name in LAYER_TABLES})
+
+
+def _preview(args: argparse.Namespace) -> DataFrame:
+    """Show a table's columns, ten of its rows and its row count."""
+    rows = _source(args, args.layer).read(args.table)
+    rows.printSchema()
+    return preview(rows)
+
+
+def _tidy(args: argparse.Namespace) -> dict:
+    """Compact the days of a layer that several loads have added to, and list the folders no longer in force."""
+    layer = _warehouse(args).layers[args.layer]
+    return {"rewritten_rows": {name: compact(layer, name) for name in layer.tables}, "superseded": layer.superseded()}
+
+
+def _queries(args: argparse.Namespace) -> dict[str, str]:
+    """List the ready-made queries."""
+    return {name: query.__doc__ for name, query in all_queries().items()}
+
+
+def _query(args: argparse.Namespace) -> DataFrame | dict[str, str]:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = all_queries()[args.name](_session(args), args.data_dir)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return {"output": args.output}
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    settings = {"spark.ui.enabled": "false", **dict(setting.split("=", 1) for setting in args.conf)}
+    return SparkSession.builder.appName("lanewise").config(map=settings).getOrCreate()
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(args), args.warehouse, schema_prefix=args.schema_prefix)
+
+
+def _layer(args: argparse.Namespace, name: str) -> Layer | DatabaseLayer:
+    if args.database:
+        return DatabaseLayer(Database.configured(_session(args), args.schema_prefix + name), LAYER_TABLES[name])
+    return _warehouse(args).layers[name]
+
+
+def _source(args: argparse.Namespace, name: str) -> Source:
+    layer = _layer(args, name)
+    return layer if args.database else layer.published()
+
+
+def _downloads(args: argparse.Namespace) -> DataFrame:
+    downloads = feeds.fetch_feeds(_session(args), args.feed, args.timeout)
+    if not args.skip_refused:
+        feeds.require_accepted(downloads)
+    return downloads
+
+
+def _parser() -> argparse.ArgumentParser:
+    session, warehouse, feed, database = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    warehouse.add_argument("warehouse", help="the folder of the landing zone and the layers")
+    warehouse.add_argument("--schema-prefix", default="", help="put before the schema names bronze, silver and gold")
+    feed.add_argument("--feed", action="append", required=True, metavar="URL", help="a collector's CSV feed")
+    feed.add_argument("--timeout", type=float, default=feeds.TIMEOUT_SECONDS, help="seconds to wait for a feed")
+    feed.add_argument("--skip-refused", action="store_true", help="go on without feeds that answer with errors or HTML")
+    database.add_argument("--database", action="store_true", help="keep the layers at spark.lanewise.jdbc.url")
+
+    parser = argparse.ArgumentParser(prog="lanewise", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, purpose = command.__name__.removeprefix("_"), command.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=[*options, session])
+        added.set_defaults(command=command)
+        return added
+
+    land, night = add(_land, warehouse, feed), add(_nightly, warehouse, feed)
+    for daily in (land, night):
+        daily.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="default: today")
+    night.add_argument("--routes", help="the folder of the route list as CSV; without it the stored list is kept")
+
+    backfill = add(_backfill, warehouse, feed)
+    for end in ("first", "last"):
+        backfill.add_argument(end, type=dt.date.fromisoformat, help=f"the {end} day, as YYYY-MM-DD")
+
+    typing = add(_bronze, warehouse, database)
+    typing.add_argument("--routes", required=True, help="the folder of the route list as CSV")
+    typing.add_argument("--strict", action="store_true", help="fail on an unreadable date or time")
+    for command in (_silver, _gold, _audit):
+        add(command, warehouse, database)
+
+    look = add(_preview, warehouse, database)
+    for on_layer in (look, add(_tidy, warehouse)):
+        on_layer.add_argument("layer", choices=LAYER_TABLES)
+    look.add_argument("table")
+
+    add(_queries)
+    query = add(_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'queries'")
+    query.add_argument("data_dir", help="the folder that holds traffic.parquet, routes.parquet and the others")
+    query.add_argument("--output", help="a new folder for the result as Parquet; without it some rows are shown")
+    return parser

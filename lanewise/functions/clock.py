@@ -14,6 +14,8 @@ from lanewise.functions.text import as_column
 HOUR = 3600
 DAY = 24 * HOUR
 
+_TWO_DIGITS = " ".join(f"{number:02d}" for number in range(60))
+
 
 def hour_of_day(time: Column | str = "time") -> Column:
     """The hour from 0 to 23; null for a null time."""
@@ -25,8 +27,10 @@ def second_of_day(time: Column | str = "time") -> Column:
 
 
 def time_text(time: Column | str = "time") -> Column:
-    """The time of day as HH:mm:ss. ``date_format`` is avoided: it passes through the session's zone."""
-    return F.substring(F.substring_index(as_column(time).cast("string"), " ", -1), 1, 8).alias("time")
+    """The time of day as HH:mm:ss. ``date_format`` is slower, and passes through the session's zone."""
+    digits, colon = F.split(F.lit(_TWO_DIGITS), " "), F.lit(":")
+    hour, minute, second = (F.get(digits, part(time)) for part in (F.hour, F.minute, F.second))
+    return F.concat(hour, colon, minute, colon, second).alias("time")
 
 
 def moment(date: Column | str = "date", time: Column | str = "time") -> Column:

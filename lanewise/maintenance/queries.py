@@ -13,7 +13,7 @@ from lanewise.operators.rows import dated_readings, union_all, with_time_text
 from lanewise.operators.summaries import DAILY, HOURLY
 from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, DAILY_SUMMARY, HOURLY_SUMMARY, SILVER_TRAFFIC
 from lanewise.session import scratch_dir
-from lanewise.sinks.files import write_parquet
+from lanewise.sinks.files import gathered_by_day, write_parquet
 from lanewise.sinks.layer import Layer
 from lanewise.sources.data_folder import DataFolder
 
@@ -76,7 +76,7 @@ def daily_summary_as_named(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history as evenly sized Parquet files by day; return each day's control totals."""
     path = scratch_dir(spark, "history")
-    write_parquet(DataFolder(spark, data_dir).traffic, path, by_day=True, rebalance=True)
+    write_parquet(gathered_by_day(DataFolder(spark, data_dir).traffic), path, by_day=True)
     stored = spark.read.schema(BRONZE_TRAFFIC.schema).parquet(path)
     files = stored.groupBy("date", "_metadata.file_name").agg(
         F.count("*").alias("rows"), F.sum("duration").alias("duration"), F.sum("distance").alias("distance")

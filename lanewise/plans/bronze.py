@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lanewise.folders import Folder
 from lanewise.operators.rows import apply_types
-from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS, LANDED_TRAFFIC, Table
+from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_FIELDS, LANDED_TRAFFIC, Table
+from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sinks.layer import Layer
 from lanewise.sources.csv_files import read_csv
 
@@ -36,6 +37,12 @@ class CsvSource:
         return read_csv(spark, paths, self.table, strict=strict, multiline=self.multiline)
 
 
+def csv_sources(zone: LandingZone, routes_folder: str | None) -> list[CsvSource]:
+    """What bronze is loaded from: the route list, if a folder is given for it, and the landed days."""
+    routes = [CsvSource(BRONZE_ROUTES, routes_folder, multiline=True)] if routes_folder else []
+    return [*routes, CsvSource(BRONZE_TRAFFIC, zone.root.path, zone.multiline)]
+
+
 def ingest(spark: SparkSession, sources: Sequence[CsvSource], *, strict: bool = False) -> dict[str, DataFrame]:
     """The typed rows of each source by table name, ready to be published to any target."""
     return {source.table.name: source.read(spark, strict=strict) for source in sources}

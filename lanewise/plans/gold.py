@@ -27,18 +27,25 @@ def build_gold(source: Source, target: Target) -> dict[str, int]:
 def update_gold(silver: Layer, gold: Layer) -> dict[str, int]:
     """Bring gold level with silver, and return the rows written per table.
 
-    If silver has only gained readings, those alone are read and added to the stored summaries. A new
-    route list can rename any group and a correction can undo any extreme, so either causes a rebuild.
+    If silver has only gained readings, those alone are read and added to the stored summaries. A
+    correction can undo any extreme, so its days of the daily summary and the whole hourly summary are
+    computed again. A new route list can rename any group, and rebuilds both.
     """
     latest, counts = silver.latest(), {}
     with gold.load() as load:
         taken = silver.snapshot(load.marks.get(_SILVER_MARK, 0))
-        added = latest.appended_since(taken, "traffic")
-        rebuild = added is None or latest.parts_of("routes") != taken.parts_of("routes")
-        if rebuild or added:
-            readings = latest.read("traffic") if rebuild else silver.read_parts("traffic", added)
-            for summary in SUMMARIES:
-                name, rows = summary.table.name, summary.of(readings, latest.read("routes"))
-                counts[name] = load.replace(name, rows) if rebuild else add_to_summary(load, summary, rows)
+        routes, added = latest.read("routes"), latest.appended_since(taken, "traffic")
+        names_hold = taken.load_no > 0 and latest.parts_of("routes") == taken.parts_of("routes")
+        for summary in SUMMARIES:
+            name = summary.table.name
+            if names_hold and added is not None:
+                if added:
+                    additions = summary.of(silver.read_parts("traffic", added), routes)
+                    counts[name] = add_to_summary(load, summary, additions)
+            elif names_hold and summary.table.by_day:
+                days = latest.days_changed_since(taken, "traffic")
+                counts[name] = load.replace_days(name, days, summary.of(latest.read_stored("traffic", days), routes))
+            else:
+                counts[name] = load.replace(name, summary.of(latest.read("traffic"), routes))
         load.marks[_SILVER_MARK] = latest.load_no
     return counts

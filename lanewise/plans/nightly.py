@@ -12,11 +12,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from lanewise.plans.bronze import CsvSource, update_bronze
+from lanewise.plans.bronze import csv_sources, update_bronze
 from lanewise.plans.gold import update_gold
 from lanewise.plans.silver import update_silver
 from lanewise.plans.warehouse import Warehouse
-from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC
 from lanewise.sources import Source
 
 log = logging.getLogger(__name__)
@@ -38,11 +37,8 @@ def run(warehouse: Warehouse, feed: DataFrame, routes_folder: str | None = None,
     ``routes_folder`` holds the route list as CSV; without it the warehouse keeps the list it has.
     ``through`` names the last stage to run.
     """
-    sources = [CsvSource(BRONZE_TRAFFIC, warehouse.landing.root.path, warehouse.landing.multiline)]
-    if routes_folder:
-        sources.append(CsvSource(BRONZE_ROUTES, routes_folder, multiline=True))
     updates = {
-        "bronze": lambda: update_bronze(sources, warehouse.bronze),
+        "bronze": lambda: update_bronze(csv_sources(warehouse.landing, routes_folder), warehouse.bronze),
         "silver": lambda: update_silver(warehouse.bronze, warehouse.silver),
         "gold": lambda: update_gold(warehouse.silver, warehouse.gold),
     }

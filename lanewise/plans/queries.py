@@ -12,7 +12,7 @@ from lanewise.errors import ValueTooLongError
 from lanewise.operators.rows import apply_types, filter_days, union_all, with_time_text
 from lanewise.plans import audit, bronze, gold, landing, nightly, silver
 from lanewise.plans.warehouse import Warehouse
-from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, DAILY_SUMMARY, HOURLY_SUMMARY
+from lanewise.schemas import DAILY_SUMMARY, HOURLY_SUMMARY
 from lanewise.session import scratch_dir
 from lanewise.sinks.files import write_csv
 from lanewise.sinks.landing_zone import LandingZone
@@ -112,7 +112,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all layers from the history, then count the six stored tables and the readings in each."""
     warehouse = Warehouse.scratch(spark)
     nightly.import_history(warehouse, DataFolder(spark, data_dir))
-    return audit.audit_layers(warehouse)
+    return audit.audit_layers({name: layer.published() for name, layer in warehouse.layers.items()})
 
 
 def _routes_folder(data: DataFolder) -> str:
@@ -122,7 +122,4 @@ def _routes_folder(data: DataFolder) -> str:
 
 
 def _csv_sources(data: DataFolder) -> list[bronze.CsvSource]:
-    return [
-        bronze.CsvSource(BRONZE_ROUTES, _routes_folder(data), multiline=True),
-        bronze.CsvSource(BRONZE_TRAFFIC, LandingZone.restored(data.landed_lines).root.path),
-    ]
+    return bronze.csv_sources(LandingZone.restored(data.landed_lines), _routes_folder(data))

@@ -25,15 +25,24 @@ def build_silver(source: Source, target: Target) -> dict[str, int]:
 
 
 def update_silver(bronze: Layer, silver: Layer) -> dict[str, int]:
-    """Bring silver level with bronze, copying only what bronze has gained; return the rows written."""
+    """Bring silver level with bronze, and return the rows written per table.
+
+    What bronze has gained is appended. Where it has changed in another way, the days concerned are
+    copied again, or the whole table if it is not kept by day.
+    """
     latest, counts = bronze.latest(), {}
     with silver.load() as load:
         taken = bronze.snapshot(load.marks.get(_BRONZE_MARK, 0))
-        for name in latest.parts:
+        for name in (name for name in silver.tables if name in latest.parts):
             added = latest.appended_since(taken, name)
-            if added is None:
+            if added is not None:
+                if added:
+                    counts[name] = load.append(name, drop_weather(bronze.read_parts(name, added)), rebalance=False)
+            elif name in taken.parts and silver.tables[name].by_day:
+                days = latest.days_changed_since(taken, name)
+                rows = drop_weather(latest.read_stored(name, days))
+                counts[name] = load.replace_days(name, days, rows, rebalance=False)
+            else:
                 counts[name] = load.replace(name, drop_weather(latest.read(name)), rebalance=False)
-            elif added:
-                counts[name] = load.append(name, drop_weather(bronze.read_parts(name, added)), rebalance=False)
         load.marks[_BRONZE_MARK] = latest.load_no
     return counts

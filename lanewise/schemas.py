@@ -45,6 +45,9 @@ class Table:
     def without_limits(self) -> Table:
         return replace(self, types={name: _VARCHAR.sub("STRING", kind) for name, kind in self.types.items()})
 
+    def without_internal(self) -> Table:
+        return replace(self, internal={})
+
     def as_text(self) -> Table:
         return replace(self, types=dict.fromkeys(self.types, "STRING"))
 

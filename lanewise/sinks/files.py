@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lanewise.sources.csv_files import CSV_DIALECT
 
@@ -11,19 +10,14 @@ from lanewise.sources.csv_files import CSV_DIALECT
 CSV_WRITE_OPTIONS = {**CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": 2_000_000}
 
 
-def write_parquet(rows: DataFrame, path: str, *, by_day: bool = False, rebalance: bool = False) -> int:
-    """Write rows, ``by_day`` in one folder per date, and return how many were written.
+def write_parquet(rows: DataFrame, path: str, *, by_day: bool = False) -> None:
+    """Write rows, ``by_day`` in one folder per date."""
+    _replacing(rows, *(["date"] if by_day else [])).parquet(path)
 
-    ``rebalance`` spends a shuffle on getting files of even size: small days share a task and large
-    ones are split. Rows that were read from dated folders do not need it.
-    """
-    days = ["date"] if by_day else []
-    if rebalance:
-        rows = rows.hint("rebalance", *days)
-    # Observed in the writing stage, where Spark counts a retried task only once.
-    written = Observation()
-    _replacing(rows.observe(written, F.count("*").alias("rows")), *days).parquet(path)
-    return written.get["rows"]
+
+def gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Spend a shuffle on getting dated files of even size: small days share a task and large ones are split."""
+    return rows.hint("rebalance", "date")
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:

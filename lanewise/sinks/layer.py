@@ -23,14 +23,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.errors import CountMismatchError, LoadError, ValueTooLongError
+from lanewise.errors import LoadError, MissingTableError
 from lanewise.folders import Folder
 from lanewise.functions.clock import format_date
 from lanewise.operators.rows import conform, no_rows, union_all
 from lanewise.schemas import Table
 from lanewise.session import scratch_dir
 from lanewise.sinks.catalog import ensure_namespace, ensure_table, identifier, literal
-from lanewise.sinks.files import write_parquet
+from lanewise.sinks.checks import WriteCheck
+from lanewise.sinks.files import gathered_by_day, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +83,13 @@ class Layer:
                 step //= 2
         return self.snapshot(known)
 
+    def published(self) -> Snapshot:
+        """As :meth:`latest`, for a reader that must not take a table that was never loaded for an empty one."""
+        latest = self.latest()
+        if missing := sorted(self.tables.keys() - latest.parts.keys()):
+            raise MissingTableError(f"never loaded in {self.root.path}: {', '.join(missing)}")
+        return latest
+
     def snapshot(self, load_no: int) -> Snapshot:
         """The layer as it was after a load; 0 is the empty layer."""
         if not load_no:
@@ -103,6 +111,26 @@ class Layer:
             load.marks = dict(marks or {})
             return {name: load.replace(name, rows) for name, rows in contents.items()}
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier loads that are no longer in force.
+
+        Nothing here deletes them, since a reader may still be on an older snapshot. They are for the
+        storage's own expiry, once the longest query has had time to end.
+        """
+        latest, folders = self.latest(), []
+        for name, table in self.tables.items():
+            loads = (int(number) for number in (self.root / name).partition_values("load_no"))
+            stored = (part for load_no in loads if load_no <= latest.load_no for part in self.parts_in(table, load_no))
+            folders += (self.folder_of(name, part).path for part in stored if part not in latest.parts_of(name))
+        return sorted(folders)
+
+    def parts_in(self, table: Table, load_no: int) -> frozenset[Part]:
+        """The folders that a load has written to a table, whether or not they are in force."""
+        if not table.by_day:
+            return frozenset([Part(load_no)])
+        days = (self.root / table.name / f"load_no={load_no}").partition_values("date")
+        return frozenset(Part(load_no, None if day == _NULL_PARTITION else day) for day in days)
+
     def folder_of(self, name: str, part: Part) -> Folder:
         staged = self.root / name / f"load_no={part.load_no}"
         return staged / f"date={part.day or _NULL_PARTITION}" if self.tables[name].by_day else staged
@@ -144,6 +172,10 @@ class Snapshot:
             return None
         return self.parts[name] - earlier.parts[name]
 
+    def days_changed_since(self, earlier: Snapshot, name: str) -> set[Day]:
+        """The days of a table that have been added, added to, rewritten or dropped since ``earlier``."""
+        return {part.day for part in self.parts_of(name) ^ earlier.parts_of(name)}
+
 
 class Load:
     """Changes to a layer that stay invisible until :meth:`commit`. Each table can be written once.
@@ -178,10 +210,10 @@ class Load:
         self.parts[name] = self.parts.get(name, frozenset()) | self._staged[name]
         return written
 
-    def replace_days(self, name: str, days: set[Day], rows: DataFrame) -> int:
+    def replace_days(self, name: str, days: set[Day], rows: DataFrame, *, rebalance: bool = True) -> int:
         """Make ``rows`` the content of ``days``; the files of other days stay as they are."""
         self.drop_days(name, days)
-        return self.append(name, rows)
+        return self.append(name, rows, rebalance=rebalance)
 
     def drop_days(self, name: str, days: set[Day]) -> None:
         self.parts[name] = frozenset(part for part in self.parts.get(name, ()) if part.day not in days)
@@ -208,12 +240,12 @@ class Load:
             raise ValueError(f"{name} has already been written in this load")
         table = self.layer.tables[name]
         folder = self.layer.root / name / f"load_no={self.load_no}"
-        stored = conform(rows, table)
-        written = write_parquet(stored, folder.path, by_day=table.by_day, rebalance=rebalance and table.by_day)
-        days = folder.partition_values("date") if table.by_day else [_NULL_PARTITION]
-        self._staged[name] = frozenset(Part(self.load_no, None if day == _NULL_PARTITION else day) for day in days)
-        _check(table, self.read_staged(name), written)
-        return written
+        stored, check = conform(rows, table), WriteCheck(table)
+        if rebalance and table.by_day:
+            stored = gathered_by_day(stored)
+        write_parquet(check.watch(stored), folder.path, by_day=table.by_day)
+        self._staged[name] = self.layer.parts_in(table, self.load_no)
+        return check.verify(self.read_staged(name).count())
 
 
 def publish_in_turn(layer: Layer, loads: Iterable[Mapping[str, DataFrame]]) -> DataFrame:
@@ -236,17 +268,6 @@ def publish_in_turn(layer: Layer, loads: Iterable[Mapping[str, DataFrame]]) -> D
     return union_all(reports)
 
 
-def _check(table: Table, staged: DataFrame, written: int) -> None:
-    """Refuse staged files that hold too long a value, or not as many rows as were written."""
-    longest = (F.max(F.length(column)).alias(column) for column in table.limits)
-    found = staged.agg(F.count("*").alias("_rows"), *longest).first()
-    if found["_rows"] != written:
-        raise CountMismatchError(f"{table.name}: {written} rows were written but {found['_rows']} were loaded")
-    for column, limit in table.limits.items():
-        if (found[column] or 0) > limit:
-            raise ValueTooLongError(f"{table.name}.{column} holds {found[column]} characters; the limit is {limit}")
-
-
 def _register(layer: Layer, parts: Mapping[str, frozenset[Part]]) -> None:
     """Create what the catalog lacks: per table, a typed table of all loads and a view of those in force."""
     spark, namespace = layer.spark, layer.namespace
@@ -261,11 +282,14 @@ def _register(layer: Layer, parts: Mapping[str, frozenset[Part]]) -> None:
             spec = "PARTITION (load_no = {}, date = {})" if table.by_day else "PARTITION (load_no = {})"
             partitions = " ".join(spec.format(part.load_no, literal(part.day)) for part in listed)
             spark.sql(f"ALTER TABLE {all_loads} ADD IF NOT EXISTS {partitions}")
+        # Spark skips the folders of superseded loads only if the other side of the join is filtered.
         spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {identifier(namespace, name)} AS
             SELECT {", ".join(map(identifier, table.columns))}
             FROM {all_loads} AS loaded
-            LEFT SEMI JOIN (SELECT inline(max_by(parts[{literal(name)}], load_no)) FROM {records}) AS in_force
+            LEFT SEMI JOIN (
+                SELECT inline(max_by(parts[{literal(name)}], load_no)) FROM {records} WHERE load_no > 0
+            ) AS in_force
             ON loaded.load_no = in_force.load_no {"AND loaded.date <=> in_force.day" if table.by_day else ""}
         """)
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import timestamp_to_date
 from lanewise.operators.rows import drop_weather, with_time_text
-from lanewise.schemas import BRONZE_ROUTES, SILVER_TRAFFIC
+from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, SILVER_TRAFFIC
 from lanewise.session import scratch_dir, unique_name
 from lanewise.sinks import catalog
 from lanewise.sinks.files import write_parquet
+from lanewise.sinks.jdbc import DatabaseLayer
 from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sources.data_folder import DataFolder
 from lanewise.sources.jdbc import Database
@@ -45,10 +46,11 @@ def sink_parquet_overwrite(spark: SparkSession, data_dir: str, earlier_end: dt.d
 
 def sink_jdbc_overwrite(spark: SparkSession, data_dir: str, earlier_end: dt.date = EARLIER_LOAD_END) -> DataFrame:
     """Load the readings before ``earlier_end`` into a database, then replace them with the whole history."""
-    traffic, database = DataFolder(spark, data_dir).traffic, Database.scratch(spark, "bronze")
-    database.overwrite("traffic", traffic.where(F.col("date") < earlier_end.isoformat()))
-    database.overwrite("traffic", traffic)
-    return with_time_text(database.read("traffic"))
+    traffic = DataFolder(spark, data_dir).traffic
+    bronze = DatabaseLayer(Database.scratch(spark, "bronze"), [BRONZE_TRAFFIC])
+    bronze.publish({"traffic": traffic.where(F.col("date") < earlier_end.isoformat())})
+    bronze.publish({"traffic": traffic})
+    return with_time_text(bronze.read("traffic"))
 
 
 def ensure_namespace(spark: SparkSession, data_dir: str) -> DataFrame:

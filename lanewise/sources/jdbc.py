@@ -1,4 +1,4 @@
-"""A schema in an SQL database, as a source and as a target."""
+"""Reading a schema of an SQL database over several connections."""
 
 from __future__ import annotations
 
@@ -9,10 +9,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
-from lanewise.operators.rows import spread_over
 from lanewise.session import is_local, scratch_dir, unique_name
 
 JDBC_SETTINGS = "spark.lanewise.jdbc."
@@ -47,13 +45,24 @@ class Database:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Database:
-        """The schema ``purpose`` in a new embedded Derby database, which only a local session can use."""
+        """A new schema in the configured database.
+
+        A local session that names none gets an embedded Derby database, which no other process can open.
+        """
         if not is_local(spark) or spark.conf.get(f"{JDBC_SETTINGS}url", None):
             return cls.configured(spark, unique_name(purpose))
         folder = urlparse(scratch_dir(spark, "database"))
         path = folder.path if folder.scheme in ("", "file") else os.path.join(tempfile.mkdtemp(), "database")
         return cls(spark, f"jdbc:derby:{path};create=true", purpose)
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def options(self, name: str) -> dict[str, str]:
+        """What Spark's JDBC reader and writer need to reach a table."""
+        return {**self.properties, "url": self.url, "dbtable": f"{self.schema}.{name}"}
+
     def read(self, name: str, bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
         """A whole table, with the column names and types that the database reports.
 
@@ -63,22 +72,20 @@ class Database:
         whole = self._reader(name).load()
         if ("date", "date") not in whole.dtypes:
             return whole
-        first, last = bounds or whole.agg(F.min("date"), F.max("date")).first()
+        first, last = bounds or self._aggregate(name, 'MIN("date") AS first_day, MAX("date") AS last_day')
         if first is None:
             return whole
         ranges = {"partitionColumn": "date", "lowerBound": str(first), "upperBound": str(last)}
         return self._reader(name).options(**ranges, numPartitions=self.connections).load()
 
-    def overwrite(self, name: str, rows: DataFrame) -> int:
-        """Create or replace a table and return its number of rows."""
-        written = Observation()
-        spread = spread_over(rows, self.connections).observe(written, F.count("*").alias("rows"))
-        spread.write.format("jdbc").options(**self._options(name), batchsize=self.batch_size).save(mode="overwrite")
-        return written.get["rows"]
+    def count(self, name: str) -> int:
+        return int(self._aggregate(name, "COUNT(*) AS row_count")[0])
 
-    def _reader(self, name: str):
-        options = self._options(name)
-        return self.spark.read.format("jdbc").options(**options, fetchsize=self.batch_size, preferTimestampNTZ=True)
+    def _aggregate(self, name: str, figures: str) -> Row:
+        """Have the database work out figures over a table, so that its rows need not travel."""
+        statement = f"(SELECT {figures} FROM {self.schema}.{name}) figures"
+        return self._reader(name).option("dbtable", statement).load().first()
 
-    def _options(self, name: str) -> dict[str, str]:
-        return {**self.properties, "url": self.url, "dbtable": f"{self.schema}.{name}"}
+    def _reader(self, name: str) -> DataFrameReader:
+        reader = self.spark.read.format("jdbc")
+        return reader.options(**self.options(name), fetchsize=self.batch_size, preferTimestampNTZ=True)

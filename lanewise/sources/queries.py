@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.parsing import parse_date
-from lanewise.operators.rows import apply_types, drop_weather, having, with_time_text
-from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_FIELDS
+from lanewise.operators.rows import apply_types, having, with_time_text
+from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_FIELDS, SILVER_TRAFFIC
 from lanewise.session import scratch_dir
 from lanewise.sinks.files import write_csv
+from lanewise.sinks.jdbc import DatabaseLayer
 from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sources import feeds
 from lanewise.sources.csv_files import read_csv, read_partitioned_csv
@@ -60,7 +61,7 @@ def scan_jdbc(
 ) -> DataFrame:
     """Control totals per day of the readings, loaded into a database and read over several connections."""
     database = Database.scratch(spark, "silver")
-    database.overwrite("traffic", drop_weather(DataFolder(spark, data_dir).traffic))
+    DatabaseLayer(database, [SILVER_TRAFFIC.without_limits()]).publish({"traffic": DataFolder(spark, data_dir).traffic})
     days = database.read("traffic", bounds).groupBy("date")
     return days.agg(
         F.count("*").alias("row_count"),

@@ -8,26 +8,33 @@ from pyspark.sql.streaming import StreamingQuery
 from lanewise.functions.clock import format_date
 from lanewise.functions.parsing import parse_date
 from lanewise.operators.rows import apply_types, having
-from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS, LANDED_TRAFFIC
+from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS, LANDED_TRAFFIC, Table
+from lanewise.session import checkpoint
 from lanewise.sinks.files import CSV_WRITE_OPTIONS
-from lanewise.sinks.layer import Layer
+from lanewise.sinks.layer import Layer, Load, days_of
 from lanewise.sources.csv_files import stream_csv_text
 from lanewise.streaming.delivery import AVAILABLE_NOW, Trigger, deliver, start
 
 # The ten feed fields come first, so bronze can read these files like any other landed file.
 STREAMED_LANDING = LANDED_TRAFFIC.with_columns(line_id="BIGINT")
 
+# Kept by the day that the date text names; readings whose date is unreadable share a folder.
+DISTINCT_FEED = Table(
+    "distinct_feed", dict.fromkeys(["date_text", *FEED_FIELDS[1:]], "STRING"), internal={"date": "DATE"}, by_day=True
+)
 
-def land_feed(feed: DataFrame, folder: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+
+def land_feed(feed: DataFrame, folder: str, progress: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Append each feed row once to the CSV folder of its own day, however late it arrives.
 
-    Read ``folder`` as a whole: Spark's log in it is what hides the files of an unfinished batch.
+    ``progress`` is the stream's checkpoint folder. Read ``folder`` as a whole: Spark's log in it is
+    what hides the files of an unfinished batch.
     """
     dated = having(feed.withColumn("date", parse_date()), "date")
     # Spark leaves the partition column out of the files, so they carry the date under a second name.
     rows = dated.select(format_date().alias("day"), *STREAMED_LANDING.columns)
     writer = rows.hint("rebalance", "date").writeStream.format("csv").partitionBy("date")
-    return start(feed, writer.options(**CSV_WRITE_OPTIONS, path=folder), checkpoint, trigger)
+    return start(feed, writer.options(**CSV_WRITE_OPTIONS, path=folder), progress, trigger)
 
 
 def load_bronze(
@@ -38,11 +45,20 @@ def load_bronze(
     return deliver(typed, bronze, lambda load, batch: load.append(BRONZE_TRAFFIC.name, batch), trigger)
 
 
-def dedupe_feed(feed: DataFrame, folder: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-    """Append each reading to a Parquet folder when first seen, and drop its copies whenever they come.
+def dedupe_feed(feed: DataFrame, store: Layer, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    """Append each reading to ``DISTINCT_FEED`` when first seen, and drop its copies whenever they come.
 
-    A reading is its ten fields as exact text. Each is remembered for good, in state that is kept on
-    disk and spread evenly over the shuffle partitions.
+    A reading is its ten fields as exact text. Spark's streaming ``dropDuplicates`` would hold every
+    reading ever seen as state and send all copies of one to a single task. Here copies collapse before
+    the shuffle, and since they share their date, only the stored days that a batch touches are read.
     """
-    writer = feed.select(*FEED_FIELDS).dropDuplicates().writeStream.format("parquet").option("path", folder)
-    return start(feed, writer, checkpoint, trigger)
+    name = DISTINCT_FEED.name
+
+    def pass_on(load: Load, batch: DataFrame) -> None:
+        readings = batch.distinct().withColumn("date", parse_date("date_text"))
+        if load.base.parts_of(name):
+            readings = checkpoint(readings)
+            readings = readings.subtract(load.base.read_stored(name, days_of(readings)))
+        load.append(name, readings)
+
+    return deliver(feed.withColumnRenamed("date", "date_text").select(*DISTINCT_FEED.columns), store, pass_on, trigger)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.rows import dated_readings, with_time_text
 from lanewise.operators.summaries import DAILY, HOURLY
-from lanewise.schemas import BRONZE_TRAFFIC, DAILY_SUMMARY, FEED_FIELDS, HOURLY_SUMMARY, LANDED_TRAFFIC, SLIDING_SUMMARY
+from lanewise.schemas import BRONZE_TRAFFIC, DAILY_SUMMARY, FEED_FIELDS, HOURLY_SUMMARY, SLIDING_SUMMARY
 from lanewise.session import scratch_dir
 from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sinks.layer import Layer
@@ -17,8 +17,8 @@ from lanewise.streaming import ingest, monitoring, summaries
 
 def stream_land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed continuously, late rows in their own day's folder, and return the folders read back."""
-    work = scratch_dir(spark, "landing")
-    ingest.land_feed(DataFolder(spark, data_dir).stream("traffic_feed"), f"{work}/data", f"{work}/checkpoint").awaitTermination()
+    feed, work = DataFolder(spark, data_dir).stream("traffic_feed"), scratch_dir(spark, "landing")
+    ingest.land_feed(feed, f"{work}/data", f"{work}/checkpoint").awaitTermination()
     return read_csv(spark, f"{work}/data", ingest.STREAMED_LANDING, multiline=True).select("line_id", *FEED_FIELDS)
 
 
@@ -31,9 +31,9 @@ def stream_load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent feed rows as they arrive, and return the readings that were passed on."""
-    work = scratch_dir(spark, "distinct_feed")
-    ingest.dedupe_feed(DataFolder(spark, data_dir).stream("traffic_feed"), f"{work}/data", f"{work}/checkpoint").awaitTermination()
-    return spark.read.schema(LANDED_TRAFFIC.schema).parquet(f"{work}/data")
+    store = Layer.scratch(spark, ingest.DISTINCT_FEED)
+    ingest.dedupe_feed(DataFolder(spark, data_dir).stream("traffic_feed"), store).awaitTermination()
+    return store.read(ingest.DISTINCT_FEED.name).withColumnRenamed("date_text", "date")
 
 
 def stream_daily_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -98,16 +99,25 @@ def without_broadcasts(spark: SparkSession):
     return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    unabridged = settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"})
+    with unabridged, redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Sorted plain tuples, with dates, times and decimals as text."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     table = table.select(columns) if columns else table
-    plain = [
-        column.cast(pa.string()) if pa.types.is_temporal(column.type) or pa.types.is_decimal(column.type) else column
-        for column in table.columns
-    ]
-    values = [[v.removesuffix(".000000") if isinstance(v, str) and pa.types.is_timestamp(field.type) else v for v in column.to_pylist()] for field, column in zip(table.schema, plain, strict=True)]
-    return sorted(zip(*values, strict=True), key=_sort_key)
+    return sorted(zip(*map(_plain_values, table.columns), strict=True), key=_sort_key)
+
+
+def _plain_values(column: pa.ChunkedArray) -> list:
+    if pa.types.is_temporal(column.type) or pa.types.is_decimal(column.type):
+        return [text and text.removesuffix(".000000") for text in column.cast(pa.string()).to_pylist()]
+    return column.to_pylist()
 
 
 def _sort_key(row: tuple) -> tuple:
