@@ -37,8 +37,10 @@ def co_moving_routes(
     sizes = stations.groupBy("station").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
     members = Lookup(sizes, ["station"]).join(stations).withColumn("block", F.pmod(F.hash("route_code"), "blocks"))
     # One entry per calendar hour, however often a route is polled.
-    series = hourly_means(traffic).groupBy("route_code").agg(F.collect_list(F.struct("hour", "duration")).alias("series"))
-    dealt = series.join(members, "route_code").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    hours = F.collect_list(F.struct("hour", "duration"))
+    series = hourly_means(traffic).groupBy("route_code").agg(hours.alias("series"))
+    partners = F.sequence(F.lit(0), F.col("blocks") - 1)
+    dealt = series.join(members, "route_code").withColumn("partner", F.explode(partners))
     tiles = dealt.select(
         "station",
         F.least("block", "partner").alias("left_block"),

@@ -27,21 +27,26 @@ def congestion_episodes(traffic: DataFrame, factor: float = CONGESTION_FACTOR, m
     readings = measured(traffic, "date", "time")
     moments = checkpoint(readings.groupBy("route_code", moment().alias("moment")).agg(F.max("duration").alias("value")))
     medians = Lookup(exact_median(moments, ["route_code"], "value", "median"), ["route_code"])
-
-    route_day = ["route_code", "day"]
-    in_day = Window.partitionBy(*route_day).orderBy("moment")
     judged = medians.join(moments).withColumns(
         {"day": F.floor(F.col("moment") / DAY), "congested": F.col("value") >= factor * F.col("median")}
     )
+    return _joined_across_midnight(_runs_within_days(judged, max_pause), max_pause)
+
+
+def _runs_within_days(judged: DataFrame, max_pause: int) -> DataFrame:
+    """One row per run of congested moments inside one day, marked if it opens or closes that day."""
+    route_day = ["route_code", "day"]
+    in_day = Window.partitionBy(*route_day).orderBy("moment")
+    soon_after = F.col("moment") - F.lag("moment").over(in_day) <= max_pause
     linked = judged.withColumns(
         {
             "opens_day": F.lag("moment").over(in_day).isNull(),
             "closes_day": F.lead("moment").over(in_day).isNull(),
-            "continues": F.lag("congested").over(in_day) & (F.col("moment") - F.lag("moment").over(in_day) <= max_pause),
+            "continues": F.lag("congested").over(in_day) & soon_after,
         }
     )
     runs = number_runs(linked.where("congested"), route_day, "moment", F.col("continues"))
-    pieces = runs.groupBy(*route_day, "run").agg(
+    return runs.groupBy(*route_day, "run").agg(
         F.min("moment").alias("first"),
         F.max("moment").alias("last"),
         F.count("*").alias("moments"),
@@ -50,6 +55,9 @@ def congestion_episodes(traffic: DataFrame, factor: float = CONGESTION_FACTOR, m
         F.bool_or("closes_day").alias("closes_day"),
     )
 
+
+def _joined_across_midnight(pieces: DataFrame, max_pause: int) -> DataFrame:
+    """The episodes: a run that closes one day is one with the run that opens the next."""
     # Pieces from the middle of a day keep a group of that day; a route's own group has two a day at most.
     route_group = ["route_code", "inner_day"]
     in_route = Window.partitionBy(*route_group).orderBy("first")
@@ -69,7 +77,7 @@ def congestion_episodes(traffic: DataFrame, factor: float = CONGESTION_FACTOR, m
 def duration_outliers(traffic: DataFrame, min_readings: int = 8, reach: float = 3) -> DataFrame:
     """The readings more than ``reach`` interquartile ranges outside the quartiles of their route and hour."""
     keys = ["route_code", "hour_of_day"]
-    readings = having(traffic, "time", "route_code", "duration").select("date", "time", "route_code", "duration", hour_of_day())
+    readings = having(traffic, "time", "route_code", "duration").withColumn("hour_of_day", hour_of_day())
     quartiles = exact_quantiles(readings, keys, "duration", {"q1": 0.25, "q3": 0.75})
     margin = reach * (F.col("q3") - F.col("q1"))
     fences = quartiles.where(F.col("readings") >= min_readings).select(

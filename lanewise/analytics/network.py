@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.analytics.profiles import travel_time_reliability
+from lanewise.functions.clock import hour_of_day
 from lanewise.operators.graph import cheapest_paths, connected_components
 from lanewise.operators.lookup import Lookup
-from lanewise.operators.quantiles import exact_quantiles
+from lanewise.operators.quantiles import exact_median, exact_quantiles
 from lanewise.operators.routes import with_places
-from lanewise.operators.rows import measured
+from lanewise.operators.rows import having, measured
 from lanewise.session import checkpoint
 
 
@@ -34,3 +36,38 @@ def route_network_components(routes: DataFrame) -> DataFrame:
         F.min("place").alias("network"), F.count("*").alias("network_places"), F.sum("count").alias("network_routes")
     )
     return Lookup(networks, ["component"]).join(places).select("place", "network", "network_places", "network_routes")
+
+
+def direction_imbalance(traffic: DataFrame) -> DataFrame:
+    """For each two places and hour measured in both directions, the median minutes there and back.
+
+    A ratio that swings from above 1 in the morning to below it in the evening marks a commuter flow.
+    ``place_a`` is the smaller name, and 'outward' leads away from it.
+    """
+    timed = measured(traffic, "time").withColumn("hour_of_day", hour_of_day())
+    medians = with_places(exact_median(timed, ["route_code", "hour_of_day"], "duration", "minutes"))
+    origin, destination = F.col("origin"), F.col("destination")
+    pair = F.least(origin, destination).alias("place_a"), F.greatest(origin, destination).alias("place_b")
+    directions = medians.groupBy(*pair, "hour_of_day").agg(
+        F.max(F.when(origin < destination, F.col("minutes"))).alias("outward_minutes"),
+        F.max(F.when(origin > destination, F.col("minutes"))).alias("return_minutes"),
+    )
+    both_ways = having(directions, "outward_minutes", "return_minutes")
+    return both_ways.withColumn("outward_ratio", F.col("outward_minutes") / F.col("return_minutes"))
+
+
+def place_bottlenecks(traffic: DataFrame) -> DataFrame:
+    """For each place, how unreliable the routes into it and out of it are, as their mean planning index.
+
+    Where all routes into a place are unreliable, the trouble lies at the place and not on any one road.
+    """
+    links = with_places(travel_time_reliability(traffic))
+    ends = links.unpivot("planning_index", ["origin", "destination"], "end", "place")
+    inbound, index = F.col("end") == "destination", F.col("planning_index")
+    return ends.groupBy("place").agg(
+        F.count_if(inbound).alias("routes_in"),
+        F.count_if(~inbound).alias("routes_out"),
+        F.avg(F.when(inbound, index)).alias("inbound_index"),
+        F.min(F.when(inbound, index)).alias("best_inbound_index"),
+        F.avg(F.when(~inbound, index)).alias("outbound_index"),
+    )

@@ -19,10 +19,9 @@ def route_period_rollup(traffic: DataFrame) -> DataFrame:
 
     Rows without a date count in the overall figures only.
     """
-    route_days = HOURLY.totals(traffic, "route_code", "date")
-    network_days = HOURLY.regroup(route_days, "date")
-    days = union_all([route_days.withColumn("scope", F.lit("route")), network_days.withColumn("scope", F.lit("network"))])
-    periods = days.select("*", periods_of("date", "week", "month", "all"))
+    route_days = HOURLY.totals(traffic, "route_code", "date").withColumn("scope", F.lit("route"))
+    network_days = HOURLY.regroup(route_days, "date").withColumn("scope", F.lit("network"))
+    periods = union_all([route_days, network_days]).select("*", periods_of("date", "week", "month", "all"))
     counted = periods.where(F.col("date").isNotNull() | (F.col("grain") == "all"))
     return counted.groupBy("grain", "scope", "period_start", "route_code").agg(
         F.count("date").cast("int").alias("days_observed"),
@@ -57,7 +56,8 @@ def route_peak_hours(traffic: DataFrame, routes: DataFrame) -> DataFrame:
         F.min(mean).alias("quiet_duration"),
         (F.max(mean) / F.min(mean)).alias("peak_ratio"),
     )
-    return extremes.join(route_names(routes), "route_code", "left").select("route_code", "route_name", *extremes.columns[1:])
+    named = extremes.join(route_names(routes), "route_code", "left")
+    return named.select("route_code", "route_name", *extremes.drop("route_code").columns)
 
 
 def slowest_routes_per_day(traffic: DataFrame, routes: DataFrame, top: int = 10) -> DataFrame:

@@ -109,6 +109,16 @@ def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.route_network_components(DataFolder(spark, data_dir).routes)
 
 
+def direction_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer the way there takes than the way back, for each two places and hour of the day."""
+    return network.direction_imbalance(DataFolder(spark, data_dir).traffic)
+
+
+def place_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unreliable the routes into and out of each place are, to tell bad junctions from bad roads."""
+    return network.place_bottlenecks(DataFolder(spark, data_dir).traffic)
+
+
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail travel times of each route."""
     return sketches.approx_duration_percentiles(DataFolder(spark, data_dir).traffic)

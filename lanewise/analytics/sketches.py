@@ -29,7 +29,8 @@ def daily_route_sketches(traffic: DataFrame) -> DataFrame:
     """One ``ROUTE_SKETCHES`` row per day: its readings, and a HyperLogLog sketch of its routes."""
     # Codes are hashed first because the sketch would ignore an empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("route_code"), _REGISTER_BITS)
-    return having(traffic, "date", "route_code").groupBy("date").agg(F.count("*").alias("readings"), sketch.alias("routes"))
+    days = having(traffic, "date", "route_code").groupBy("date")
+    return days.agg(F.count("*").alias("readings"), sketch.alias("routes"))
 
 
 def approx_active_routes(sketches: DataFrame) -> DataFrame:
@@ -47,12 +48,14 @@ def approx_busiest_routes(traffic: DataFrame, min_share: float = 0.001) -> DataF
     # Sketches are merged in two steps, so that no task receives one from every input file.
     groups = having(traffic, "route_code").groupBy(F.spark_partition_id() % _MERGING_TASKS)
     partial = groups.agg(
-        F.call_function("approx_top_k_accumulate", F.col("route_code"), tracked).alias("sketch"), F.count("*").alias("rows")
+        F.call_function("approx_top_k_accumulate", F.col("route_code"), tracked).alias("sketch"),
+        F.count("*").alias("rows"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     # Grouping by a constant gives no row for no input, where there would be no sketch to read.
     leaders = partial.groupBy(F.lit(True)).agg(
-        F.call_function("approx_top_k_estimate", merged, reported).alias("leaders"), F.sum("rows").alias("total_readings")
+        F.call_function("approx_top_k_estimate", merged, reported).alias("leaders"),
+        F.sum("rows").alias("total_readings"),
     )
     estimates = leaders.select(F.inline("leaders").alias("route_code", "estimated_readings"), "total_readings")
     return estimates.where(F.col("estimated_readings") >= 0.75 * min_share * F.col("total_readings"))

@@ -4,7 +4,8 @@ WITH hours AS (
     WHERE date IS NOT NULL AND time IS NOT NULL AND route_code IS NOT NULL AND duration > 0
     GROUP BY ALL
 ), gaps AS (
-    SELECT *, date_diff('hour', hour_start, lead(hour_start) OVER by_hour) AS gap, lead(duration) OVER by_hour AS next_duration
+    SELECT *, date_diff('hour', hour_start, lead(hour_start) OVER by_hour) AS gap,
+           lead(duration) OVER by_hour AS next_duration
     FROM hours
     WINDOW by_hour AS (PARTITION BY route_code ORDER BY hour_start)
 )

@@ -3,7 +3,8 @@ WITH readings AS (
     FROM traffic
     WHERE date IS NOT NULL AND time IS NOT NULL AND route_code IS NOT NULL AND duration > 0
 ), ratios AS (
-    SELECT route_code, date, hour(time)::INTEGER AS hour_of_day, count(*) AS readings, avg(duration / free_flow) AS ratio
+    SELECT route_code, date, hour(time)::INTEGER AS hour_of_day,
+           count(*) AS readings, avg(duration / free_flow) AS ratio
     FROM readings
     GROUP BY ALL
 )

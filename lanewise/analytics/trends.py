@@ -29,12 +29,12 @@ def daily_medians(traffic: DataFrame) -> DataFrame:
 def network_congestion_index(traffic: DataFrame) -> DataFrame:
     """For each hour, the mean over the routes of their travel time as a multiple of their free flow."""
     readings = measured(traffic, "date", "time")
-    free_flow = exact_quantiles(readings, ["route_code"], "duration", {"free_flow": FREE_FLOW_QUANTILE}).drop("readings")
+    free_flow = exact_quantiles(readings, ["route_code"], "duration", {"free_flow": FREE_FLOW_QUANTILE})
     route_hours = readings.groupBy("route_code", "date", hour_of_day()).agg(
         F.count("*").alias("readings"), F.avg("duration").alias("duration")
     )
     return (
-        route_hours.join(free_flow, "route_code")
+        route_hours.join(free_flow.drop("readings"), "route_code")
         .groupBy("date", "hour_of_day")
         .agg(
             F.count("*").alias("routes"),

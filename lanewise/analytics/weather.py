@@ -54,7 +54,7 @@ def weather_flag_effect(traffic: DataFrame) -> DataFrame:
 
 def weather_duration_correlation(traffic: DataFrame) -> DataFrame:
     """For each route and weather measure, its correlation with travel time and the minutes per unit."""
-    readings = measured(traffic).select("route_code", "duration", *(F.col(name).cast("double") for name in WEATHER_MEASURES))
+    readings = measured(traffic).withColumns({name: F.col(name).cast("double") for name in WEATHER_MEASURES})
     pairs = having(readings.unpivot(["route_code", "duration"], WEATHER_MEASURES, "measure", "value"), "value")
     # A constant's variance can come out a hair above zero, so constancy is judged by the extremes.
     value_varies, duration_varies = (F.min(name) < F.max(name) for name in ("value", "duration"))

@@ -13,7 +13,15 @@ from collections.abc import Callable
 from importlib.resources import files
 
 # Each may read the ones before it.
-_SHARED_VIEWS = ("dated_feed", "typed_feed", "landed_records", "typed_landed", "download_records", "route_details")
+_SHARED_VIEWS = (
+    "dated_feed",
+    "typed_feed",
+    "landed_records",
+    "typed_landed",
+    "download_records",
+    "scanned_downloads",
+    "route_details",
+)
 
 
 def sql_definition(query: Callable) -> str | None:

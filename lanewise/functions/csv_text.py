@@ -43,10 +43,10 @@ def blocks_after_header(body: Column | str, lines_per_block: int) -> Column:
     return F.regexp_extract_all(F.regexp_replace(body, _FIRST_LINE, ""), F.lit(block), 0)
 
 
-def split_records(text: Column | str) -> Column:
-    """One array of fields for each non-empty line, whether lines end in LF or CRLF."""
+def split_records(text: Column | str, containing: str = "") -> Column:
+    """One array of fields for each non-empty line that has ``containing`` in it; lines end in LF or CRLF."""
     lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    return F.transform(F.array_remove(lines, ""), split_line)
+    return F.transform(F.filter(lines, lambda line: (line != "") & line.contains(containing)), split_line)
 
 
 def _unquote(field: Column) -> Column:

@@ -29,9 +29,14 @@ def parse_iso_date(text: Column | str) -> Column:
     return F.when(matches(text, ISO_DATE), as_column(text).try_cast("date"))
 
 
+def day_text(text: Column | str = "date") -> Column:
+    """The ten characters that :func:`parse_date` reads. They sort as their dates do, and cost far less."""
+    return F.substring(F.ltrim(text), 1, 10)
+
+
 def parse_date(text: Column | str = "date", *, strict: bool = False) -> Column:
     """The yyyy-MM-dd date that the text starts with after any spaces; a time part may follow."""
-    parsed = parse_iso_date(F.substring(F.ltrim(text), 1, 10))
+    parsed = parse_iso_date(day_text(text))
     return _or_fail(parsed, text, "date") if strict else parsed
 
 

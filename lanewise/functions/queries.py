@@ -28,7 +28,8 @@ def format_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each feed row arrived."""
-    return DataFolder(spark, data_dir).feed.select("line_id", clock.timestamp_to_date("arrived_at").alias("arrival_date"))
+    arrival_date = clock.timestamp_to_date("arrived_at")
+    return DataFolder(spark, data_dir).feed.select("line_id", arrival_date.alias("arrival_date"))
 
 
 def previous_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.maintenance import readings, retention, route_edits
-from lanewise.maintenance.summaries import merge_batch
-from lanewise.operators.rows import dated_readings, union_all, with_time_text
-from lanewise.operators.summaries import DAILY, HOURLY
+from lanewise.maintenance import readings, repairs, retention, route_edits
+from lanewise.maintenance.compaction import compact
+from lanewise.maintenance.history import DatedHistory
+from lanewise.maintenance.summaries import merge_batch, restatements
+from lanewise.operators.rows import dated_readings, drop_weather, union_all, with_time_text
+from lanewise.operators.summaries import DAILY, HOURLY, control_totals
 from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, DAILY_SUMMARY, HOURLY_SUMMARY, SILVER_TRAFFIC
 from lanewise.session import scratch_dir
-from lanewise.sinks.files import gathered_by_day, write_parquet
 from lanewise.sinks.layer import Layer
 from lanewise.sources.data_folder import DataFolder
 
@@ -26,6 +27,15 @@ def refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(DAILY_SUMMARY.name)
 
 
+def summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The already published rows of the daily summary that the feed's late readings change, before and after."""
+    data, store = DataFolder(spark, data_dir), Layer.scratch(spark, DAILY_SUMMARY)
+    merge_batch(store, DAILY, "history", data.traffic, data.routes)
+    published = store.latest()
+    merge_batch(store, DAILY, "feed", dated_readings(data.feed), data.routes)
+    return restatements(published, store.latest())
+
+
 def merge_hourly_summary(spark: SparkSession, data_dir: str, first_new_day: dt.date = dt.date(2024, 1, 6)) -> DataFrame:
     """Store the hourly summary up to a day, then merge that day and the rest; a resent batch is ignored."""
     data, store = DataFolder(spark, data_dir), Layer.scratch(spark, HOURLY_SUMMARY)
@@ -51,6 +61,12 @@ def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_text(silver.read("traffic"))
 
 
+def repair_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading, with badly cased codes, placeholder durations and distances in metres put right."""
+    data = DataFolder(spark, data_dir)
+    return with_time_text(repairs.repair_readings(drop_weather(data.traffic), data.routes))
+
+
 def upsert_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route list after all edits, each changed row with the edit that made it."""
     data, store = DataFolder(spark, data_dir), Layer.scratch(spark, BRONZE_ROUTES.with_columns(edit_id="BIGINT"))
@@ -75,18 +91,19 @@ def daily_summary_as_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history as evenly sized Parquet files by day; return each day's control totals."""
-    path = scratch_dir(spark, "history")
-    write_parquet(gathered_by_day(DataFolder(spark, data_dir).traffic), path, by_day=True)
-    stored = spark.read.schema(BRONZE_TRAFFIC.schema).parquet(path)
-    files = stored.groupBy("date", "_metadata.file_name").agg(
-        F.count("*").alias("rows"), F.sum("duration").alias("duration"), F.sum("distance").alias("distance")
-    )
-    return files.groupBy("date").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("duration").alias("duration_sum"),
-        F.sum("distance").cast("decimal(20,2)").alias("distance_sum"),
-        F.count("*").alias("file_count"),
-    )
+    history = DatedHistory(spark, scratch_dir(spark, "history"))
+    history.replace(DataFolder(spark, data_dir).traffic)
+    return history.day_totals()
+
+
+def compact_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed to silver, merge the files of the days that it reached late, and return control totals."""
+    data, silver = DataFolder(spark, data_dir), Layer.scratch(spark, SILVER_TRAFFIC)
+    for rows in (data.traffic, dated_readings(data.feed)):
+        with silver.load() as load:
+            load.append("traffic", rows)
+    compact(silver, "traffic")
+    return control_totals(silver.read("traffic"), "date")
 
 
 def archive_old_days(

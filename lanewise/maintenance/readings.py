@@ -20,11 +20,12 @@ from lanewise.sinks.layer import Layer, days_of
 log = logging.getLogger(__name__)
 
 
-def upsert_observations(silver: Layer, feed: DataFrame) -> None:
+def upsert_observations(silver: Layer, feed: DataFrame) -> int:
     """Merge feed rows into the stored readings; the latest arrival for a route and moment wins.
 
     A winner replaces all stored rows of its route and moment ('updated') or is added ('inserted').
-    Feed rows without a readable date, time or route are skipped. Only days with winners are rewritten.
+    Feed rows without a readable date, time or route are skipped. Only days with winners are rewritten;
+    returns the rows that those days now hold.
     """
     key = ["route_code", "moment"]
     offers = having(apply_types(feed), "date", "time", "route_code").groupBy("date", "time", "route_code")
@@ -36,7 +37,7 @@ def upsert_observations(silver: Layer, feed: DataFrame) -> None:
         kept = winners.join(stored, "left_anti").withColumn("outcome", F.lit("kept"))
         replaced = stored.select(*key).distinct().withColumn("outcome", F.lit("updated"))
         merged = winners.table.join(replaced, key, "left").fillna("inserted", "outcome")
-        load.replace_days("traffic", days, union_all([kept, merged]))
+        return load.replace_days("traffic", days, union_all([kept, merged]))
 
 
 def distinct_readings(traffic: DataFrame) -> DataFrame:

@@ -20,18 +20,18 @@ LABEL_HISTORY = Table(
 )
 
 
-def upsert_routes(store: Layer, edits: DataFrame) -> None:
-    """Apply edits to a layer's ``routes`` table in one step; each code's latest edit decides.
+def upsert_routes(store: Layer, edits: DataFrame) -> int:
+    """Apply edits to a layer's ``routes`` table in one step, and return the table's row count.
 
-    It withdraws all rows of the code or becomes its only row, with its ``edit_id`` if the table
-    declares that column. Rows of other codes stay as they are.
+    Each code's latest edit withdraws all rows of the code or becomes its only row, with its
+    ``edit_id`` if the table declares that column. Rows of other codes stay as they are.
     """
     edit = F.struct("deleted", "edit_id", *BRONZE_ROUTES.columns)
     latest = F.max_by(edit, F.struct("changed_at", "edit_id")).alias("edit")
     winners = Lookup(having(edits, "route_code").groupBy("route_code").agg(latest).select("edit.*"), ["route_code"])
     with store.load() as load:
         untouched = winners.join(load.base.read("routes"), "left_anti")
-        load.replace("routes", union_all([untouched, winners.table.where(~F.col("deleted"))]))
+        return load.replace("routes", union_all([untouched, winners.table.where(~F.col("deleted"))]))
 
 
 def label_history(routes: DataFrame, edits: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def label_history(routes: DataFrame, edits: DataFrame) -> DataFrame:
     ``valid_from`` is inclusive and null for a route listed from the start; ``valid_to`` is exclusive
     and null while the name still holds. A withdrawal leaves a gap.
     """
-    listed = route_names(routes).select("route_code", F.struct(F.lit(False).alias("deleted"), "route_name").alias("state"))
-    states = union_all([_states(edits), listed])
+    as_listed = F.struct(F.lit(False).alias("deleted"), "route_name")
+    states = union_all([_states(edits), route_names(routes).select("route_code", as_listed.alias("state"))])
     day = timestamp_to_date("changed_at")
     linked = with_neighbours(states, "route_code", "changed_at", day, F.col("state"))
     changes = linked.where(~F.col("state").eqNullSafe(F.col("previous"))).select("route_code", "changed_at", "state")
@@ -89,4 +89,5 @@ def daily_summary_as_named(traffic: DataFrame, routes: DataFrame, edits: DataFra
 def _states(edits: DataFrame) -> DataFrame:
     """Each route's (deleted, route_name) ``state`` from every instant at which it was edited."""
     state = F.struct("deleted", F.when(~F.col("deleted"), F.col("label_full")).alias("route_name"))
-    return having(edits, "route_code").groupBy("route_code", "changed_at").agg(F.max_by(state, "edit_id").alias("state"))
+    instants = having(edits, "route_code").groupBy("route_code", "changed_at")
+    return instants.agg(F.max_by(state, "edit_id").alias("state"))

@@ -8,7 +8,8 @@ WITH states AS (
 ), changes AS (
     SELECT * FROM states
     WINDOW timeline AS (PARTITION BY route_code ORDER BY changed_at NULLS FIRST)
-    QUALIFY deleted IS DISTINCT FROM lag(deleted) OVER timeline OR route_name IS DISTINCT FROM lag(route_name) OVER timeline
+    QUALIFY deleted IS DISTINCT FROM lag(deleted) OVER timeline
+         OR route_name IS DISTINCT FROM lag(route_name) OVER timeline
 )
 SELECT route_code, changed_at AS valid_from,
        lead(changed_at) OVER (PARTITION BY route_code ORDER BY changed_at NULLS FIRST) AS valid_to, route_name

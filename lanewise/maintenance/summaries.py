@@ -1,11 +1,13 @@
-"""Folding named batches of readings into the stored summaries."""
+"""Folding named batches of readings into the stored summaries, and reporting what that changed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lanewise.operators.summaries import Summary
-from lanewise.sinks.layer import Layer
+from lanewise.operators.rows import union_all
+from lanewise.operators.summaries import DAILY, Summary
+from lanewise.sinks.layer import Layer, Snapshot
 from lanewise.sinks.stored_summary import add_to_summary
 
 
@@ -23,3 +25,24 @@ def merge_batch(store: Layer, summary: Summary, batch: str, readings: DataFrame,
         add_to_summary(load, summary, summary.of(readings, routes))
         load.marks[mark] = 1
     return True
+
+
+def restatements(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The daily summary's groups, on days that readers had seen ``before``, whose count or mean has changed.
+
+    A group that is new on such a day has 0 records before. Only the days rewritten in between are read.
+    """
+    name = DAILY.table.name
+    days = after.days_changed_since(before, name) & before.days_of(name)
+
+    def figures(snapshot: Snapshot, when: str) -> DataFrame:
+        names = {"total_records": f"records_{when}", "avg_duration": f"avg_duration_{when}"}
+        return snapshot.read_stored(name, days).select(*DAILY.keys, *names).withColumnsRenamed(names)
+
+    versions = union_all([figures(before, "before"), figures(after, "after")])
+    groups = versions.groupBy(*DAILY.keys).agg(
+        *(F.zeroifnull(F.max(column)).alias(column) for column in ("records_before", "records_after")),
+        *(F.max(column).alias(column) for column in ("avg_duration_before", "avg_duration_after")),
+    )
+    same_mean = F.col("avg_duration_before").eqNullSafe(F.col("avg_duration_after"))
+    return groups.where((F.col("records_before") != F.col("records_after")) | ~same_mean)

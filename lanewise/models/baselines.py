@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import is_weekend, time_text
 from lanewise.operators.lookup import Lookup
-from lanewise.operators.quantiles import exact_median, histogram_quantiles
+from lanewise.operators.quantiles import exact_median, exact_quantiles, medians_by_part
 from lanewise.operators.rows import having, measured
 from lanewise.session import checkpoint
 
@@ -21,7 +21,6 @@ RECENT_DAYS = 7
 _PRIOR_READINGS = 1.0
 # ... and no route contributes more than this many readings to that pattern.
 _MAX_VOTES = 10
-# A recent change smaller than this, in logarithms, is taken for a week of bad luck or bad weather.
 _DRIFT_NOISE = 0.08
 
 
@@ -29,6 +28,11 @@ def slot() -> Column:
     return F.hour("time") + F.when(is_weekend(), 24).otherwise(0)
 
 
+def lasting(change: Column) -> Column:
+    """A change of level, in logarithms, if it is too large to be a week of bad luck or bad weather; else 0."""
+    return F.when(F.abs(change) > _DRIFT_NOISE, change).otherwise(0.0)
+
+
 def learn_baselines(traffic: DataFrame) -> DataFrame:
     """One row per route with timed readings of positive duration.
 
@@ -38,56 +42,53 @@ def learn_baselines(traffic: DataFrame) -> DataFrame:
     the logarithm of a lasting change seen in the days from ``recent_from`` on, as after road works.
     """
     known = measured(traffic, "date", "time")
-    recent_from = known.agg(F.date_sub(F.max("date"), RECENT_DAYS - 1)).scalar()
-    medians = _slot_medians(known.withColumns({"slot": slot(), "recent": F.col("date") >= recent_from}))
-    routes = checkpoint(medians.withColumn("recent_from", recent_from))
+    medians = _slot_medians(known)
+    last_day = known.agg(F.max(F.unix_date("date"))).first()[0] or 0
+    recent_from = F.date_from_unix_date(F.lit(last_day - RECENT_DAYS + 1))
+    drifts = _drifts(known.where(F.col("date") >= recent_from), medians).withColumn("recent_from", recent_from)
+    distances = exact_median(known.where(F.col("distance") > 0), ["route_code"], "distance", "usual_distance")
+    return _with_pace(medians).join(drifts, "route_code", "left").join(distances, "route_code", "left")
+
+
+def impute_missing_durations(traffic: DataFrame) -> DataFrame:
+    """For each timed reading without a duration, its route's usual one at that hour and kind of day."""
+    baselines = Lookup(_with_pace(_slot_medians(measured(traffic, "date", "time"))), ["route_code"])
+    blank = having(traffic, "date", "time").where(F.col("duration").isNull())
+    usual = F.col("median_duration") * F.exp(F.get("pace", slot()))
+    estimate = F.greatest("least_duration", F.least(usual, "greatest_duration")).alias("estimated_duration")
+    return baselines.join(blank).select("date", time_text(), "route_code", estimate)
 
-    votes = F.least("value.readings", F.lit(_MAX_VOTES))
-    slots = routes.select("median_duration", F.explode("slots")).groupBy("key")
-    pattern = slots.agg((F.sum(votes * _log_ratio(F.col("value.median"), F.col("median_duration"))) / F.sum(votes)).alias("pace"))
-    network = pattern.agg(F.map_from_entries(F.collect_list(F.struct("key", "pace")))).scalar()
+
+def _slot_medians(known: DataFrame) -> DataFrame:
+    """Per route: its overall figures, and ``slots``, a map to each measured slot's (readings, median)."""
+    names = {name: f"{name}_duration" for name in ("least", "median", "greatest")}
+    medians = medians_by_part(known, "route_code", slot(), "duration")
+    return checkpoint(medians.withColumnsRenamed({**names, "parts": "slots"}))
+
+
+def _with_pace(medians: DataFrame) -> DataFrame:
+    """Turn each route's ``slots`` into ``pace``: its own pattern blended with that of the network."""
+    slots = medians.select("median_duration", F.explode("slots").alias("slot", "own"))
+    votes = F.least("own.readings", F.lit(_MAX_VOTES))
+    own_pace = _log_ratio(F.col("own.median"), F.col("median_duration"))
+    pattern = slots.groupBy("slot").agg((F.sum(votes * own_pace) / F.sum(votes)).alias("pace"))
+    network = pattern.agg(F.map_from_entries(F.collect_list(F.struct("slot", "pace")))).scalar()
 
     def pace_in(index: Column) -> Column:
         own, prior = F.col("slots")[index], F.zeroifnull(F.col("network")[index])
         trust = own["readings"] / (own["readings"] + _PRIOR_READINGS)
         return prior + F.zeroifnull(trust * (_log_ratio(own["median"], F.col("median_duration")) - prior))
 
-    def add_change(total: Column, recent: Column) -> Column:
-        return total + recent["readings"] * _log_ratio(recent["median"], F.col("slots")[recent["slot"]]["median"])
-
-    weight = F.aggregate("recent.readings", F.lit(_PRIOR_READINGS), lambda total, readings: total + readings)
-    changed = routes.withColumns({"network": network, "change": F.aggregate("recent", F.lit(0.0), add_change) / weight})
-    baselines = changed.withColumns(
-        {
-            "pace": F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), pace_in).cast("array<float>"),
-            "drift": F.when(F.abs("change") > _DRIFT_NOISE, F.col("change")).otherwise(0.0),
-        }
-    )
-    distances = exact_median(known.where(F.col("distance") > 0), ["route_code"], "distance", "usual_distance")
-    return baselines.drop("slots", "recent", "network", "change").join(distances, "route_code", "left")
+    pace = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), pace_in).cast("array<float>")
+    return medians.withColumn("network", network).withColumn("pace", pace).drop("slots", "network")
 
 
-def impute_missing_durations(traffic: DataFrame) -> DataFrame:
-    """For each timed reading without a duration, its route's usual one at that hour and kind of day."""
-    baselines = learn_baselines(traffic).select("route_code", "median_duration", "least_duration", "greatest_duration", "pace")
-    blank = having(traffic, "date", "time").where(F.col("duration").isNull())
-    usual = F.col("median_duration") * F.exp(F.get("pace", slot()))
-    estimate = F.greatest("least_duration", F.least(usual, "greatest_duration")).alias("estimated_duration")
-    return Lookup(baselines, ["route_code"]).join(blank).select("date", time_text(), "route_code", estimate)
-
-
-def _slot_medians(readings: DataFrame) -> DataFrame:
-    """Per route, from one scan: its overall figures, its ``slots``' medians, and their ``recent`` medians."""
-    scope = ["route_code", "slot", "recent"]
-    histograms = readings.groupingSets([[*scope[:depth], "duration"] for depth in (1, 2, 3)], *scope, "duration").count()
-    wanted = histograms.where(F.col("recent").isNull() | F.col("recent"))
-    medians = histogram_quantiles(wanted, scope, "duration", {"least": 0.0, "median": 0.5, "greatest": 1.0})
-    whole_route, whole_slot = F.col("slot").isNull(), F.col("slot").isNotNull() & F.col("recent").isNull()
-    return medians.groupBy("route_code").agg(
-        *(F.max(F.when(whole_route, F.col(name))).alias(f"{name}_duration") for name in ("least", "median", "greatest")),
-        F.map_from_entries(F.collect_list(F.when(whole_slot, F.struct("slot", F.struct("readings", "median"))))).alias("slots"),
-        F.collect_list(F.when(F.col("recent"), F.struct("slot", "readings", "median"))).alias("recent"),
-    )
+def _drifts(recent: DataFrame, medians: DataFrame) -> DataFrame:
+    """(route_code, drift): how far the ``recent`` readings lie from the medians of their own slots."""
+    slots = exact_quantiles(recent.withColumn("slot", slot()), ["route_code", "slot"], "duration", {"median": 0.5})
+    change = _log_ratio(F.col("median"), F.col("slots")[F.col("slot")]["median"])
+    mean_change = F.sum(F.col("readings") * change) / (F.sum("readings") + _PRIOR_READINGS)
+    return slots.join(medians, "route_code").groupBy("route_code").agg(lasting(mean_change).alias("drift"))
 
 
 def _log_ratio(value: Column, base: Column) -> Column:

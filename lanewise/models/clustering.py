@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import hour_of_day
-from lanewise.operators.quantiles import histogram_quantiles
+from lanewise.operators.quantiles import medians_by_part
 from lanewise.operators.rows import measured
 from lanewise.session import checkpoint_measured
 
@@ -21,17 +21,10 @@ def day_shapes(traffic: DataFrame, min_hours: int = 12, ceiling: float = 3.0) ->
     A shape has 24 values: each hour's median duration over the route's overall median, at most
     ``ceiling``, and 1 for an hour without readings.
     """
-    readings = measured(traffic, "time").withColumn("hour", hour_of_day())
-    scopes = [["route_code", "hour", "duration"], ["route_code", "duration"]]
-    histograms = readings.groupingSets(scopes, *scopes[0]).count()
-    medians = histogram_quantiles(histograms, ["route_code", "hour"], "duration", {"median": 0.5})
-    hourly = F.col("hour").isNotNull()
-    routes = medians.groupBy("route_code").agg(
-        F.map_from_entries(F.collect_list(F.when(hourly, F.struct("hour", "median")))).alias("by_hour"),
-        F.max(F.when(~hourly, F.col("median"))).alias("overall"),
-    )
-    ratios = (F.least(F.coalesce(F.col("by_hour")[hour] / F.col("overall"), F.lit(1.0)), F.lit(ceiling)) for hour in _HOURS)
-    return routes.where(F.size("by_hour") >= min_hours).select("route_code", F.array(*ratios).alias("shape"))
+    routes = medians_by_part(measured(traffic, "time"), "route_code", hour_of_day(), "duration")
+    ratios = (F.coalesce(F.col("parts")[hour]["median"] / F.col("median"), F.lit(1.0)) for hour in _HOURS)
+    shape = F.array(*(F.least(ratio, F.lit(ceiling)) for ratio in ratios))
+    return routes.where(F.size("parts") >= min_hours).select("route_code", shape.alias("shape"))
 
 
 def cluster_route_profiles(traffic: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
@@ -42,8 +35,9 @@ def cluster_route_profiles(traffic: DataFrame, clusters: int = 4, seed: int = 0)
         assigned = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points).transform(points)
     else:
         assigned = shapes.withColumn("cluster", F.lit(0))
-    centres = assigned.groupBy("cluster").agg(F.array(*(F.avg(F.col("shape")[hour]) for hour in _HOURS)).alias("centre"))
+    mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in _HOURS))
+    # One centre per cluster, so the broadcast is bounded by ``clusters``.
+    centres = F.broadcast(assigned.groupBy("cluster").agg(mean_shape.alias("centre")))
     squares = F.zip_with("shape", "centre", lambda value, mean: (value - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # One centre per cluster, so the broadcast is bounded by ``clusters``.
-    return assigned.join(F.broadcast(centres), "cluster").select("route_code", "cluster", distance.alias("centre_distance"))
+    return assigned.join(centres, "cluster").select("route_code", "cluster", distance.alias("centre_distance"))

@@ -5,6 +5,8 @@ Days can then be compared fairly although different routes were measured on them
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,52 +28,71 @@ def separate_effects(traffic: DataFrame, sweeps: int = 10) -> DataFrame:
     pass over the routes. Route effects stay in Spark; only the date and hour effects, which the
     calendar bounds, are held here between passes, as one vector with the hours first.
     """
-    readings = measured(traffic, "date", "time").withColumns({"day": F.unix_date("date"), "hour": F.hour("time")})
-    pairs = readings.groupingSets([["route_code", "day"], ["route_code", "hour"], ["day", "hour"]], "route_code", "day", "hour")
-    pairs = checkpoint(pairs.agg(F.count("*").alias("readings"), F.sum(F.log("duration")).alias("logs")))
+    pairs = _pairs_of_levels(traffic)
     calendar = pairs.where(F.col("route_code").isNull())
     days, counts, logs = _calendar_tables(calendar)
-
     position = F.coalesce("hour", F.array_position(F.lit(days), F.col("day")).cast("int") + (_HOURS - 1))
-    routes = checkpoint(
-        having(pairs, "route_code")
-        .groupBy("route_code")
-        .agg(
-            F.sum(F.when(F.col("day").isNull(), F.col("readings"))).alias("readings"),
-            F.sum(F.when(F.col("day").isNull(), F.col("logs"))).alias("logs"),
-            F.collect_list(F.struct(position.alias("position"), F.col("readings").alias("shared"))).alias("overlaps"),
-        )
-    )
+    routes = _routes_with_overlaps(pairs, position)
 
     effects, route_effect = np.zeros(_HOURS + len(days)), F.lit(0.0)
     for _ in range(sweeps):
         route_effect = _route_effect(effects)
-        by_routes = np.zeros_like(effects)
-        overlaps = routes.withColumn("effect", route_effect).select("effect", F.inline("overlaps"))
-        for index, total in overlaps.groupBy("position").agg(F.sum(F.col("shared") * F.col("effect"))).collect():
-            by_routes[index] = total
+        by_routes = _explained_by_routes(routes, route_effect, len(effects))
         date_effects = (logs.sum(axis=1) - by_routes[_HOURS:] - counts @ effects[:_HOURS]) / counts.sum(axis=1)
         hour_effects = (logs.sum(axis=0) - by_routes[:_HOURS] - date_effects @ counts) / counts.sum(axis=0).clip(1)
         effects = np.concatenate([hour_effects, date_effects])
 
-    def levels(factor: str, rows: DataFrame, level: Column, effect: Column) -> DataFrame:
-        return rows.select(F.lit(factor).alias("factor"), level.alias("level"), "readings", F.exp(effect).alias("multiplier"))
-
     margins = calendar.groupingSets([["day"], ["hour"]], "day", "hour").agg(F.sum("readings").alias("readings"))
     calendar_effect = F.get(F.lit(effects), position)
     return union_all(
         [
-            levels("route", routes, F.col("route_code"), route_effect),
-            levels("date", having(margins, "day"), format_date(F.date_from_unix_date("day")), calendar_effect),
-            levels("hour", having(margins, "hour"), F.lpad("hour", 2, "0"), calendar_effect),
+            _levels("route", routes, F.col("route_code"), route_effect),
+            _levels("date", having(margins, "day"), format_date(F.date_from_unix_date("day")), calendar_effect),
+            _levels("hour", having(margins, "hour"), F.lpad("hour", 2, "0"), calendar_effect),
         ]
     )
 
 
+def _pairs_of_levels(traffic: DataFrame) -> DataFrame:
+    """The readings and summed logarithms for every two of route_code, day and hour; the third is null."""
+    readings = measured(traffic, "date", "time").withColumns({"day": F.unix_date("date"), "hour": F.hour("time")})
+    factors = ("route_code", "day", "hour")
+    pairs = readings.groupingSets([list(pair) for pair in combinations(factors, 2)], *factors)
+    return checkpoint(pairs.agg(F.count("*").alias("readings"), F.sum(F.log("duration")).alias("logs")))
+
+
+def _routes_with_overlaps(pairs: DataFrame, position: Column) -> DataFrame:
+    """Each route's totals and its ``overlaps``: the readings it has at each position of the calendar vector."""
+    by_hour = F.col("day").isNull()
+    routes = having(pairs, "route_code").groupBy("route_code")
+    return checkpoint(
+        routes.agg(
+            F.sum(F.when(by_hour, F.col("readings"))).alias("readings"),
+            F.sum(F.when(by_hour, F.col("logs"))).alias("logs"),
+            F.collect_list(F.struct(position.alias("position"), F.col("readings").alias("shared"))).alias("overlaps"),
+        )
+    )
+
+
 def _route_effect(calendar_effects: np.ndarray) -> Column:
-    effects = F.lit(calendar_effects)
-    explained = F.aggregate("overlaps", F.lit(0.0), lambda total, at: total + at["shared"] * F.get(effects, at["position"]))
-    return (F.col("logs") - explained) / F.col("readings")
+    """A route's mean logarithm, less what the date and hour effects explain."""
+
+    def add(total: Column, overlap: Column) -> Column:
+        return total + overlap["shared"] * F.get(F.lit(calendar_effects), overlap["position"])
+
+    return (F.col("logs") - F.aggregate("overlaps", F.lit(0.0), add)) / F.col("readings")
+
+
+def _explained_by_routes(routes: DataFrame, route_effect: Column, positions: int) -> np.ndarray:
+    """For each hour and date, the route effects summed over its readings."""
+    overlaps = routes.withColumn("effect", route_effect).select("effect", F.inline("overlaps"))
+    totals = dict(overlaps.groupBy("position").agg(F.sum(F.col("shared") * F.col("effect"))).collect())
+    return np.array([totals.get(position, 0.0) for position in range(positions)])
+
+
+def _levels(factor: str, rows: DataFrame, level: Column, effect: Column) -> DataFrame:
+    multiplier = F.exp(effect).alias("multiplier")
+    return rows.select(F.lit(factor).alias("factor"), level.alias("level"), "readings", multiplier)
 
 
 def _calendar_tables(calendar: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from lanewise.analytics.trends import daily_medians
 from lanewise.functions.clock import is_weekend
+from lanewise.models.baselines import lasting
 
 _RECENT_VALUES = 9
-# A recent change smaller than this, in logarithms, is taken for noise.
-_DRIFT_NOISE = 0.08
 
 
 def forecast_daily_duration(traffic: DataFrame, first_day: dt.date, days: int = 7, min_values: int = 14) -> DataFrame:
@@ -41,12 +40,11 @@ def forecast_daily_duration(traffic: DataFrame, first_day: dt.date, days: int =
             F.map_from_entries(F.collect_list(F.when(~past, F.struct("date", "median")))).alias("actuals"),
         )
     )
-    usual = F.when(weekend, F.coalesce("weekend_day", "working_day")).otherwise(F.coalesce("working_day", "weekend_day"))
-    drift = F.when(F.abs("change") > _DRIFT_NOISE, F.col("change")).otherwise(0.0)
+    usual = F.coalesce(F.when(weekend, F.col("weekend_day")), "working_day", "weekend_day")
     coming = routes.where(F.col("values") >= min_values).withColumn("date", F.explode(horizon))
     return coming.select(
         "route_code",
         "date",
-        F.exp(usual + drift).alias("forecast_duration"),
+        F.exp(usual + lasting(F.col("change"))).alias("forecast_duration"),
         F.col("actuals")[F.col("date")].alias("actual_duration"),
     )

@@ -40,6 +40,8 @@ _MAX_RESIDUAL = 0.5
 
 @dataclass(frozen=True)
 class _Predictor:
+    """The routes' baselines, and the weights of a linear score over the features derived from them."""
+
     baselines: Lookup
     intercept: float
     weights: Mapping[str, float]
@@ -102,20 +104,22 @@ class CongestionModel(_Predictor):
     def fit(cls, traffic: DataFrame) -> Self:
         baselines = Lookup(learn_baselines(traffic), ["route_code"])
         rows = _with_features(measured(traffic, "date", "time"), baselines)
-        grid = rows.groupBy(*_on_grid(_FEATURES), _congested().cast("double").alias("label")).agg(F.count("*").alias("weight"))
+        label = _congested().cast("double").alias("label")
+        grid = rows.groupBy(*_on_grid(_FEATURES), label).agg(F.count("*").alias("weight"))
         regression = LogisticRegression(weightCol="weight", regParam=1e-5, tol=1e-4)
         return cls(baselines, *_fit_weights(regression, grid, _FEATURES, neutral_labels=[0.0, 1.0]))
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Add ``probability``, and whether it came true as ``congested``, to the timed readings of known routes."""
-        probability = 1 / (1 + F.exp(-self._linear_score()))
-        return _with_features(readings, self.baselines).withColumns({"congested": _congested(), "probability": probability})
+        scores = {"congested": _congested(), "probability": 1 / (1 + F.exp(-self._linear_score()))}
+        return _with_features(readings, self.baselines).withColumns(scores)
 
     @staticmethod
     def evaluate(scored: DataFrame) -> dict[str, float | None]:
         """The area under the ROC curve, over probabilities to three decimals, and the overall calibration."""
-        bins = scored.groupBy(F.round("probability", 3)).agg(F.count("*"), F.count_if("congested"), F.sum("probability"))
-        _, rows, jammed, chances = np.array(sorted(bins.collect())).reshape(-1, 4).T
+        bins = scored.groupBy(F.round("probability", 3))
+        totals = bins.agg(F.count("*"), F.count_if("congested"), F.sum("probability"))
+        _, rows, jammed, chances = np.array(sorted(totals.collect())).reshape(-1, 4).T
         free, total = rows - jammed, float(rows.sum())
         pairs = float(jammed.sum() * free.sum())
         return {
@@ -141,7 +145,8 @@ def _with_features(readings: DataFrame, baselines: Lookup) -> DataFrame:
         "humid": F.col("humidity") >= _HUMID_PERCENT,
         "detour": F.when(stretch.between(DETOUR_FACTOR, _MAX_DETOUR), F.log(stretch)),
     }
-    return baselines.join(readings).withColumns({name: F.zeroifnull(value.cast("double")) for name, value in features.items()})
+    numbers = {name: F.zeroifnull(value.cast("double")) for name, value in features.items()}
+    return baselines.join(readings).withColumns(numbers)
 
 
 def _on_grid(features: tuple[str, ...]) -> list[Column]:

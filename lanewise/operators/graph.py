@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every place merges into its neighbour of least hash, itself included. That shrinks
     the graph by a constant factor whatever its shape, so even a long chain takes few passes.
     """
-    edges, remaining = _undirected(links.select(F.col("origin").alias("component"), F.col("destination").alias("other")))
+    edges, remaining = _undirected(links.select("origin", "destination").toDF("component", "other"))
     members = edges.select(F.col("component").alias("place"), "component").distinct()
     for seed in count():
         if not remaining:

@@ -23,23 +23,38 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _SLICES_PER_TASK = 4
 
+# The largest share of a table that one task may hold as a hash table.
+_MAX_HASHED_BYTES = 64 * 1024**2
+
 
 class Lookup:
-    """A table to be joined to facts: broadcast if its measured size allows, else joined with salt.
+    """A table to be joined to facts in the cheapest way that its measured size allows.
 
+    Within the session's broadcast limit, it is broadcast and the facts stay where they are. Beyond it
+    the facts are shuffled with salt, and sorted only if a task's share of the table is too large to hash.
     The table is computed once, and measured, when the lookup is made.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
+        spark = table.sparkSession
         self.on = list(on)
-        self.table, size = checkpoint_measured(table, F.sum(_bytes_of(F.struct("*"), table.schema)))
-        self.is_small = (size or 0) <= broadcast_limit(table.sparkSession)
+        self.table, size = checkpoint_measured(table, F.zeroifnull(F.sum(_bytes_of(F.struct("*"), table.schema))))
+        if size <= broadcast_limit(spark):
+            self.strategy = "broadcast"
+        elif size <= _MAX_HASHED_BYTES * shuffle_partitions(spark):
+            self.strategy = "shuffle_hash"
+        else:
+            self.strategy = "merge"
+
+    @property
+    def is_small(self) -> bool:
+        return self.strategy == "broadcast"
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined to the table; ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.on, how)
-        return SaltedFacts(facts, self.on).join(self.table, how)
+        return SaltedFacts(facts, self.on).join(self.table, how, self.strategy)
 
 
 class SaltedFacts:
@@ -54,9 +69,14 @@ class SaltedFacts:
         salt = F.spark_partition_id() % F.when(keyless, slices).otherwise(F.col("_ways"))
         self._facts = self._with_ways(facts).withColumn("_salt", salt).drop("_ways")
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        copies = self._with_ways(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-        return self._facts.join(copies.drop("_ways"), [*self.on, "_salt"], how).drop("_salt")
+    def join(self, table: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
+        """The facts joined to ``table``, whose rows for frequent keys are repeated once per salt.
+
+        ``strategy`` is one of Spark's join hints; without it Spark chooses.
+        """
+        salts = F.sequence(F.lit(0), F.col("_ways") - 1)
+        copies = self._with_ways(table).withColumn("_salt", F.explode(salts)).drop("_ways")
+        return self._facts.join(copies.hint(strategy) if strategy else copies, [*self.on, "_salt"], how).drop("_salt")
 
     def _with_ways(self, rows: DataFrame) -> DataFrame:
         if not self._hot_count:

@@ -25,9 +25,28 @@ def exact_quantiles(
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per group, with its median as ``name``."""
     return exact_quantiles(rows, keys, value, {name: 0.5}).drop("readings")
 
 
+def medians_by_part(rows: DataFrame, key: str, part: Column, value: str) -> DataFrame:
+    """Per key, from one scan: the ``least``, ``median`` and ``greatest`` value, and the medians of its ``parts``.
+
+    ``parts`` maps each value of ``part`` to its (readings, median), so ``part`` must have few values,
+    like the hour of the day, and never be null.
+    """
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(key, part.alias("part"), value).count()
+    # Each count serves its own part and, under a null part, the key as a whole.
+    scoped = histogram.repartition(key).withColumn("part", F.explode(F.array("part", F.lit(None))))
+    medians = histogram_quantiles(scoped, [key, "part"], value, {"least": 0, "median": 0.5, "greatest": 1})
+    whole = F.col("part").isNull()
+    entry = F.struct("part", F.struct("readings", "median"))
+    return medians.groupBy(key).agg(
+        *(F.max(F.when(whole, F.col(name))).alias(name) for name in ("least", "median", "greatest")),
+        F.map_from_entries(F.collect_list(F.when(~whole, entry))).alias("parts"),
+    )
+
+
 def histogram_quantiles(
     histogram: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *, interpolate: bool = True
 ) -> DataFrame:

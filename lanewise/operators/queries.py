@@ -74,7 +74,8 @@ def listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repartition_for_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings dealt evenly to one task per core, whatever the sizes of the files they came from."""
-    return rows.with_time_text(rows.spread_over(DataFolder(spark, data_dir).traffic, spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.with_time_text(rows.spread_over(DataFolder(spark, data_dir).traffic, cores))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

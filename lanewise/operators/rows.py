@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lanewise.errors import EmptyBatchError
 from lanewise.functions.clock import time_text
-from lanewise.functions.parsing import parse_as, parse_date
+from lanewise.functions.parsing import day_text, parse_as, parse_date
 from lanewise.schemas import BRONZE_TRAFFIC, WEATHER_COLUMNS, Table
 
 
@@ -33,9 +33,14 @@ def dated_readings(feed: DataFrame) -> DataFrame:
     return having(apply_types(feed), "date")
 
 
+def with_iso_dates(feed: DataFrame) -> DataFrame:
+    """The feed rows that name a real day, with that day as yyyy-MM-dd and all other text as it came."""
+    return feed.where(parse_date().isNotNull()).withColumn("date", day_text())
+
+
 def filter_days(feed: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """The untyped feed rows dated from ``first`` through ``last``."""
-    return feed.where(parse_date().between(first.isoformat(), last.isoformat()))
+    return feed.where(day_text().between(first.isoformat(), last.isoformat()) & parse_date().isNotNull())
 
 
 def require_non_empty(rows: DataFrame, description: str) -> DataFrame:

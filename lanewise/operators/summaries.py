@@ -87,3 +87,13 @@ def daily_route_summary(traffic: DataFrame, routes: DataFrame) -> DataFrame:
 def hourly_traffic_summary(traffic: DataFrame, routes: DataFrame) -> DataFrame:
     """Each route's travel time by hour of day, pooled over all dates."""
     return HOURLY.of(traffic, routes).select(*HOURLY_SUMMARY.columns)
+
+
+def control_totals(readings: DataFrame, *keys: str) -> DataFrame:
+    """Counts and exact sums per group, which must agree between any two copies of the same readings."""
+    return readings.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count("route_code").alias("coded_rows"),
+        F.sum("duration").alias("duration_sum"),
+        F.sum("distance").alias("distance_sum"),
+    )

@@ -1,4 +1,7 @@
-"""Bronze: the landed text with its declared types, every row kept."""
+"""Bronze: the landed text with its declared types, every row kept.
+
+Landed files hold one day each, so rows go from them to bronze's dated folders without a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +11,16 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanewise.folders import Folder
-from lanewise.operators.rows import apply_types
-from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_FIELDS, LANDED_TRAFFIC, Table
+from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, Table
+from lanewise.session import side_by_side
 from lanewise.sinks.landing_zone import LandingZone
-from lanewise.sinks.layer import Layer
+from lanewise.sinks.layer import Layer, Load
 from lanewise.sources.csv_files import read_csv
 
 log = logging.getLogger(__name__)
 
-TYPED_FEED = Table("typed", {"line_id": "BIGINT", **BRONZE_TRAFFIC.types})
-QUARANTINE = Table("quarantine", {"line_id": "BIGINT", **LANDED_TRAFFIC.types, "bad_fields": "STRING"})
-
 
 @dataclass(frozen=True)
 class CsvSource:
@@ -58,7 +57,7 @@ def load_bronze(sources: Sequence[CsvSource], bronze: Layer, *, strict: bool = F
         entries = _entries(bronze.spark, source)
         contents[source.table.name] = source.read(bronze.spark, entries, strict=strict)
         marks |= _marks(source, entries)
-    counts = bronze.publish(contents, marks)
+    counts = bronze.publish(contents, rebalance=False, marks=marks)
     log.info("bronze rows: %s", counts)
     return counts
 
@@ -69,37 +68,22 @@ def update_bronze(sources: Sequence[CsvSource], bronze: Layer, *, strict: bool =
     A table kept by day gains the dated folders it has not taken in yet, which are never rewritten.
     Any other table is reloaded if its files have changed.
     """
-    counts = {}
+    by_name = {source.table.name: source for source in sources}
     with bronze.load() as load:
-        for source in sources:
-            name, entries = source.table.name, _entries(bronze.spark, source)
-            marks = _marks(source, entries)
-            if source.table.by_day:
-                new = [entry for entry in entries if f"{name}/{entry}" not in load.marks]
-                if new or name not in load.parts:
-                    counts[name] = load.append(name, source.read(bronze.spark, new, strict=strict))
-            elif marks[name] != load.marks.get(name):
-                counts[name] = load.replace(name, source.read(bronze.spark, entries, strict=strict))
-            load.marks |= marks
-    return counts
+        return side_by_side(bronze.spark, lambda name: _take_in(load, by_name[name], strict), by_name)
 
 
-def type_observations(feed: DataFrame, target: Layer, *, strict: bool = False) -> dict[str, int]:
-    """Split feed rows into ``TYPED_FEED`` and ``QUARANTINE``, and return both row counts.
-
-    A row is quarantined, with its text as received, if any field is filled but unreadable;
-    ``bad_fields`` names those fields. With ``strict``, a bad date or time fails the job instead.
-    """
-    typed = apply_types(feed.withColumn("text", F.struct(*FEED_FIELDS)), strict=strict)
-    unreadable = (F.when((F.col("text")[name] != "") & F.col(name).isNull(), name) for name in FEED_FIELDS)
-    checked = typed.withColumn("bad_fields", F.concat_ws(",", *unreadable))
-    sound = F.col("bad_fields") == ""
-    return target.publish(
-        {
-            TYPED_FEED.name: checked.where(sound),
-            QUARANTINE.name: checked.where(~sound).select("line_id", "text.*", "bad_fields"),
-        }
-    )
+def _take_in(load: Load, source: CsvSource, strict: bool) -> int:
+    spark, name, known = load.layer.spark, source.table.name, load.base.marks
+    entries = _entries(spark, source)
+    load.marks.update(_marks(source, entries))
+    if source.table.by_day:
+        new = [entry for entry in entries if f"{name}/{entry}" not in known]
+        if new or name not in load.base.parts:
+            return load.append(name, source.read(spark, new, strict=strict), rebalance=False)
+    elif load.marks[name] != known.get(name):
+        return load.replace(name, source.read(spark, entries, strict=strict))
+    return 0
 
 
 def _entries(spark: SparkSession, source: CsvSource) -> dict[str, int]:

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import logging
 
-from lanewise.operators.summaries import DAILY, HOURLY
+from lanewise.operators.summaries import DAILY, HOURLY, Summary
+from lanewise.session import side_by_side
 from lanewise.sinks import Target
-from lanewise.sinks.layer import Layer
+from lanewise.sinks.layer import Layer, Load, Snapshot
 from lanewise.sinks.stored_summary import add_to_summary
 from lanewise.sources import Source
 
 log = logging.getLogger(__name__)
 
-SUMMARIES = (DAILY, HOURLY)
+SUMMARIES = {summary.table.name: summary for summary in (DAILY, HOURLY)}
 _SILVER_MARK = "silver"
 
 
 def build_gold(source: Source, target: Target) -> dict[str, int]:
     """Replace both summaries together, or neither, and return their row counts."""
     traffic, routes = source.read("traffic"), source.read("routes")
-    counts = target.publish({summary.table.name: summary.of(traffic, routes) for summary in SUMMARIES})
+    counts = target.publish({name: summary.of(traffic, routes) for name, summary in SUMMARIES.items()})
     log.info("gold rows: %s", counts)
     return counts
 
@@ -31,21 +32,23 @@ def update_gold(silver: Layer, gold: Layer) -> dict[str, int]:
     correction can undo any extreme, so its days of the daily summary and the whole hourly summary are
     computed again. A new route list can rename any group, and rebuilds both.
     """
-    latest, counts = silver.latest(), {}
+    latest = silver.latest()
     with gold.load() as load:
         taken = silver.snapshot(load.marks.get(_SILVER_MARK, 0))
-        routes, added = latest.read("routes"), latest.appended_since(taken, "traffic")
-        names_hold = taken.load_no > 0 and latest.parts_of("routes") == taken.parts_of("routes")
-        for summary in SUMMARIES:
-            name = summary.table.name
-            if names_hold and added is not None:
-                if added:
-                    additions = summary.of(silver.read_parts("traffic", added), routes)
-                    counts[name] = add_to_summary(load, summary, additions)
-            elif names_hold and summary.table.by_day:
-                days = latest.days_changed_since(taken, "traffic")
-                counts[name] = load.replace_days(name, days, summary.of(latest.read_stored("traffic", days), routes))
-            else:
-                counts[name] = load.replace(name, summary.of(latest.read("traffic"), routes))
         load.marks[_SILVER_MARK] = latest.load_no
-    return counts
+        return side_by_side(gold.spark, lambda name: _catch_up(load, SUMMARIES[name], taken, latest), SUMMARIES)
+
+
+def _catch_up(load: Load, summary: Summary, taken: Snapshot, latest: Snapshot) -> int:
+    """Carry into one summary what has happened in silver between two snapshots."""
+    name, routes = summary.table.name, latest.read("routes")
+    names_hold = taken.load_no > 0 and latest.parts_of("routes") == taken.parts_of("routes")
+    added = latest.appended_since(taken, "traffic")
+    if names_hold and added is not None:
+        if not added:
+            return 0
+        return add_to_summary(load, summary, summary.of(latest.layer.read_parts("traffic", added), routes))
+    if names_hold and summary.table.by_day:
+        days = latest.days_changed_since(taken, "traffic")
+        return load.replace_days(name, days, summary.of(latest.read_stored("traffic", days), routes))
+    return load.replace(name, summary.of(latest.read("traffic"), routes))

@@ -35,20 +35,23 @@ def batch_day(run_date: dt.date) -> dt.date:
     return run_date - dt.timedelta(days=1)
 
 
-def land_daily_batch(downloads: DataFrame, zone: LandingZone, run_date: dt.date, *, strict: bool = False) -> LandingReport:
+def land_daily_batch(
+    downloads: DataFrame, zone: LandingZone, run_date: dt.date, *, strict: bool = False
+) -> LandingReport:
     """Land the batch day's rows of all usable downloads.
 
     Error and HTML answers contribute nothing; with ``strict`` they stop the job before it writes.
     """
     if strict:
         require_accepted(downloads)
-    return land_day(feed_rows(downloads), zone, batch_day(run_date))
+    day = batch_day(run_date)
+    return land_day(feed_rows(downloads, day), zone, day)
 
 
 def land_day(feed: DataFrame, zone: LandingZone, day: dt.date) -> LandingReport:
     """Land one day of the feed, unless it has no rows or is landed already."""
     batch, name = filter_days(feed, day, day), day.isoformat()
-    if zone.land(batch):
+    if zone.land(batch, rebalance=False):
         status = WRITTEN
     else:
         status = EMPTY if batch.isEmpty() else ALREADY_EXISTS

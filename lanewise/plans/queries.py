@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.errors import ValueTooLongError
-from lanewise.operators.rows import apply_types, filter_days, union_all, with_time_text
+from lanewise.operators.rows import filter_days, union_all, with_time_text
 from lanewise.plans import audit, bronze, gold, landing, nightly, silver
+from lanewise.plans.screening import ScreenedFeed
 from lanewise.plans.warehouse import Warehouse
 from lanewise.schemas import DAILY_SUMMARY, HOURLY_SUMMARY
 from lanewise.session import scratch_dir
 from lanewise.sinks.files import write_csv
 from lanewise.sinks.landing_zone import LandingZone
-from lanewise.sinks.layer import Layer
 from lanewise.sources.data_folder import DataFolder
 
 log = logging.getLogger(__name__)
@@ -58,18 +58,16 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the feed and quarantine its damaged rows; return every row typed, with its bad fields."""
-    layer = Layer.scratch(spark, bronze.TYPED_FEED, bronze.QUARANTINE)
-    bronze.type_observations(DataFolder(spark, data_dir).feed, layer)
-    stored = layer.latest()
-    salvaged = apply_types(stored.read(bronze.QUARANTINE.name))
-    return with_time_text(union_all([stored.read(bronze.TYPED_FEED.name), salvaged]))
+    screened = ScreenedFeed(spark, scratch_dir(spark, "screened_feed"))
+    screened.replace(DataFolder(spark, data_dir).feed)
+    return with_time_text(screened.all_rows())
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both silver tables and return silver traffic, which stays empty if a value is too long."""
     layer = Warehouse.scratch(spark, in_catalog=True, enforce_lengths=True).silver
     try:
-        silver.build_silver(DataFolder(spark, data_dir), layer)
+        silver.build_silver(DataFolder(spark, data_dir), layer, rebalance=True)
     except ValueTooLongError as error:
         log.error("silver was not published: %s", error)
     return with_time_text(layer.read("traffic"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 
 from lanewise.operators.rows import drop_weather
+from lanewise.session import side_by_side
 from lanewise.sinks import Target
-from lanewise.sinks.layer import Layer
+from lanewise.sinks.layer import Layer, Load, Snapshot
 from lanewise.sources import Source
 
 log = logging.getLogger(__name__)
@@ -14,12 +15,14 @@ log = logging.getLogger(__name__)
 _BRONZE_MARK = "bronze"
 
 
-def build_silver(source: Source, target: Target) -> dict[str, int]:
+def build_silver(source: Source, target: Target, *, rebalance: bool = False) -> dict[str, int]:
     """Replace both silver tables together, or neither, and return their row counts.
 
     Nothing is filtered or deduplicated, and a rerun replaces the earlier load instead of adding to it.
+    Bronze is read by day, so its rows need no shuffle; pass ``rebalance`` if the source's files mix days.
     """
-    counts = target.publish({"routes": source.read("routes"), "traffic": drop_weather(source.read("traffic"))})
+    contents = {"routes": source.read("routes"), "traffic": drop_weather(source.read("traffic"))}
+    counts = target.publish(contents, rebalance=rebalance)
     log.info("silver rows: %s", counts)
     return counts
 
@@ -30,19 +33,20 @@ def update_silver(bronze: Layer, silver: Layer) -> dict[str, int]:
     What bronze has gained is appended. Where it has changed in another way, the days concerned are
     copied again, or the whole table if it is not kept by day.
     """
-    latest, counts = bronze.latest(), {}
+    latest = bronze.latest()
+    names = [name for name in silver.tables if name in latest.parts]
     with silver.load() as load:
         taken = bronze.snapshot(load.marks.get(_BRONZE_MARK, 0))
-        for name in (name for name in silver.tables if name in latest.parts):
-            added = latest.appended_since(taken, name)
-            if added is not None:
-                if added:
-                    counts[name] = load.append(name, drop_weather(bronze.read_parts(name, added)), rebalance=False)
-            elif name in taken.parts and silver.tables[name].by_day:
-                days = latest.days_changed_since(taken, name)
-                rows = drop_weather(latest.read_stored(name, days))
-                counts[name] = load.replace_days(name, days, rows, rebalance=False)
-            else:
-                counts[name] = load.replace(name, drop_weather(latest.read(name)), rebalance=False)
         load.marks[_BRONZE_MARK] = latest.load_no
-    return counts
+        return side_by_side(silver.spark, lambda name: _catch_up(load, name, taken, latest), names)
+
+
+def _catch_up(load: Load, name: str, taken: Snapshot, latest: Snapshot) -> int:
+    """Repeat in one silver table what has happened to it in bronze between two snapshots."""
+    added = latest.appended_since(taken, name)
+    if added is not None:
+        return load.append(name, drop_weather(latest.layer.read_parts(name, added)), rebalance=False) if added else 0
+    if name in taken.parts and load.layer.tables[name].by_day:
+        days = latest.days_changed_since(taken, name)
+        return load.replace_days(name, days, drop_weather(latest.read_stored(name, days)), rebalance=False)
+    return load.replace(name, drop_weather(latest.read(name)), rebalance=False)

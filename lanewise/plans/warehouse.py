@@ -27,14 +27,23 @@ LAYER_TABLES: dict[str, tuple[Table, ...]] = {
 class Warehouse:
     """A landing zone and the three layers.
 
-    Each layer is also a catalog schema named after it, behind ``schema_prefix``; with None the catalog
-    is left alone. Without ``enforce_lengths``, text columns take values of any length.
+    All lie under ``root``, unless ``landing`` names a zone elsewhere. Each layer is also a catalog
+    schema named after it, behind ``schema_prefix``; with None the catalog is left alone. Without
+    ``enforce_lengths``, text columns take values of any length.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, schema_prefix: str | None = "", enforce_lengths: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        landing: str | None = None,
+        schema_prefix: str | None = "",
+        enforce_lengths: bool = True,
+    ):
         self.spark = spark
         self.root = root
-        self.landing = LandingZone(spark, f"{root}/landing")
+        self.landing = LandingZone(spark, landing or f"{root}/landing")
         self.layers = {
             name: Layer(
                 spark,

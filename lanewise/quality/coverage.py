@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import DAY, HOUR, moment, moment_to_timestamp
+from lanewise.functions.clock import HOUR, moment, moment_to_timestamp
 from lanewise.operators.quantiles import exact_median
 from lanewise.operators.rows import having, union_all
-from lanewise.operators.timeline import with_neighbours
 from lanewise.session import checkpoint
 
 MEASURES = ("duration", "distance", "temp", "realfeel", "humidity", "aqi")
@@ -38,7 +37,8 @@ def daily_volume_check(traffic: DataFrame, lookback_days: int = 7) -> DataFrame:
     span = counts.agg(F.sequence(F.min("date"), F.max("date")).alias("dates"))
     calendar = span.select(F.posexplode("dates").alias("days_before", "date"))
     # Each day's count is sent on to the days that look back on it, so the calendar is never sorted.
-    sent = counts.select("count", F.posexplode(F.sequence("date", F.date_add("date", lookback_days))).alias("age", "date"))
+    reached = F.sequence("date", F.date_add("date", lookback_days))
+    sent = counts.select("count", F.posexplode(reached).alias("age", "date"))
     earlier_rows = F.zeroifnull(F.sum(F.when(F.col("age") > 0, F.col("count"))))
     days = union_all([calendar, sent]).groupBy("date")
     volumes = days.agg(
@@ -69,9 +69,7 @@ def route_day_coverage(traffic: DataFrame, routes: DataFrame) -> DataFrame:
 
 def collection_gaps(traffic: DataFrame, min_seconds: int = HOUR, times_usual: float = 3) -> DataFrame:
     """The silences of a route longer than both ``min_seconds`` and ``times_usual`` its median gap."""
-    moments = having(traffic, "date", "time", "route_code").select("route_code", moment().alias("moment")).distinct()
-    linked = with_neighbours(moments, "route_code", "moment", F.floor(F.col("moment") / DAY), F.col("moment"))
-    gaps = having(linked, "previous").withColumn("gap_seconds", F.col("moment") - F.col("previous"))
+    gaps = _consecutive_moments(traffic).withColumn("gap_seconds", F.col("moment") - F.col("previous"))
     usual = exact_median(gaps, ["route_code"], "gap_seconds", "usual_seconds")
     # A route has only a few long gaps a day, however often it is polled, so this join is not skewed.
     long_gaps = gaps.where(F.col("gap_seconds") > min_seconds).join(usual, "route_code")
@@ -82,3 +80,22 @@ def collection_gaps(traffic: DataFrame, min_seconds: int = HOUR, times_usual: fl
         "gap_seconds",
         "usual_seconds",
     )
+
+
+def _consecutive_moments(traffic: DataFrame) -> DataFrame:
+    """(route_code, previous, moment) for every two neighbouring moments at which a route was measured.
+
+    A day has at most 86,400 different moments however often a route is polled, so each route's day
+    is one sorted array. Only its two ends meet the route's other days.
+    """
+    route_days = having(traffic, "date", "time", "route_code").groupBy("route_code", "date")
+    days = checkpoint(route_days.agg(F.sort_array(F.collect_set(moment())).alias("moments")))
+
+    pairs = F.size("moments") - 1
+    earlier, later = F.slice("moments", 1, pairs).alias("previous"), F.slice("moments", 2, pairs).alias("moment")
+    within_days = days.select("route_code", F.inline(F.arrays_zip(earlier, later)))
+
+    ends = days.select("route_code", F.array_min("moments").alias("moment"), F.array_max("moments").alias("last"))
+    last_before = F.lag("last").over(Window.partitionBy("route_code").orderBy("moment"))
+    overnight = having(ends.select("route_code", last_before.alias("previous"), "moment"), "previous")
+    return within_days.unionByName(overnight)

@@ -36,7 +36,10 @@ def date_spellings(feed: DataFrame) -> DataFrame:
     """Each distinct date text with its rows and, if a known format reads it, that format and the date."""
     texts = feed.groupBy(F.col("date").alias("date_text")).agg(F.count("*").alias("feed_rows"))
     return texts.withColumn("parsed", parse_date_lenient("date_text")).select(
-        "date_text", F.col("parsed.format").alias("matched_format"), format_date("parsed.date").alias("iso_date"), "feed_rows"
+        "date_text",
+        F.col("parsed.format").alias("matched_format"),
+        format_date("parsed.date").alias("iso_date"),
+        "feed_rows",
     )
 
 
@@ -68,11 +71,15 @@ def reconcile_feed_with_landed(feed: DataFrame, lines: DataFrame) -> DataFrame:
     """
     compared = ["time", "route_code", "duration"]
     from_feed = feed.select(
-        parse_date().alias("batch_date"), *(empty_to_null(name).alias(name) for name in compared), F.lit(1).alias("in_feed")
+        parse_date().alias("batch_date"),
+        *(empty_to_null(name).alias(name) for name in compared),
+        F.lit(1).alias("in_feed"),
     )
     split = lines.where(_is_record()).withColumn("fields", split_line("line"))
     from_files = split.select(
-        F.col("folder_date").alias("batch_date"), *(_field(name).alias(name) for name in compared), F.lit(1).alias("landed")
+        F.col("folder_date").alias("batch_date"),
+        *(_field(name).alias(name) for name in compared),
+        F.lit(1).alias("landed"),
     )
     readings = union_all([having(from_feed, "batch_date"), from_files]).groupBy("batch_date", *compared)
     copies = readings.agg(F.count("in_feed").alias("in_feed"), F.count("landed").alias("landed"))

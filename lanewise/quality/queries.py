@@ -4,10 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.quality import coverage, intake, route_codes
+from lanewise.quality import collectors, coverage, intake, route_codes
 from lanewise.sources.data_folder import DataFolder
 
 
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds that failed, were stale or were fetched twice on each morning, and those that were fine."""
+    return collectors.collector_health(DataFolder(spark, data_dir).downloads)
+
+
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's readings took to reach the feed, to choose the hour at which days are landed."""
+    return collectors.feed_arrival_delays(DataFolder(spark, data_dir).feed)
+
+
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments for which a route was reported with different travel times."""
+    return collectors.conflicting_readings(DataFolder(spark, data_dir).traffic)
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads whose header departs from the declared columns, and how."""
     return intake.feed_schema_drift(DataFolder(spark, data_dir).downloads)

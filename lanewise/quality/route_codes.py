@@ -34,7 +34,9 @@ def check_column_lengths(tables: Mapping[str, DataFrame]) -> DataFrame:
 def route_code_audit(traffic: DataFrame, routes: DataFrame) -> DataFrame:
     """Every code that is measured or listed, with its status and the records it adds to the summaries."""
     measured = traffic.groupBy("route_code").agg(F.count("*").alias("readings"))
-    listed = routes.groupBy("route_code").agg(F.count("*").alias("listings"), F.count_distinct("label_full").alias("names"))
+    listed = routes.groupBy("route_code").agg(
+        F.count("*").alias("listings"), F.count_distinct("label_full").alias("names")
+    )
     counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("readings", "listings", "names"))
     status = (
         F.when(F.col("route_code").isNull(), "no_code")

@@ -1,5 +1,6 @@
 WITH limits(column_name, max_allowed) AS (
-    VALUES ('route_code', 100), ('label_full', 500), ('label_short', 200), ('map_link', 1000), ('accuweather_station', 500)
+    VALUES ('route_code', 100), ('label_full', 500), ('label_short', 200),
+           ('map_link', 1000), ('accuweather_station', 500)
 ), checks AS (
     SELECT unnest(['routes', 'route_edits']) AS table_name, * FROM limits
     UNION ALL

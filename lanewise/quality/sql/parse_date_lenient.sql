@@ -10,4 +10,5 @@ WITH texts AS (
 )
 SELECT date_text, name AS matched_format, regexp_replace(spelled, pattern, iso) AS iso_date, feed_rows
 FROM texts LEFT JOIN formats
-  ON regexp_full_match(spelled, pattern) AND TRY_CAST(regexp_replace(spelled, pattern, iso) AS DATE) >= DATE '0001-01-01'
+  ON regexp_full_match(spelled, pattern)
+ AND TRY_CAST(regexp_replace(spelled, pattern, iso) AS DATE) >= DATE '0001-01-01'

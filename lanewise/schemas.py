@@ -31,6 +31,10 @@ class Table:
     def stored_types(self) -> dict[str, str]:
         return {**self.types, **self.internal}
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return ["date"] if self.by_day else []
+
     @property
     def limits(self) -> dict[str, int]:
         """The greatest number of characters allowed in each limited column."""

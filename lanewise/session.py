@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -54,6 +58,16 @@ def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, An
     return kept, observation.get["measure"]
 
 
+def side_by_side(spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """Run ``work`` for a few tables at once, so that one job's last tasks do not leave the cluster idle.
+
+    An error is raised only after all the work has ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+    return {name: outcome.result() for name, outcome in running.items()}
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's size limit for broadcast tables in bytes; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -9,4 +9,5 @@ from pyspark.sql import DataFrame
 class Target(Protocol):
     """Anything that can replace several tables together: a layer, or a schema of an SQL database."""
 
-    def publish(self, contents: Mapping[str, DataFrame]) -> dict[str, int]: ...
+    def publish(self, contents: Mapping[str, DataFrame], *, rebalance: bool = True) -> dict[str, int]:
+        """Replace the named tables and return their row counts. Without ``rebalance``, no rows are shuffled."""

@@ -11,10 +11,12 @@ from lanewise.sinks.files import write_parquet
 
 
 def identifier(*parts: str) -> str:
+    """A name such as schema.table, quoted for Spark SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
 def literal(text: str | None) -> str:
+    """A text value, quoted for Spark SQL."""
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -36,7 +38,8 @@ def ensure_table(
     name = identifier(namespace, table.name)
     columns = ", ".join(f"{identifier(column)} {kind}" for column, kind in table.stored_types.items())
     layout = f"PARTITIONED BY ({', '.join(map(identifier, partitioned_by))})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {file_format} {layout} LOCATION {literal(location)}")
+    storage = f"USING {file_format} {layout} LOCATION {literal(location)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
     return name
 
 

@@ -21,12 +21,17 @@ class WriteCheck:
         longest = (F.max(F.length(column)).alias(column) for column in self.table.limits)
         return rows.observe(self._observation, F.count("*").alias("_rows"), *longest)
 
+    def verify_lengths(self) -> None:
+        """After the write, raise :class:`ValueTooLongError` if any value exceeded its column's limit."""
+        for column, limit in self.table.limits.items():
+            longest = self._observation.get[column] or 0
+            if longest > limit:
+                raise ValueTooLongError(f"{self.table.name}.{column} holds {longest} characters; the limit is {limit}")
+
     def verify(self, loaded: int) -> int:
         """Return the rows written, unless a value is too long or storage holds another number, ``loaded``."""
-        name, seen = self.table.name, self._observation.get
-        for column, limit in self.table.limits.items():
-            if (seen[column] or 0) > limit:
-                raise ValueTooLongError(f"{name}.{column} holds {seen[column]} characters; the limit is {limit}")
-        if seen["_rows"] != loaded:
-            raise CountMismatchError(f"{name}: {seen['_rows']} rows were written but {loaded} were loaded")
+        self.verify_lengths()
+        written = self._observation.get["_rows"]
+        if written != loaded:
+            raise CountMismatchError(f"{self.table.name}: {written} rows were written but {loaded} were loaded")
         return loaded

@@ -10,23 +10,24 @@ from lanewise.sources.csv_files import CSV_DIALECT
 CSV_WRITE_OPTIONS = {**CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": 2_000_000}
 
 
-def write_parquet(rows: DataFrame, path: str, *, by_day: bool = False) -> None:
-    """Write rows, ``by_day`` in one folder per date."""
-    _replacing(rows, *(["date"] if by_day else [])).parquet(path)
-
-
-def gathered_by_day(rows: DataFrame) -> DataFrame:
-    """Spend a shuffle on getting dated files of even size: small days share a task and large ones are split."""
-    return rows.hint("rebalance", "date")
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write rows, in one subfolder per value of the ``partition_by`` columns."""
+    _replacing(rows, *partition_by).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write headed CSV that reads back with all text intact."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     _replacing(rows, *partition_by).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Spend a shuffle on getting dated files of even size: small days share a task and large ones are split.
+
+    Without it, every task writes a file for each day that it happens to hold.
+    """
+    return rows.hint("rebalance", "date")
+
+
 def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by) if partition_by else writer

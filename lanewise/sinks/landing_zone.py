@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.folders import Folder, StagingFolder
-from lanewise.functions.clock import format_date
-from lanewise.functions.parsing import parse_date
 from lanewise.functions.text import matches
-from lanewise.operators.rows import having
+from lanewise.operators.rows import with_iso_dates
 from lanewise.schemas import FEED_FIELDS, FEED_HEADER, LANDED_TRAFFIC
 from lanewise.session import scratch_dir
-from lanewise.sinks.files import write_csv
+from lanewise.sinks.files import gathered_by_day, write_csv
 from lanewise.sources.csv_files import read_csv_text
 
 _LINES_PER_FILE = 250_000
@@ -62,17 +60,20 @@ class LandingZone:
         """The landed days: those whose folder holds data."""
         return [day for day in self.root.partition_values("date") if self.folder(day).entries()]
 
-    def land(self, feed: DataFrame) -> list[str]:
+    def land(self, feed: DataFrame, *, rebalance: bool = True) -> list[str]:
         """Write every day of ``feed`` that is not landed yet, and return those days.
 
         Dates are normalised to yyyy-MM-dd and rows without one are left out; all other text is kept.
+        Pass ``rebalance=False`` to save the shuffle where all rows are of one day.
         """
         for interrupted in self._staging.entries():
             self._move_in(self._staging / interrupted)
-        dated = having(feed.select(*FEED_FIELDS).withColumn("date", parse_date()), "date")
-        new = dated.withColumns({"day": format_date(), "date": format_date()}).where(~F.col("day").isin(self.days()))
+        new = with_iso_dates(feed.select(*FEED_FIELDS)).where(~F.col("date").isin(self.days()))
+        if rebalance:
+            new = gathered_by_day(new)
         staging = StagingFolder(self._staging)
-        write_csv(new, staging.path, "day")
+        # Spark leaves the partition column out of the files, so the folders are made from a copy of it.
+        write_csv(new.withColumn("day", F.col("date")), staging.path, "day")
         written = self._move_in(staging)
         staging.remove()
         return written

@@ -28,10 +28,10 @@ from lanewise.folders import Folder
 from lanewise.functions.clock import format_date
 from lanewise.operators.rows import conform, no_rows, union_all
 from lanewise.schemas import Table
-from lanewise.session import scratch_dir
-from lanewise.sinks.catalog import ensure_namespace, ensure_table, identifier, literal
+from lanewise.session import scratch_dir, side_by_side
 from lanewise.sinks.checks import WriteCheck
 from lanewise.sinks.files import gathered_by_day, write_parquet
+from lanewise.sinks.layer_views import LOAD_RECORDS, LayerViews
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,6 @@ log = logging.getLogger(__name__)
 Day = str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LOAD_RECORDS = Table("loads", {"load_no": "INT", "parts": "MAP<STRING, ARRAY<STRUCT<load_no: INT, day: DATE>>>"})
 
 
 class Part(NamedTuple):
@@ -64,8 +63,8 @@ class Layer:
         self.spark = spark
         self.root = Folder(spark, path)
         self.tables = {table.name: table for table in tables}
-        self.namespace = namespace
-        self.records = self.root / _LOAD_RECORDS.name
+        self.records = self.root / LOAD_RECORDS.name
+        self.views = LayerViews(spark, namespace, self.root.path) if namespace else None
 
     @classmethod
     def scratch(cls, spark: SparkSession, *tables: Table) -> Layer:
@@ -105,11 +104,17 @@ class Layer:
         """Begin a load. As a context manager it commits at the end of the block, unless that raises."""
         return Load(self.latest())
 
-    def publish(self, contents: Mapping[str, DataFrame], marks: Mapping[str, int] | None = None) -> dict[str, int]:
+    def publish(
+        self, contents: Mapping[str, DataFrame], *, rebalance: bool = True, marks: Mapping[str, int] | None = None
+    ) -> dict[str, int]:
         """Replace tables together, and the layer's marks with them; return the tables' row counts."""
+
+        def write(name: str) -> int:
+            return load.replace(name, contents[name], rebalance=rebalance)
+
         with self.load() as load:
             load.marks = dict(marks or {})
-            return {name: load.replace(name, rows) for name, rows in contents.items()}
+            return side_by_side(self.spark, write, contents)
 
     def superseded(self) -> list[str]:
         """The folders of earlier loads that are no longer in force.
@@ -166,6 +171,10 @@ class Snapshot:
     def parts_of(self, name: str) -> frozenset[Part]:
         return self.parts.get(name, frozenset())
 
+    def days_of(self, name: str) -> set[Day]:
+        """The days that a table holds, known without reading it."""
+        return {part.day for part in self.parts_of(name)}
+
     def appended_since(self, earlier: Snapshot, name: str) -> frozenset[Part] | None:
         """The parts added to a table since ``earlier``; None if it was new, or changed in any other way."""
         if name not in earlier.parts or not earlier.parts[name] <= self.parts_of(name):
@@ -226,13 +235,14 @@ class Load:
         """Make all changes visible at once. A load that changed nothing leaves no trace."""
         if self.parts == self.base.parts and self.marks == self.base.marks:
             return
-        if self.layer.namespace:
-            _register(self.layer, self.parts)
+        views = self.layer.views
+        if views:
+            views.register((self.layer.tables[name], listed) for name, listed in self.parts.items())
         parts = {name: [part._asdict() for part in sorted(listed, key=str)] for name, listed in self.parts.items()}
         record = {"load_no": self.load_no, "parts": parts, "marks": self.marks}
         self.layer.records.add_text(_record_name(self.load_no), json.dumps(record))
-        if self.layer.namespace:
-            self.layer.spark.catalog.refreshTable(identifier(self.layer.namespace, _LOAD_RECORDS.name))
+        if views:
+            views.refresh()
         log.info("published load %d of %s", self.load_no, self.layer.root.path)
 
     def _stage(self, name: str, rows: DataFrame, rebalance: bool) -> int:
@@ -243,7 +253,7 @@ class Load:
         stored, check = conform(rows, table), WriteCheck(table)
         if rebalance and table.by_day:
             stored = gathered_by_day(stored)
-        write_parquet(check.watch(stored), folder.path, by_day=table.by_day)
+        write_parquet(check.watch(stored), folder.path, *table.partition_columns)
         self._staged[name] = self.layer.parts_in(table, self.load_no)
         return check.verify(self.read_staged(name).count())
 
@@ -268,31 +278,5 @@ def publish_in_turn(layer: Layer, loads: Iterable[Mapping[str, DataFrame]]) -> D
     return union_all(reports)
 
 
-def _register(layer: Layer, parts: Mapping[str, frozenset[Part]]) -> None:
-    """Create what the catalog lacks: per table, a typed table of all loads and a view of those in force."""
-    spark, namespace = layer.spark, layer.namespace
-    ensure_namespace(spark, namespace, layer.root.path)
-    records = ensure_table(spark, namespace, _LOAD_RECORDS, layer.records.path, file_format="json")
-    for name, listed in parts.items():
-        table = layer.tables[name]
-        keys = ["load_no", "date"] if table.by_day else ["load_no"]
-        with_loads = table.named(f"{name}_loads").with_columns(load_no="INT")
-        all_loads = ensure_table(spark, namespace, with_loads, (layer.root / name).path, partitioned_by=keys)
-        if listed:
-            spec = "PARTITION (load_no = {}, date = {})" if table.by_day else "PARTITION (load_no = {})"
-            partitions = " ".join(spec.format(part.load_no, literal(part.day)) for part in listed)
-            spark.sql(f"ALTER TABLE {all_loads} ADD IF NOT EXISTS {partitions}")
-        # Spark skips the folders of superseded loads only if the other side of the join is filtered.
-        spark.sql(f"""
-            CREATE VIEW IF NOT EXISTS {identifier(namespace, name)} AS
-            SELECT {", ".join(map(identifier, table.columns))}
-            FROM {all_loads} AS loaded
-            LEFT SEMI JOIN (
-                SELECT inline(max_by(parts[{literal(name)}], load_no)) FROM {records} WHERE load_no > 0
-            ) AS in_force
-            ON loaded.load_no = in_force.load_no {"AND loaded.date <=> in_force.day" if table.by_day else ""}
-        """)
-
-
 def _record_name(load_no: int) -> str:
     return f"{load_no:010d}.json"

@@ -14,7 +14,9 @@ from lanewise.sources.data_folder import BYTES_PER_BATCH
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv_text(spark: SparkSession, paths: str | Sequence[str], table: Table, *, multiline: bool = False) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, paths: str | Sequence[str], table: Table, *, multiline: bool = False
+) -> DataFrame:
     """All files below ``paths`` as text, bound by position to the table's columns.
 
     Folder names are ignored. Were Spark to take ``date=...`` for a partition, it would expect no

@@ -5,6 +5,7 @@ A *download* is one HTTP answer, with the columns of ``schemas.FEED_DOWNLOADS``.
 
 from __future__ import annotations
 
+import datetime as dt
 import urllib.error
 import urllib.request
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,7 @@ from lanewise.errors import FeedRefusedError
 from lanewise.functions.csv_text import blocks_after_header, field_at, header_of, position_of, split_records
 from lanewise.functions.parsing import NUMBER, TIME_OF_DAY, parse_date, parse_integer, parse_iso_date
 from lanewise.functions.text import matches
+from lanewise.operators.rows import filter_days, having
 from lanewise.schemas import FEED_DOWNLOADS, FEED_FIELDS
 from lanewise.session import checkpoint
 
@@ -44,6 +46,7 @@ def fetch_feeds(spark: SparkSession, urls: Sequence[str], timeout: float = TIMEO
                 content_type = answer.headers.get("Content-Type")
                 yield pd.DataFrame([(number, url, pd.Timestamp.now(), answer.status or 200, content_type, body)])
 
+    # A download's number is its place in the list, and ``range`` gives each number a task.
     numbers = spark.range(1, len(urls) + 1, numPartitions=max(len(urls), 1))
     return checkpoint(numbers.mapInPandas(fetch, FEED_DOWNLOADS.schema))
 
@@ -64,26 +67,30 @@ def require_accepted(downloads: DataFrame) -> None:
         raise FeedRefusedError(f"{refused.url} was refused: {refused.reason} (status {refused.status})")
 
 
-def records(downloads: DataFrame, *keep: str) -> DataFrame:
+def records(downloads: DataFrame, *keep: str, containing: str = "") -> DataFrame:
     """One row per record, with the ``keep`` columns, its download's ``header`` and its own ``fields``.
 
     A download without records still gives a row, with null ``fields``. Bodies are cut into blocks of
-    lines and dealt out before they are parsed, so that one very long feed occupies many tasks.
+    lines and dealt out before they are parsed, so that one very long feed occupies many tasks. Given
+    ``containing``, blocks without that text are not dealt out, and lines without it are not parsed.
     """
-    blocks = downloads.withColumn("header", header_of("body")).select(
-        "download_id",
-        *keep,
-        "header",
-        F.posexplode_outer(blocks_after_header("body", _LINES_PER_BLOCK)).alias("block_no", "block"),
-    )
+    carried = ["download_id", *keep, "header"]
+    numbered_blocks = F.posexplode_outer(blocks_after_header("body", _LINES_PER_BLOCK)).alias("block_no", "block")
+    blocks = downloads.withColumn("header", header_of("body")).select(*carried, numbered_blocks)
+    if containing:
+        blocks = blocks.where(F.col("block").contains(containing))
     dealt = blocks.repartition("download_id", "block_no")
-    return dealt.select("download_id", *keep, "header", F.explode_outer(split_records("block")).alias("fields"))
+    return dealt.select(*carried, F.explode_outer(split_records("block", containing)).alias("fields"))
+
 
+def feed_rows(downloads: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """The records of all accepted answers as the ten feed fields, matched by header name and left as text.
 
-def feed_rows(downloads: DataFrame) -> DataFrame:
-    """The records of all accepted answers as the ten feed fields, matched by header name and left as text."""
-    rows = records(accepted(downloads)).where(F.col("fields").isNotNull())
-    return rows.select(*(_named_field(name).alias(name) for name in FEED_FIELDS))
+    A feed may hold its collector's whole history. Given a ``day``, only that day's records are parsed.
+    """
+    found = having(records(accepted(downloads), containing=day.isoformat() if day else ""), "fields")
+    rows = found.select(*(_named_field(name).alias(name) for name in FEED_FIELDS))
+    return filter_days(rows, day, day) if day else rows
 
 
 def scan_downloads(downloads: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -113,7 +120,7 @@ def infer_column_types(downloads: DataFrame) -> DataFrame:
         "download_id", "fields", F.posexplode("header").alias("index", "column_name")
     )
     position = F.col("index") + 1
-    values = cells.select("download_id", position.alias("position"), "column_name", field_at("fields", position).alias("value"))
+    values = cells.withColumns({"position": position, "value": field_at("fields", position)})
 
     # One bit per kind of value, so that a column's kinds can be gathered by a bitwise or.
     integer, number, date, time, text = 1, 2, 4, 8, 16

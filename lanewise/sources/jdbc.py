@@ -5,15 +5,26 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from lanewise.session import is_local, scratch_dir, unique_name
 
 JDBC_SETTINGS = "spark.lanewise.jdbc."
+CONNECTIONS = 4
+BATCH_SIZE = 5000
+
+_DATE = '"date"'
+
+# Derby's writers finish twice as soon by taking turns at a table as by contending for its rows.
+_EMBEDDED_TABLE_SETUP = (
+    "ALTER TABLE {table} LOCKSIZE TABLE",
+    "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')",
+)
 
 
 @dataclass(frozen=True)
@@ -21,15 +32,17 @@ class Database:
     """The tables of one ``schema`` behind a JDBC ``url``.
 
     ``properties`` go to the connection as they are, the user and password among them. At most
-    ``connections`` are open at once, for reading or writing, and rows travel ``batch_size`` at a time.
+    ``connections`` are open for one table, reading or writing, and rows travel ``batch_size`` at a time.
+    ``table_setup`` holds statements to run on every new ``{table}`` before it is filled, such as grants.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     schema: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
-    batch_size: int = 5000
+    connections: int = CONNECTIONS
+    batch_size: int = BATCH_SIZE
+    table_setup: Sequence[str] = ()
 
     @classmethod
     def configured(cls, spark: SparkSession, schema: str) -> Database:
@@ -53,38 +66,60 @@ class Database:
             return cls.configured(spark, unique_name(purpose))
         folder = urlparse(scratch_dir(spark, "database"))
         path = folder.path if folder.scheme in ("", "file") else os.path.join(tempfile.mkdtemp(), "database")
-        return cls(spark, f"jdbc:derby:{path};create=true", purpose)
+        return cls(spark, f"jdbc:derby:{path};create=true", purpose, table_setup=_EMBEDDED_TABLE_SETUP)
 
     @property
     def is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def full_name(self, name: str) -> str:
+        return f"{self.schema}.{name}"
+
     def options(self, name: str) -> dict[str, str]:
         """What Spark's JDBC reader and writer need to reach a table."""
-        return {**self.properties, "url": self.url, "dbtable": f"{self.schema}.{name}"}
+        return {**self.properties, "url": self.url, "dbtable": self.full_name(name)}
 
     def read(self, name: str, bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
         """A whole table, with the column names and types that the database reports.
 
-        A table with a ``date`` column is read in date ranges, one per connection. ``bounds`` say where
-        most rows lie and default to the table's own; rows outside them, or without date, are read too.
+        A table with a ``date`` column is read in date ranges, one per connection. The ranges hold about
+        equally many rows or, given ``bounds``, divide those evenly. Rows outside the bounds, and rows
+        without a date, are read too.
         """
+        if bounds:
+            ranges = {"partitionColumn": "date", "lowerBound": str(bounds[0]), "upperBound": str(bounds[1])}
+            return self._reader(name).options(**ranges, numPartitions=self.connections).load()
         whole = self._reader(name).load()
-        if ("date", "date") not in whole.dtypes:
+        cuts = self._even_cuts(name) if ("date", "date") in whole.dtypes else []
+        if not cuts:
             return whole
-        first, last = bounds or self._aggregate(name, 'MIN("date") AS first_day, MAX("date") AS last_day')
-        if first is None:
-            return whole
-        ranges = {"partitionColumn": "date", "lowerBound": str(first), "upperBound": str(last)}
-        return self._reader(name).options(**ranges, numPartitions=self.connections).load()
+        predicates = [
+            f"{_DATE} < '{cuts[0]}' OR {_DATE} IS NULL",
+            *(f"{_DATE} >= '{low}' AND {_DATE} < '{high}'" for low, high in pairwise(cuts)),
+            f"{_DATE} >= '{cuts[-1]}'",
+        ]
+        return self._reader(name).jdbc(self.url, self.full_name(name), predicates=predicates)
 
     def count(self, name: str) -> int:
-        return int(self._aggregate(name, "COUNT(*) AS row_count")[0])
+        return int(self._ask(name, "SELECT COUNT(*) AS row_count FROM {table}").first()[0])
+
+    def _even_cuts(self, name: str) -> list[dt.date]:
+        """The days at which a new connection takes over.
 
-    def _aggregate(self, name: str, figures: str) -> Row:
+        Evenly spaced days would not do: one reading with a reset clock stretches the span by decades.
+        """
+        counts = self._ask(name, f"SELECT {_DATE}, COUNT(*) AS row_count FROM {{table}} GROUP BY {_DATE}")
+        days = sorted((day, int(rows)) for day, rows in counts.collect() if day is not None)
+        total, before, first_days = sum(rows for _, rows in days), 0, {}
+        for day, rows in days:
+            first_days.setdefault(before * self.connections // total, day)
+            before += rows
+        return list(first_days.values())[1:]
+
+    def _ask(self, name: str, statement: str) -> DataFrame:
         """Have the database work out figures over a table, so that its rows need not travel."""
-        statement = f"(SELECT {figures} FROM {self.schema}.{name}) figures"
-        return self._reader(name).option("dbtable", statement).load().first()
+        figures = f"({statement.format(table=self.full_name(name))}) figures"
+        return self._reader(name).option("dbtable", figures).load()
 
     def _reader(self, name: str) -> DataFrameReader:
         reader = self.spark.read.format("jdbc")

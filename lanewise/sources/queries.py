@@ -5,13 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanewise.functions.parsing import parse_date
-from lanewise.operators.rows import apply_types, having, with_time_text
+from lanewise.operators.rows import apply_types, with_iso_dates, with_time_text
+from lanewise.operators.summaries import control_totals
 from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_FIELDS, SILVER_TRAFFIC
 from lanewise.session import scratch_dir
-from lanewise.sinks.files import write_csv
+from lanewise.sinks.files import gathered_by_day, write_csv
 from lanewise.sinks.jdbc import DatabaseLayer
 from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sources import feeds
@@ -19,6 +18,8 @@ from lanewise.sources.csv_files import read_csv, read_partitioned_csv
 from lanewise.sources.data_folder import DataFolder
 from lanewise.sources.jdbc import Database
 
+READ_BOUNDS = (dt.date(2023, 12, 4), dt.date(2023, 12, 31))
+
 
 def scan_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's verdict and, if it is usable, its number of records and span of days."""
@@ -39,8 +40,8 @@ def scan_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed exported with its dates in the folder names alone, and read back typed as one table."""
     folder = scratch_dir(spark, "feed")
-    dated = having(DataFolder(spark, data_dir).feed.select(*FEED_FIELDS).withColumn("date", parse_date()), "date")
-    write_csv(dated, folder, "date")
+    dated = with_iso_dates(DataFolder(spark, data_dir).feed.select(*FEED_FIELDS))
+    write_csv(gathered_by_day(dated), folder, "date")
     return with_time_text(apply_types(read_partitioned_csv(spark, folder, BRONZE_TRAFFIC, multiline=True)))
 
 
@@ -56,16 +57,8 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_text(DataFolder(spark, data_dir).traffic)
 
 
-def scan_jdbc(
-    spark: SparkSession, data_dir: str, bounds: tuple[dt.date, dt.date] = (dt.date(2023, 12, 4), dt.date(2023, 12, 31))
-) -> DataFrame:
+def scan_jdbc(spark: SparkSession, data_dir: str, bounds: tuple[dt.date, dt.date] = READ_BOUNDS) -> DataFrame:
     """Control totals per day of the readings, loaded into a database and read over several connections."""
     database = Database.scratch(spark, "silver")
     DatabaseLayer(database, [SILVER_TRAFFIC.without_limits()]).publish({"traffic": DataFolder(spark, data_dir).traffic})
-    days = database.read("traffic", bounds).groupBy("date")
-    return days.agg(
-        F.count("*").alias("row_count"),
-        F.count("route_code").alias("coded_rows"),
-        F.sum("duration").alias("duration_sum"),
-        F.sum("distance").alias("distance_sum"),
-    )
+    return control_totals(database.read("traffic", bounds), "date")

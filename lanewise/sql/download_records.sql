@@ -8,7 +8,8 @@ FROM (
         SELECT download_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS record_no
         FROM (
             SELECT download_id,
-                   [l FOR l IN regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') IF l <> ''] AS lines
+                   [l FOR l IN regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n')
+                    IF l <> ''] AS lines
             FROM feed_downloads
             WHERE status < 400 AND NOT contains(coalesce(content_type, ''), 'text/html')
         )

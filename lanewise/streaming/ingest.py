@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.functions.clock import format_date
 from lanewise.functions.parsing import parse_date
-from lanewise.operators.rows import apply_types, having
+from lanewise.operators.rows import apply_types, with_iso_dates
 from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS, LANDED_TRAFFIC, Table
 from lanewise.session import checkpoint
-from lanewise.sinks.files import CSV_WRITE_OPTIONS
+from lanewise.sinks.files import CSV_WRITE_OPTIONS, gathered_by_day
 from lanewise.sinks.layer import Layer, Load, days_of
 from lanewise.sources.csv_files import stream_csv_text
 from lanewise.streaming.delivery import AVAILABLE_NOW, Trigger, deliver, start
@@ -30,10 +30,9 @@ def land_feed(feed: DataFrame, folder: str, progress: str, trigger: Trigger = AV
     ``progress`` is the stream's checkpoint folder. Read ``folder`` as a whole: Spark's log in it is
     what hides the files of an unfinished batch.
     """
-    dated = having(feed.withColumn("date", parse_date()), "date")
+    dated = gathered_by_day(with_iso_dates(feed.select(*STREAMED_LANDING.columns)))
     # Spark leaves the partition column out of the files, so they carry the date under a second name.
-    rows = dated.select(format_date().alias("day"), *STREAMED_LANDING.columns)
-    writer = rows.hint("rebalance", "date").writeStream.format("csv").partitionBy("date")
+    writer = dated.select(F.col("date").alias("day"), "*").writeStream.format("csv").partitionBy("date")
     return start(feed, writer.options(**CSV_WRITE_OPTIONS, path=folder), progress, trigger)
 
 

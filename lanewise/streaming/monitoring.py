@@ -17,7 +17,13 @@ from lanewise.streaming.delivery import AVAILABLE_NOW, Trigger, deliver
 
 ROUTE_STATUS = Table(
     "route_status",
-    {"route_code": "STRING", "observed_at": "TIMESTAMP_NTZ", "duration": "INT", "line_id": "BIGINT", "readings": "BIGINT"},
+    {
+        "route_code": "STRING",
+        "observed_at": "TIMESTAMP_NTZ",
+        "duration": "INT",
+        "line_id": "BIGINT",
+        "readings": "BIGINT",
+    },
 )
 SLOWDOWN_ALERTS = Table(
     "slowdown_alerts",
@@ -41,9 +47,8 @@ def maintain_route_status(feed: DataFrame, board: Layer, trigger: Trigger = AVAI
     usable = measured(apply_types(feed), "date", "time")
     newest = F.max(F.struct(moment().alias("moment"), "arrived_at", "line_id", "duration"))
     routes = usable.groupBy("route_code").agg(newest.alias("newest"), F.count("*").alias("readings"))
-    status = routes.select(
-        "route_code", moment_to_timestamp("newest.moment").alias("observed_at"), "newest.duration", "newest.line_id", "readings"
-    )
+    observed_at = moment_to_timestamp("newest.moment").alias("observed_at")
+    status = routes.select("route_code", observed_at, "newest.duration", "newest.line_id", "readings")
 
     def upsert(load: Load, changed: DataFrame) -> None:
         # A route's count only grows, so of its stored and its changed row the fuller is the newer.
@@ -55,7 +60,11 @@ def maintain_route_status(feed: DataFrame, board: Layer, trigger: Trigger = AVAI
 
 
 def raise_slowdown_alerts(
-    feed: DataFrame, history: DataFrame, alerts: Layer, trigger: Trigger = AVAILABLE_NOW, factor: float = CONGESTION_FACTOR
+    feed: DataFrame,
+    history: DataFrame,
+    alerts: Layer,
+    trigger: Trigger = AVAILABLE_NOW,
+    factor: float = CONGESTION_FACTOR,
 ) -> StreamingQuery:
     """Append an alert for each feed row that takes ``factor`` times the historical median of its route and hour."""
     keys = ["route_code", "hour_of_day"]

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.operators.rows import dated_readings, with_time_text
-from lanewise.operators.summaries import DAILY, HOURLY
-from lanewise.schemas import BRONZE_TRAFFIC, DAILY_SUMMARY, FEED_FIELDS, HOURLY_SUMMARY, SLIDING_SUMMARY
+from lanewise.operators.rows import with_time_text
+from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS
 from lanewise.session import scratch_dir
 from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sinks.layer import Layer
 from lanewise.sources.csv_files import read_csv
 from lanewise.sources.data_folder import DataFolder
-from lanewise.streaming import ingest, monitoring, summaries
+from lanewise.streaming import ingest, jobs
+from lanewise.streaming.delivery import AVAILABLE_NOW
 
 
 def stream_land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,41 +31,35 @@ def stream_load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent feed rows as they arrive, and return the readings that were passed on."""
-    store = Layer.scratch(spark, ingest.DISTINCT_FEED)
-    ingest.dedupe_feed(DataFolder(spark, data_dir).stream("traffic_feed"), store).awaitTermination()
-    return store.read(ingest.DISTINCT_FEED.name).withColumnRenamed("date_text", "date")
+    return _run_to_end(jobs.DISTINCT_FEED, DataFolder(spark, data_dir)).withColumnRenamed("date_text", "date")
 
 
 def stream_daily_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily summary current as the history's readings stream in."""
-    data, store = DataFolder(spark, data_dir), Layer.scratch(spark, DAILY_SUMMARY)
-    summaries.maintain_summary(data.stream("traffic"), data.routes, DAILY, store).awaitTermination()
-    return store.read(DAILY_SUMMARY.name)
+    return _run_to_end(jobs.DAILY_SUMMARY, DataFolder(spark, data_dir))
 
 
 def stream_hourly_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hour-of-day summary current straight from the raw feed."""
-    data, store = DataFolder(spark, data_dir), Layer.scratch(spark, HOURLY_SUMMARY)
-    summaries.maintain_summary(dated_readings(data.stream("traffic_feed")), data.routes, HOURLY, store).awaitTermination()
-    return store.read(HOURLY_SUMMARY.name)
+    return _run_to_end(jobs.HOURLY_SUMMARY, DataFolder(spark, data_dir))
 
 
 def stream_sliding_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a moving two-hour view of each route's travel time, advancing every hour."""
-    store = Layer.scratch(spark, SLIDING_SUMMARY)
-    summaries.maintain_sliding_windows(DataFolder(spark, data_dir).stream("traffic"), store).awaitTermination()
-    return store.read(SLIDING_SUMMARY.name)
+    return _run_to_end(jobs.SLIDING_WINDOWS, DataFolder(spark, data_dir))
 
 
 def stream_latest_route_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live board with the newest travel time of every route."""
-    board = Layer.scratch(spark, monitoring.ROUTE_STATUS)
-    monitoring.maintain_route_status(DataFolder(spark, data_dir).stream("traffic_feed"), board).awaitTermination()
-    return board.read(monitoring.ROUTE_STATUS.name)
+    return _run_to_end(jobs.ROUTE_STATUS, DataFolder(spark, data_dir))
 
 
 def stream_slowdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each incoming reading that is far slower than its route usually is at that hour."""
-    data, alerts = DataFolder(spark, data_dir), Layer.scratch(spark, monitoring.SLOWDOWN_ALERTS)
-    monitoring.raise_slowdown_alerts(data.stream("traffic_feed"), data.traffic, alerts).awaitTermination()
-    return alerts.read(monitoring.SLOWDOWN_ALERTS.name)
+    return _run_to_end(jobs.SLOWDOWN_ALERTS, DataFolder(spark, data_dir))
+
+
+def _run_to_end(job: jobs.StreamJob, data: DataFolder) -> DataFrame:
+    store = Layer.scratch(data.spark, job.table)
+    job.start(data, store, AVAILABLE_NOW).awaitTermination()
+    return store.read(job.table.name)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lanewise.functions.clock import HOUR, hour_number, moment_to_timestamp, timestamp_to_date
 from lanewise.operators.rows import having
 from lanewise.operators.summaries import SLIDING, Summary
-from lanewise.sinks.layer import Layer
+from lanewise.sinks.layer import Layer, Load
 from lanewise.sinks.stored_summary import add_to_summary
 from lanewise.streaming.delivery import AVAILABLE_NOW, Trigger, deliver
 
@@ -25,7 +25,11 @@ def maintain_summary(
     readings: DataFrame, routes: DataFrame, summary: Summary, store: Layer, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep the daily or the hour-of-day summary of a stream of typed readings current in ``store``."""
-    return deliver(readings, store, lambda load, batch: add_to_summary(load, summary, summary.of(batch, routes)), trigger)
+
+    def add_batch(load: Load, batch: DataFrame) -> None:
+        add_to_summary(load, summary, summary.of(batch, routes))
+
+    return deliver(readings, store, add_batch, trigger)
 
 
 def maintain_sliding_windows(readings: DataFrame, store: Layer, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -39,4 +43,5 @@ def sliding_windows(readings: DataFrame, window_hours: int = WINDOW_HOURS) -> Da
     starts = F.array(*(F.col("hour") - hours_back for hours_back in range(window_hours)))
     totals = SLIDING.totals(timed.withColumn("start", F.explode(starts)), "route_code", "start")
     window_start = moment_to_timestamp(F.col("start") * HOUR)
-    return SLIDING.with_means(totals.withColumns({"window_start": window_start, "date": timestamp_to_date(window_start)}))
+    windows = totals.withColumns({"window_start": window_start, "date": timestamp_to_date(window_start)})
+    return SLIDING.with_means(windows)

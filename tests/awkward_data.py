@@ -13,19 +13,21 @@ from lanewise.schemas import FEED_FIELDS, FEED_HEADER
 from tests.support import write_tables
 
 BUSY_CODES = ["A-B", "B-C", "C-A", "C-D", "A-D"]
-ODD_CODES = [None, "", " ", "a-b", " A-B", "A-B ", "A-BB", "A-", "-", "A-B-C", "D-D", "X-Y", "Y-X", "\xe9-B", "e\u0301-B"]
-ODD_CODES += ["\U0001f697-B", "\uff21-B", 'Q"-,\\', "L" * 100, "N\n-B", "\xdf-B", "#-B", "null"]
-ODD_TEXTS = [None, "", " ", "Ring Road", " Ring Road ", 'the "old" way, lanes 1\\2', "two\nlines", "cr\rlf\r\n", '"', "\\"]
-ODD_TEXTS += ["\uff21", "\U0001f697", "\t", "#1", "NULL", "\ufeffmark", "x" * 200, '\\"', ","]
-FLAGS = ["N", "N", "N", "Y", "Y", None, "", " ", "y", " N", "Y\t", "\xdf", "\xe9", 'gauge says "wet"', "drizzle, clearing"]
-
-DATE_TEXTS = [None, "", " ", "pending", "2024-02-30", "2024-02-29", "2023-02-29", "2024-1-15", "0000-01-01", "0001-01-01"]
-DATE_TEXTS += [" 2024-01-15 ", "\t2024-01-15", "2024-01-15T08:00", "2024-01-155", "2024/01/15", "15/01/2024", "20240115"]
+ODD_CODES = [None, "", " ", "a-b", " A-B", "A-B ", "A-BB", "A-", "-", "A-B-C", "D-D", "X-Y", "Y-X", "\xe9-B"]
+ODD_CODES += ["e\u0301-B", "\U0001f697-B", "\uff21-B", 'Q"-,\\', "L" * 100, "N\n-B", "\xdf-B", "#-B", "null"]
+ODD_TEXTS = [None, "", " ", "Ring Road", " Ring Road ", 'the "old" way, lanes 1\\2', "two\nlines", "cr\rlf\r\n"]
+ODD_TEXTS += ['"', "\\", "\uff21", "\U0001f697", "\t", "#1", "NULL", "\ufeffmark", "x" * 200, '\\"', ","]
+FLAGS = ["N", "N", "N", "Y", "Y", None, "", " ", "y", " N", "Y\t", "\xdf", "\xe9"]
+FLAGS += ['gauge says "wet"', "drizzle, clearing"]
+
+DATE_TEXTS = [None, "", " ", "pending", "2024-02-30", "2024-02-29", "2023-02-29", "2024-1-15", "0000-01-01"]
+DATE_TEXTS += ["0001-01-01", " 2024-01-15 ", "\t2024-01-15", "2024-01-15T08:00", "2024-01-155"]
+DATE_TEXTS += ["2024/01/15", "15/01/2024", "20240115"]
 DATE_TEXTS += ["1582-10-10", "9999-12-31", "2024-01-1\u0665", "2024-13-01", "+2024-01-15", "31/04/2024", "2024-03-10"]
 TIME_TEXTS = [None, "", "08:10", "8:10:05", "24:00:00", "23:59:60", "08:10:05.5", " 08:10:05", "02:30:00", "23:59:59"]
 NUMBER_TEXTS = [None, "", " ", "25.0", " 25", "25 ", "+7", "-1", "0", "-0", "007", "1e2", ".5", "5.", "1.005", "-1.005"]
-NUMBER_TEXTS += ["999.994", "999.995", "2147483647", "2147483648", "-2147483648", "9" * 45, "0" * 45 + "1", "NaN", "1,5"]
-NUMBER_TEXTS += ["\u0665", "0." + "9" * 45, "9223372036854775807", "9223372036854775808", "1_0"]
+NUMBER_TEXTS += ["999.994", "999.995", "2147483647", "2147483648", "-2147483648", "9" * 45, "0" * 45 + "1"]
+NUMBER_TEXTS += ["NaN", "1,5", "\u0665", "0." + "9" * 45, "9223372036854775807", "9223372036854775808", "1_0"]
 
 FIRST_DAY = dt.date(2023, 12, 1)
 
@@ -49,7 +51,8 @@ def _mostly(rng: random.Random, usual, odd: list, share: float = 0.15):
 
 
 def _clock(rng: random.Random) -> str:
-    return f"{rng.choice([0, 0, 1, 2, 7, 8, 8, 9, 14, 21, 22, 23, 23])}:{rng.choice(['00:00', '00:01', '59:59'])}".zfill(8)
+    hour = rng.choice([0, 0, 1, 2, 7, 8, 8, 9, 14, 21, 22, 23, 23])
+    return f"{hour:02d}:{rng.choice(['00:00', '00:01', '59:59'])}"
 
 
 def _traffic(rng: random.Random) -> list[tuple]:
@@ -88,7 +91,8 @@ def _edits(rng: random.Random) -> list[tuple]:
         day = FIRST_DAY + dt.timedelta(rng.choice([0, 3, 3, 4, 20, 60]))
         instant = f"{day} {_clock(rng)}{rng.choice(['', '', '.000001', '.999999'])}"
         code = _mostly(rng, rng.choice(BUSY_CODES), ODD_CODES, 0.3)
-        rows.append((edit_id, instant, rng.random() < 0.25, code, rng.choice([None, "", "One", "Two", "Ring Road"]), "s" * 201))
+        deleted, label = rng.random() < 0.25, rng.choice([None, "", "One", "Two", "Ring Road"])
+        rows.append((edit_id, instant, deleted, code, label, "s" * 201))
     return rows
 
 
@@ -96,7 +100,8 @@ def _fields(rng: random.Random) -> list[str | None]:
     day = rng.choice(["2024-01-05", "2024-01-08", "2024-01-09", "2024-01-11", "2024-01-15", "2024-01-15"])
     numbers = [_mostly(rng, rng.choice(["10", "15", "30"]), NUMBER_TEXTS) for _ in range(6)]
     code = _mostly(rng, rng.choice(BUSY_CODES), ODD_CODES)
-    return [_mostly(rng, day, DATE_TEXTS), _mostly(rng, _clock(rng), TIME_TEXTS), code, *numbers[:5], rng.choice(FLAGS), numbers[5]]
+    date, time = _mostly(rng, day, DATE_TEXTS), _mostly(rng, _clock(rng), TIME_TEXTS)
+    return [date, time, code, *numbers[:5], rng.choice(FLAGS), numbers[5]]
 
 
 def _feed(rng: random.Random) -> list[tuple]:
@@ -110,10 +115,14 @@ def _feed(rng: random.Random) -> list[tuple]:
 def _line(rng: random.Random) -> str:
     fields = (_fields(rng) + ["extra"])[: _mostly(rng, 10, [1, 3, 4, 9, 11])]
     texts = [(field or "").replace("\n", "") for field in fields]
-    quoted = ['"' + text.replace('"', '""') + '"' if set(text) & set('",') or rng.random() < 0.05 else text for text in texts]
+    quoted = [_quote(text) if set(text) & set('",') or rng.random() < 0.05 else text for text in texts]
     return _mostly(rng, ",".join(quoted), ["", "  ", "\t", FEED_HEADER, "," * 9, '""', "#note"], 0.08)
 
 
+def _quote(text: str) -> str:
+    return '"' + text.replace('"', '""') + '"'
+
+
 def _landed_lines(rng: random.Random) -> list[tuple]:
     rows = [(7, "2024-01-11", 1, FEED_HEADER), (8, "2024-01-18", 2, _line(rng) + ",x"), (9, "2024-03-01", 1, "")]
     for file_id, (day, header) in enumerate([("2024-01-08", FEED_HEADER), ("2024-01-08", "Date"), ("2024-01-09", "")]):
@@ -127,8 +136,10 @@ def _downloads(rng: random.Random) -> list[tuple]:
     bodies = [None, "", "\ufeff", "\n\r\n", " ", FEED_HEADER, "<html>\n</html>", "n,d,t\n1,2024-01-15,08:00:00\n-2,,"]
     for header in headers * 3:
         end = rng.choice(["\n", "\r\n"])
-        lines = [rng.choice(["", "\ufeff", end, "\ufeff" + end]) + header, *(_line(rng) for _ in range(rng.choice([2, 40])))]
+        start = rng.choice(["", "\ufeff", end, "\ufeff" + end])
+        lines = [start + header, *(_line(rng) for _ in range(rng.choice([2, 40])))]
         bodies.append(end.join(lines) + rng.choice(["", end, "\r"]))
     answers = [(200, "text/csv", body) for body in bodies]
     answers += [(status, kind, bodies[-5]) for status in (399, 400) for kind in (None, "Text/HTML", "text/html; x")]
-    return [(n, f"https://feeds.example.invalid/{n % 9}", "2024-01-16 06:00:00", *answer) for n, answer in enumerate(answers)]
+    fetched_at = "2024-01-16 06:00:00"
+    return [(n, f"https://feeds.example.invalid/{n % 9}", fetched_at, *answer) for n, answer in enumerate(answers)]

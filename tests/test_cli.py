@@ -11,7 +11,7 @@ from lanewise.plans.warehouse import Warehouse
 from lanewise.session import unique_name
 from lanewise.sources.jdbc import Database
 from tests import example
-from tests.support import rows_of, settings
+from tests.support import rows_of, settings, write_tables
 
 
 @pytest.fixture
@@ -54,6 +54,28 @@ def test_the_layers_can_live_in_a_database(spark, lanewise, tmp_path, prefix):
     assert rows_of(gold.read("hourly_traffic_summary")) == example.HOURLY
 
 
+def test_corrections_edits_and_repairs_reach_the_summaries(spark, lanewise, tmp_path, prefix):
+    noon = "2024-01-03 12:00:00"
+    data = write_tables(
+        tmp_path,
+        traffic=[("2024-01-01", "08:00:00", "A", 10)] * 2 + [("2024-01-02", "08:00:00", "A", 20)],
+        routes=[("A", "Old name")],
+        traffic_feed=[(1, noon, "2024-01-02", "08:00:00", "A", "30"), (2, noon, "2024-01-03", "08:00:00", "A", "99")],
+        route_edits=[(1, noon, False, "A", "New name")],
+    )
+    for command in ("import", "correct", "edit-routes"):
+        lanewise(command, data)
+    assert json.loads(lanewise("dedupe"))["silver"] == {"removed": 1}
+    assert rows_of(spark.table(f"{prefix}gold.hourly_traffic_summary")) == [("A", "New name", 8, 2, 20.0, 10, 30)]
+
+
+def test_a_stream_that_is_started_again_adds_nothing(spark, tmp_path, capsys):
+    data = write_tables(tmp_path, traffic_feed=[(1, "2024-01-01 09:00:00", "2024-01-01", "08:00:00", "A", "10")])
+    for _ in range(2):
+        assert main(["stream", "distinct_feed", data, str(tmp_path / "store")]) == 0
+        assert json.loads(capsys.readouterr().out) == {"distinct_feed": 1}
+
+
 def test_a_refused_feed_stops_the_landing_unless_it_is_skipped(spark, lanewise, tmp_path):
     feeds = "--feed", example.feed_url(tmp_path), "--feed", example.feed_url(tmp_path, name="page.html")
     assert "page.html was refused" in lanewise("land", *feeds, "--run-date", "2024-01-02", status=1)

@@ -11,8 +11,8 @@ from lanewise.maintenance.readings import upsert_observations
 from lanewise.operators.rows import filter_days
 from lanewise.operators.summaries import daily_route_summary, hourly_traffic_summary
 from lanewise.plans import audit, bronze, gold, nightly, silver
+from lanewise.plans.screening import ScreenedFeed
 from lanewise.plans.warehouse import Warehouse
-from lanewise.sinks.layer import Layer
 from tests import example
 from tests.support import assert_same, feed_of, files_in, rows_of, traffic_of
 
@@ -60,8 +60,8 @@ def test_each_night_handles_only_its_own_day(warehouse, feed, routes):
     report = nightly.run(warehouse, filter_days(feed, SECOND, SECOND), routes)
     assert report.landed_days == ["2024-01-02"]
     assert report.written_rows == {
-        "bronze": {"traffic": 4},
-        "silver": {"traffic": 4},
+        "bronze": {"traffic": 4, "routes": 0},
+        "silver": {"traffic": 4, "routes": 0},
         "gold": {"daily_route_summary": 4, "hourly_traffic_summary": 6},
     }
     assert summaries_in(warehouse.gold) == (example.DAILY, example.HOURLY)
@@ -107,7 +107,7 @@ def test_a_correction_reaches_gold_without_touching_other_days(spark, warehouse,
     nightly.run(warehouse, feed, routes)
     with warehouse.bronze.load() as load:
         load.replace_days("traffic", {"2024-01-01"}, traffic_of(spark, [("2024-01-01", "08:00:00", "A", 12)]))
-    assert silver.update_silver(warehouse.bronze, warehouse.silver) == {"traffic": 1}
+    assert silver.update_silver(warehouse.bronze, warehouse.silver) == {"traffic": 1, "routes": 0}
     upsert_observations(warehouse.silver, feed_of(spark, [("2024-01-01", "08:00:00", "A", "11")]))
     assert gold.update_gold(warehouse.silver, warehouse.gold)["daily_route_summary"] == 1
     assert_gold_matches_silver(warehouse)
@@ -122,16 +122,17 @@ def test_strict_typing_fails_on_a_bad_date_or_time(spark, warehouse, tmp_path, l
         bronze.load_bronze(sources, warehouse.bronze, strict=True)
     assert bronze.load_bronze(sources, warehouse.bronze) == {"traffic": 1}
 
-    target = Layer.scratch(spark, bronze.TYPED_FEED, bronze.QUARANTINE)
+    screened = ScreenedFeed(spark, str(tmp_path / "screened"))
     with pytest.raises(Exception, match="unreadable"):
-        bronze.type_observations(feed_of(spark, [tuple(line.split(","))]), target, strict=True)
+        screened.replace(feed_of(spark, [tuple(line.split(","))]), strict=True)
 
 
-def test_quarantined_rows_keep_their_text_and_their_reasons(spark):
-    target = Layer.scratch(spark, bronze.TYPED_FEED, bronze.QUARANTINE)
+def test_quarantined_rows_keep_their_text_and_their_reasons(spark, tmp_path):
+    screened = ScreenedFeed(spark, str(tmp_path / "screened"))
     feed = feed_of(spark, [("2024-01-01", "", "A", "25"), ("2024-01-01", "8:10", "A", "25.0")])
-    assert bronze.type_observations(feed, target) == {"typed": 1, "quarantine": 1}
-    assert rows_of(target.read("quarantine"), "time", "duration", "bad_fields") == [("8:10", "25.0", "time,duration")]
+    assert screened.replace(feed) == {"typed": 1, "quarantine": 1}
+    assert rows_of(screened.typed(), "time", "duration") == [(None, 25)]
+    assert rows_of(screened.quarantine(), "time", "duration", "bad_fields") == [("8:10", "25.0", "time,duration")]
 
 
 def test_a_missing_source_folder_fails_bronze_instead_of_emptying_it(warehouse, tmp_path):

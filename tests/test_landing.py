@@ -59,6 +59,12 @@ def test_a_long_feed_is_read_whole_across_its_blocks(spark):
     assert sorted(int(duration) for (duration,) in rows_of(rows, "duration")) == list(range(7000))
 
 
+def test_one_day_is_cut_by_its_date_field_and_not_by_text_elsewhere(spark):
+    lines = ["date,route_code", *["2023-12-31,old"] * 5000, "2024-01-02,2024-01-01", '" 2024-01-01 08:00",kept']
+    rows = feeds.feed_rows(downloads_of(spark, (200, None, "\n".join(lines))), FIRST)
+    assert rows_of(rows, "route_code") == [("kept",)]
+
+
 def test_refused_answers_land_nothing_or_stop_a_strict_run(spark, zone):
     downloads = downloads_of(spark, (200, "text/csv", example.FEED), (503, "text/csv", example.FEED))
     with pytest.raises(FeedRefusedError, match="503"):

@@ -14,7 +14,7 @@ from lanewise.schemas import SILVER_ROUTES, SILVER_TRAFFIC
 from lanewise.session import unique_name
 from lanewise.sinks import catalog, jdbc
 from lanewise.sinks import layer as layer_module
-from lanewise.sinks.jdbc import DatabaseLayer
+from lanewise.sinks.jdbc import BulkCopy, DatabaseLayer
 from lanewise.sinks.layer import Layer
 from lanewise.sources.jdbc import Database
 from tests.support import assert_same, files_in, plan_of, routes_of, rows_of, traffic_of
@@ -67,8 +67,8 @@ def test_too_long_a_value_in_the_second_table_changes_neither(spark, target):
 def test_files_that_hold_more_rows_than_were_written_are_refused(spark, layer, monkeypatch):
     write = layer_module.write_parquet
 
-    def write_a_file_twice(rows, path, **options):
-        write(rows, path, **options)
+    def write_a_file_twice(rows, path, *partition_by):
+        write(rows, path, *partition_by)
         for file in list(Path(path).rglob("*.parquet")):
             shutil.copy(file, file.with_name(f"copy-{file.name}"))
 
@@ -81,7 +81,7 @@ def test_files_that_hold_more_rows_than_were_written_are_refused(spark, layer, m
 
 def test_staged_rows_show_neither_in_the_layer_nor_in_its_views(spark, layer):
     def view(name):
-        return spark.table(catalog.identifier(layer.namespace, name))
+        return spark.table(catalog.identifier(layer.views.namespace, name))
 
     layer.publish(load_of(spark, "old", None))
     reader = layer.latest()
@@ -92,7 +92,8 @@ def test_staged_rows_show_neither_in_the_layer_nor_in_its_views(spark, layer):
     assert codes_in(layer.read) == codes_in(view) == ["new", "new"]
     assert codes_in(reader.read) == ["old", "old"]
     assert "dynamicpruningexpression(load_no" in plan_of(view("traffic"))
-    assert "varchar(100)" in dict(rows_of(spark.sql(f"DESCRIBE {layer.namespace}.routes_loads"), "col_name", "data_type")).values()
+    declared = spark.sql(f"DESCRIBE {layer.views.namespace}.routes_loads")
+    assert ("route_code", "varchar(100)") in rows_of(declared, "col_name", "data_type")
 
 
 def test_the_latest_of_many_loads_is_found(layer):
@@ -161,6 +162,34 @@ def test_a_divided_read_returns_every_row_once(spark, database, bounds):
     assert connections == (1 if bounds and bounds[0] == bounds[1] else database.connections)
 
 
+def test_a_stray_date_does_not_leave_one_connection_with_all_the_rows(spark, database):
+    days = ["1970-01-01", *(f"2024-01-{day:02d}" for day in range(1, 32))]
+    DatabaseLayer(database, TABLES).publish({"traffic": load_of(spark, "A", *days)["traffic"]})
+    per_connection = database.read("traffic").groupBy(F.spark_partition_id()).count()
+    assert rows_of(per_connection, "count") == [(8,)] * 4
+
+
+def test_a_bulk_copy_loads_checked_files_instead_of_inserting_rows(spark, database, tmp_path, monkeypatch):
+    copied, execute = [], jdbc._execute
+
+    def execute_or_copy(connection, sql):
+        """Derby cannot read Parquet, so Spark stands in for the made-up COPY statement."""
+        if not sql.startswith("COPY"):
+            return execute(connection, sql)
+        _, table, _, folder = sql.split()
+        copied.append(folder)
+        return spark.read.parquet(str(tmp_path / folder)).write.jdbc(database.url, table, mode="append")
+
+    monkeypatch.setattr(jdbc, "_execute", execute_or_copy)
+    target = DatabaseLayer(database, TABLES, BulkCopy(str(tmp_path), "COPY {table} FROM {folder}"))
+    for code in ("old", "new"):
+        assert target.publish(load_of(spark, code)) == {"traffic": 1, "routes": 1}
+    with pytest.raises(ValueTooLongError):
+        target.publish(load_of(spark, "x" * 101))
+    assert copied == ["silver_traffic", "silver_routes"] * 2
+    assert codes_in(target.read) == ["new", "new"]
+
+
 def test_a_database_never_shows_its_credentials(spark):
     # Made-up credentials.
     database = Database(spark, "jdbc:example://host?password=made-up", "silver", {"password": "made-up"})

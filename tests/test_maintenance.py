@@ -9,8 +9,10 @@ import pytest
 
 from lanewise.errors import CountMismatchError
 from lanewise.maintenance import readings, retention, route_edits
+from lanewise.maintenance.history import DatedHistory
 from lanewise.maintenance.queries import partition_history
-from lanewise.maintenance.summaries import merge_batch
+from lanewise.maintenance.repairs import repair_readings
+from lanewise.maintenance.summaries import merge_batch, restatements
 from lanewise.operators.queries import preview_table
 from lanewise.operators.summaries import DAILY, HOURLY, daily_route_summary
 from lanewise.schemas import BRONZE_ROUTES, DAILY_SUMMARY, HOURLY_SUMMARY, ROUTE_EDITS, SILVER_TRAFFIC
@@ -45,6 +47,7 @@ def test_a_refresh_rewrites_only_the_days_it_touches(spark, history):
     merge_batch(store, DAILY, "late", late, routes)
     assert store.latest().days_changed_since(before, DAILY_SUMMARY.name) == {"2024-01-02", "2024-01-03"}
     assert_same(store.read(DAILY_SUMMARY.name), daily_route_summary(history.union(late), routes))
+    assert rows_of(restatements(before, store.latest())) == [("2024-01-02", "A", "name", 4, 6, 20.0, 30.0)]
 
 
 def test_a_merged_batch_is_recognised_after_a_restart(spark, history):
@@ -70,7 +73,8 @@ def test_deduplication_reports_the_rows_it_removed(spark, history):
 
 
 def test_applying_edits_twice_equals_applying_them_once(spark):
-    store = stored(spark, routes_of(spark, [("A", "old"), ("A", "older"), ("B", "gone"), (None, "kept")]), BRONZE_ROUTES)
+    listed = routes_of(spark, [("A", "old"), ("A", "older"), ("B", "gone"), (None, "kept")])
+    store = stored(spark, listed, BRONZE_ROUTES)
     noon = "2024-01-01 12:00:00"
     edits = frame(spark, ROUTE_EDITS, [(2, noon, False, "A", "new"), (1, noon, True, "A"), (3, noon, True, "B")])
     for _ in range(2):
@@ -106,6 +110,30 @@ def test_the_partitioned_history_holds_every_row(spark, awkward_dir):
     assert all(1 <= files <= rows for files, rows in rows_of(days, "file_count", "row_count"))
 
 
+def test_one_day_of_the_history_is_read_and_replaced_alone(spark, history, tmp_path):
+    dated = DatedHistory(spark, str(tmp_path / "history"))
+    for _ in range(2):
+        dated.replace(history)
+    dated.replace_days(traffic_of(spark, [("2024-01-02", "08:00:00", "A", 21)]))
+    assert rows_of(dated.read(), "duration") == [(None,), (10,), (21,)]
+    for file in (tmp_path / "history" / "date=2024-01-01").glob("*.parquet"):
+        file.write_text("Deliberately corrupted for the test, so that opening it would fail.")
+    assert rows_of(dated.read_day(dt.date(2024, 1, 2)), "duration") == [(21,)]
+
+
+def test_repairs_change_only_what_is_plainly_a_slip(spark):
+    readings = [("A-B", 10, 5)] * 3 + [(" a-b", 999, 5125), ("A-B", 998, 50), ("c-d", -1, 9000), (None, 0, None)]
+    traffic = traffic_of(spark, [(None, None, *reading) for reading in readings])
+    repaired = repair_readings(traffic, routes_of(spark, [("A-B",), ("A-B",), ("C-D",), ("C-d",)])).distinct()
+    assert rows_of(repaired, "route_code", "duration", "distance", "repairs") == [
+        (None, None, None, "duration"),
+        ("A-B", None, "5.13", "route_code,duration,distance"),
+        ("A-B", 10, "5.00", None),
+        ("A-B", 998, "50.00", None),
+        ("c-d", None, "9000.00", "duration"),
+    ]
+
+
 def test_a_preview_shows_real_rows_and_the_whole_count(spark, awkward_dir):
     shown, table = rows_of(preview_table(spark, awkward_dir)), rows_of(scan_parquet(spark, awkward_dir))
     assert [row[-1] for row in shown] == [len(table)] * 10

@@ -3,53 +3,30 @@
 from __future__ import annotations
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from lanewise.definitions import sql_definition
-from lanewise.operators.rows import dated_readings, with_time_text
-from lanewise.operators.summaries import DAILY, HOURLY
-from lanewise.schemas import BRONZE_TRAFFIC, DAILY_SUMMARY, FEED_FIELDS, FEED_HEADER, HOURLY_SUMMARY, SLIDING_SUMMARY
+from lanewise.operators.rows import with_time_text
+from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS, FEED_HEADER
 from lanewise.sinks.layer import Layer
 from lanewise.sources.csv_files import read_csv
 from lanewise.sources.data_folder import DataFolder
-from lanewise.streaming import ingest, monitoring, queries, summaries
+from lanewise.streaming import ingest, jobs, queries
+from lanewise.streaming.delivery import AVAILABLE_NOW
 from tests.support import assert_same, rows_of, run_sql
 
-# Per query: the table that is streamed, the table that is stored, and how the job is started.
+# Per query: the table that is streamed, and the job that reads it.
 JOBS = {
-    queries.stream_daily_route_summary: (
-        "traffic",
-        DAILY_SUMMARY,
-        lambda stream, data, store: summaries.maintain_summary(stream, data.routes, DAILY, store),
-    ),
-    queries.stream_hourly_traffic_summary: (
-        "traffic_feed",
-        HOURLY_SUMMARY,
-        lambda stream, data, store: summaries.maintain_summary(dated_readings(stream), data.routes, HOURLY, store),
-    ),
-    queries.stream_sliding_durations: (
-        "traffic",
-        SLIDING_SUMMARY,
-        lambda stream, data, store: summaries.maintain_sliding_windows(stream, store),
-    ),
-    queries.stream_dedupe_feed: (
-        "traffic_feed",
-        ingest.DISTINCT_FEED,
-        lambda stream, data, store: ingest.dedupe_feed(stream, store),
-    ),
-    queries.stream_latest_route_status: (
-        "traffic_feed",
-        monitoring.ROUTE_STATUS,
-        lambda stream, data, store: monitoring.maintain_route_status(stream, store),
-    ),
-    queries.stream_slowdown_alerts: (
-        "traffic_feed",
-        monitoring.SLOWDOWN_ALERTS,
-        lambda stream, data, store: monitoring.raise_slowdown_alerts(stream, data.traffic, store),
-    ),
+    queries.stream_daily_route_summary: ("traffic", jobs.DAILY_SUMMARY),
+    queries.stream_hourly_traffic_summary: ("traffic_feed", jobs.HOURLY_SUMMARY),
+    queries.stream_sliding_durations: ("traffic", jobs.SLIDING_WINDOWS),
+    queries.stream_dedupe_feed: ("traffic_feed", jobs.DISTINCT_FEED),
+    queries.stream_latest_route_status: ("traffic_feed", jobs.ROUTE_STATUS),
+    queries.stream_slowdown_alerts: ("traffic_feed", jobs.SLOWDOWN_ALERTS),
 }
 
 
@@ -73,13 +50,15 @@ def forget_last_batch(checkpoint: str | Path) -> None:
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
 def test_a_stored_result_survives_restarts_and_a_replayed_batch(spark, awkward_dir, tmp_path, query):
-    name, table, start = JOBS[query]
-    data, store = DataFolder(spark, awkward_dir), Layer.scratch(spark, table)
-    for piece in arrive_in_pieces(awkward_dir, name, tmp_path):
-        start(DataFolder(spark, str(tmp_path)).stream(name), data, store).awaitTermination()
+    streamed, job = JOBS[query]
+    for name in {"traffic", "routes"} - {streamed}:
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path)
+    store = Layer.scratch(spark, job.table)
+    for piece in arrive_in_pieces(awkward_dir, streamed, tmp_path):
+        job.start(DataFolder(spark, str(tmp_path)), store, AVAILABLE_NOW).awaitTermination()
         if piece == 1:
             forget_last_batch((store.root / "_checkpoint").path)
-    result = store.read(table.name).withColumnRenamed("date_text", "date")
+    result = store.read(job.table.name).withColumnRenamed("date_text", "date")
     assert_same(result, run_sql(sql_definition(query), awkward_dir))
 
 
