@@ -42,9 +42,11 @@ def build_parser(description: str) -> ArgumentParser:
     add("correct", commands.correct, _warehouse, _data_dir)
     add("edit-routes", commands.edit_routes, _warehouse, _data_dir)
     add("dedupe", commands.dedupe, _warehouse)
-    add("tidy", commands.tidy, _warehouse, _layer)
+    add("tidy", commands.tidy, _warehouse).add_argument("layer", choices=LAYER_TABLES)
     add("audit", commands.audit_layers, _warehouse, _database)
-    add("preview", commands.preview_table, _warehouse, _layer, _database).add_argument("table")
+    preview = add("preview", commands.preview_table, _warehouse, _database)
+    full_names = [f"{layer}.{table.name}" for layer, tables in LAYER_TABLES.items() for table in tables]
+    preview.add_argument("table", choices=full_names)
 
     stream = add("stream", commands.stream)
     stream.add_argument("table", choices=jobs.BY_TABLE)
@@ -66,10 +68,6 @@ def _warehouse(command: ArgumentParser) -> None:
     command.add_argument("--schema-prefix", default="", help="put before the schema names bronze, silver and gold")
 
 
-def _layer(command: ArgumentParser) -> None:
-    command.add_argument("layer", choices=LAYER_TABLES)
-
-
 def _data_dir(command: ArgumentParser) -> None:
     command.add_argument("data_dir", help="the folder that holds traffic.parquet, routes.parquet and the others")
 

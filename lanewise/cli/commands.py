@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import Namespace
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.errors import FeedRefusedError
 from lanewise.maintenance import upkeep
 from lanewise.maintenance.compaction import compact
 from lanewise.operators.rows import preview
@@ -21,6 +23,8 @@ from lanewise.sources.jdbc import Database
 from lanewise.streaming import jobs
 from lanewise.streaming.delivery import AVAILABLE_NOW
 
+log = logging.getLogger(__name__)
+
 
 def land(args: Namespace) -> dict:
     """Land the day before the run date, once."""
@@ -92,7 +96,8 @@ def audit_layers(args: Namespace) -> DataFrame:
 
 def preview_table(args: Namespace) -> DataFrame:
     """Show a table's columns, ten of its rows and its row count."""
-    rows = _source(args, args.layer).read(args.table)
+    layer, name = args.table.split(".")
+    rows = _source(args, layer).read(name)
     rows.printSchema()
     return preview(rows)
 
@@ -152,6 +157,10 @@ def _source(args: Namespace, name: str) -> Source:
 
 def _downloads(args: Namespace) -> DataFrame:
     downloads = feeds.fetch_feeds(_session(args), args.feed, args.timeout)
-    if not args.skip_refused:
+    try:
         feeds.require_accepted(downloads)
+    except FeedRefusedError as error:
+        if not args.skip_refused:
+            raise
+        log.warning("%s", error)
     return downloads

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from py4j.java_gateway import is_instance_of
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -19,27 +20,32 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def entries(self, *, hidden: bool = False) -> dict[str, int]:
-        """The names in the folder with their modification times; by default only those Spark reads."""
-        system, path = self._open()
-        try:
-            statuses = system.listStatus(path)
-        except Py4JJavaError as error:
-            if is_instance_of(self.spark.sparkContext._gateway, error.java_exception, "java.io.FileNotFoundException"):
-                return {}
-            raise
-        found = {status.getPath().getName(): status.getModificationTime() for status in statuses}
-        return {name: time for name, time in found.items() if hidden or not name.startswith(("_", "."))}
+    def entries(self) -> dict[str, int]:
+        """The names in the folder that Spark would read, with their modification times."""
+        return {name: status.getModificationTime() for name, status in self._visible()}
+
+    def holds_data(self) -> bool:
+        """Whether there is any entry, without looking at all of them."""
+        return any(self._visible())
 
     def partition_values(self, column: str) -> list[str]:
         """The values for which there is a ``column=value`` subfolder, in order."""
         prefix = f"{column}="
-        return sorted(name.removeprefix(prefix) for name in self.entries() if name.startswith(prefix))
+        return sorted(name.removeprefix(prefix) for name, _ in self._visible() if name.startswith(prefix))
+
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        system, path = self._open()
+        return system.makeQualified(path).toString()
 
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)
 
+    def create(self) -> None:
+        system, path = self._open()
+        system.mkdirs(path)
+
     def move_to(self, target: Folder) -> None:
         """Rename to a path that must not exist."""
         system, path = self._open()
@@ -67,7 +73,20 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
-    def _open(self):
+    def _visible(self) -> Iterator[tuple[str, JavaObject]]:
+        system, path = self._open()
+        try:
+            statuses = system.listStatus(path)
+        except Py4JJavaError as error:
+            if is_instance_of(self.spark.sparkContext._gateway, error.java_exception, "java.io.FileNotFoundException"):
+                return
+            raise
+        for status in statuses:
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name, status
+
+    def _open(self) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 

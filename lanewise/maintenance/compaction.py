@@ -18,6 +18,8 @@ def compact(store: Layer, name: str, max_parts: int = 1) -> int:
     with store.load() as load:
         parts_per_day = Counter(part.day for part in load.base.parts_of(name))
         scattered = {day for day, parts in parts_per_day.items() if parts > max_parts}
-        rewritten = load.replace_days(name, scattered, load.base.read_stored(name, scattered)) if scattered else 0
+        if not scattered:
+            return 0
+        rewritten = load.replace_days(name, scattered, load.base.read_stored(name, scattered))
     log.info("compacted %d rows of %s", rewritten, name)
     return rewritten

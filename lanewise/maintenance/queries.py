@@ -13,7 +13,7 @@ from lanewise.maintenance.history import DatedHistory
 from lanewise.maintenance.summaries import merge_batch, restatements
 from lanewise.operators.rows import dated_readings, drop_weather, union_all, with_time_text
 from lanewise.operators.summaries import DAILY, HOURLY, control_totals
-from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, DAILY_SUMMARY, HOURLY_SUMMARY, SILVER_TRAFFIC
+from lanewise.schemas import BRONZE_ROUTES, DAILY_SUMMARY, HOURLY_SUMMARY, SILVER_TRAFFIC
 from lanewise.session import scratch_dir
 from lanewise.sinks.layer import Layer
 from lanewise.sources.data_folder import DataFolder

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import is_weekend, time_text
+from lanewise.functions.numbers import clamp
 from lanewise.operators.lookup import Lookup
 from lanewise.operators.quantiles import exact_median, exact_quantiles, medians_by_part
 from lanewise.operators.rows import having, measured
@@ -93,4 +94,4 @@ def _drifts(recent: DataFrame, medians: DataFrame) -> DataFrame:
 
 def _log_ratio(value: Column, base: Column) -> Column:
     """The logarithm of a ratio, held within -1 to 1: the median of a single faulty reading is that fault."""
-    return F.greatest(F.lit(-1.0), F.least(F.log(value / base), F.lit(1.0)))
+    return clamp(F.log(value / base), 1.0)

@@ -30,11 +30,10 @@ def day_shapes(traffic: DataFrame, min_hours: int = 12, ceiling: float = 3.0) ->
 def cluster_route_profiles(traffic: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each route's k-means cluster by :func:`day_shapes`, and its distance to that cluster's mean shape."""
     shapes, routes = checkpoint_measured(day_shapes(traffic), F.count("*"))
-    if routes:
-        points = shapes.withColumn("features", array_to_vector("shape"))
-        assigned = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points).transform(points)
-    else:
-        assigned = shapes.withColumn("cluster", F.lit(0))
+    if not routes:
+        return shapes.select("route_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("centre_distance"))
+    points = shapes.withColumn("features", array_to_vector("shape"))
+    assigned = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points).transform(points)
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in _HOURS))
     # One centre per cluster, so the broadcast is bounded by ``clusters``.
     centres = F.broadcast(assigned.groupBy("cluster").agg(mean_shape.alias("centre")))

@@ -4,47 +4,60 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.analytics.trends import daily_medians
 from lanewise.functions.clock import is_weekend
+from lanewise.functions.numbers import clamp
 from lanewise.models.baselines import lasting
+from lanewise.session import checkpoint_measured
 
 _RECENT_VALUES = 9
+# A day counts towards the weekend effect by at most this much, in logarithms, so that faults do not.
+_MAX_DEVIATION = 0.25
 
 
 def forecast_daily_duration(traffic: DataFrame, first_day: dt.date, days: int = 7, min_values: int = 14) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` for the routes with ``min_values`` daily medians before it.
 
-    A forecast is the route's typical working day or weekend day, moved to the level of its latest
-    days if those have clearly shifted. ``actual_duration`` is what was then measured, if anything;
-    nothing from ``first_day`` on enters a forecast. All medians are over a route's days, not its rows.
+    A forecast is the route's typical day, moved to the level of its latest days if those have clearly
+    shifted. The weekend effect is the network's, as one route has too few weekends to show its own.
+    ``actual_duration`` is what was then measured, if anything; nothing from ``first_day`` on enters a
+    forecast. All medians here are over a route's days, not its rows.
     """
     start = F.lit(first_day.isoformat()).cast("date")
-    horizon = F.sequence(start, F.date_add(start, days - 1))
-    daily = daily_medians(traffic.where(F.col("date") < F.date_add(start, days))).repartition("route_code")
-
-    past, weekend = F.col("date") < start, is_weekend()
-    level = F.when(past, F.log("median"))
-    typical = F.median(level).over(Window.partitionBy("route_code", weekend))
-    age = F.row_number().over(Window.partitionBy("route_code").orderBy(F.desc_nulls_last(F.when(past, F.col("date")))))
-    routes = (
-        daily.withColumns({"typical": typical, "age": age})
-        .groupBy("route_code")
-        .agg(
-            F.count(level).alias("values"),
-            F.max(F.when(~weekend, F.col("typical"))).alias("working_day"),
-            F.max(F.when(weekend, F.col("typical"))).alias("weekend_day"),
-            F.median(F.when(F.col("age") <= _RECENT_VALUES, level - F.col("typical"))).alias("change"),
-            F.map_from_entries(F.collect_list(F.when(~past, F.struct("date", "median")))).alias("actuals"),
-        )
+    past = F.col("date") < start
+    daily, weekend_effect = _daily_levels(traffic.where(F.col("date") < F.date_add(start, days)), past)
+
+    season = F.when(is_weekend(), weekend_effect).otherwise(0.0)
+    level = F.col("level") - season
+    routes = daily.groupBy("route_code").agg(
+        F.count(level).alias("values"),
+        F.median(level).alias("typical"),
+        F.median(F.when(F.col("age") <= _RECENT_VALUES, level)).alias("recent"),
+        F.map_from_entries(F.collect_list(F.when(~past, F.struct("date", "median")))).alias("actuals"),
     )
-    usual = F.coalesce(F.when(weekend, F.col("weekend_day")), "working_day", "weekend_day")
+    horizon = F.sequence(start, F.date_add(start, days - 1))
     coming = routes.where(F.col("values") >= min_values).withColumn("date", F.explode(horizon))
     return coming.select(
         "route_code",
         "date",
-        F.exp(usual + lasting(F.col("change"))).alias("forecast_duration"),
+        F.exp(F.col("typical") + lasting(F.col("recent") - F.col("typical")) + season).alias("forecast_duration"),
         F.col("actuals")[F.col("date")].alias("actual_duration"),
     )
+
+
+def _daily_levels(traffic: DataFrame, past: Column) -> tuple[DataFrame, float]:
+    """The daily medians, and by how much ``past`` weekends differ from working days, in logarithms.
+
+    Past days also have a ``level``, their median's logarithm, and an ``age``, 1 for a route's latest.
+    """
+    route = Window.partitionBy("route_code")
+    latest_first = route.orderBy(F.desc_nulls_last(F.when(past, F.col("date"))))
+    levels = daily_medians(traffic).withColumn("level", F.when(past, F.log("median")))
+    deviation = F.col("level") - F.median("level").over(route)
+    ranked = levels.withColumns({"age": F.row_number().over(latest_first), "deviation": deviation})
+    vote = clamp(F.col("deviation"), _MAX_DEVIATION)
+    effect = F.avg(F.when(is_weekend(), vote)) - F.avg(F.when(~is_weekend(), vote))
+    return checkpoint_measured(ranked, F.round(F.zeroifnull(effect), 6))

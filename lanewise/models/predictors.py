@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lanewise.analytics.disruptions import CONGESTION_FACTOR, DETOUR_FACTOR
 from lanewise.folders import Folder
+from lanewise.functions.numbers import clamp
 from lanewise.models.baselines import learn_baselines, slot
 from lanewise.operators.lookup import Lookup
 from lanewise.operators.rows import measured, union_all
@@ -75,7 +76,7 @@ class DurationModel(_Predictor):
     def fit(cls, traffic: DataFrame) -> Self:
         baselines, features = Lookup(learn_baselines(traffic), ["route_code"]), (*_FEATURES, "detour")
         residual = F.log(F.col("duration") / F.col("median_duration")) - F.col("pace")
-        label = F.avg(F.greatest(F.lit(-_MAX_RESIDUAL), F.least(residual, F.lit(_MAX_RESIDUAL))))
+        label = F.avg(clamp(residual, _MAX_RESIDUAL))
         rows = _with_features(measured(traffic, "date", "time"), baselines)
         grid = rows.groupBy(*_on_grid(features)).agg(label.alias("label"), F.count("*").alias("weight"))
         regression = LinearRegression(weightCol="weight", regParam=1e-6, solver="normal")

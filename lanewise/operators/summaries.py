@@ -26,6 +26,12 @@ class Summary:
     table: Table
     keys: tuple[str, ...]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns of the readings that :meth:`of` needs."""
+        period = "time" if "hour_of_day" in self.keys else "date"
+        return ["route_code", period, "duration", *(["distance"] if self._has_distance else [])]
+
     def of(self, readings: DataFrame, routes: DataFrame) -> DataFrame:
         """Summarise readings under their routes' names, in the table's stored columns.
 
@@ -56,6 +62,7 @@ class Summary:
         return totals.groupBy(*keys).agg(*sums, *extremes)
 
     def with_means(self, totals: DataFrame) -> DataFrame:
+        """Totals as rows of the stored table."""
         means = {"avg_duration": F.try_divide("duration_sum", "duration_count")}
         if self._has_distance:
             exact = F.try_divide("distance_sum", "distance_count")

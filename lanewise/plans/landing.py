@@ -55,7 +55,7 @@ def land_day(feed: DataFrame, zone: LandingZone, day: dt.date) -> LandingReport:
         status = WRITTEN
     else:
         status = EMPTY if batch.isEmpty() else ALREADY_EXISTS
-    rows = zone.read([name]).count() if zone.folder(name).entries() else 0
+    rows = zone.read([name]).count() if zone.folder(name).holds_data() else 0
     report = LandingReport(day, rows, zone.folder(name).path, status)
     log.info("%s", report)
     return report

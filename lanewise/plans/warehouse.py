@@ -55,6 +55,11 @@ class Warehouse:
         }
         self.bronze, self.silver, self.gold = self.layers.values()
 
+    def register_views(self) -> None:
+        """Make the stored tables known to a catalog that did not see them loaded, as in a new session."""
+        for layer in self.layers.values():
+            layer.register_views()
+
     @classmethod
     def scratch(cls, spark: SparkSession, *, in_catalog: bool = False, enforce_lengths: bool = False) -> Warehouse:
         """An empty warehouse in the session's shared folder, under names that clash with no other."""

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.folders import Folder
 from lanewise.schemas import Table
 from lanewise.sinks.files import write_parquet
 
@@ -22,7 +23,7 @@ def literal(text: str | None) -> str:
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create a schema whose tables live under ``location``, unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(namespace)} LOCATION {literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(namespace)} {_located_at(spark, location)}")
 
 
 def ensure_table(
@@ -38,7 +39,7 @@ def ensure_table(
     name = identifier(namespace, table.name)
     columns = ", ".join(f"{identifier(column)} {kind}" for column, kind in table.stored_types.items())
     layout = f"PARTITIONED BY ({', '.join(map(identifier, partitioned_by))})" if partitioned_by else ""
-    storage = f"USING {file_format} {layout} LOCATION {literal(location)}"
+    storage = f"USING {file_format} {layout} {_located_at(spark, location)}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
     return name
 
@@ -60,3 +61,8 @@ def bulk_append(rows: DataFrame, staging: str, namespace: str, table: Table, loc
     name = ensure_table(spark, namespace, table, f"{location}/{table.name}")
     append_by_name(spark.read.schema(rows.schema).parquet(staging), name)
     return spark.table(name).count()
+
+
+def _located_at(spark: SparkSession, location: str) -> str:
+    # The catalog would resolve a relative path against its own folder, not where the writers put the files.
+    return f"LOCATION {literal(Folder(spark, location).uri())}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.folders import Folder, StagingFolder
@@ -15,8 +15,6 @@ from lanewise.session import scratch_dir
 from lanewise.sinks.files import gathered_by_day, write_csv
 from lanewise.sources.csv_files import read_csv_text
 
-_LINES_PER_FILE = 250_000
-
 
 class LandingZone:
     """Folders ``date=YYYY-MM-DD`` whose files hold all ten feed fields as text. Days are ISO text.
@@ -38,18 +36,19 @@ class LandingZone:
     def restored(cls, lines: DataFrame, path: str | None = None) -> LandingZone:
         """A new zone, by default a scratch one, rebuilt from a ``schemas.LANDED_LINES`` table of its files.
 
-        Lines are written as they are. Long files come back in several pieces, each with a header.
+        Lines keep their text but not their files: what one input task holds of a day becomes one file.
         """
         zone = cls(lines.sparkSession, path or scratch_dir(lines.sparkSession, "landing"), multiline=False)
-        piece = F.concat_ws("-", "file_id", F.floor(F.col("line_no") / _LINES_PER_FILE))
-        placed = lines.withColumns({"date": F.col("folder_date"), "piece": piece})
-        headers = placed.select("date", "piece").distinct().withColumn("line", F.lit(FEED_HEADER))
+        # The old headers become blank lines, so that a day with nothing else still gets its folder.
+        line = F.when(F.col("line_no") == 1, "")
         # Spark would skip a line of only control characters as blank; one more empty field keeps it.
-        looks_blank = matches(F.trim("line"), r"[\x00-\x20]+")
-        line = F.when(looks_blank, F.concat("line", F.lit(","))).otherwise(F.col("line"))
-        bodies = placed.where(F.col("line_no") != 1).select("date", "piece", "line_no", line.alias("line"))
-        files = bodies.unionByName(headers, allowMissingColumns=True).repartition("date", "piece")
-        ordered = files.sortWithinPartitions("date", "piece", F.asc_nulls_first("line_no")).drop("line_no")
+        line = line.when(matches(F.trim("line"), r"[\x00-\x20]+"), F.concat("line", F.lit(",")))
+        pieces = lines.withColumns(
+            {"date": F.col("folder_date"), "piece": F.spark_partition_id(), "line": line.otherwise(F.col("line"))}
+        )
+        is_first = F.row_number().over(Window.partitionBy("date", "piece").orderBy("file_id", "line_no")) == 1
+        headed = pieces.withColumn("line", F.concat_ws("\n", F.when(is_first, FEED_HEADER), "line"))
+        ordered = headed.sortWithinPartitions("date", "piece", "file_id", "line_no").select("date", "piece", "line")
         ordered.write.partitionBy("date", "piece").option("maxRecordsPerFile", 0).text(zone.root.path)
         return zone
 
@@ -58,7 +57,7 @@ class LandingZone:
 
     def days(self) -> list[str]:
         """The landed days: those whose folder holds data."""
-        return [day for day in self.root.partition_values("date") if self.folder(day).entries()]
+        return [day for day in self.root.partition_values("date") if self.folder(day).holds_data()]
 
     def land(self, feed: DataFrame, *, rebalance: bool = True) -> list[str]:
         """Write every day of ``feed`` that is not landed yet, and return those days.

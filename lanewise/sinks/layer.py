@@ -116,6 +116,13 @@ class Layer:
             load.marks = dict(marks or {})
             return side_by_side(self.spark, write, contents)
 
+    def register_views(self, parts: Mapping[str, frozenset[Part]] | None = None) -> None:
+        """Tell the catalog of the tables and their ``parts``, by default those in force. Every load does this."""
+        if self.views:
+            parts = self.latest().parts if parts is None else parts
+            self.records.create()
+            self.views.register((self.tables[name], listed) for name, listed in parts.items())
+
     def superseded(self) -> list[str]:
         """The folders of earlier loads that are no longer in force.
 
@@ -235,14 +242,12 @@ class Load:
         """Make all changes visible at once. A load that changed nothing leaves no trace."""
         if self.parts == self.base.parts and self.marks == self.base.marks:
             return
-        views = self.layer.views
-        if views:
-            views.register((self.layer.tables[name], listed) for name, listed in self.parts.items())
+        self.layer.register_views(self.parts)
         parts = {name: [part._asdict() for part in sorted(listed, key=str)] for name, listed in self.parts.items()}
         record = {"load_no": self.load_no, "parts": parts, "marks": self.marks}
         self.layer.records.add_text(_record_name(self.load_no), json.dumps(record))
-        if views:
-            views.refresh()
+        if self.layer.views:
+            self.layer.views.refresh()
         log.info("published load %d of %s", self.load_no, self.layer.root.path)
 
     def _stage(self, name: str, rows: DataFrame, rebalance: bool) -> int:

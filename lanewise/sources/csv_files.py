@@ -17,18 +17,18 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 def read_csv_text(
     spark: SparkSession, paths: str | Sequence[str], table: Table, *, multiline: bool = False
 ) -> DataFrame:
-    """All files below ``paths`` as text, bound by position to the table's columns.
+    """All files below ``paths`` as text, bound by position to the table's columns. Lines end in LF or CRLF.
 
     Folder names are ignored. Were Spark to take ``date=...`` for a partition, it would expect no
     date in the files and shift every field by one.
 
     By default a line is a record, so large files are split between tasks and a stray quote harms one
-    line only. ``multiline`` lets quoted values hold line breaks, for well-formed files ending in LF.
+    line only. ``multiline`` lets quoted values hold line breaks, for files that are known to be well formed.
     """
     if not paths:
         return no_rows(spark, table.as_text())
-    reader = spark.read.schema(table.as_text().schema).options(**_options(multiline), recursiveFileLookup=True)
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+    reader = spark.read.schema(table.as_text().schema).options(**CSV_DIALECT, multiLine=multiline)
+    return reader.csv(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
 
 
 def read_csv(
@@ -40,7 +40,7 @@ def read_csv(
 
 def read_partitioned_csv(spark: SparkSession, root: str, table: Table, *, multiline: bool = False) -> DataFrame:
     """Text files that leave the date to their ``date=...`` folder; a filter on it opens no other folder."""
-    reader = spark.read.schema(table.as_text().schema).options(**_options(multiline))
+    reader = spark.read.schema(table.as_text().schema).options(**CSV_DIALECT, multiLine=multiline)
     return reader.csv(root).select(*table.columns)
 
 
@@ -51,10 +51,5 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_csv_text(spark: SparkSession, root: str, table: Table, *, multiline: bool = False) -> DataFrame:
     """As :func:`read_csv_text`, taking each file once as it appears."""
-    reader = spark.readStream.schema(table.as_text().schema).options(**_options(multiline), recursiveFileLookup=True)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).csv(root)
-
-
-def _options(multiline: bool) -> dict[str, bool | str]:
-    # With a detected line end, the parser would rewrite CR and CRLF inside quoted values.
-    return {**CSV_DIALECT, "multiLine": True, "lineSep": "\n"} if multiline else CSV_DIALECT
+    reader = spark.readStream.schema(table.as_text().schema).options(**CSV_DIALECT, multiLine=multiline)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).csv(root, recursiveFileLookup=True)

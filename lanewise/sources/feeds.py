@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,23 +32,26 @@ def fetch_feeds(spark: SparkSession, urls: Sequence[str], timeout: float = TIMEO
     An error status is an answer like any other, to be refused later; an unreachable host fails the
     job. The answers are checkpointed, so that every later step sees the same ones.
     """
-    urls = list(urls)
+    numbers = spark.range(1, len(urls) + 1, numPartitions=max(len(urls), 1))
+    return checkpoint(numbers.mapInPandas(_downloader(list(urls), timeout), FEED_DOWNLOADS.schema))
+
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _downloader(urls: list[str], timeout: float) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The task that turns download numbers into downloads. As a closure, it needs no package on the executors."""
+
+    def fetch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number in (number for batch in batches for number in batch["id"]):
             url = urls[number - 1]
             try:
                 answer = urllib.request.urlopen(url, timeout=timeout)
-            except urllib.error.HTTPError as refusal:
-                answer = refusal
+            except urllib.error.HTTPError as error_answer:
+                answer = error_answer
             with answer:
                 body = answer.read().decode(answer.headers.get_content_charset("utf-8"), errors="replace")
                 content_type = answer.headers.get("Content-Type")
                 yield pd.DataFrame([(number, url, pd.Timestamp.now(), answer.status or 200, content_type, body)])
 
-    # A download's number is its place in the list, and ``range`` gives each number a task.
-    numbers = spark.range(1, len(urls) + 1, numPartitions=max(len(urls), 1))
-    return checkpoint(numbers.mapInPandas(fetch, FEED_DOWNLOADS.schema))
+    return fetch
 
 
 def refusal() -> Column:
@@ -62,9 +65,11 @@ def accepted(downloads: DataFrame) -> DataFrame:
 
 def require_accepted(downloads: DataFrame) -> None:
     """Raise :class:`FeedRefusedError` if any answer is refused."""
-    refused = downloads.select("url", "status", refusal().alias("reason")).where(F.col("reason").isNotNull()).first()
-    if refused:
-        raise FeedRefusedError(f"{refused.url} was refused: {refused.reason} (status {refused.status})")
+    refused = downloads.where(refusal().isNotNull())
+    number, first = refused.agg(F.count("*"), F.min(F.struct("url", "status", refusal().alias("reason")))).first()
+    if number:
+        others = f", and so were {number - 1} more" if number > 1 else ""
+        raise FeedRefusedError(f"{first.url} was refused ({first.reason}, status {first.status}){others}")
 
 
 def records(downloads: DataFrame, *keep: str, containing: str = "") -> DataFrame:

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lanewise.maintenance.compaction import compact
 from lanewise.session import default_settings
 from lanewise.sinks.layer import Layer, Load
 
@@ -18,6 +19,9 @@ AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
 _STREAM_MARK = "stream"
 
+# Every micro-batch that appends adds a folder to its days; beyond this many, they are merged into one.
+MAX_FOLDERS_PER_DAY = 100
+
 # State lives on disk instead of the heap, and a batch uploads only its changes to it.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,6 +48,8 @@ def deliver(
     The batch's number is committed with the load, so a batch that Spark replays after a stop is
     recognised and skipped. The checkpoint lives in the layer's folder, as neither is of use without
     the other; a layer is therefore fed by one stream.
+
+    Spark does not see into ``apply``, so select the columns that it needs from the stream beforehand.
     """
 
     def load_batch(batch: DataFrame, number: int) -> None:
@@ -54,6 +60,8 @@ def deliver(
             else:
                 # Stateful operators save their state only if the batch is read to its end.
                 batch.write.format("noop").mode("overwrite").save()
+        for name in target.tables:
+            compact(target, name, MAX_FOLDERS_PER_DAY)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch)
     return start(stream, writer, (target.root / "_checkpoint").path, trigger)

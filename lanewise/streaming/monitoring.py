@@ -11,7 +11,7 @@ from lanewise.functions.clock import hour_of_day, moment, moment_to_timestamp
 from lanewise.operators.lookup import Lookup
 from lanewise.operators.quantiles import exact_median
 from lanewise.operators.rows import apply_types, having, measured
-from lanewise.schemas import Table
+from lanewise.schemas import SILVER_TRAFFIC, Table
 from lanewise.sinks.layer import Layer, Load
 from lanewise.streaming.delivery import AVAILABLE_NOW, Trigger, deliver
 
@@ -34,8 +34,9 @@ SLOWDOWN_ALERTS = Table(
         "duration": "INT",
         "usual_duration": "DOUBLE",
     },
+    internal={"date": "DATE"},
+    by_day=True,
 )
-_TIMED_DURATION = Table("timed_duration", {"date": "DATE", "time": "TIMESTAMP_NTZ", "duration": "INT"})
 
 
 def maintain_route_status(feed: DataFrame, board: Layer, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -70,11 +71,10 @@ def raise_slowdown_alerts(
     keys = ["route_code", "hour_of_day"]
     known = measured(history, "time").withColumn("hour_of_day", hour_of_day())
     usual = Lookup(exact_median(known, keys, "duration", "usual_duration"), keys)
-    usable = having(apply_types(feed, _TIMED_DURATION), *_TIMED_DURATION.columns)
-    readings = usable.select("line_id", "route_code", hour_of_day(), "duration", moment().alias("moment"))
 
     def alert(load: Load, batch: DataFrame) -> None:
-        slow = usual.join(batch).where(F.col("duration") >= factor * F.col("usual_duration"))
-        load.append(SLOWDOWN_ALERTS.name, slow.withColumn("observed_at", moment_to_timestamp("moment")))
+        compared = usual.join(apply_types(batch, SILVER_TRAFFIC).withColumn("hour_of_day", hour_of_day()))
+        slow = having(compared, "date").where(F.col("duration") >= factor * F.col("usual_duration"))
+        load.append(SLOWDOWN_ALERTS.name, slow.withColumn("observed_at", moment_to_timestamp(moment())))
 
-    return deliver(readings, alerts, alert, trigger)
+    return deliver(feed.select("line_id", *SILVER_TRAFFIC.columns), alerts, alert, trigger)

@@ -29,12 +29,16 @@ def maintain_summary(
     def add_batch(load: Load, batch: DataFrame) -> None:
         add_to_summary(load, summary, summary.of(batch, routes))
 
-    return deliver(readings, store, add_batch, trigger)
+    return deliver(readings.select(*summary.inputs), store, add_batch, trigger)
 
 
 def maintain_sliding_windows(readings: DataFrame, store: Layer, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Keep :func:`sliding_windows` of a stream of typed readings current in ``store``."""
-    return deliver(readings, store, lambda load, batch: add_to_summary(load, SLIDING, sliding_windows(batch)), trigger)
+
+    def add_batch(load: Load, batch: DataFrame) -> None:
+        add_to_summary(load, SLIDING, sliding_windows(batch))
+
+    return deliver(readings.select("date", "time", "route_code", "duration"), store, add_batch, trigger)
 
 
 def sliding_windows(readings: DataFrame, window_hours: int = WINDOW_HOURS) -> DataFrame:

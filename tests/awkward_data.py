@@ -51,7 +51,7 @@ def _mostly(rng: random.Random, usual, odd: list, share: float = 0.15):
 
 
 def _clock(rng: random.Random) -> str:
-    hour = rng.choice([0, 0, 1, 2, 7, 8, 8, 9, 14, 21, 22, 23, 23])
+    hour = rng.choice([0, 0, 1, 2, 7, 8, 8, 9, 10, 14, 21, 22, 23, 23, 3])
     return f"{hour:02d}:{rng.choice(['00:00', '00:01', '59:59'])}"
 
 

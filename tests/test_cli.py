@@ -38,7 +38,7 @@ def test_two_nights_fill_the_catalog_s_views(spark, lanewise, tmp_path, prefix):
     assert rows_of(spark.table(f"{prefix}gold.daily_route_summary")) == example.DAILY
     assert rows_of(spark.table(f"{prefix}gold.hourly_traffic_summary")) == example.HOURLY
     assert "gold.hourly_traffic_summary|6 " in lanewise("audit")
-    assert "total_rows" in lanewise("preview", "silver", "traffic")
+    assert "total_rows" in lanewise("preview", "silver.traffic")
     assert len(json.loads(lanewise("tidy", "gold"))["superseded"]) == 1
 
 

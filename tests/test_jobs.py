@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -13,6 +14,7 @@ from lanewise.operators.summaries import daily_route_summary, hourly_traffic_sum
 from lanewise.plans import audit, bronze, gold, nightly, silver
 from lanewise.plans.screening import ScreenedFeed
 from lanewise.plans.warehouse import Warehouse
+from lanewise.session import unique_name
 from tests import example
 from tests.support import assert_same, feed_of, files_in, rows_of, traffic_of
 
@@ -81,6 +83,29 @@ def test_a_stopped_run_is_finished_by_running_it_again(warehouse, feed, routes,
     assert summaries_in(warehouse.gold) == (example.DAILY, example.HOURLY)
 
 
+def test_a_catalog_that_missed_the_loads_can_be_given_the_views(spark, warehouse, feed, routes):
+    nightly.run(warehouse, feed, routes)
+    prefix = f"{unique_name('reader')}_"
+    Warehouse(spark, warehouse.root, schema_prefix=prefix).register_views()
+    assert rows_of(spark.table(f"{prefix}gold.daily_route_summary")) == example.DAILY
+
+
+def test_the_views_find_a_warehouse_that_is_given_by_a_relative_path(spark, feed, routes, tmp_path):
+    prefix = f"{unique_name('relative')}_"
+    nightly.run(Warehouse(spark, os.path.relpath(tmp_path / "the warehouse"), schema_prefix=prefix), feed, routes)
+    assert rows_of(spark.table(f"{prefix}gold.daily_route_summary")) == example.DAILY
+
+
+def test_files_that_another_tool_landed_with_windows_line_ends_load_intact(spark, tmp_path):
+    (tmp_path / "elsewhere" / "date=2024-01-01").mkdir(parents=True)
+    (tmp_path / "elsewhere" / "date=2024-01-01" / "traffic.csv").write_text(example.FEED, newline="\r\n")
+    routes = example.routes_folder(tmp_path, example.ROUTES.replace("\n", "\r\n"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), landing=str(tmp_path / "elsewhere"), schema_prefix=None)
+    bronze.load_bronze(bronze.csv_sources(warehouse.landing, routes), warehouse.bronze)
+    assert rows_of(warehouse.bronze.read("routes"), "accuweather_station") == [("ST1",), ("ST1",), ("ST2",)]
+    assert warehouse.bronze.read("traffic").where("aqi IS NOT NULL").count() == 8
+
+
 def test_the_first_layer_that_fails_ends_the_run(spark, warehouse, routes):
     with pytest.raises(ValueTooLongError):
         nightly.run(warehouse, feed_of(spark, [("2024-01-01", "08:00:00", "x" * 101)]), routes)

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import email
+import io
 import shutil
+from urllib.error import HTTPError
 
+import pandas as pd
 import pytest
 
 from lanewise.errors import EmptyBatchError, FeedRefusedError
@@ -48,6 +52,19 @@ def test_fetched_feeds_are_judged_by_their_content_type(spark, tmp_path):
         feeds.scan_downloads(downloads, strict=True)
 
 
+def test_an_error_status_is_kept_as_an_answer(monkeypatch):
+    def answer_busy(url, timeout):
+        """A made-up answer, in place of a request."""
+        assert timeout == 60
+        headers = email.message_from_string("Content-Type: text/plain; charset=latin-1")
+        raise HTTPError(url, 503, "Service Unavailable", headers, io.BytesIO(b"occup\xe9"))
+
+    monkeypatch.setattr("urllib.request.urlopen", answer_busy)
+    fetch = feeds._downloader(["https://feeds.example.invalid/1"], feeds.TIMEOUT_SECONDS)
+    (download,) = fetch([pd.DataFrame({"id": [1]})])
+    assert list(download.iloc[0, 3:]) == [503, "text/plain; charset=latin-1", "occup\xe9"]
+
+
 def test_an_unreachable_feed_fails_the_fetch(spark, tmp_path):
     with pytest.raises(Exception, match="URLError"):
         feeds.fetch_feeds(spark, [(tmp_path / "missing.csv").as_uri()])

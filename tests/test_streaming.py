@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS, FEED_HEADER
 from lanewise.sinks.layer import Layer
 from lanewise.sources.csv_files import read_csv
 from lanewise.sources.data_folder import DataFolder
-from lanewise.streaming import ingest, jobs, queries
+from lanewise.streaming import delivery, ingest, jobs, queries
 from lanewise.streaming.delivery import AVAILABLE_NOW
 from tests.support import assert_same, rows_of, run_sql
 
@@ -62,6 +63,18 @@ def test_a_stored_result_survives_restarts_and_a_replayed_batch(spark, awkward_d
     assert_same(result, run_sql(sql_definition(query), awkward_dir))
 
 
+def test_a_long_running_stream_merges_the_folders_that_its_batches_leave(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(delivery, "MAX_FOLDERS_PER_DAY", 2)
+    assert len(list(arrive_in_pieces(awkward_dir, "traffic_feed", tmp_path, pieces=4))) == 4
+    store = Layer.scratch(spark, ingest.DISTINCT_FEED)
+    file_by_file = DataFolder(spark, str(tmp_path)).stream("traffic_feed", bytes_per_batch=1)
+    ingest.dedupe_feed(file_by_file, store).awaitTermination()
+    assert store.latest().marks == {"stream": 3}
+    assert max(Counter(part.day for part in store.latest().parts_of("distinct_feed")).values()) == 2
+    result = store.read("distinct_feed").withColumnRenamed("date_text", "date")
+    assert_same(result, run_sql(sql_definition(queries.stream_dedupe_feed), awkward_dir))
+
+
 def test_each_row_lands_once_in_its_own_day_s_folder(spark, awkward_dir, tmp_path):
     folder, progress = str(tmp_path / "landing"), str(tmp_path / "progress")
     for piece in arrive_in_pieces(awkward_dir, "traffic_feed", tmp_path):
