@@ -14,6 +14,7 @@ from lanewise.functions.text import as_column
 HOUR = 3600
 DAY = 24 * HOUR
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _TWO_DIGITS = " ".join(f"{number:02d}" for number in range(60))
 
 
@@ -43,7 +44,18 @@ def hour_number(date: Column | str = "date", time: Column | str = "time") -> Col
 
 
 def moment_to_timestamp(seconds: Column | str) -> Column:
-    return F.timestamp_add("SECOND", as_column(seconds), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.timestamp_add("SECOND", as_column(seconds), F.expr(_EPOCH))
+
+
+def clock_to_instant(timestamp: Column | str, zone: str) -> Column:
+    """The instant at which the clocks of ``zone`` show a zoneless timestamp."""
+    return F.concat(as_column(timestamp).cast("string"), F.lit(f" {zone}")).cast("timestamp_ltz")
+
+
+def instant_to_clock(instant: Column | str, zone: str) -> Column:
+    """What the clocks of ``zone`` show at an instant, as a zoneless timestamp."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
 def timestamp_to_date(timestamp: Column | str) -> Column:

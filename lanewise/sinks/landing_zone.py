@@ -15,6 +15,9 @@ from lanewise.session import scratch_dir
 from lanewise.sinks.files import gathered_by_day, write_csv
 from lanewise.sources.csv_files import read_csv_text
 
+# Marks a staging folder as completely written. Spark's own _SUCCESS file can be turned off.
+_COMPLETE = "_COMPLETE"
+
 
 class LandingZone:
     """Folders ``date=YYYY-MM-DD`` whose files hold all ten feed fields as text. Days are ISO text.
@@ -73,6 +76,7 @@ class LandingZone:
         staging = StagingFolder(self._staging)
         # Spark leaves the partition column out of the files, so the folders are made from a copy of it.
         write_csv(new.withColumn("day", F.col("date")), staging.path, "day")
+        (staging / _COMPLETE).create()
         written = self._move_in(staging)
         staging.remove()
         return written
@@ -89,7 +93,7 @@ class LandingZone:
 
     def _move_in(self, staging: Folder) -> list[str]:
         """Give the days of a completely written staging folder their place in the zone."""
-        if not (staging / "_SUCCESS").exists():
+        if not (staging / _COMPLETE).exists():
             return []
         days = staging.partition_values("day")
         for day in days:

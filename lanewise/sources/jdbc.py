@@ -11,7 +11,9 @@ from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import TimestampType
 
+from lanewise.functions.clock import instant_to_clock
 from lanewise.session import is_local, scratch_dir, unique_name
 
 JDBC_SETTINGS = "spark.lanewise.jdbc."
@@ -72,6 +74,11 @@ class Database:
     def is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    @property
+    def jdbc_zone(self) -> str:
+        """The JVM's time zone. JDBC passes a clock time as the instant at which this zone's clocks show it."""
+        return self.spark._jvm.java.time.ZoneId.systemDefault().getId()
+
     def full_name(self, name: str) -> str:
         return f"{self.schema}.{name}"
 
@@ -86,6 +93,14 @@ class Database:
         equally many rows or, given ``bounds``, divide those evenly. Rows outside the bounds, and rows
         without a date, are read too.
         """
+        rows = self._divided(name, bounds)
+        instants = (column.name for column in rows.schema if isinstance(column.dataType, TimestampType))
+        return rows.withColumns({column: instant_to_clock(column, self.jdbc_zone) for column in instants})
+
+    def count(self, name: str) -> int:
+        return int(self._ask(name, "SELECT COUNT(*) AS row_count FROM {table}").first()[0])
+
+    def _divided(self, name: str, bounds: tuple[dt.date, dt.date] | None) -> DataFrame:
         if bounds:
             ranges = {"partitionColumn": "date", "lowerBound": str(bounds[0]), "upperBound": str(bounds[1])}
             return self._reader(name).options(**ranges, numPartitions=self.connections).load()
@@ -100,9 +115,6 @@ class Database:
         ]
         return self._reader(name).jdbc(self.url, self.full_name(name), predicates=predicates)
 
-    def count(self, name: str) -> int:
-        return int(self._ask(name, "SELECT COUNT(*) AS row_count FROM {table}").first()[0])
-
     def _even_cuts(self, name: str) -> list[dt.date]:
         """The days at which a new connection takes over.
 
@@ -123,4 +135,4 @@ class Database:
 
     def _reader(self, name: str) -> DataFrameReader:
         reader = self.spark.read.format("jdbc")
-        return reader.options(**self.options(name), fetchsize=self.batch_size, preferTimestampNTZ=True)
+        return reader.options(**self.options(name), fetchsize=self.batch_size)

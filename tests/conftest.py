@@ -13,6 +13,7 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    java_options = f"-Duser.timezone=Asia/Kathmandu -Dderby.stream.error.file={scratch / 'derby.log'}"
     session = (
         # A failed task is tried a second time, as it would be on a cluster.
         SparkSession.builder.master("local[*,2]")
@@ -22,10 +23,10 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch / 'derby.log'}")
+        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
-        # A zone with daylight saving time and a half-hour offset, on which no result may depend.
+        # No result may depend on this zone, which has daylight saving time, or on the JVM's.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
     )

@@ -162,6 +162,13 @@ def test_a_divided_read_returns_every_row_once(spark, database, bounds):
     assert connections == (1 if bounds and bounds[0] == bounds[1] else database.connections)
 
 
+def test_the_database_itself_holds_the_clock_time_unshifted(spark, database):
+    DatabaseLayer(database, TABLES).publish(load_of(spark, "A"))
+    as_stored = database._ask("traffic", 'SELECT DAY("date") AS stored_day, HOUR("time") AS stored_hour FROM {table}')
+    assert rows_of(as_stored) == [(1, 8)]
+    assert rows_of(database.read("traffic"), "date", "time") == [("2024-01-01", "1970-01-01 08:00:00")]
+
+
 def test_a_stray_date_does_not_leave_one_connection_with_all_the_rows(spark, database):
     days = ["1970-01-01", *(f"2024-01-{day:02d}" for day in range(1, 32))]
     DatabaseLayer(database, TABLES).publish({"traffic": load_of(spark, "A", *days)["traffic"]})

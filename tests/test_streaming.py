@@ -81,6 +81,7 @@ def test_each_row_lands_once_in_its_own_day_s_folder(spark, awkward_dir, tmp_pat
         ingest.land_feed(DataFolder(spark, str(tmp_path)).stream("traffic_feed"), folder, progress).awaitTermination()
         if piece == 1:
             forget_last_batch(progress)
+    (tmp_path / "landing" / "date=2024-01-15" / "part-of-a-lost-task.csv").write_text(f"{FEED_HEADER}\n2024-01-15,08")
     landed = read_csv(spark, folder, ingest.STREAMED_LANDING, multiline=True)
     assert_same(landed.select("line_id", *FEED_FIELDS), run_sql(sql_definition(queries.stream_land_feed), awkward_dir))
     assert landed.where("NOT contains(input_file_name(), concat('date=', date))").isEmpty()
