@@ -96,13 +96,7 @@ def route_level_shifts(traffic: DataFrame, min_days: int = 7) -> DataFrame:
     )
     days_before, total_before = F.col("days_before"), F.col("total_before")
     days_after, total_after = F.col("days") - days_before, F.col("total") - total_before
-
-    # The squared deviations are least where contrast^2 / (days_before * days_after) is greatest. That
-    # is compared as a whole part and a remainder, so that rounding can neither make nor break a tie.
-    contrast = (total_before * days_after - total_after * days_before).cast("decimal(19,0)")
-    weight = days_before * days_after
-    remainder = (contrast * contrast) % weight
-    merit = F.struct((contrast * contrast - remainder) / weight, remainder.cast("double") / weight, -days_before)
+    merit = F.struct(_variance_explained(total_before, days_before, total_after, days_after), -days_before)
     shift = F.struct(
         F.col("days").cast("int").alias("days"),
         F.col("date").alias("shift_date"),
@@ -112,3 +106,15 @@ def route_level_shifts(traffic: DataFrame, min_days: int = 7) -> DataFrame:
     allowed = splits.where((days_before >= min_days) & (days_after >= min_days))
     best = allowed.groupBy("route_code").agg(F.max_by(shift, merit).alias("shift")).select("route_code", "shift.*")
     return best.withColumn("shift_ratio", F.col("level_after") / F.col("level_before"))
+
+
+def _variance_explained(total_a: Column, size_a: Column, total_b: Column, size_b: Column) -> Column:
+    """A value that is greatest for the split of whole numbers that leaves the least squared deviations.
+
+    It is contrast^2 / (size_a * size_b), as a whole part and a remainder, so that rounding can neither
+    make nor break a tie.
+    """
+    contrast = (total_a * size_b - total_b * size_a).cast("decimal(19,0)")
+    square, weight = contrast * contrast, size_a * size_b
+    remainder = square % weight
+    return F.struct((square - remainder) / weight, remainder.cast("double") / weight)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import DAY, HOUR, hour_of_day, moment, time_text
@@ -77,8 +77,22 @@ def fill_missing_weather(traffic: DataFrame, routes: DataFrame, max_age: int = 3
     readings = traffic.select("date", "time", "route_code", *FILLED_MEASURES, moment().alias("moment"))
     incomplete = reduce(or_, (F.col(name).isNull() for name in FILLED_MEASURES))
 
-    seconds = stations.join(having(readings, "date", "time")).groupBy("station", "moment")
-    reports = seconds.agg(F.bool_or(incomplete).alias("wanted"), *(F.max(name).alias(name) for name in FILLED_MEASURES))
+    spares = _spare_weather(stations.join(having(readings, "date", "time")), incomplete, max_age)
+    gappy = Lookup(spares, ["station", "moment"]).join(stations.join(readings.where(incomplete), "left"), "left")
+    was_filled = ((F.col(name).isNull() & F.col(f"spare_{name}").isNotNull()).cast("int") for name in FILLED_MEASURES)
+    filled = gappy.withColumn("filled_values", reduce(add, was_filled)).withColumns(
+        {name: F.coalesce(name, f"spare_{name}") for name in FILLED_MEASURES}
+    )
+    complete = readings.where(~incomplete).withColumn("filled_values", F.lit(0))
+    columns = ["date", time_text(), "route_code", *FILLED_MEASURES, "filled_values"]
+    return complete.select(*columns).unionByName(filled.select(*columns))
+
+
+def _spare_weather(readings: DataFrame, incomplete: Column, max_age: int) -> DataFrame:
+    """For each station and moment with an ``incomplete`` reading, every measure's latest fresh value as spare_NAME."""
+    reports = readings.groupBy("station", "moment").agg(
+        F.bool_or(incomplete).alias("wanted"), *(F.max(name).alias(name) for name in FILLED_MEASURES)
+    )
     # A report is also sent to the following day if it can still be fresh there.
     days = F.sequence(F.floor(F.col("moment") / DAY), F.floor((F.col("moment") + max_age) / DAY))
     so_far = Window.partitionBy("station", "day").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
@@ -87,13 +101,4 @@ def fill_missing_weather(traffic: DataFrame, routes: DataFrame, max_age: int = 3
         age = F.col("moment") - F.max(F.when(F.col(name).isNotNull(), F.col("moment"))).over(so_far)
         spares[f"spare_{name}"] = F.when(age <= max_age, F.last(name, ignorenulls=True).over(so_far))
     timeline = reports.select("*", F.posexplode(days).alias("days_ahead", "day")).withColumns(spares)
-    fills = timeline.where(F.col("wanted") & (F.col("days_ahead") == 0)).select("station", "moment", *spares)
-
-    gappy = Lookup(fills, ["station", "moment"]).join(stations.join(readings.where(incomplete), "left"), "left")
-    was_filled = ((F.col(name).isNull() & F.col(f"spare_{name}").isNotNull()).cast("int") for name in FILLED_MEASURES)
-    filled = gappy.withColumn("filled_values", reduce(add, was_filled)).withColumns(
-        {name: F.coalesce(name, f"spare_{name}") for name in FILLED_MEASURES}
-    )
-    complete = readings.where(~incomplete).withColumn("filled_values", F.lit(0))
-    columns = ["date", time_text(), "route_code", *FILLED_MEASURES, "filled_values"]
-    return complete.select(*columns).unionByName(filled.select(*columns))
+    return timeline.where(F.col("wanted") & (F.col("days_ahead") == 0)).select("station", "moment", *spares)

@@ -21,5 +21,9 @@ class CountMismatchError(LoadError):
     """The rows found in storage differ in number from the rows that were written."""
 
 
+class OvertakenLoadError(LoadError):
+    """Another load of the same layer was published after this one had begun."""
+
+
 class MissingTableError(LookupError):
     """A table that should exist has never been published."""

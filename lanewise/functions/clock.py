@@ -24,6 +24,7 @@ def hour_of_day(time: Column | str = "time") -> Column:
 
 
 def second_of_day(time: Column | str = "time") -> Column:
+    """Whole seconds since midnight."""
     return F.hour(time) * HOUR + F.minute(time) * 60 + F.second(time)
 
 
@@ -35,6 +36,7 @@ def time_text(time: Column | str = "time") -> Column:
 
 
 def moment(date: Column | str = "date", time: Column | str = "time") -> Column:
+    """A reading's moment; null if it lacks a date or a time."""
     return F.unix_date(date).cast("long") * DAY + second_of_day(time)
 
 
@@ -44,6 +46,7 @@ def hour_number(date: Column | str = "date", time: Column | str = "time") -> Col
 
 
 def moment_to_timestamp(seconds: Column | str) -> Column:
+    """A moment as a zoneless timestamp."""
     return F.timestamp_add("SECOND", as_column(seconds), F.expr(_EPOCH))
 
 

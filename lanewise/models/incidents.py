@@ -35,38 +35,10 @@ def detect_incidents(traffic: DataFrame, routes: DataFrame, factor: float = CONG
     - 'rush_hour', 'weather', 'detour' or 'lasting_change': ``factor`` times the route's median, but
       much as expected; the cause is whichever explains most.
     """
-    hours = checkpoint(_route_hours(traffic, routes))
-    threshold = math.log(factor)
-    unexplained = F.col("excess") >= threshold
-    crowded = (F.col("slow_routes") > _MIN_NEIGHBOURS) & (2 * F.col("slow_routes") > F.col("routes"))
-    areas = having(hours, "station", "excess").groupBy("station", "hour")
-    slow_areas = areas.agg(F.count("*").alias("routes"), F.count_if(unexplained).alias("slow_routes")).where(crowded)
-
-    explanations = (F.struct(F.col(name).alias("size"), F.lit(name).alias("cause")) for name in _EXPLANATIONS)
-    cause = (
-        F.when(F.col("faulty"), "collector_fault")
-        .when(unexplained & F.col("slow_routes").isNotNull(), "area_wide")
-        .when(unexplained, "incident")
-        .otherwise(F.greatest(*explanations)["cause"])
-    )
-    odd = hours.where(F.col("faulty") | unexplained | (F.col("slowness") >= threshold))
-    judged = Lookup(slow_areas, ["station", "hour"]).join(odd, "left").withColumn("cause", cause)
-
-    keys = ["route_code", "cause"]
-    pause = F.col("hour") - F.lag("hour").over(Window.partitionBy(*keys).orderBy("hour"))
-    episodes = (
-        number_runs(judged, keys, "hour", pause <= _MAX_PAUSE_HOURS)
-        .groupBy(*keys, "run")
-        .agg(
-            moment_to_timestamp(F.min("first")).alias("started_at"),
-            moment_to_timestamp(F.max("last")).alias("ended_at"),
-            F.sum("readings").alias("readings"),
-            F.max("peak_duration").alias("peak_duration"),
-            F.avg("expected_duration").alias("expected_duration"),
-        )
-    )
-    named = episodes.drop("run").join(route_names(routes), "route_code", "left")
-    return named.select("route_code", "route_name", *episodes.drop("route_code", "run").columns)
+    judged = _with_causes(checkpoint(_route_hours(traffic, routes)), math.log(factor))
+    episodes = _episodes(judged)
+    named = episodes.join(route_names(routes), "route_code", "left")
+    return named.select("route_code", "route_name", *episodes.drop("route_code").columns)
 
 
 def _route_hours(traffic: DataFrame, routes: DataFrame) -> DataFrame:
@@ -89,3 +61,35 @@ def _route_hours(traffic: DataFrame, routes: DataFrame) -> DataFrame:
         F.avg(model.effect_of("drift")).alias("lasting_change"),
     )
     return hours.join(route_stations(routes), "route_code", "left")
+
+
+def _with_causes(hours: DataFrame, threshold: float) -> DataFrame:
+    """The route hours that are faulty, or slow by ``threshold`` in logarithms, each with its ``cause``."""
+    unexplained = F.col("excess") >= threshold
+    areas = having(hours, "station", "excess").groupBy("station", "hour")
+    counts = areas.agg(F.count("*").alias("routes"), F.count_if(unexplained).alias("slow_routes"))
+    slow_areas = counts.where((F.col("slow_routes") > _MIN_NEIGHBOURS) & (2 * F.col("slow_routes") > F.col("routes")))
+
+    explanations = (F.struct(F.col(name).alias("size"), F.lit(name).alias("cause")) for name in _EXPLANATIONS)
+    cause = (
+        F.when(F.col("faulty"), "collector_fault")
+        .when(unexplained & F.col("slow_routes").isNotNull(), "area_wide")
+        .when(unexplained, "incident")
+        .otherwise(F.greatest(*explanations)["cause"])
+    )
+    odd = hours.where(F.col("faulty") | unexplained | (F.col("slowness") >= threshold))
+    return Lookup(slow_areas, ["station", "hour"]).join(odd, "left").withColumn("cause", cause)
+
+
+def _episodes(judged: DataFrame) -> DataFrame:
+    """Merge a route's hours that have the same cause and follow closely on each other."""
+    keys = ["route_code", "cause"]
+    pause = F.col("hour") - F.lag("hour").over(Window.partitionBy(*keys).orderBy("hour"))
+    runs = number_runs(judged, keys, "hour", pause <= _MAX_PAUSE_HOURS).groupBy(*keys, "run")
+    return runs.agg(
+        moment_to_timestamp(F.min("first")).alias("started_at"),
+        moment_to_timestamp(F.max("last")).alias("ended_at"),
+        F.sum("readings").alias("readings"),
+        F.max("peak_duration").alias("peak_duration"),
+        F.avg("expected_duration").alias("expected_duration"),
+    ).drop("run")

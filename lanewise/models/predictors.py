@@ -57,6 +57,7 @@ class _Predictor:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """A saved model, ready to score."""
         folder = Folder(spark, path)
         fitted = json.loads(folder.read_text("weights.json"))
         return cls(Lookup(spark.read.parquet((folder / "baselines").path), ["route_code"]), **fitted)
@@ -74,6 +75,7 @@ class DurationModel(_Predictor):
 
     @classmethod
     def fit(cls, traffic: DataFrame) -> Self:
+        """Learn the baselines, then regress the logarithm of what they leave unexplained on the features."""
         baselines, features = Lookup(learn_baselines(traffic), ["route_code"]), (*_FEATURES, "detour")
         residual = F.log(F.col("duration") / F.col("median_duration")) - F.col("pace")
         label = F.avg(clamp(residual, _MAX_RESIDUAL))
@@ -103,6 +105,7 @@ class CongestionModel(_Predictor):
 
     @classmethod
     def fit(cls, traffic: DataFrame) -> Self:
+        """Learn the baselines, then a logistic regression of congestion on the features."""
         baselines = Lookup(learn_baselines(traffic), ["route_code"])
         rows = _with_features(measured(traffic, "date", "time"), baselines)
         label = _congested().cast("double").alias("label")

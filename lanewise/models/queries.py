@@ -33,7 +33,7 @@ def cluster_route_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_duration(
     spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_UNSEEN_DAY, model_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a travel-time model, and predict every reading from ``first_day`` on."""
+    """Train and save a travel-time model, and predict every reading of the days that it has not seen."""
     scored = _train_and_score(DurationModel, DataFolder(spark, data_dir).traffic, first_day, model_dir)
     return scored.select("date", time_text(), "route_code", "duration", "predicted_duration")
 
@@ -41,13 +41,13 @@ def predict_duration(
 def predict_congestion(
     spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_UNSEEN_DAY, model_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a congestion model, and give every reading from ``first_day`` on its chance of a jam."""
+    """Train and save a congestion model, and give every reading of the unseen days its chance of a jam."""
     scored = _train_and_score(CongestionModel, DataFolder(spark, data_dir).traffic, first_day, model_dir)
     return scored.select("date", time_text(), "route_code", "congested", "probability")
 
 
 def forecast_daily_duration(spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_UNSEEN_DAY) -> DataFrame:
-    """Each route's daily median travel time for the week from ``first_day``, beside what was measured."""
+    """Each route's daily median travel time for the first unseen week, beside what was measured."""
     return forecast.forecast_daily_duration(DataFolder(spark, data_dir).traffic, first_day)
 
 

@@ -84,7 +84,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_routes(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """A repeatable preview of the route list: its first ``size`` rows in sorted order."""
+    """A repeatable preview of the route list: its first ten rows in sorted order."""
     return DataFolder(spark, data_dir).routes.orderBy(*SILVER_ROUTES.columns).limit(size)
 
 

@@ -25,7 +25,7 @@ RUN_DATE = dt.date(2024, 1, 16)
 
 
 def land_daily_batch(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Cut the day before ``run_date`` out of the downloaded feeds, land it, and return it read back."""
+    """Cut the day before the run date out of the downloaded feeds, land it, and return it read back."""
     zone = LandingZone(spark, scratch_dir(spark, "landing"))
     landing.land_daily_batch(DataFolder(spark, data_dir).downloads, zone, run_date)
     return zone.read()

@@ -25,6 +25,7 @@ PACKAGES = (
 
 
 def all_queries() -> dict[str, Query]:
+    """Every public function that a ``queries`` module defines, by name."""
     queries = {}
     for package in PACKAGES:
         module = importlib.import_module(f"{__package__}.{package}.queries")

@@ -53,6 +53,7 @@ class Table:
         return replace(self, internal={})
 
     def as_text(self) -> Table:
+        """The same columns before they are typed."""
         return replace(self, types=dict.fromkeys(self.types, "STRING"))
 
     def with_columns(self, **types: str) -> Table:

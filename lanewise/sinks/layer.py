@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.errors import LoadError, MissingTableError
+from lanewise.errors import LoadError, MissingTableError, OvertakenLoadError
 from lanewise.folders import Folder
 from lanewise.functions.clock import format_date
 from lanewise.operators.rows import conform, no_rows, union_all
@@ -98,6 +98,7 @@ class Layer:
         return Snapshot(self, load_no, parts, record["marks"])
 
     def read(self, name: str) -> DataFrame:
+        """A table as readers see it now."""
         return self.latest().read(name)
 
     def load(self) -> Load:
@@ -108,13 +109,11 @@ class Layer:
         self, contents: Mapping[str, DataFrame], *, rebalance: bool = True, marks: Mapping[str, int] | None = None
     ) -> dict[str, int]:
         """Replace tables together, and the layer's marks with them; return the tables' row counts."""
-
-        def write(name: str) -> int:
-            return load.replace(name, contents[name], rebalance=rebalance)
-
         with self.load() as load:
             load.marks = dict(marks or {})
-            return side_by_side(self.spark, write, contents)
+            return side_by_side(
+                self.spark, lambda name: load.replace(name, contents[name], rebalance=rebalance), contents
+            )
 
     def register_views(self, parts: Mapping[str, frozenset[Part]] | None = None) -> None:
         """Tell the catalog of the tables and their ``parts``, by default those in force. Every load does this."""
@@ -222,6 +221,7 @@ class Load:
         return written
 
     def append(self, name: str, rows: DataFrame, *, rebalance: bool = True) -> int:
+        """Add ``rows`` to what the table holds."""
         written = self._stage(name, rows, rebalance)
         self.parts[name] = self.parts.get(name, frozenset()) | self._staged[name]
         return written
@@ -232,6 +232,7 @@ class Load:
         return self.append(name, rows, rebalance=rebalance)
 
     def drop_days(self, name: str, days: set[Day]) -> None:
+        """Take whole days out of the table. Their files stay, for readers of earlier snapshots."""
         self.parts[name] = frozenset(part for part in self.parts.get(name, ()) if part.day not in days)
 
     def read_staged(self, name: str) -> DataFrame:
@@ -242,6 +243,7 @@ class Load:
         """Make all changes visible at once. A load that changed nothing leaves no trace."""
         if self.parts == self.base.parts and self.marks == self.base.marks:
             return
+        self._require_turn()
         self.layer.register_views(self.parts)
         parts = {name: [part._asdict() for part in sorted(listed, key=str)] for name, listed in self.parts.items()}
         record = {"load_no": self.load_no, "parts": parts, "marks": self.marks}
@@ -253,6 +255,7 @@ class Load:
     def _stage(self, name: str, rows: DataFrame, rebalance: bool) -> int:
         if name in self._staged:
             raise ValueError(f"{name} has already been written in this load")
+        self._require_turn()
         table = self.layer.tables[name]
         folder = self.layer.root / name / f"load_no={self.load_no}"
         stored, check = conform(rows, table), WriteCheck(table)
@@ -262,6 +265,11 @@ class Load:
         self._staged[name] = self.layer.parts_in(table, self.load_no)
         return check.verify(self.read_staged(name).count())
 
+    def _require_turn(self) -> None:
+        """Refuse to go on if this load's number, and with it its folders, now belongs to a published load."""
+        if (self.layer.records / _record_name(self.load_no)).exists():
+            raise OvertakenLoadError(f"another writer has published load {self.load_no} of {self.layer.root.path}")
+
 
 def publish_in_turn(layer: Layer, loads: Iterable[Mapping[str, DataFrame]]) -> DataFrame:
     """Work off a queue of loads, logging and passing over any that is refused.

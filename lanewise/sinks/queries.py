@@ -29,7 +29,7 @@ def sink_csv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_skip_existing(spark: SparkSession, data_dir: str, first_run: dt.date = dt.date(2024, 1, 12)) -> DataFrame:
-    """Land the feed as it stood before ``first_run``, then all of it; days landed at first do not change."""
+    """Land the feed as it stood at an earlier run, then all of it; days landed at first do not change."""
     feed, zone = DataFolder(spark, data_dir).feed, LandingZone(spark, scratch_dir(spark, "landing"))
     zone.land(feed.where(timestamp_to_date("arrived_at") < first_run.isoformat()))
     zone.land(feed)
@@ -37,7 +37,7 @@ def sink_skip_existing(spark: SparkSession, data_dir: str, first_run: dt.date =
 
 
 def sink_parquet_overwrite(spark: SparkSession, data_dir: str, earlier_end: dt.date = EARLIER_LOAD_END) -> DataFrame:
-    """Stage the readings before ``earlier_end`` as Parquet, then replace them with the whole history."""
+    """Stage the first days' readings as Parquet, then replace them with the whole history."""
     readings, folder = drop_weather(DataFolder(spark, data_dir).traffic), scratch_dir(spark, "staging")
     write_parquet(readings.where(F.col("date") < earlier_end.isoformat()), folder)
     write_parquet(readings, folder)
@@ -45,7 +45,7 @@ def sink_parquet_overwrite(spark: SparkSession, data_dir: str, earlier_end: dt.d
 
 
 def sink_jdbc_overwrite(spark: SparkSession, data_dir: str, earlier_end: dt.date = EARLIER_LOAD_END) -> DataFrame:
-    """Load the readings before ``earlier_end`` into a database, then replace them with the whole history."""
+    """Load the first days' readings into a database, then replace them with the whole history."""
     traffic = DataFolder(spark, data_dir).traffic
     bronze = DatabaseLayer(Database.scratch(spark, "bronze"), [BRONZE_TRAFFIC])
     bronze.publish({"traffic": traffic.where(F.col("date") < earlier_end.isoformat())})

@@ -60,6 +60,7 @@ def refusal() -> Column:
 
 
 def accepted(downloads: DataFrame) -> DataFrame:
+    """The answers that are neither errors nor HTML."""
     return downloads.where(refusal().isNull())
 
 

@@ -32,6 +32,7 @@ _STATE_SETTINGS = {
 
 
 def start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Start a stream, or resume it from its ``checkpoint`` folder."""
     with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from lanewise.cli import main
 from lanewise.plans.warehouse import Warehouse
+from lanewise.registry import all_queries
 from lanewise.session import unique_name
 from lanewise.sources.jdbc import Database
 from tests import example
@@ -93,3 +96,8 @@ def test_a_ready_made_query_is_listed_and_can_be_saved(spark, awkward_dir, tmp_p
     assert all(json.loads(capsys.readouterr().out).values())
     assert main(["query", "first_routes", awkward_dir, "--output", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(all_queries())

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.errors import CountMismatchError, MissingTableError, ValueTooLongError
+from lanewise.errors import CountMismatchError, MissingTableError, OvertakenLoadError, ValueTooLongError
 from lanewise.maintenance.compaction import compact
 from lanewise.schemas import SILVER_ROUTES, SILVER_TRAFFIC
 from lanewise.session import unique_name
@@ -96,6 +96,13 @@ def test_staged_rows_show_neither_in_the_layer_nor_in_its_views(spark, layer):
     assert ("route_code", "varchar(100)") in rows_of(declared, "col_name", "data_type")
 
 
+def test_a_load_that_was_overtaken_leaves_the_published_files_alone(spark, layer):
+    with pytest.raises(OvertakenLoadError), layer.load() as slow:
+        layer.publish(load_of(spark, "fast"))
+        slow.replace("traffic", load_of(spark, "slow")["traffic"])
+    assert codes_in(layer.read) == ["fast", "fast"]
+
+
 def test_the_latest_of_many_loads_is_found(layer):
     for number in range(1, 13):
         with layer.load() as load:
