@@ -26,8 +26,8 @@ def build_parser(description: str) -> ArgumentParser:
             add_arguments(added)
         return added
 
-    nightly = add("nightly", commands.run_nightly, _warehouse, _feeds, _run_date)
-    nightly.add_argument("--routes", help="the folder of the route list as CSV; without it the stored list is kept")
+    add("nightly", commands.run_nightly, _warehouse, _feeds, _run_date, _new_routes)
+    add("catch-up", commands.catch_up_with_feed, _warehouse, _data_dir, _new_routes)
     add("land", commands.land, _warehouse, _feeds, _run_date)
     backfill = add("backfill", commands.backfill, _warehouse, _feeds)
     for end in ("first", "last"):
@@ -76,6 +76,10 @@ def _run_date(command: ArgumentParser) -> None:
     command.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="default: today")
 
 
+def _new_routes(command: ArgumentParser) -> None:
+    command.add_argument("--routes", help="the folder of the route list as CSV; without it the stored list is kept")
+
+
 def _feeds(command: ArgumentParser) -> None:
     group = command.add_argument_group("feeds")
     group.add_argument("--feed", action="append", required=True, metavar="URL", help="a collector's CSV feed")

@@ -21,6 +21,7 @@ from lanewise.sources import Source, feeds
 from lanewise.sources.data_folder import DataFolder
 from lanewise.sources.jdbc import Database
 from lanewise.streaming import jobs
+from lanewise.streaming.catch_up import catch_up
 from lanewise.streaming.delivery import AVAILABLE_NOW
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,11 @@ def run_nightly(args: Namespace) -> dict:
     return asdict(nightly.run(_warehouse(args), batch, args.routes))
 
 
+def catch_up_with_feed(args: Namespace) -> dict:
+    """Instead of nightly: carry all new files of a data folder's traffic_feed, late rows too, through to gold."""
+    return catch_up(_warehouse(args), _data(args).stream("traffic_feed"), args.routes)
+
+
 def import_history(args: Namespace) -> DataFrame:
     """Start a warehouse from a data folder's typed traffic and routes."""
     warehouse = _warehouse(args)

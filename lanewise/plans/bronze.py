@@ -36,9 +36,14 @@ class CsvSource:
         return read_csv(spark, paths, self.table, strict=strict, multiline=self.multiline)
 
 
+def route_list(folder: str) -> CsvSource:
+    """The supplied route list, whose labels may hold line breaks."""
+    return CsvSource(BRONZE_ROUTES, folder, multiline=True)
+
+
 def csv_sources(zone: LandingZone, routes_folder: str | None) -> list[CsvSource]:
     """What bronze is loaded from: the route list, if a folder is given for it, and the landed days."""
-    routes = [CsvSource(BRONZE_ROUTES, routes_folder, multiline=True)] if routes_folder else []
+    routes = [route_list(routes_folder)] if routes_folder else []
     return [*routes, CsvSource(BRONZE_TRAFFIC, zone.root.path, zone.multiline)]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.rows import apply_types, no_rows
 from lanewise.schemas import Table
-from lanewise.sources.data_folder import BYTES_PER_BATCH
+from lanewise.sources.data_folder import file_stream
 
 # RFC 4180 with every space kept. Spark's own defaults escape with a backslash and trim on writing.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -51,5 +51,5 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_csv_text(spark: SparkSession, root: str, table: Table, *, multiline: bool = False) -> DataFrame:
     """As :func:`read_csv_text`, taking each file once as it appears."""
-    reader = spark.readStream.schema(table.as_text().schema).options(**CSV_DIALECT, multiLine=multiline)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).csv(root, recursiveFileLookup=True)
+    reader = file_stream(spark, table.as_text()).options(**CSV_DIALECT, multiLine=multiline)
+    return reader.csv(root, recursiveFileLookup=True)

@@ -5,8 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
-from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_DOWNLOADS, LANDED_LINES, ROUTE_EDITS, TRAFFIC_FEED
+from pyspark.sql.streaming import DataStreamReader
+
+from lanewise.schemas import (
+    BRONZE_ROUTES,
+    BRONZE_TRAFFIC,
+    FEED_DOWNLOADS,
+    LANDED_LINES,
+    ROUTE_EDITS,
+    TRAFFIC_FEED,
+    Table,
+)
 
 INPUT_TABLES = {
     table.name: table
@@ -17,6 +26,11 @@ INPUT_TABLES = {
 BYTES_PER_BATCH = 256 * 1024**3
 
 
+def file_stream(spark: SparkSession, table: Table, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes each file once, however old it is; Spark would pass over those a week behind."""
+    return spark.readStream.schema(table.schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """Each table is ``NAME.parquet``, a single file or a folder of files, read by its declared schema."""
@@ -30,7 +44,7 @@ class DataFolder:
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """The table's files, and any that are added later, as a stream."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[name].schema).option("maxBytesPerTrigger", bytes_per_batch)
+        reader = file_stream(self.spark, INPUT_TABLES[name], bytes_per_batch)
         # A file stream takes a folder or a pattern but no single file; the braces make a pattern.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 

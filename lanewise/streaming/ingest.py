@@ -41,7 +41,7 @@ def load_bronze(
 ) -> StreamingQuery:
     """Append each CSV file that appears below ``folder`` to bronze traffic, once."""
     typed = apply_types(stream_csv_text(bronze.spark, folder, BRONZE_TRAFFIC, multiline=multiline))
-    return deliver(typed, bronze, lambda load, batch: load.append(BRONZE_TRAFFIC.name, batch), trigger)
+    return deliver(typed, bronze, lambda load, batch: load.append(BRONZE_TRAFFIC.name, batch, rebalance=False), trigger)
 
 
 def dedupe_feed(feed: DataFrame, store: Layer, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.rows import with_time_text
-from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS
+from lanewise.plans.warehouse import Warehouse
+from lanewise.schemas import BRONZE_TRAFFIC, DAILY_SUMMARY, FEED_FIELDS
 from lanewise.session import scratch_dir
+from lanewise.sinks.files import write_csv
 from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sinks.layer import Layer
 from lanewise.sources.csv_files import read_csv
 from lanewise.sources.data_folder import DataFolder
 from lanewise.streaming import ingest, jobs
+from lanewise.streaming.catch_up import catch_up
 from lanewise.streaming.delivery import AVAILABLE_NOW
 
 
@@ -29,6 +32,14 @@ def stream_load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_text(bronze.read(BRONZE_TRAFFIC.name))
 
 
+def stream_feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the streamed feed through all layers, so that late rows reach gold too; return the daily summary."""
+    data, warehouse, routes_folder = DataFolder(spark, data_dir), Warehouse.scratch(spark), scratch_dir(spark, "routes")
+    write_csv(data.routes, routes_folder)
+    catch_up(warehouse, data.stream("traffic_feed"), routes_folder)
+    return warehouse.gold.read(DAILY_SUMMARY.name)
+
+
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent feed rows as they arrive, and return the readings that were passed on."""
     return _run_to_end(jobs.DISTINCT_FEED, DataFolder(spark, data_dir)).withColumnRenamed("date_text", "date")

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lanewise.cli import main
 from lanewise.plans.warehouse import Warehouse
 from lanewise.registry import all_queries
+from lanewise.schemas import TRAFFIC_FEED
 from lanewise.session import unique_name
 from lanewise.sources.jdbc import Database
 from tests import example
-from tests.support import rows_of, settings, write_tables
+from tests.support import arrow_table, rows_of, settings, write_tables
 
 
 @pytest.fixture
@@ -72,6 +75,20 @@ def test_corrections_edits_and_repairs_reach_the_summaries(spark, lanewise, tmp_
     assert rows_of(spark.table(f"{prefix}gold.hourly_traffic_summary")) == [("A", "New name", 8, 2, 20.0, 10, 30)]
 
 
+def test_catching_up_brings_late_rows_to_gold_even_from_an_old_file(spark, lanewise, tmp_path, prefix):
+    folder, routes = tmp_path / "traffic_feed.parquet", example.routes_folder(tmp_path)
+    rows = [(n, "2024-01-03 12:00:00", *fields) for n, fields in enumerate(example.FEED_ROWS)]
+    folder.mkdir()
+    pq.write_table(arrow_table(TRAFFIC_FEED, rows[::2]), folder / "first.parquet")
+    lanewise("catch-up", str(tmp_path), "--routes", routes)
+    pq.write_table(arrow_table(TRAFFIC_FEED, rows[1::2]), folder / "late.parquet")
+    os.utime(folder / "late.parquet", (1e9, 1e9))
+    written = [json.loads(lanewise("catch-up", str(tmp_path)))["silver"]["traffic"] for _ in range(2)]
+    assert written == [4, 0]
+    assert rows_of(spark.table(f"{prefix}gold.daily_route_summary")) == example.DAILY
+    assert rows_of(spark.table(f"{prefix}gold.hourly_traffic_summary")) == example.HOURLY
+
+
 def test_a_stream_that_is_started_again_adds_nothing(spark, tmp_path, capsys):
     data = write_tables(tmp_path, traffic_feed=[(1, "2024-01-01 09:00:00", "2024-01-01", "08:00:00", "A", "10")])
     for _ in range(2):
