@@ -14,7 +14,8 @@ from lanewise.operators.lookup import Lookup, SaltedFacts
 from lanewise.operators.rows import union_all
 from lanewise.session import checkpoint, checkpoint_measured
 
-_LINKS_PER_PASS = 4
+# More links per pass mean fewer checkpoints, but more ways that are followed although they lose.
+_LINKS_PER_PASS = 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
