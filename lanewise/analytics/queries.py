@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.analytics import co_movement, disruptions, network, profiles, sketches, trends, weather
+from lanewise.data_folder import DataFolder
 from lanewise.sinks.layer import Layer
-from lanewise.sources.data_folder import DataFolder
 
 
 def route_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,19 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanewise.cli.arguments import build_parser
-from lanewise.errors import FeedRefusedError, LoadError, MissingTableError
+from lanewise.errors import LanewiseError
 
 _SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and print its report. The exit status is 1 if a feed or a load was refused."""
+    """Run one command and print its report. After an expected kind of failure, print why and return 1."""
     args = build_parser(description=__doc__).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lanewise").setLevel(logging.INFO)
     try:
         report = args.command(args)
-    except (FeedRefusedError, LoadError, MissingTableError) as error:
+    except LanewiseError as error:
         print(f"lanewise: {error}", file=sys.stderr)
         return 1
     if isinstance(report, DataFrame):

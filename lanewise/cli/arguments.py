@@ -66,6 +66,7 @@ def _warehouse(command: ArgumentParser) -> None:
     command.add_argument("warehouse", help="the folder of the landing zone and the layers")
     command.add_argument("--landing", metavar="FOLDER", help="a landing zone that lies outside the warehouse")
     command.add_argument("--schema-prefix", default="", help="put before the schema names bronze, silver and gold")
+    command.add_argument("--any-length", action="store_true", help="take text that exceeds its column's limit")
 
 
 def _data_dir(command: ArgumentParser) -> None:

@@ -8,7 +8,8 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.errors import FeedRefusedError
+from lanewise.data_folder import DataFolder
+from lanewise.errors import EmptyBatchError, FeedRefusedError
 from lanewise.maintenance import upkeep
 from lanewise.maintenance.compaction import compact
 from lanewise.operators.rows import preview
@@ -18,7 +19,6 @@ from lanewise.registry import all_queries
 from lanewise.sinks.jdbc import BulkCopy, DatabaseLayer
 from lanewise.sinks.layer import Layer
 from lanewise.sources import Source, feeds
-from lanewise.sources.data_folder import DataFolder
 from lanewise.sources.jdbc import Database
 from lanewise.streaming import jobs
 from lanewise.streaming.catch_up import catch_up
@@ -58,8 +58,11 @@ def build_gold(args: Namespace) -> dict[str, int]:
 
 def run_nightly(args: Namespace) -> dict:
     """Land the day before the run date and carry all that is new through to gold; safe to run again."""
-    batch = feeds.feed_rows(_downloads(args), landing.batch_day(args.run_date))
-    return asdict(nightly.run(_warehouse(args), batch, args.routes))
+    warehouse, day = _warehouse(args), landing.batch_day(args.run_date)
+    report = nightly.run(warehouse, feeds.feed_rows(_downloads(args), day), args.routes)
+    if not warehouse.landing.folder(day.isoformat()).holds_data():
+        raise EmptyBatchError(f"the layers are up to date, but the feeds have no rows for {day}")
+    return asdict(report)
 
 
 def catch_up_with_feed(args: Namespace) -> dict:
@@ -122,7 +125,7 @@ def list_queries(args: Namespace) -> dict[str, str]:
 
 
 def run_query(args: Namespace) -> DataFrame | dict[str, str]:
-    """Run a ready-made query over a data folder."""
+    """Run a ready-made query over a data folder or a warehouse."""
     result = all_queries()[args.name](_session(args), args.data_dir)
     if not args.output:
         return result
@@ -140,12 +143,19 @@ def _data(args: Namespace) -> DataFolder:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(_session(args), args.warehouse, landing=args.landing, schema_prefix=args.schema_prefix)
+    return Warehouse(
+        _session(args),
+        args.warehouse,
+        landing=args.landing,
+        schema_prefix=args.schema_prefix,
+        enforce_lengths=not args.any_length,
+    )
 
 
 def _layer(args: Namespace, name: str) -> Layer | DatabaseLayer:
+    layer = _warehouse(args).layers[name]
     if not args.database:
-        return _warehouse(args).layers[name]
+        return layer
     database = replace(
         Database.configured(_session(args), args.schema_prefix + name),
         connections=args.connections,
@@ -153,7 +163,7 @@ def _layer(args: Namespace, name: str) -> Layer | DatabaseLayer:
         table_setup=args.table_setup,
     )
     bulk_copy = BulkCopy(f"{args.warehouse}/staging", args.copy_statement) if args.copy_statement else None
-    return DatabaseLayer(database, LAYER_TABLES[name], bulk_copy)
+    return DatabaseLayer(database, layer.tables.values(), bulk_copy)
 
 
 def _source(args: Namespace, name: str) -> Source:

@@ -1,46 +1,45 @@
-"""A folder that holds the input tables as Parquet."""
+"""The folder that the ready-made queries take their input tables from."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-
-from lanewise.schemas import (
-    BRONZE_ROUTES,
-    BRONZE_TRAFFIC,
-    FEED_DOWNLOADS,
-    LANDED_LINES,
-    ROUTE_EDITS,
-    TRAFFIC_FEED,
-    Table,
-)
+
+from lanewise.errors import MissingTableError
+from lanewise.folders import Folder
+from lanewise.plans.warehouse import Warehouse
+from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_DOWNLOADS, LANDED_LINES, ROUTE_EDITS, TRAFFIC_FEED
+from lanewise.sinks.layer import Snapshot
+from lanewise.sources.file_streams import BYTES_PER_BATCH, file_stream
 
 INPUT_TABLES = {
     table.name: table
     for table in (BRONZE_TRAFFIC, BRONZE_ROUTES, ROUTE_EDITS, TRAFFIC_FEED, LANDED_LINES, FEED_DOWNLOADS)
 }
 
-# How much input one micro-batch takes, so that a backlog is worked off in steps that can be resumed.
-BYTES_PER_BATCH = 256 * 1024**3
-
-
-def file_stream(spark: SparkSession, table: Table, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
-    """A reader that takes each file once, however old it is; Spark would pass over those a week behind."""
-    return spark.readStream.schema(table.schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Each table is ``NAME.parquet``, a single file or a folder of files, read by its declared schema."""
+    """Each table is ``NAME.parquet``, a single file or a folder of files, read by its declared schema.
+
+    A warehouse's folder serves as well: its ``traffic`` and ``routes`` are the bronze tables, and its
+    ``landed_lines`` the files of its landing zone.
+    """
 
     spark: SparkSession
     path: str
 
     def read(self, name: str) -> DataFrame:
-        table = INPUT_TABLES[name]
-        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{name}.parquet").select(*table.columns)
+        table, parquet = INPUT_TABLES[name], Folder(self.spark, f"{self.path}/{name}.parquet")
+        if parquet.exists():
+            return self.spark.read.schema(table.schema).parquet(parquet.path).select(*table.columns)
+        if table is LANDED_LINES and self._warehouse.landing.root.exists():
+            return self._warehouse.landing.lines()
+        if name in self._bronze.parts:
+            return self._bronze.read(name)
+        raise MissingTableError(f"{self.path} holds no table {name}")
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """The table's files, and any that are added later, as a stream."""
@@ -77,3 +76,12 @@ class DataFolder:
     def downloads(self) -> DataFrame:
         """The collectors' HTTP answers."""
         return self.read("feed_downloads")
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.path, schema_prefix=None)
+
+    @cached_property
+    def _bronze(self) -> Snapshot:
+        """Taken once, so that readings and routes come from the same load."""
+        return self._warehouse.bronze.latest()

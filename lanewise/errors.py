@@ -1,15 +1,19 @@
 """The failures that callers are expected to handle."""
 
 
-class FeedRefusedError(RuntimeError):
+class LanewiseError(RuntimeError):
+    """Something is wrong with the data, and the message says what."""
+
+
+class FeedRefusedError(LanewiseError):
     """A collector answered with an error status or an HTML page."""
 
 
-class EmptyBatchError(RuntimeError):
+class EmptyBatchError(LanewiseError):
     """A batch that must hold rows has none."""
 
 
-class LoadError(RuntimeError):
+class LoadError(LanewiseError):
     """A load was refused before it became visible; readers still see the last good one."""
 
 
@@ -25,5 +29,5 @@ class OvertakenLoadError(LoadError):
     """Another load of the same layer was published after this one had begun."""
 
 
-class MissingTableError(LookupError):
-    """A table that should exist has never been published."""
+class MissingTableError(LanewiseError):
+    """A table that should exist is absent, or has never been published."""

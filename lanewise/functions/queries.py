@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.data_folder import DataFolder
 from lanewise.functions import clock, parsing
-from lanewise.sources.data_folder import DataFolder
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:

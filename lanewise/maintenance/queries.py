@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.data_folder import DataFolder
 from lanewise.maintenance import readings, repairs, retention, route_edits
 from lanewise.maintenance.compaction import compact
 from lanewise.maintenance.history import DatedHistory
@@ -16,7 +17,6 @@ from lanewise.operators.summaries import DAILY, HOURLY, control_totals
 from lanewise.schemas import BRONZE_ROUTES, DAILY_SUMMARY, HOURLY_SUMMARY, SILVER_TRAFFIC
 from lanewise.session import scratch_dir
 from lanewise.sinks.layer import Layer
-from lanewise.sources.data_folder import DataFolder
 
 
 def refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:

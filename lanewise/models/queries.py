@@ -8,12 +8,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.data_folder import DataFolder
 from lanewise.functions.clock import time_text
 from lanewise.models import baselines, clustering, effects, forecast, incidents
 from lanewise.models.predictors import CongestionModel, DurationModel
 from lanewise.operators.rows import measured
 from lanewise.session import scratch_dir
-from lanewise.sources.data_folder import DataFolder
 
 log = logging.getLogger(__name__)
 

@@ -7,10 +7,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.data_folder import DataFolder
 from lanewise.errors import EmptyBatchError
 from lanewise.operators import routes, rows, summaries
 from lanewise.schemas import SILVER_ROUTES
-from lanewise.sources.data_folder import DataFolder
 
 log = logging.getLogger(__name__)
 

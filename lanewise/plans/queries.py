@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.data_folder import DataFolder
 from lanewise.errors import ValueTooLongError
 from lanewise.operators.rows import filter_days, union_all, with_time_text
 from lanewise.plans import audit, bronze, gold, landing, nightly, silver
@@ -17,7 +18,6 @@ from lanewise.schemas import DAILY_SUMMARY, HOURLY_SUMMARY
 from lanewise.session import scratch_dir
 from lanewise.sinks.files import write_csv
 from lanewise.sinks.landing_zone import LandingZone
-from lanewise.sources.data_folder import DataFolder
 
 log = logging.getLogger(__name__)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.data_folder import DataFolder
 from lanewise.quality import collectors, coverage, intake, route_codes
-from lanewise.sources.data_folder import DataFolder
 
 
 def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.folders import Folder, StagingFolder
 from lanewise.functions.text import matches
+from lanewise.operators.lookup import Lookup
 from lanewise.operators.rows import with_iso_dates
 from lanewise.schemas import FEED_FIELDS, FEED_HEADER, LANDED_TRAFFIC
-from lanewise.session import scratch_dir
+from lanewise.session import checkpoint, scratch_dir
 from lanewise.sinks.files import gathered_by_day, write_csv
 from lanewise.sources.csv_files import read_csv_text
 
@@ -88,8 +89,27 @@ class LandingZone:
 
     def count_rows(self, days: Iterable[str]) -> DataFrame:
         """(date, count) for those of the landed ``days`` that hold records, by folder and not by content."""
-        folder_day = F.regexp_extract(F.input_file_name(), ".*/date=([^/]+)/", 1).cast("date")
-        return self.read(days).select(folder_day.alias("date")).groupBy("date").count()
+        return self.read(days).select(_folder_day(F.input_file_name()).alias("date")).groupBy("date").count()
+
+    def lines(self) -> DataFrame:
+        """All landed files as a ``schemas.LANDED_LINES`` table; a file's id is a hash of its path.
+
+        Each task numbers the lines of its own block of a file, so no file has to pass through one task.
+        """
+        files = self.spark.read.text(self.root.path, recursiveFileLookup=True)
+        located = files.select("value", "_metadata.file_path", "_metadata.file_block_start")
+        # The ids depend on how the files were split, which another scan might do differently.
+        text = checkpoint(located.withColumn("id", F.monotonically_increasing_id()))
+        block = ["file_path", "file_block_start"]
+        blocks = text.groupBy(*block).agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
+        last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+        offsets = Lookup(blocks.select(*block, (last_line_no - F.col("last_id")).alias("offset")), block)
+        return offsets.join(text).select(
+            F.xxhash64("file_path").alias("file_id"),
+            _folder_day(F.col("file_path")).alias("folder_date"),
+            (F.col("id") + F.col("offset")).alias("line_no"),
+            F.col("value").alias("line"),
+        )
 
     def _move_in(self, staging: Folder) -> list[str]:
         """Give the days of a completely written staging folder their place in the zone."""
@@ -105,3 +125,7 @@ class LandingZone:
             for name in staged.entries().keys() - target.entries().keys():
                 (staged / name).move_to(target / name)
         return days
+
+
+def _folder_day(file: Column) -> Column:
+    return F.regexp_extract(file, ".*/date=([^/]+)/", 1).try_cast("date")

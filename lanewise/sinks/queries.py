@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.data_folder import DataFolder
 from lanewise.functions.clock import timestamp_to_date
 from lanewise.operators.rows import drop_weather, with_time_text
 from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, SILVER_TRAFFIC
@@ -15,7 +16,6 @@ from lanewise.sinks import catalog
 from lanewise.sinks.files import write_parquet
 from lanewise.sinks.jdbc import DatabaseLayer
 from lanewise.sinks.landing_zone import LandingZone
-from lanewise.sources.data_folder import DataFolder
 from lanewise.sources.jdbc import Database
 
 EARLIER_LOAD_END = dt.date(2023, 12, 4)

@@ -1,4 +1,4 @@
-"""Where data comes from: Parquet tables, CSV folders, collectors' feeds and SQL databases."""
+"""Where data comes from: CSV folders, collectors' feeds and SQL databases."""
 
 from typing import Protocol
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.rows import apply_types, no_rows
 from lanewise.schemas import Table
-from lanewise.sources.data_folder import file_stream
+from lanewise.sources.file_streams import file_stream
 
 # RFC 4180 with every space kept. Spark's own defaults escape with a backslash and trim on writing.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.data_folder import DataFolder
 from lanewise.operators.rows import apply_types, with_iso_dates, with_time_text
 from lanewise.operators.summaries import control_totals
 from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_FIELDS, SILVER_TRAFFIC
@@ -15,7 +16,6 @@ from lanewise.sinks.jdbc import DatabaseLayer
 from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sources import feeds
 from lanewise.sources.csv_files import read_csv, read_partitioned_csv
-from lanewise.sources.data_folder import DataFolder
 from lanewise.sources.jdbc import Database
 
 READ_BOUNDS = (dt.date(2023, 12, 4), dt.date(2023, 12, 31))

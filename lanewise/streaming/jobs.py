@@ -7,11 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewise.data_folder import DataFolder
 from lanewise.operators.rows import dated_readings
 from lanewise.operators.summaries import DAILY, HOURLY, SLIDING
 from lanewise.schemas import Table
 from lanewise.sinks.layer import Layer
-from lanewise.sources.data_folder import DataFolder
 from lanewise.streaming import ingest, monitoring, summaries
 from lanewise.streaming.delivery import Trigger
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.data_folder import DataFolder
 from lanewise.operators.rows import with_time_text
 from lanewise.plans.warehouse import Warehouse
 from lanewise.schemas import BRONZE_TRAFFIC, DAILY_SUMMARY, FEED_FIELDS
@@ -12,7 +13,6 @@ from lanewise.sinks.files import write_csv
 from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sinks.layer import Layer
 from lanewise.sources.csv_files import read_csv
-from lanewise.sources.data_folder import DataFolder
 from lanewise.streaming import ingest, jobs
 from lanewise.streaming.catch_up import catch_up
 from lanewise.streaming.delivery import AVAILABLE_NOW

@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.data_folder import INPUT_TABLES
 from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, TRAFFIC_FEED, Table
-from lanewise.sources.data_folder import INPUT_TABLES
 
 _ARROW_TYPES = {
     "STRING": pa.string(),

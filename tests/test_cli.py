@@ -46,6 +46,19 @@ def test_two_nights_fill_the_catalog_s_views(spark, lanewise, tmp_path, prefix):
     assert "gold.hourly_traffic_summary|6 " in lanewise("audit")
     assert "total_rows" in lanewise("preview", "silver.traffic")
     assert len(json.loads(lanewise("tidy", "gold"))["superseded"]) == 1
+    assert "no rows for 2024-01-03" in lanewise("nightly", *inputs, "--run-date", "2024-01-04", status=1)
+
+    queries, warehouse = all_queries(), str(tmp_path / "warehouse")
+    assert rows_of(queries["daily_route_summary"](spark, warehouse)) == example.DAILY
+    landed = rows_of(queries["audit_landed_files"](spark, warehouse), "folder_date", "header_ok", "data_rows")
+    assert landed == [("2024-01-01", True, 4), ("2024-01-02", True, 4)]
+    assert main(["query", "late_rows_by_day", warehouse]) == 1
+
+
+def test_a_code_that_is_too_long_holds_up_the_run_until_it_is_let_through(lanewise, tmp_path):
+    inputs = "--feed", example.feed_url(tmp_path, "date,route_code\n2024-01-01," + "x" * 101), "--run-date=2024-01-02"
+    assert "route_code holds 101 characters" in lanewise("nightly", *inputs, status=1)
+    assert json.loads(lanewise("nightly", *inputs, "--any-length"))["written_rows"]["silver"] == {"traffic": 1}
 
 
 def test_the_layers_can_live_in_a_database(spark, lanewise, tmp_path, prefix):

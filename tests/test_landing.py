@@ -21,7 +21,7 @@ from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sources import feeds
 from lanewise.sources.csv_files import read_csv, read_csv_inferred, read_partitioned_csv
 from tests import example
-from tests.support import feed_of, files_in, frame, plan_of, rows_of
+from tests.support import feed_of, files_in, frame, plan_of, rows_of, settings
 
 FIRST, SECOND, THIRD = (dt.date(2024, 1, day) for day in (1, 2, 3))
 
@@ -151,6 +151,16 @@ def test_backfill_lands_only_what_is_missing(spark, zone, feed):
     assert files_in(zone.root.path) == before
 
 
+def test_lines_keep_their_numbers_when_a_file_is_split_between_tasks(spark, zone, tmp_path):
+    expected = [(day, number, f"line {number}") for day in ("2024-01-01", "2024-01-02") for number in range(1, 501)]
+    for day in ("2024-01-01", "2024-01-02"):
+        (tmp_path / "landing" / f"date={day}").mkdir(parents=True)
+        text = "".join(f"{line}\n" for line_day, _, line in expected if line_day == day)
+        (tmp_path / "landing" / f"date={day}" / "traffic.csv").write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        assert rows_of(zone.lines(), "folder_date", "line_no", "line") == expected
+
+
 def test_files_that_hold_their_folder_s_date_are_read_unshifted(spark, tmp_path):
     (tmp_path / "date=2024-01-01").mkdir()
     (tmp_path / "date=2024-01-01" / "traffic.csv").write_text(f"{FEED_HEADER}\n2024-01-01,08:00:00,A,25.0,1.005,1000\n")

@@ -10,13 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise.data_folder import DataFolder
 from lanewise.models import queries
 from lanewise.models.forecast import forecast_daily_duration
 from lanewise.models.incidents import detect_incidents
 from lanewise.models.predictors import CongestionModel, DurationModel
 from lanewise.models.queries import FIRST_UNSEEN_DAY
 from lanewise.operators.rows import measured
-from lanewise.sources.data_folder import DataFolder
 from tests.support import assert_same, routes_of, rows_of, run_sql, traffic_of
 
 

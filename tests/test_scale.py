@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise import session
 from lanewise.analytics import queries as analytics
+from lanewise.data_folder import DataFolder
 from lanewise.operators import lookup
 from lanewise.operators import queries as operators
 from lanewise.operators.lookup import Lookup
@@ -21,7 +22,6 @@ from lanewise.schemas import BRONZE_TRAFFIC
 from lanewise.sinks import layer
 from lanewise.sinks.landing_zone import LandingZone
 from lanewise.sinks.layer import Layer
-from lanewise.sources.data_folder import DataFolder
 from tests import example
 from tests.support import assert_same, feed_of, files_in, plan_of, settings, without_broadcasts
 

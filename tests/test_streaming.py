@@ -10,12 +10,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lanewise.data_folder import DataFolder
 from lanewise.definitions import sql_definition
 from lanewise.operators.rows import with_time_text
 from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS, FEED_HEADER
 from lanewise.sinks.layer import Layer
 from lanewise.sources.csv_files import read_csv
-from lanewise.sources.data_folder import DataFolder
 from lanewise.streaming import delivery, ingest, jobs, queries
 from lanewise.streaming.delivery import AVAILABLE_NOW
 from tests.support import assert_same, rows_of, run_sql
