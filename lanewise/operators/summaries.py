@@ -26,6 +26,11 @@ class Summary:
     table: Table
     keys: tuple[str, ...]
 
+    @property
+    def unnamed_keys(self) -> list[str]:
+        """What identifies a group before it meets the route list."""
+        return [key for key in self.keys if key != "route_name"]
+
     @property
     def inputs(self) -> list[str]:
         """The columns of the readings that :meth:`of` needs."""
@@ -37,13 +42,23 @@ class Summary:
 
         A reading counts once per listing of its route, or once under a null name if there is none.
         """
-        keys = [key for key in self.keys if key != "route_name"]
-        if "hour_of_day" in keys:
+        if "hour_of_day" in self.keys:
             readings = readings.withColumn("hour_of_day", hour_of_day())
+        return self.named(self.totals(readings, *self.unnamed_keys), routes)
+
+    def named(self, totals: DataFrame, routes: DataFrame) -> DataFrame:
+        """The summary of the readings behind ``totals``, which has one row per value of :attr:`unnamed_keys`."""
         listings = listed_names(routes).groupBy("route_code", "route_name").agg(F.count("*").alias("listings"))
-        named = self.totals(readings, *keys).join(listings, "route_code", "left")
-        weight = F.coalesce("listings", F.lit(1))
-        return self.with_means(named.withColumns({name: F.col(name) * weight for name in self._sums}))
+        named = totals.join(listings, "route_code", "left").fillna(1, "listings")
+        return self.with_means(named.withColumns({name: F.col(name) * F.col("listings") for name in self._sums}))
+
+    def renamed(self, stored: DataFrame, old_routes: DataFrame, new_routes: DataFrame) -> DataFrame:
+        """A summary that was made with ``old_routes``, as it would be with ``new_routes``; no readings are needed."""
+        listings = old_routes.groupBy("route_code").agg(F.count("*").cast("decimal(12,0)").alias("listings"))
+        inflated = self.regroup(stored, *self.unnamed_keys).join(listings, "route_code", "left").fillna(1, "listings")
+        # Each reading was counted once per listing, so the decimal division leaves no remainder.
+        once = {name: (F.col(name) / F.col("listings")).cast(self.table.stored_types[name]) for name in self._sums}
+        return self.named(inflated.withColumns(once).drop("listings"), new_routes)
 
     def combine(self, *pieces: DataFrame) -> DataFrame:
         """The summary of all the readings behind several summaries or totals."""

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.functions.clock import hour_of_day
 from lanewise.operators.summaries import DAILY, HOURLY, Summary
+from lanewise.schemas import MONTHLY_HOURS
 from lanewise.session import side_by_side
 from lanewise.sinks import Target
-from lanewise.sinks.layer import Layer, Load, Snapshot
+from lanewise.sinks.layer import Day, Layer, Load, Snapshot
 from lanewise.sinks.stored_summary import add_to_summary
 from lanewise.sources import Source
 
 log = logging.getLogger(__name__)
 
 SUMMARIES = {summary.table.name: summary for summary in (DAILY, HOURLY)}
-_SILVER_MARK = "silver"
+
+# The loads of silver whose readings, and whose route list, the summaries reflect.
+_READINGS_MARK = "silver"
+_NAMES_MARK = "silver_routes"
 
 
 def build_gold(source: Source, target: Target) -> dict[str, int]:
@@ -26,29 +34,65 @@ def build_gold(source: Source, target: Target) -> dict[str, int]:
 
 
 def update_gold(silver: Layer, gold: Layer) -> dict[str, int]:
-    """Bring gold level with silver, and return the rows written per table.
+    """Bring gold level with silver without reading the whole history, and return the rows written per table.
 
-    If silver has only gained readings, those alone are read and added to the stored summaries. A
-    correction can undo any extreme, so its days of the daily summary and the whole hourly summary are
-    computed again. A new route list can rename any group, and rebuilds both.
+    - New readings are summarised alone and added to the stored summaries.
+    - A new route list renames the stored groups.
+    - A correction can undo any extreme, so its days are summarised again, and its months for the hourly summary.
     """
     latest = silver.latest()
+    renamed = _follow_route_list(gold, latest)
+    with gold.load() as load:
+        taken = silver.snapshot(load.marks.get(_READINGS_MARK, 0))
+        load.marks |= {_READINGS_MARK: latest.load_no, _NAMES_MARK: latest.load_no}
+        updated = side_by_side(gold.spark, lambda name: _catch_up(load, SUMMARIES[name], taken, latest), SUMMARIES)
+    return {name: rows + renamed.get(name, 0) for name, rows in updated.items()}
+
+
+def _follow_route_list(gold: Layer, latest: Snapshot) -> dict[str, int]:
+    """If silver's route list has changed, republish both summaries under the new names."""
     with gold.load() as load:
-        taken = silver.snapshot(load.marks.get(_SILVER_MARK, 0))
-        load.marks[_SILVER_MARK] = latest.load_no
-        return side_by_side(gold.spark, lambda name: _catch_up(load, SUMMARIES[name], taken, latest), SUMMARIES)
+        named_from = latest.layer.snapshot(load.marks.get(_NAMES_MARK, 0))
+        if not named_from.load_no or named_from.parts_of("routes") == latest.parts_of("routes"):
+            return {}
+        old_routes, new_routes = named_from.read("routes"), latest.read("routes")
+
+        def rename(name: str) -> int:
+            return load.replace(name, SUMMARIES[name].renamed(load.base.read_stored(name), old_routes, new_routes))
+
+        load.marks[_NAMES_MARK] = latest.load_no
+        return side_by_side(gold.spark, rename, SUMMARIES)
 
 
 def _catch_up(load: Load, summary: Summary, taken: Snapshot, latest: Snapshot) -> int:
-    """Carry into one summary what has happened in silver between two snapshots."""
+    """Carry into one summary what has happened to silver's readings between two snapshots."""
     name, routes = summary.table.name, latest.read("routes")
-    names_hold = taken.load_no > 0 and latest.parts_of("routes") == taken.parts_of("routes")
-    added = latest.appended_since(taken, "traffic")
-    if names_hold and added is not None:
-        if not added:
-            return 0
+    if not taken.load_no:
+        return load.replace(name, summary.of(latest.read("traffic"), routes))
+    days = latest.days_changed_since(taken, "traffic")
+    if not days:
+        return 0
+    if added := latest.appended_since(taken, "traffic"):
         return add_to_summary(load, summary, summary.of(latest.layer.read_parts("traffic", added), routes))
-    if names_hold and summary.table.by_day:
-        days = latest.days_changed_since(taken, "traffic")
-        return load.replace_days(name, days, summary.of(latest.read_stored("traffic", days), routes))
-    return load.replace(name, summary.of(latest.read("traffic"), routes))
+    if summary is DAILY:
+        return load.replace_days(name, days, DAILY.of(latest.read_stored("traffic", days), routes))
+    months = _monthly_hours(load.layer, latest)
+    return load.replace(name, HOURLY.named(HOURLY.regroup(months, *HOURLY.unnamed_keys), routes))
+
+
+def _monthly_hours(gold: Layer, latest: Snapshot) -> DataFrame:
+    """Silver's totals per month, route and hour. They are kept beside gold, and only changed months are redone."""
+    store = Layer(gold.spark, (gold.root / "partial_totals").path, [MONTHLY_HOURS])
+    with store.load() as load:
+        taken = latest.layer.snapshot(load.marks.get(_READINGS_MARK, 0))
+        months = set(map(_month_of, latest.days_changed_since(taken, "traffic")))
+        days = {day for day in latest.days_of("traffic") if _month_of(day) in months}
+        keys = F.trunc("date", "month").alias("date"), "route_code", hour_of_day()
+        load.replace_days(MONTHLY_HOURS.name, months, HOURLY.totals(latest.read_stored("traffic", days), *keys))
+        load.marks[_READINGS_MARK] = latest.load_no
+    return store.latest().read_stored(MONTHLY_HOURS.name)
+
+
+def _month_of(day: Day) -> Day:
+    """The first day of a day's month."""
+    return day and f"{day[:-2]}01"

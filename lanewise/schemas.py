@@ -113,6 +113,13 @@ HOURLY_SUMMARY = Table(
     {**_NAMED_ROUTE, "hour_of_day": "INT", **_DURATION_FIGURES},
     internal=_DURATION_SUMS,
 )
+# What the hourly summary is added up from after a correction; `date` is the first day of a month.
+MONTHLY_HOURS = Table(
+    "monthly_hours",
+    {"date": "DATE", "route_code": "STRING", "hour_of_day": "INT"},
+    internal={"total_records": "BIGINT", "min_duration": "INT", "max_duration": "INT", **_DURATION_SUMS},
+    by_day=True,
+)
 SLIDING_SUMMARY = Table(
     "sliding_durations",
     {"route_code": "STRING", "window_start": "TIMESTAMP_NTZ", **_DURATION_FIGURES},

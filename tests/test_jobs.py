@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 
@@ -46,6 +47,14 @@ def assert_gold_matches_silver(warehouse):
     assert_same(warehouse.gold.read("hourly_traffic_summary"), hourly_traffic_summary(*stored))
 
 
+def corrupt_silver(warehouse, day):
+    """Make a day's files unreadable, so that any job that opened them would fail."""
+    files = list(Path(warehouse.silver.root.path).glob(f"traffic/*/date={day}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("Deliberately corrupted for the test.")
+
+
 def test_running_each_job_twice_equals_running_it_once(warehouse, feed, routes):
     warehouse.landing.land(feed)
     for _ in range(2):
@@ -138,6 +147,27 @@ def test_a_correction_reaches_gold_without_touching_other_days(spark, warehouse,
     assert_gold_matches_silver(warehouse)
 
 
+def test_a_new_route_list_and_a_new_day_reach_gold_without_the_earlier_readings(warehouse, feed, tmp_path):
+    muddled = example.ROUTES + "A,Second name\nA,Second name\nZ,Soon withdrawn\n"
+    nightly.run(warehouse, filter_days(feed, FIRST, FIRST), example.routes_folder(tmp_path, muddled))
+    corrupt_silver(warehouse, FIRST)
+    nightly.run(warehouse, feed, example.routes_folder(tmp_path))
+    assert summaries_in(warehouse.gold) == (example.DAILY, example.HOURLY)
+
+
+def test_later_corrections_read_only_their_own_month(spark, warehouse):
+    def correct(duration):
+        upsert_observations(warehouse.silver, feed_of(spark, [("2024-02-01", "08:00:00", "A", duration)]))
+        gold.update_gold(warehouse.silver, warehouse.gold)
+        return rows_of(warehouse.gold.read("hourly_traffic_summary"))
+
+    durations = {"2024-01-31": "20", "2024-02-01": "999", "2024-02-29": "30"}
+    nightly.run(warehouse, feed_of(spark, [(day, "08:00:00", "A", minutes) for day, minutes in durations.items()]))
+    assert correct("40") == [("A", None, 8, 3, 30.0, 20, 40)]
+    corrupt_silver(warehouse, "2024-01-31")
+    assert correct("25") == [("A", None, 8, 3, 25.0, 20, 30)]
+
+
 @pytest.mark.parametrize("line", ["2024-02-30,08:00:00,A", "2024-01-01,24:00:00,A"])
 def test_strict_typing_fails_on_a_bad_date_or_time(spark, warehouse, tmp_path, line):
     (tmp_path / "files").mkdir()

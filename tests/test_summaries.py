@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lanewise.operators.rows import conform
 from lanewise.operators.summaries import DAILY, HOURLY, daily_route_summary
 from tests.support import assert_same, routes_of, rows_of, traffic_of
 
@@ -44,7 +45,16 @@ def test_the_summaries_of_two_batches_combine_into_that_of_both(spark, summary,
     routes = routes_of(spark, listed)
     apart = (summary.of(traffic_of(spark, batch), routes) for batch in (first, second))
     together = summary.of(traffic_of(spark, first + second), routes)
-    assert_same(summary.combine(*apart).select(*summary.table.columns), together.select(*summary.table.columns))
+    assert_same(conform(summary.combine(*apart), summary.table), conform(together, summary.table))
+
+
+@both_summaries
+@few_examples
+@given(batches, listings, listings)
+def test_a_renamed_summary_equals_one_made_with_the_new_list(spark, summary, batch, old, new):
+    traffic, old_routes, new_routes = traffic_of(spark, batch), routes_of(spark, old), routes_of(spark, new)
+    renamed = summary.renamed(conform(summary.of(traffic, old_routes), summary.table), old_routes, new_routes)
+    assert_same(conform(renamed, summary.table), conform(summary.of(traffic, new_routes), summary.table))
 
 
 @pytest.mark.parametrize("sign", [1, -1])
