@@ -21,7 +21,7 @@ def build_parser(description: str) -> ArgumentParser:
     def add(name: str, command: Callable, *arguments: Callable[[ArgumentParser], None]) -> ArgumentParser:
         added = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
-        added.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        _assignments(added, "--conf", "a Spark setting")
         for add_arguments in arguments:
             add_arguments(added)
         return added
@@ -59,9 +59,18 @@ def build_parser(description: str) -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'queries'")
     _data_dir(query)
     query.add_argument("--output", help="a new folder for the result as Parquet; without it some rows are shown")
+    _assignments(query, "--set", "an option of the query, such as first_day=2025-03-01")
     return parser
 
 
+def _assignments(command: ArgumentParser, flag: str, purpose: str) -> None:
+    def assignment(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    command.add_argument(flag, action="append", default=[], type=assignment, metavar="NAME=VALUE", help=purpose)
+
+
 def _warehouse(command: ArgumentParser) -> None:
     command.add_argument("warehouse", help="the folder of the landing zone and the layers")
     command.add_argument("--landing", metavar="FOLDER", help="a landing zone that lies outside the warehouse")

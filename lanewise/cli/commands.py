@@ -15,7 +15,7 @@ from lanewise.maintenance.compaction import compact
 from lanewise.operators.rows import preview
 from lanewise.plans import audit, bronze, gold, landing, nightly, silver
 from lanewise.plans.warehouse import LAYER_TABLES, Warehouse
-from lanewise.registry import all_queries
+from lanewise.registry import all_queries, query_options
 from lanewise.sinks.jdbc import BulkCopy, DatabaseLayer
 from lanewise.sinks.layer import Layer
 from lanewise.sources import Source, feeds
@@ -126,7 +126,9 @@ def list_queries(args: Namespace) -> dict[str, str]:
 
 def run_query(args: Namespace) -> DataFrame | dict[str, str]:
     """Run a ready-made query over a data folder or a warehouse."""
-    result = all_queries()[args.name](_session(args), args.data_dir)
+    query = all_queries()[args.name]
+    options = query_options(query, dict(args.set))
+    result = query(_session(args), args.data_dir, **options)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -134,7 +136,7 @@ def run_query(args: Namespace) -> DataFrame | dict[str, str]:
 
 
 def _session(args: Namespace) -> SparkSession:
-    settings = {"spark.ui.enabled": "false", **dict(setting.split("=", 1) for setting in args.conf)}
+    settings = {"spark.ui.enabled": "false", **dict(args.conf)}
     return SparkSession.builder.appName("lanewise").config(map=settings).getOrCreate()
 
 

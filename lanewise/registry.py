@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,9 @@ PACKAGES = (
     "streaming",
 )
 
+# How the text of an option is read, by the type of the parameter's default.
+_READERS = {dt.date: dt.date.fromisoformat, int: int, type(None): str}
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function that a ``queries`` module defines, by name."""
@@ -33,3 +37,12 @@ def all_queries() -> dict[str, Query]:
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 queries[name] = function
     return queries
+
+
+def query_options(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Values for a query's optional parameters, such as its run date, from their text."""
+    _spark, _data_dir, *optional = inspect.signature(query).parameters.values()
+    readers = {parameter.name: _READERS[type(parameter.default)] for parameter in optional}
+    if unknown := sorted(texts.keys() - readers.keys()):
+        raise ValueError(f"{query.__name__} has no option {unknown[0]}; it has {', '.join(readers) or 'none'}")
+    return {name: readers[name](text) for name, text in texts.items()}

@@ -18,8 +18,6 @@ from lanewise.sources import feeds
 from lanewise.sources.csv_files import read_csv, read_partitioned_csv
 from lanewise.sources.jdbc import Database
 
-READ_BOUNDS = (dt.date(2023, 12, 4), dt.date(2023, 12, 31))
-
 
 def scan_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's verdict and, if it is usable, its number of records and span of days."""
@@ -57,8 +55,10 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_text(DataFolder(spark, data_dir).traffic)
 
 
-def scan_jdbc(spark: SparkSession, data_dir: str, bounds: tuple[dt.date, dt.date] = READ_BOUNDS) -> DataFrame:
+def scan_jdbc(
+    spark: SparkSession, data_dir: str, lower: dt.date = dt.date(2023, 12, 4), upper: dt.date = dt.date(2023, 12, 31)
+) -> DataFrame:
     """Control totals per day of the readings, loaded into a database and read over several connections."""
     database = Database.scratch(spark, "silver")
     DatabaseLayer(database, [SILVER_TRAFFIC.without_limits()]).publish({"traffic": DataFolder(spark, data_dir).traffic})
-    return control_totals(database.read("traffic", bounds), "date")
+    return control_totals(database.read("traffic", bounds=(lower, upper)), "date")

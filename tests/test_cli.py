@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import re
@@ -12,7 +13,7 @@ import pytest
 
 from lanewise.cli import main
 from lanewise.plans.warehouse import Warehouse
-from lanewise.registry import all_queries
+from lanewise.registry import all_queries, query_options
 from lanewise.schemas import TRAFFIC_FEED
 from lanewise.session import unique_name
 from lanewise.sources.jdbc import Database
@@ -126,6 +127,17 @@ def test_a_ready_made_query_is_listed_and_can_be_saved(spark, awkward_dir, tmp_p
     assert all(json.loads(capsys.readouterr().out).values())
     assert main(["query", "first_routes", awkward_dir, "--output", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
+    assert main(["query", "first_routes", awkward_dir, "--set", "size=3", "--output", str(tmp_path / "three")]) == 0
+    assert spark.read.parquet(str(tmp_path / "three")).count() == 3
+
+
+def test_a_query_s_options_are_read_by_their_types():
+    queries = all_queries()
+    assert all(query_options(query, {}) == {} for query in queries.values())
+    options = query_options(queries["predict_duration"], {"first_day": "2025-03-01", "model_dir": "models/march"})
+    assert options == {"first_day": dt.date(2025, 3, 1), "model_dir": "models/march"}
+    with pytest.raises(ValueError, match="no option day; it has first_day, model_dir"):
+        query_options(queries["predict_duration"], {"day": "2025-03-01"})
 
 
 def test_the_documentation_lists_every_query():
