@@ -13,9 +13,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from lanewise.operators.rows import having
+from lanewise.operators.rows import free_name, having
 from lanewise.session import broadcast_limit, checkpoint_measured, shuffle_partitions
 
 # Frequent keys are found in a sample. It decides where rows go, never which rows are joined.
@@ -26,6 +26,11 @@ _SLICES_PER_TASK = 4
 # The largest share of a table that one task may hold as a hash table.
 _MAX_HASHED_BYTES = 64 * 1024**2
 
+# A Bloom filter is a table of at most this many 64-bit words, 16 MiB with their numbers. It aims at the
+# lower number of keys per word, and past the higher one it would let too much through to be of use.
+_MAX_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 24
+
 
 class Lookup:
     """A table to be joined to facts in the cheapest way that its measured size allows.
@@ -38,7 +43,8 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str]):
         spark = table.sparkSession
         self.on = list(on)
-        self.table, size = checkpoint_measured(table, F.zeroifnull(F.sum(_bytes_of(F.struct("*"), table.schema))))
+        total_bytes = F.zeroifnull(F.sum(_bytes_of(F.struct("*"), table.schema)))
+        self.table, self.count, size = checkpoint_measured(table, F.count("*"), total_bytes)
         if size <= broadcast_limit(spark):
             self.strategy = "broadcast"
         elif size <= _MAX_HASHED_BYTES * shuffle_partitions(spark):
@@ -57,31 +63,77 @@ class Lookup:
         return SaltedFacts(facts, self.on).join(self.table, how, self.strategy)
 
 
+class SparseLookup(Lookup):
+    """A lookup that few of the facts match, so that most of them need not be shuffled.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast in its place. The
+    filter has a fixed greatest size, and it only decides which facts take part in the exact join.
+    """
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        if self.is_small or self.count > _MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
+            return super().join(facts, how)
+        words = min(self.count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+        hashed = F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType.simpleString()) for name in self.on))
+        word, mask = F.pmod(hashed, F.lit(words)), _bloom_mask(hashed)
+        number, bits = free_name(facts, "_word"), free_name(facts, "_bits")
+        bloom = self.table.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits))
+        tested = facts.join(F.broadcast(bloom), word == F.col(number), "left")
+        may_match = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+        joined = super().join(tested.where(may_match).drop(number, bits), how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(tested.where(~may_match).drop(number, bits), allowMissingColumns=True)
+
+
+def _bloom_mask(hashed: Column) -> Column:
+    """Four bits of a word, chosen by the highest bits of a hash."""
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
 class SaltedFacts:
-    """Facts whose frequent keys, and null keys, are spread over many tasks when they are joined."""
+    """Facts whose frequent keys, and null keys, are spread over many tasks when they are joined.
+
+    The salt depends on all the facts' columns, so select those that are needed first.
+    """
 
     def __init__(self, facts: DataFrame, on: Sequence[str]):
         self.on = list(on)
+        self._salt, self._ways = free_name(facts, "_salt"), free_name(facts, "_ways")
         slices = _SLICES_PER_TASK * shuffle_partitions(facts.sparkSession)
         self._hot_keys, self._hot_count = checkpoint_measured(_hot_keys(facts, self.on, slices), F.count("*"))
         keyless = reduce(or_, (F.col(name).isNull() for name in self.on))
-        # Salting by input partition separates even identical rows, and a retried task repeats it.
-        salt = F.spark_partition_id() % F.when(keyless, slices).otherwise(F.col("_ways"))
-        self._facts = self._with_ways(facts).withColumn("_salt", salt).drop("_ways")
+        # The values split a key within an input partition, and the partition separates identical rows.
+        # A retried task repeats both, which it would not do with a row's position.
+        values = [f"`{field.name.replace('`', '``')}`" for field in facts.schema if _is_hashable(field.dataType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *values), F.when(keyless, slices).otherwise(F.col(self._ways)))
+        self._facts = self._with_ways(facts).withColumn(self._salt, salt).drop(self._ways)
 
     def join(self, table: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
         """The facts joined to ``table``, whose rows for frequent keys are repeated once per salt.
 
         ``strategy`` is one of Spark's join hints; without it Spark chooses.
         """
-        salts = F.sequence(F.lit(0), F.col("_ways") - 1)
-        copies = self._with_ways(table).withColumn("_salt", F.explode(salts)).drop("_ways")
-        return self._facts.join(copies.hint(strategy) if strategy else copies, [*self.on, "_salt"], how).drop("_salt")
+        salts = F.sequence(F.lit(0), F.col(self._ways) - 1)
+        copies = self._with_ways(table).withColumn(self._salt, F.explode(salts)).drop(self._ways)
+        joined = self._facts.join(copies.hint(strategy) if strategy else copies, [*self.on, self._salt], how)
+        return joined.drop(self._salt)
 
     def _with_ways(self, rows: DataFrame) -> DataFrame:
         if not self._hot_count:
-            return rows.withColumn("_ways", F.lit(1))
-        return rows.join(F.broadcast(self._hot_keys), self.on, "left").fillna(1, "_ways")
+            return rows.withColumn(self._ways, F.lit(1))
+        hot_keys = self._hot_keys.toDF(*self.on, self._ways)
+        return rows.join(F.broadcast(hot_keys), self.on, "left").fillna(1, self._ways)
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
 
 
 def _hot_keys(facts: DataFrame, on: list[str], slices: int) -> DataFrame:
@@ -98,7 +150,7 @@ def _hot_keys(facts: DataFrame, on: list[str], slices: int) -> DataFrame:
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """Roughly the memory that Spark needs for a value: a word, plus whatever the word points to."""
     word = F.lit(8).cast("long")
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return word + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)

@@ -92,3 +92,11 @@ def count_rows(rows: DataFrame) -> DataFrame:
 def preview(rows: DataFrame, size: int = 10) -> DataFrame:
     """Any ``size`` rows, each with the row count of the whole table as ``total_rows``."""
     return rows.limit(size).withColumn("total_rows", count_rows(rows).scalar())
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -51,11 +51,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint ``rows`` and evaluate one aggregate over them in the same pass."""
+def checkpoint_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Checkpoint ``rows`` and evaluate some aggregates over them in the same pass."""
     observation = Observation()
-    kept = checkpoint(rows.observe(observation, measure.alias("measure")))
-    return kept, observation.get["measure"]
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    kept = checkpoint(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
+    values = observation.get
+    return kept, *(values[name] for name in named)
 
 
 def side_by_side(spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
