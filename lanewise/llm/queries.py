@@ -12,9 +12,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import bpe, exact_dedup, mixing, personal_data, quality_rules
+from lanewise.llm import (
+    bpe,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_dedup,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+)
 from lanewise.llm.corpus import read_table, whole_text
 
+MIN_QUALITY_SCORE = 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -24,6 +35,13 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by a shingle overlap of 85 percent, and whether it stays."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    marked = near_dedup.mark_near_duplicates(docs, near_dedup.MinMaxHashing(percent=85))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of the base recognizers' spans, and all spans written as ``kind:start:end``."""
 
@@ -50,6 +68,22 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur more than once, and a digest of the rest."""
+    cut = substring_dedup.remove_repeated_passages(read_table(spark, data_dir).select("doc_id", "text"))
+    n_spans, digest = F.size("removed_spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learnt quality. A quarter of the ids is ``held_out``: their labels are never seen."""
+    docs, held_out = read_table(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score_quality(docs, quality_classifier.train_quality_model(docs, labels))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "key_passage")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the rules that it breaks, and the verdict on its source."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -64,6 +98,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocated.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs across documents, and how many those were."""
+    cleaned = line_dedup.drop_template_lines(read_table(spark, data_dir).select("doc_id", "text"))
+    n_dropped = F.size("dropped_lines").cast("long")
+    return cleaned.select("doc_id", "n_lines", n_dropped.alias("n_dropped"), F.col("kept_text").alias("text"))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
     encoded = bpe.encode(read_table(spark, data_dir), default_vocabulary(tokenizer_dir), packed=True, with_decoded=True)
