@@ -26,7 +26,7 @@ _SHARED_VIEWS = (
 
 def sql_definition(query: Callable) -> str | None:
     """The SQL statement of a query function's result; None if the result is not fixed, as for a model."""
-    path = files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
+    path = files(inspect.getmodule(query).__package__ or __package__) / "sql" / f"{query.__name__}.sql"
     if not path.is_file():
         return None
     statement = path.read_text(encoding="utf-8")
