@@ -13,13 +13,14 @@ log = logging.getLogger(__name__)
 def compact(store: Layer, name: str, max_parts: int = 1) -> int:
     """Rewrite, as evenly sized files, each day of a table that over ``max_parts`` loads have added to.
 
-    The table's rows do not change, and other days are not read. Returns the rows rewritten.
+    The table's rows do not change, so the layers that follow it have nothing to do. Other days are not
+    read. Returns the rows rewritten.
     """
     with store.load() as load:
         parts_per_day = Counter(part.day for part in load.base.parts_of(name))
         scattered = {day for day, parts in parts_per_day.items() if parts > max_parts}
         if not scattered:
             return 0
-        rewritten = load.replace_days(name, scattered, load.base.read_stored(name, scattered))
+        rewritten = load.compact_days(name, scattered)
     log.info("compacted %d rows of %s", rewritten, name)
     return rewritten

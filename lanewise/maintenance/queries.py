@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.data_folder import DataFolder
-from lanewise.maintenance import readings, repairs, retention, route_edits
+from lanewise.functions.clock import timestamp_to_date
+from lanewise.maintenance import readings, repairs, retention, route_edits, upkeep
 from lanewise.maintenance.compaction import compact
 from lanewise.maintenance.history import DatedHistory
 from lanewise.maintenance.summaries import merge_batch, restatements
 from lanewise.operators.rows import dated_readings, drop_weather, union_all, with_time_text
 from lanewise.operators.summaries import DAILY, HOURLY, control_totals
+from lanewise.plans.gold import update_gold
+from lanewise.plans.nightly import import_history
+from lanewise.plans.silver import update_silver
+from lanewise.plans.warehouse import Warehouse
 from lanewise.schemas import BRONZE_ROUTES, DAILY_SUMMARY, HOURLY_SUMMARY, SILVER_TRAFFIC
 from lanewise.session import scratch_dir
 from lanewise.sinks.layer import Layer
@@ -54,6 +59,20 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_text(silver.read("traffic"))
 
 
+def corrections_to_gold(spark: SparkSession, data_dir: str, second_run: dt.date = dt.date(2024, 1, 9)) -> DataFrame:
+    """Correct silver in two runs and repeat the first, compacting after each; return gold's hourly summary."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    import_history(warehouse, data)
+    is_early = timestamp_to_date("arrived_at") < second_run.isoformat()
+    for batch, arrivals in (("first", is_early), ("second", ~is_early), ("first", is_early)):
+        upkeep.apply_corrections(warehouse, data.feed.where(arrivals), batch, new_days=True)
+        for layer in ("bronze", "silver"):
+            upkeep.tidy(warehouse, layer)
+        update_silver(warehouse.bronze, warehouse.silver)
+        update_gold(warehouse.silver, warehouse.gold)
+    return warehouse.gold.read(HOURLY_SUMMARY.name)
+
+
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each reading of the history once, with the number of rows that it stands for."""
     silver = Layer.scratch(spark, SILVER_TRAFFIC.with_columns(copies="BIGINT"))

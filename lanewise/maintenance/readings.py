@@ -20,22 +20,26 @@ from lanewise.sinks.layer import Layer, days_of
 log = logging.getLogger(__name__)
 
 
-def upsert_observations(silver: Layer, feed: DataFrame) -> int:
+def upsert_observations(silver: Layer, feed: DataFrame, batch: str | None = None) -> int:
     """Merge feed rows into the stored readings; the latest arrival for a route and moment wins.
 
     A winner replaces all stored rows of its route and moment ('updated') or is added ('inserted').
     Feed rows without a readable date, time or route are skipped. Only days with winners are rewritten;
-    returns the rows that those days now hold.
+    returns the rows that those days now hold. A feed that is named as a ``batch`` is merged only once, so
+    that offering it again cannot undo later corrections.
     """
-    key = ["route_code", "moment"]
+    key, marks = ["route_code", "moment"], {f"corrections/{batch}": 1} if batch else {}
+    if marks.keys() & silver.latest().marks.keys():
+        return 0
     offers = having(apply_types(feed), "date", "time", "route_code").groupBy("date", "time", "route_code")
     latest = offers.agg(F.max_by(F.struct("duration", "distance"), F.struct("arrived_at", "line_id")).alias("latest"))
     winners = Lookup(latest.select("date", "time", "route_code", "latest.*", moment().alias("moment")), key)
     days = days_of(winners.table)
     with silver.load() as load:
+        load.marks |= marks
         stored = load.base.read_stored("traffic", days).withColumn("moment", moment())
         kept = winners.join(stored, "left_anti").withColumn("outcome", F.lit("kept"))
-        replaced = stored.select(*key).distinct().withColumn("outcome", F.lit("updated"))
+        replaced = winners.join(stored.select(*key), "left_semi").distinct().withColumn("outcome", F.lit("updated"))
         merged = winners.table.join(replaced, key, "left").fillna("inserted", "outcome")
         return load.replace_days("traffic", days, union_all([kept, merged]))
 

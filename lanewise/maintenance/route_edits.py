@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import second_of_day, timestamp_to_date
 from lanewise.operators.lookup import Lookup
 from lanewise.operators.routes import route_names
-from lanewise.operators.rows import having, union_all
+from lanewise.operators.rows import drop_weather, having, union_all
 from lanewise.operators.summaries import DAILY
 from lanewise.operators.timeline import as_of_join, with_neighbours
 from lanewise.schemas import BRONZE_ROUTES, DAILY_SUMMARY, Table
@@ -69,7 +69,7 @@ def daily_summary_as_named(traffic: DataFrame, routes: DataFrame, edits: DataFra
     by_day = dated.groupBy("route_code", "date").agg(latest.alias("earlier_day"))
 
     edited_days = Lookup(by_day.select("route_code", "date", F.lit(True).alias("edited")), ["route_code", "date"])
-    readings = edited_days.join(having(traffic, "date"), "left")
+    readings = edited_days.join(having(drop_weather(traffic), "date"), "left")
     second = F.coalesce(F.when(F.col("edited"), second_of_day()), F.lit(0))
     totals = DAILY.totals(readings, "route_code", "date", second.alias("second"))
 

@@ -8,22 +8,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lanewise.functions.parsing import day_text
+from lanewise.maintenance.compaction import compact
 from lanewise.maintenance.readings import dedupe_observations, upsert_observations
 from lanewise.maintenance.route_edits import upsert_routes
-from lanewise.plans.gold import update_gold
-from lanewise.plans.silver import update_silver
+from lanewise.plans.gold import READINGS_MARK, update_gold
+from lanewise.plans.silver import BRONZE_MARK, update_silver
 from lanewise.plans.warehouse import Warehouse
 
 Report = dict[str, dict[str, int]]
 
 
-def apply_corrections(warehouse: Warehouse, feed: DataFrame) -> Report:
+def apply_corrections(
+    warehouse: Warehouse, feed: DataFrame, batch: str | None = None, *, new_days: bool = False
+) -> Report:
     """Merge the feed's late and corrected rows into the days that silver holds.
 
-    Rows of other days are left to the nightly run, which would otherwise add them a second time.
+    Rows of other days are left to the nightly run, which would otherwise add them a second time. For a
+    warehouse that has no nightly run, pass ``new_days`` to take those too. A named ``batch`` is merged once.
     """
     days = warehouse.silver.published().days_of("traffic") - {None}
-    rewritten = upsert_observations(warehouse.silver, feed.where(day_text().isin(days)))
+    rewritten = upsert_observations(warehouse.silver, feed if new_days else feed.where(day_text().isin(days)), batch)
     return {"silver": {"traffic": rewritten}, "gold": update_gold(warehouse.silver, warehouse.gold)}
 
 
@@ -40,3 +44,14 @@ def remove_repeats(warehouse: Warehouse) -> Report:
     """Keep each reading of silver once. For silver, the report gives the rows removed."""
     removed = dedupe_observations(warehouse.silver)
     return {"silver": {"removed": removed}, "gold": update_gold(warehouse.silver, warehouse.gold)}
+
+
+def tidy(warehouse: Warehouse, name: str) -> dict:
+    """Compact one layer, and list its superseded folders except those that the next layer has yet to take in."""
+    layer = warehouse.layers[name]
+    rewritten = {table: compact(layer, table) for table in layer.tables}
+    taken = {
+        "bronze": warehouse.silver.latest().marks.get(BRONZE_MARK),
+        "silver": warehouse.gold.latest().marks.get(READINGS_MARK),
+    }
+    return {"rewritten_rows": rewritten, "superseded": layer.superseded(up_to=taken.get(name))}

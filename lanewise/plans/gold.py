@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import hour_of_day
 from lanewise.operators.summaries import DAILY, HOURLY, Summary
 from lanewise.schemas import MONTHLY_HOURS
-from lanewise.session import side_by_side
+from lanewise.session import checkpoint, side_by_side
 from lanewise.sinks import Target
 from lanewise.sinks.layer import Day, Layer, Load, Snapshot
 from lanewise.sinks.stored_summary import add_to_summary
@@ -21,13 +21,18 @@ log = logging.getLogger(__name__)
 SUMMARIES = {summary.table.name: summary for summary in (DAILY, HOURLY)}
 
 # The loads of silver whose readings, and whose route list, the summaries reflect.
-_READINGS_MARK = "silver"
+READINGS_MARK = "silver"
 _NAMES_MARK = "silver_routes"
 
 
-def build_gold(source: Source, target: Target) -> dict[str, int]:
-    """Replace both summaries together, or neither, and return their row counts."""
+def build_gold(source: Source, target: Target, *, read_once: bool = False) -> dict[str, int]:
+    """Replace both summaries together, or neither, and return their row counts.
+
+    Each summary scans its own few columns. Where reading is dear, as from a database, pass ``read_once``.
+    """
     traffic, routes = source.read("traffic"), source.read("routes")
+    if read_once:
+        traffic, routes = checkpoint(traffic), checkpoint(routes)
     counts = target.publish({name: summary.of(traffic, routes) for name, summary in SUMMARIES.items()})
     log.info("gold rows: %s", counts)
     return counts
@@ -43,8 +48,8 @@ def update_gold(silver: Layer, gold: Layer) -> dict[str, int]:
     latest = silver.latest()
     renamed = _follow_route_list(gold, latest)
     with gold.load() as load:
-        taken = silver.snapshot(load.marks.get(_READINGS_MARK, 0))
-        load.marks |= {_READINGS_MARK: latest.load_no, _NAMES_MARK: latest.load_no}
+        taken = silver.snapshot(load.marks.get(READINGS_MARK, 0))
+        load.marks |= {READINGS_MARK: latest.load_no, _NAMES_MARK: latest.load_no}
         updated = side_by_side(gold.spark, lambda name: _catch_up(load, SUMMARIES[name], taken, latest), SUMMARIES)
     return {name: rows + renamed.get(name, 0) for name, rows in updated.items()}
 
@@ -53,7 +58,7 @@ def _follow_route_list(gold: Layer, latest: Snapshot) -> dict[str, int]:
     """If silver's route list has changed, republish both summaries under the new names."""
     with gold.load() as load:
         named_from = latest.layer.snapshot(load.marks.get(_NAMES_MARK, 0))
-        if not named_from.load_no or named_from.parts_of("routes") == latest.parts_of("routes"):
+        if not named_from.load_no or not latest.days_changed_since(named_from, "routes"):
             return {}
         old_routes, new_routes = named_from.read("routes"), latest.read("routes")
 
@@ -84,12 +89,12 @@ def _monthly_hours(gold: Layer, latest: Snapshot) -> DataFrame:
     """Silver's totals per month, route and hour. They are kept beside gold, and only changed months are redone."""
     store = Layer(gold.spark, (gold.root / "partial_totals").path, [MONTHLY_HOURS])
     with store.load() as load:
-        taken = latest.layer.snapshot(load.marks.get(_READINGS_MARK, 0))
+        taken = latest.layer.snapshot(load.marks.get(READINGS_MARK, 0))
         months = set(map(_month_of, latest.days_changed_since(taken, "traffic")))
         days = {day for day in latest.days_of("traffic") if _month_of(day) in months}
         keys = F.trunc("date", "month").alias("date"), "route_code", hour_of_day()
         load.replace_days(MONTHLY_HOURS.name, months, HOURLY.totals(latest.read_stored("traffic", days), *keys))
-        load.marks[_READINGS_MARK] = latest.load_no
+        load.marks[READINGS_MARK] = latest.load_no
     return store.latest().read_stored(MONTHLY_HOURS.name)
 
 

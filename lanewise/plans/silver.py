@@ -12,7 +12,8 @@ from lanewise.sources import Source
 
 log = logging.getLogger(__name__)
 
-_BRONZE_MARK = "bronze"
+# The load of bronze that silver reflects.
+BRONZE_MARK = "bronze"
 
 
 def build_silver(source: Source, target: Target, *, rebalance: bool = False) -> dict[str, int]:
@@ -30,14 +31,14 @@ def build_silver(source: Source, target: Target, *, rebalance: bool = False) ->
 def update_silver(bronze: Layer, silver: Layer) -> dict[str, int]:
     """Bring silver level with bronze, and return the rows written per table.
 
-    What bronze has gained is appended. Where it has changed in another way, the days concerned are
-    copied again, or the whole table if it is not kept by day.
+    The rows that bronze has gained are appended, whether or not it has been compacted since, so corrections
+    made in silver stay. Days that were replaced in bronze are copied again, as is a table not kept by day.
     """
     latest = bronze.latest()
     names = [name for name in silver.tables if name in latest.parts]
     with silver.load() as load:
-        taken = bronze.snapshot(load.marks.get(_BRONZE_MARK, 0))
-        load.marks[_BRONZE_MARK] = latest.load_no
+        taken = bronze.snapshot(load.marks.get(BRONZE_MARK, 0))
+        load.marks[BRONZE_MARK] = latest.load_no
         return side_by_side(silver.spark, lambda name: _catch_up(load, name, taken, latest), names)
 
 

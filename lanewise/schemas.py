@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
+
 _VARCHAR = re.compile(r"VARCHAR\((\d+)\)")
 
 
@@ -15,13 +17,17 @@ class Table:
 
     ``types`` maps the columns that users see to SQL types; ``VARCHAR(n)`` declares a length limit.
     ``internal`` holds bookkeeping columns that are stored but not shown. A ``by_day`` table is kept
-    in one folder per value of its ``date`` column.
+    in one folder per value of its ``date`` column. Files are ``sorted_by`` a column so that a filter
+    on it can skip most of them. A table with a ``fold`` may be given partial rows, which that function
+    combines whenever the table is read.
     """
 
     name: str
     types: Mapping[str, str]
     internal: Mapping[str, str] = field(default_factory=dict)
     by_day: bool = False
+    sorted_by: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -152,3 +158,13 @@ FEED_DOWNLOADS = Table(
         "body": "STRING",
     },
 )
+KNOWN_INCIDENTS = Table(
+    "known_incidents",
+    {
+        "incident_id": "BIGINT",
+        "route_code": "STRING",
+        "started_at": "TIMESTAMP_NTZ",
+        "ended_at": "TIMESTAMP_NTZ",
+        "cause": "STRING",
+    },
+)

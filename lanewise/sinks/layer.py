@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -48,6 +48,9 @@ class Part(NamedTuple):
     day: Day = None
 
 
+Parts = Mapping[str, frozenset[Part]]
+
+
 def days_of(rows: DataFrame) -> set[Day]:
     """The days that ``rows`` touch. The calendar bounds their number, however many rows there are."""
     return {row.day for row in rows.select("date").distinct().select(format_date().alias("day")).collect()}
@@ -65,6 +68,8 @@ class Layer:
         self.tables = {table.name: table for table in tables}
         self.records = self.root / LOAD_RECORDS.name
         self.views = LayerViews(spark, namespace, self.root.path) if namespace else None
+        if namespace and any(table.fold for table in self.tables.values()):
+            raise ValueError("a table of partial rows cannot be shown as a catalog view")
 
     @classmethod
     def scratch(cls, spark: SparkSession, *tables: Table) -> Layer:
@@ -95,7 +100,7 @@ class Layer:
             return Snapshot(self, 0, {}, {})
         record = json.loads(self.records.read_text(_record_name(load_no)))
         parts = {name: frozenset(Part(**part) for part in listed) for name, listed in record["parts"].items()}
-        return Snapshot(self, load_no, parts, record["marks"])
+        return Snapshot(self, load_no, parts, record["marks"], record.get("last_compaction", 0))
 
     def read(self, name: str) -> DataFrame:
         """A table as readers see it now."""
@@ -115,15 +120,18 @@ class Layer:
                 self.spark, lambda name: load.replace(name, contents[name], rebalance=rebalance), contents
             )
 
-    def register_views(self, parts: Mapping[str, frozenset[Part]] | None = None) -> None:
-        """Tell the catalog of the tables and their ``parts``, by default those in force. Every load does this."""
+    def register_views(self, parts: Parts | None = None, known: Parts | None = None) -> None:
+        """Tell the catalog of the tables and their ``parts``, by default those in force. Every load does this.
+
+        The ``known`` parts are left out where the catalog has their table already.
+        """
         if self.views:
-            parts = self.latest().parts if parts is None else parts
+            parts, known = self.latest().parts if parts is None else parts, known or {}
             self.records.create()
-            self.views.register((self.tables[name], listed) for name, listed in parts.items())
+            self.views.register((self.tables[name], listed, known.get(name, ())) for name, listed in parts.items())
 
-    def superseded(self) -> list[str]:
-        """The folders of earlier loads that are no longer in force.
+    def superseded(self, up_to: int | None = None) -> list[str]:
+        """The folders of earlier loads, or of the loads ``up_to`` some number, that are no longer in force.
 
         Nothing here deletes them, since a reader may still be on an older snapshot. They are for the
         storage's own expiry, once the longest query has had time to end.
@@ -131,7 +139,8 @@ class Layer:
         latest, folders = self.latest(), []
         for name, table in self.tables.items():
             loads = (int(number) for number in (self.root / name).partition_values("load_no"))
-            stored = (part for load_no in loads if load_no <= latest.load_no for part in self.parts_in(table, load_no))
+            earlier = (load_no for load_no in loads if load_no <= (up_to or latest.load_no))
+            stored = (part for load_no in earlier for part in self.parts_in(table, load_no))
             folders += (self.folder_of(name, part).path for part in stored if part not in latest.parts_of(name))
         return sorted(folders)
 
@@ -158,12 +167,16 @@ class Layer:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A layer after one load. ``marks`` name the inputs that it has taken in, each with a version."""
+    """A layer after one load. ``marks`` name the inputs that it has taken in, each with a version.
+
+    ``last_compaction`` is the latest load so far that only moved rows to other folders.
+    """
 
     layer: Layer
     load_no: int
-    parts: Mapping[str, frozenset[Part]]
+    parts: Parts
     marks: Mapping[str, int]
+    last_compaction: int = 0
 
     def read(self, name: str) -> DataFrame:
         """A table as users see it; empty if it has never been loaded."""
@@ -171,8 +184,9 @@ class Snapshot:
 
     def read_stored(self, name: str, days: set[Day] | None = None) -> DataFrame:
         """A table with its bookkeeping columns. Given ``days``, no other day's folder is even listed."""
-        parts = (part for part in self.parts_of(name) if days is None or part.day in days)
-        return self.layer.read_parts(name, parts)
+        parts = [part for part in self.parts_of(name) if days is None or part.day in days]
+        rows, fold = self.layer.read_parts(name, parts), self.layer.tables[name].fold
+        return fold(rows) if fold and len(parts) > len({part.day for part in parts}) else rows
 
     def parts_of(self, name: str) -> frozenset[Part]:
         return self.parts.get(name, frozenset())
@@ -182,14 +196,28 @@ class Snapshot:
         return {part.day for part in self.parts_of(name)}
 
     def appended_since(self, earlier: Snapshot, name: str) -> frozenset[Part] | None:
-        """The parts added to a table since ``earlier``; None if it was new, or changed in any other way."""
-        if name not in earlier.parts or not earlier.parts[name] <= self.parts_of(name):
+        """The parts that added rows to a table since ``earlier``; None if it was new, or changed in any other way.
+
+        Compaction is no change, so some of these parts may have been merged into others meanwhile.
+        """
+        steps = list(self._steps_since(earlier, name))
+        if name not in earlier.parts or not all(before <= after for before, after in steps):
             return None
-        return self.parts[name] - earlier.parts[name]
+        return frozenset(part for before, after in steps for part in after - before)
 
     def days_changed_since(self, earlier: Snapshot, name: str) -> set[Day]:
-        """The days of a table that have been added, added to, rewritten or dropped since ``earlier``."""
-        return {part.day for part in self.parts_of(name) ^ earlier.parts_of(name)}
+        """The days of a table that have been added, added to, replaced or dropped since ``earlier``."""
+        if name not in earlier.parts:
+            return self.days_of(name)
+        return {part.day for before, after in self._steps_since(earlier, name) for part in before ^ after}
+
+    def _steps_since(self, earlier: Snapshot, name: str) -> Iterator[tuple[frozenset[Part], frozenset[Part]]]:
+        """A table's parts before and after each run of loads that no compaction interrupts."""
+        later = self
+        while later.last_compaction > earlier.load_no:
+            yield self.layer.snapshot(later.last_compaction).parts_of(name), later.parts_of(name)
+            later = self.layer.snapshot(later.last_compaction - 1)
+        yield earlier.parts_of(name), later.parts_of(name)
 
 
 class Load:
@@ -205,6 +233,7 @@ class Load:
         self.load_no = base.load_no + 1
         self.parts = dict(base.parts)
         self.marks = dict(base.marks)
+        self._last_compaction = base.last_compaction
         self._staged: dict[str, frozenset[Part]] = {}
 
     def __enter__(self) -> Load:
@@ -231,6 +260,11 @@ class Load:
         self.drop_days(name, days)
         return self.append(name, rows, rebalance=rebalance)
 
+    def compact_days(self, name: str, days: set[Day]) -> int:
+        """Rewrite ``days`` as they are. Whoever follows the layer passes over this load, so it must do no more."""
+        self._last_compaction = self.load_no
+        return self.replace_days(name, days, self.base.read_stored(name, days))
+
     def drop_days(self, name: str, days: set[Day]) -> None:
         """Take whole days out of the table. Their files stay, for readers of earlier snapshots."""
         self.parts[name] = frozenset(part for part in self.parts.get(name, ()) if part.day not in days)
@@ -244,12 +278,16 @@ class Load:
         if self.parts == self.base.parts and self.marks == self.base.marks:
             return
         self._require_turn()
-        self.layer.register_views(self.parts)
+        self.layer.register_views(self.parts, known=self.base.parts)
         parts = {name: [part._asdict() for part in sorted(listed, key=str)] for name, listed in self.parts.items()}
         record = {"load_no": self.load_no, "parts": parts, "marks": self.marks}
+        record["last_compaction"] = self._last_compaction
         self.layer.records.add_text(_record_name(self.load_no), json.dumps(record))
         if self.layer.views:
             self.layer.views.refresh()
+            # A query that began just before this load still needs the partitions of the last one.
+            for name, listed in self.layer.snapshot(max(self.load_no - 2, 0)).parts.items():
+                self.layer.views.forget(self.layer.tables[name], listed - self.base.parts_of(name))
         log.info("published load %d of %s", self.load_no, self.layer.root.path)
 
     def _stage(self, name: str, rows: DataFrame, rebalance: bool) -> int:
@@ -261,6 +299,8 @@ class Load:
         stored, check = conform(rows, table), WriteCheck(table)
         if rebalance and table.by_day:
             stored = gathered_by_day(stored)
+        if table.sorted_by:
+            stored = stored.sortWithinPartitions(*table.partition_columns, table.sorted_by)
         write_parquet(check.watch(stored), folder.path, *table.partition_columns)
         self._staged[name] = self.layer.parts_in(table, self.load_no)
         return check.verify(self.read_staged(name).count())

@@ -27,13 +27,21 @@ class LayerViews:
     namespace: str
     location: str
 
-    def register(self, tables: Iterable[tuple[Table, Folders]]) -> None:
-        """Create whatever the catalog lacks: the schema, the tables, their partitions and the views."""
+    def register(self, tables: Iterable[tuple[Table, Folders, Folders]]) -> None:
+        """Create whatever the catalog lacks for each table, its folders, and those of them that are not new."""
         ensure_namespace(self.spark, self.namespace, self.location)
         ensure_table(self.spark, self.namespace, LOAD_RECORDS, self._folder(LOAD_RECORDS), file_format="json")
-        for table, folders in tables:
-            all_loads = self._ensure_all_loads(table, folders)
-            self._ensure_view(table, all_loads)
+        for table, folders, known in tables:
+            if known and self.spark.catalog.tableExists(identifier(self.namespace, table.name)):
+                self._add_partitions(table, set(folders) - set(known))
+            else:
+                self._ensure_view(table, self._ensure_all_loads(table, folders))
+
+    def forget(self, table: Table, folders: Folders) -> None:
+        """Take superseded folders out of the catalog. The table is external, so their files stay."""
+        if folders:
+            partitions = ", ".join(_partitions(table, folders))
+            self.spark.sql(f"ALTER TABLE {self._all_loads(table)} DROP IF EXISTS {partitions}")
 
     def refresh(self) -> None:
         """Make this session see a new load record."""
@@ -43,12 +51,17 @@ class LayerViews:
         with_loads = table.named(f"{table.name}_loads").with_columns(load_no="INT")
         keys = ["load_no", *table.partition_columns]
         name = ensure_table(self.spark, self.namespace, with_loads, self._folder(table), partitioned_by=keys)
-        if folders:
-            spec = "PARTITION (load_no = {}, date = {})" if table.by_day else "PARTITION (load_no = {})"
-            partitions = " ".join(spec.format(load_no, literal(day)) for load_no, day in folders)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        self._add_partitions(table, folders)
         return name
 
+    def _add_partitions(self, table: Table, folders: Folders) -> None:
+        if folders:
+            partitions = " ".join(_partitions(table, folders))
+            self.spark.sql(f"ALTER TABLE {self._all_loads(table)} ADD IF NOT EXISTS {partitions}")
+
+    def _all_loads(self, table: Table) -> str:
+        return identifier(self.namespace, f"{table.name}_loads")
+
     def _ensure_view(self, table: Table, all_loads: str) -> None:
         # Spark skips the folders of superseded loads only if the other side of the join is filtered.
         self.spark.sql(f"""
@@ -65,3 +78,8 @@ class LayerViews:
 
     def _folder(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
+
+
+def _partitions(table: Table, folders: Folders) -> list[str]:
+    spec = "PARTITION (load_no = {}, date = {})" if table.by_day else "PARTITION (load_no = {})"
+    return [spec.format(load_no, literal(day)) for load_no, day in folders]
