@@ -6,7 +6,7 @@ busy a route is. Every mean is carried with its sum and count, so averages are n
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ class Summary:
     table: Table
     keys: tuple[str, ...]
 
+    @property
+    def partial_table(self) -> Table:
+        """The table for a store that is added to often: each load appends its own totals, and readers add them up."""
+        return replace(self.table, fold=self.combine)
+
     @property
     def unnamed_keys(self) -> list[str]:
         """What identifies a group before it meets the route list."""

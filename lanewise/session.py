@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_checkpoint_folder: ContextVar[str | None] = ContextVar("checkpoint_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -47,10 +50,24 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
+    if folder := _checkpoint_folder.get():
+        path = f"{folder}/{unique_name('rows')}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def checkpoints_in(folder: str) -> Iterator[None]:
+    """Keep a block's checkpoints as tables in ``folder``, to give them a lifetime other than the shared folder's."""
+    token = _checkpoint_folder.set(folder)
+    try:
+        yield
+    finally:
+        _checkpoint_folder.reset(token)
+
+
 def checkpoint_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
     """Checkpoint ``rows`` and evaluate some aggregates over them in the same pass."""
     observation = Observation()
@@ -79,16 +96,3 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the caller has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -13,9 +13,11 @@ def add_to_summary(load: Load, summary: Summary, additions: DataFrame) -> int:
     """Update the stored groups that ``additions`` touch and insert the others; return the rows written.
 
     ``additions`` is the same summary of the new readings alone. Of a summary kept by day, only the
-    touched days are read and rewritten.
+    touched days are read and rewritten. One that is stored as partial rows is merely appended to.
     """
     name = summary.table.name
+    if load.layer.tables[name].fold:
+        return load.append(name, additions)
     if not load.base.parts_of(name):
         return load.replace(name, additions)
     if not summary.table.by_day:

@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lanewise.folders import StagingFolder
 from lanewise.maintenance.compaction import compact
-from lanewise.session import default_settings
+from lanewise.session import checkpoints_in
 from lanewise.sinks.layer import Layer, Load
 
 # The keyword arguments of ``DataStreamWriter.trigger``.
@@ -22,47 +23,34 @@ _STREAM_MARK = "stream"
 # Every micro-batch that appends adds a folder to its days; beyond this many, they are merged into one.
 MAX_FOLDERS_PER_DAY = 100
 
-# State lives on disk instead of the heap, and a batch uploads only its changes to it.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
-
-def start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Start a stream, or resume it from its ``checkpoint`` folder."""
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def deliver(
-    stream: DataFrame,
-    target: Layer,
-    apply: Callable[[Load, DataFrame], object],
-    trigger: Trigger,
-    output_mode: str = "append",
+    stream: DataFrame, target: Layer, apply: Callable[[Load, DataFrame], object], trigger: Trigger
 ) -> StreamingQuery:
     """Turn each micro-batch into one load of ``target``, whose changes ``apply`` makes.
 
     The batch's number is committed with the load, so a batch that Spark replays after a stop is
     recognised and skipped. The checkpoint lives in the layer's folder, as neither is of use without
-    the other; a layer is therefore fed by one stream.
+    the other; a layer is therefore fed by one stream. What a batch checkpoints is removed with it.
 
     Spark does not see into ``apply``, so select the columns that it needs from the stream beforehand.
     """
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        with target.load() as load:
-            if number > load.marks.get(_STREAM_MARK, -1):
-                apply(load, batch)
-                load.marks[_STREAM_MARK] = number
-            else:
-                # Stateful operators save their state only if the batch is read to its end.
-                batch.write.format("noop").mode("overwrite").save()
+        work = StagingFolder(target.root / "_work")
+        try:
+            with target.load() as load, checkpoints_in(work.path):
+                if number > load.marks.get(_STREAM_MARK, -1):
+                    apply(load, batch)
+                    load.marks[_STREAM_MARK] = number
+        finally:
+            work.remove()
         for name in target.tables:
             compact(target, name, MAX_FOLDERS_PER_DAY)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch)
-    return start(stream, writer, (target.root / "_checkpoint").path, trigger)
+    return start(stream.writeStream.foreachBatch(load_batch), (target.root / "_checkpoint").path, trigger)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.functions.parsing import parse_date
+from lanewise.operators.lookup import SparseLookup
 from lanewise.operators.rows import apply_types, with_iso_dates
 from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS, LANDED_TRAFFIC, Table
-from lanewise.session import checkpoint
 from lanewise.sinks.files import CSV_WRITE_OPTIONS, gathered_by_day
 from lanewise.sinks.layer import Layer, Load, days_of
 from lanewise.sources.csv_files import stream_csv_text
@@ -20,7 +23,11 @@ STREAMED_LANDING = LANDED_TRAFFIC.with_columns(line_id="BIGINT")
 
 # Kept by the day that the date text names; readings whose date is unreadable share a folder.
 DISTINCT_FEED = Table(
-    "distinct_feed", dict.fromkeys(["date_text", *FEED_FIELDS[1:]], "STRING"), internal={"date": "DATE"}, by_day=True
+    "distinct_feed",
+    dict.fromkeys(["date_text", *FEED_FIELDS[1:]], "STRING"),
+    internal={"date": "DATE"},
+    by_day=True,
+    sorted_by="time",
 )
 
 
@@ -33,7 +40,7 @@ def land_feed(feed: DataFrame, folder: str, progress: str, trigger: Trigger = AV
     dated = gathered_by_day(with_iso_dates(feed.select(*STREAMED_LANDING.columns)))
     # Spark leaves the partition column out of the files, so they carry the date under a second name.
     writer = dated.select(F.col("date").alias("day"), "*").writeStream.format("csv").partitionBy("date")
-    return start(feed, writer.options(**CSV_WRITE_OPTIONS, path=folder), progress, trigger)
+    return start(writer.options(**CSV_WRITE_OPTIONS, path=folder), progress, trigger)
 
 
 def load_bronze(
@@ -49,15 +56,26 @@ def dedupe_feed(feed: DataFrame, store: Layer, trigger: Trigger = AVAILABLE_NOW)
 
     A reading is its ten fields as exact text. Spark's streaming ``dropDuplicates`` would hold every
     reading ever seen as state and send all copies of one to a single task. Here copies collapse before
-    the shuffle, and since they share their date, only the stored days that a batch touches are read.
+    the shuffle. Only the stored days and hours that a batch touches are read, and of those only the rows
+    whose hash is in the batch are shuffled to be compared with it.
     """
-    name = DISTINCT_FEED.name
+    name, digest = DISTINCT_FEED.name, F.xxhash64(*DISTINCT_FEED.columns).alias("digest")
 
     def pass_on(load: Load, batch: DataFrame) -> None:
         readings = batch.distinct().withColumn("date", parse_date("date_text"))
         if load.base.parts_of(name):
-            readings = checkpoint(readings)
-            readings = readings.subtract(load.base.read_stored(name, days_of(readings)))
+            offered = SparseLookup(readings.select(digest, "*"), ["digest"])
+            stored = load.base.read_stored(name, days_of(offered.table)).where(_within_times_of(offered.table))
+            readings = offered.table.subtract(offered.join(stored.select(digest, "*"), "left_semi"))
         load.append(name, readings)
 
     return deliver(feed.withColumnRenamed("date", "date_text").select(*DISTINCT_FEED.columns), store, pass_on, trigger)
+
+
+def _within_times_of(readings: DataFrame) -> Column:
+    """A filter that reaches the scan: ``time`` lies in the span of texts that ``readings`` have for some hour."""
+    time = F.col("time")
+    hours = readings.groupBy(F.regexp_extract(time, "^[0-9]{1,2}", 0))
+    spans = hours.agg(F.min(time).alias("first"), F.max(time).alias("last")).collect()
+    within = (time.isNull() if span.first is None else time.between(span.first, span.last) for span in spans)
+    return reduce(or_, within, F.lit(False))

@@ -47,9 +47,9 @@ def _slowdown_alerts(data: DataFolder, store: Layer, trigger: Trigger) -> Stream
     return monitoring.raise_slowdown_alerts(data.stream("traffic_feed"), data.traffic, store, trigger)
 
 
-DAILY_SUMMARY = StreamJob(DAILY.table, _daily_summary)
-HOURLY_SUMMARY = StreamJob(HOURLY.table, _hourly_summary)
-SLIDING_WINDOWS = StreamJob(SLIDING.table, _sliding_windows)
+DAILY_SUMMARY = StreamJob(DAILY.partial_table, _daily_summary)
+HOURLY_SUMMARY = StreamJob(HOURLY.partial_table, _hourly_summary)
+SLIDING_WINDOWS = StreamJob(SLIDING.partial_table, _sliding_windows)
 DISTINCT_FEED = StreamJob(ingest.DISTINCT_FEED, _distinct_feed)
 ROUTE_STATUS = StreamJob(monitoring.ROUTE_STATUS, _route_status)
 SLOWDOWN_ALERTS = StreamJob(monitoring.SLOWDOWN_ALERTS, _slowdown_alerts)

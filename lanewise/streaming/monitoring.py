@@ -8,13 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.analytics.disruptions import CONGESTION_FACTOR
 from lanewise.functions.clock import hour_of_day, moment, moment_to_timestamp
+from lanewise.functions.parsing import parse_as
 from lanewise.operators.lookup import Lookup
 from lanewise.operators.quantiles import exact_median
 from lanewise.operators.rows import apply_types, having, measured
 from lanewise.schemas import SILVER_TRAFFIC, Table
+from lanewise.session import checkpoints_in
 from lanewise.sinks.layer import Layer, Load
 from lanewise.streaming.delivery import AVAILABLE_NOW, Trigger, deliver
 
+
+def _newest_per_route(statuses: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("observed_at", "arrived_at", "line_id", "duration")).alias("newest")
+    routes = statuses.groupBy("route_code").agg(newest, F.sum("readings").alias("readings"))
+    return routes.select("route_code", "newest.*", "readings")
+
+
 ROUTE_STATUS = Table(
     "route_status",
     {
@@ -24,6 +33,8 @@ ROUTE_STATUS = Table(
         "line_id": "BIGINT",
         "readings": "BIGINT",
     },
+    internal={"arrived_at": "TIMESTAMP_NTZ"},
+    fold=_newest_per_route,
 )
 SLOWDOWN_ALERTS = Table(
     "slowdown_alerts",
@@ -42,22 +53,16 @@ SLOWDOWN_ALERTS = Table(
 def maintain_route_status(feed: DataFrame, board: Layer, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Keep each route's newest usable reading on a board. A late, older reading never replaces a newer one.
 
-    Of readings for one moment, the last to arrive is the correction and wins. The state is one row
-    per route.
+    Of readings for one moment, the last to arrive is the correction and wins. A micro-batch appends
+    one row per route that it holds, and readers take each route's newest.
     """
     usable = measured(apply_types(feed), "date", "time")
-    newest = F.max(F.struct(moment().alias("moment"), "arrived_at", "line_id", "duration"))
-    routes = usable.groupBy("route_code").agg(newest.alias("newest"), F.count("*").alias("readings"))
-    observed_at = moment_to_timestamp("newest.moment").alias("observed_at")
-    status = routes.select("route_code", observed_at, "newest.duration", "newest.line_id", "readings")
+    statuses = usable.withColumns({"observed_at": moment_to_timestamp(moment()), "readings": F.lit(1)})
 
-    def upsert(load: Load, changed: DataFrame) -> None:
-        # A route's count only grows, so of its stored and its changed row the fuller is the newer.
-        versions = load.base.read(ROUTE_STATUS.name).unionByName(changed)
-        latest = versions.groupBy("route_code").agg(F.max_by(F.struct(*ROUTE_STATUS.columns), "readings").alias("row"))
-        load.replace(ROUTE_STATUS.name, latest.select("row.*"))
+    def post(load: Load, batch: DataFrame) -> None:
+        load.append(ROUTE_STATUS.name, _newest_per_route(batch))
 
-    return deliver(status, board, upsert, trigger, output_mode="update")
+    return deliver(statuses.select(*ROUTE_STATUS.stored_types), board, post, trigger)
 
 
 def raise_slowdown_alerts(
@@ -67,14 +72,20 @@ def raise_slowdown_alerts(
     trigger: Trigger = AVAILABLE_NOW,
     factor: float = CONGESTION_FACTOR,
 ) -> StreamingQuery:
-    """Append an alert for each feed row that takes ``factor`` times the historical median of its route and hour."""
+    """Append an alert for each feed row that takes ``factor`` times the historical median of its route and hour.
+
+    Codes are compared as they come, empty ones too. The medians are worked out at every start, and are kept
+    in the alerts' own folder since the stream may outlive whatever is in the shared one.
+    """
     keys = ["route_code", "hour_of_day"]
     known = measured(history, "time").withColumn("hour_of_day", hour_of_day())
-    usual = Lookup(exact_median(known, keys, "duration", "usual_duration"), keys)
+    with checkpoints_in((alerts.root / "_usual_durations").path):
+        usual = Lookup(exact_median(known, keys, "duration", "usual_duration"), keys)
+    typed = {name: parse_as(name, SILVER_TRAFFIC.types[name]) for name in ("date", "time", "duration")}
 
     def alert(load: Load, batch: DataFrame) -> None:
-        compared = usual.join(apply_types(batch, SILVER_TRAFFIC).withColumn("hour_of_day", hour_of_day()))
+        compared = usual.join(batch.withColumns(typed).withColumn("hour_of_day", hour_of_day()))
         slow = having(compared, "date").where(F.col("duration") >= factor * F.col("usual_duration"))
         load.append(SLOWDOWN_ALERTS.name, slow.withColumn("observed_at", moment_to_timestamp(moment())))
 
-    return deliver(feed.select("line_id", *SILVER_TRAFFIC.columns), alerts, alert, trigger)
+    return deliver(feed.select("line_id", "route_code", *typed), alerts, alert, trigger)

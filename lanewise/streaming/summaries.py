@@ -1,8 +1,8 @@
 """Keeping stored summaries current.
 
 Without a watermark, a streaming aggregation would hold every group it ever saw in its state. Here
-the stored table is the only state: a micro-batch is summarised alone and added to the groups it
-touches, so old days cost nothing until a late row reaches them.
+the stored table is the only state: a micro-batch is summarised alone and its totals are appended, so
+it costs only what it holds. Readers add up a group's totals, and compaction folds them for good.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -13,12 +14,13 @@ import pytest
 from lanewise.data_folder import DataFolder
 from lanewise.definitions import sql_definition
 from lanewise.operators.rows import with_time_text
-from lanewise.schemas import BRONZE_TRAFFIC, FEED_FIELDS, FEED_HEADER
+from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_FIELDS, FEED_HEADER, TRAFFIC_FEED
+from lanewise.sinks import layer
 from lanewise.sinks.layer import Layer
 from lanewise.sources.csv_files import read_csv
 from lanewise.streaming import delivery, ingest, jobs, queries
 from lanewise.streaming.delivery import AVAILABLE_NOW
-from tests.support import assert_same, rows_of, run_sql
+from tests.support import arrow_table, assert_same, plan_of, rows_of, run_sql, write_tables
 
 # Per query: the table that is streamed, and the job that reads it.
 JOBS = {
@@ -75,6 +77,37 @@ def test_a_long_running_stream_merges_the_folders_that_its_batches_leave(spark,
     assert_same(result, run_sql(sql_definition(queries.stream_dedupe_feed), awkward_dir))
 
 
+@pytest.mark.parametrize("job", [jobs.HOURLY_SUMMARY, jobs.ROUTE_STATUS, jobs.DISTINCT_FEED], ids=lambda job: job.table.name)
+def test_a_batch_of_one_row_writes_one_row_and_shuffles_no_stored_table(spark, tmp_path, monkeypatch, job):
+    plans, write = [], layer.write_parquet
+
+    def note_and_write(rows, *arguments):
+        plans.append(plan_of(rows))
+        write(rows, *arguments)
+
+    monkeypatch.setattr(layer, "write_parquet", note_and_write)
+    rows = [(n, "2024-01-02 00:00:00", "2024-01-01", f"{n % 24:02d}:00:00", f"R{n % 50}", str(n + 1)) for n in range(2001)]
+    store, name = Layer.scratch(spark, job.table), job.table.name
+    pq.write_table(arrow_table(BRONZE_ROUTES, []), tmp_path / "routes.parquet")
+    (tmp_path / "traffic_feed.parquet").mkdir()
+    for batch in (rows[1:], rows[:1]):
+        pq.write_table(arrow_table(TRAFFIC_FEED, batch), tmp_path / "traffic_feed.parquet" / f"{len(batch)}.parquet")
+        job.start(DataFolder(spark, str(tmp_path)), store, AVAILABLE_NOW).awaitTermination()
+    assert store.read_parts(name, store.latest().appended_since(store.snapshot(1), name)).count() == 1
+    assert not (store.root / "_work").holds_data()
+    if job is jobs.DISTINCT_FEED:
+        assert re.search(r"BroadcastHashJoin.*LeftSemi(?s:(?!Exchange).)*GreaterThanOrEqual\(time,00:00:00", plans[-1])
+    else:
+        assert store.root.path not in plans[-1]
+
+
+def test_an_empty_code_is_a_code_like_any_other_to_the_alerts(spark, tmp_path):
+    history = [("2024-01-01", "08:00:00", code, 10) for code in ("", None, "A")]
+    feed = [(n, "2024-01-09 00:00:00", "2024-01-08", "08:30:00", *row) for n, row in enumerate([("", "15"), (None, "15")])]
+    alerts = queries.stream_slowdown_alerts(spark, write_tables(tmp_path, traffic=history, traffic_feed=feed))
+    assert rows_of(alerts) == [(0, "", "2024-01-08 08:30:00", 15, 10.0)]
+
+
 def test_each_row_lands_once_in_its_own_day_s_folder(spark, awkward_dir, tmp_path):
     folder, progress = str(tmp_path / "landing"), str(tmp_path / "progress")
     for piece in arrive_in_pieces(awkward_dir, "traffic_feed", tmp_path):
