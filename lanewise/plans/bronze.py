@@ -32,7 +32,7 @@ class CsvSource:
 
     def read(self, spark: SparkSession, entries: Iterable[str] | None = None, *, strict: bool = False) -> DataFrame:
         """The typed rows of the whole folder, or of some of its files and subfolders."""
-        paths = self.folder if entries is None else [f"{self.folder}/{entry}" for entry in sorted(entries)]
+        paths = [f"{self.folder}/{entry}" for entry in sorted(_entries(spark, self) if entries is None else entries)]
         return read_csv(spark, paths, self.table, strict=strict, multiline=self.multiline)
 
 
@@ -44,7 +44,7 @@ def route_list(folder: str) -> CsvSource:
 def csv_sources(zone: LandingZone, routes_folder: str | None) -> list[CsvSource]:
     """What bronze is loaded from: the route list, if a folder is given for it, and the landed days."""
     routes = [route_list(routes_folder)] if routes_folder else []
-    return [*routes, CsvSource(BRONZE_TRAFFIC, zone.root.path, zone.multiline)]
+    return [*routes, CsvSource(BRONZE_TRAFFIC, zone.root.path)]
 
 
 def ingest(spark: SparkSession, sources: Sequence[CsvSource], *, strict: bool = False) -> dict[str, DataFrame]:

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.folders import Folder, StagingFolder
-from lanewise.functions.text import matches
 from lanewise.operators.lookup import Lookup
 from lanewise.operators.rows import with_iso_dates
 from lanewise.schemas import FEED_FIELDS, FEED_HEADER, LANDED_TRAFFIC
 from lanewise.session import checkpoint, scratch_dir
 from lanewise.sinks.files import gathered_by_day, write_csv
-from lanewise.sources.csv_files import read_csv_text
+from lanewise.sources.csv_files import WELL_FORMED, read_csv_text
 
 # Marks a staging folder as completely written. Spark's own _SUCCESS file can be turned off.
 _COMPLETE = "_COMPLETE"
@@ -26,14 +25,13 @@ class LandingZone:
     New days are written to a hidden folder and renamed into place when complete, so a half-written
     day is never seen. A zone must have one writer at a time.
 
-    The files written here may hold quoted line breaks. For a zone filled by other tools, whose
-    quoting cannot be trusted, pass ``multiline=False`` to take every line as one record.
+    The days written here may hold quoted line breaks, and are marked as well formed. In days that
+    other tools have landed, whose quoting cannot be trusted, every line is one record.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, multiline: bool = True):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Folder(spark, path)
-        self.multiline = multiline
         self._staging = self.root / "_staging"
 
     @classmethod
@@ -42,11 +40,9 @@ class LandingZone:
 
         Lines keep their text but not their files: what one input task holds of a day becomes one file.
         """
-        zone = cls(lines.sparkSession, path or scratch_dir(lines.sparkSession, "landing"), multiline=False)
+        zone = cls(lines.sparkSession, path or scratch_dir(lines.sparkSession, "landing"))
         # The old headers become blank lines, so that a day with nothing else still gets its folder.
         line = F.when(F.col("line_no") == 1, "")
-        # Spark would skip a line of only control characters as blank; one more empty field keeps it.
-        line = line.when(matches(F.trim("line"), r"[\x00-\x20]+"), F.concat("line", F.lit(",")))
         pieces = lines.withColumns(
             {"date": F.col("folder_date"), "piece": F.spark_partition_id(), "line": line.otherwise(F.col("line"))}
         )
@@ -85,7 +81,7 @@ class LandingZone:
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The text rows of some landed days, or of all."""
         folders = [self.folder(day).path for day in (self.days() if days is None else days)]
-        return read_csv_text(self.spark, folders, LANDED_TRAFFIC, multiline=self.multiline)
+        return read_csv_text(self.spark, folders, LANDED_TRAFFIC)
 
     def count_rows(self, days: Iterable[str]) -> DataFrame:
         """(date, count) for those of the landed ``days`` that hold records, by folder and not by content."""
@@ -119,9 +115,11 @@ class LandingZone:
         for day in days:
             staged, target = staging / f"day={day}", self.folder(day)
             if not target.exists():
+                (staged / WELL_FORMED).create()
                 staged.move_to(target)
                 continue
             # An object store renames file by file, so a stop can leave a day partly moved.
+            (target / WELL_FORMED).create()
             for name in staged.entries().keys() - target.entries().keys():
                 (staged / name).move_to(target / name)
         return days

@@ -1,18 +1,25 @@
 """Folders of headed CSV files."""
 
-from __future__ import annotations
+from collections.abc import Iterator, Sequence
 
-from collections.abc import Sequence
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from lanewise.operators.rows import apply_types, no_rows
+from lanewise.folders import Folder
+from lanewise.operators.rows import apply_types, no_rows, union_all
 from lanewise.schemas import Table
 from lanewise.sources.file_streams import file_stream
 
 # RFC 4180 with every space kept. Spark's own defaults escape with a backslash and trim on writing.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# An entry of this name vouches for the quoting of a folder's files.
+WELL_FORMED = "_WELL_FORMED"
+
+_TEXT_LINES = Table("lines", {"value": "STRING"})
+
 
 def read_csv_text(
     spark: SparkSession, paths: str | Sequence[str], table: Table, *, multiline: bool = False
@@ -22,13 +29,19 @@ def read_csv_text(
     Folder names are ignored. Were Spark to take ``date=...`` for a partition, it would expect no
     date in the files and shift every field by one.
 
-    By default a line is a record, so large files are split between tasks and a stray quote harms one
-    line only. ``multiline`` lets quoted values hold line breaks, for files that are known to be well formed.
+    By default every line is a record, except a file's first and those with nothing but spaces. So large
+    files are split between tasks and a stray quote harms one line only. ``multiline`` lets quoted values
+    hold line breaks, for files that are known to be well formed; it is implied for a path marked WELL_FORMED.
     """
-    if not paths:
-        return no_rows(spark, table.as_text())
-    reader = spark.read.schema(table.as_text().schema).options(**CSV_DIALECT, multiLine=multiline)
-    return reader.csv(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    trusted = [path for path in paths if multiline or (Folder(spark, path) / WELL_FORMED).exists()]
+    found = []
+    if trusted:
+        reader = spark.read.schema(table.as_text().schema).options(**CSV_DIALECT, multiLine=True)
+        found.append(reader.csv(trusted, recursiveFileLookup=True))
+    if others := sorted(set(paths) - set(trusted)):
+        found.append(_records_by_line(spark.read.text(others, recursiveFileLookup=True), table))
+    return union_all(found) if found else no_rows(spark, table.as_text())
 
 
 def read_csv(
@@ -51,5 +64,33 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_csv_text(spark: SparkSession, root: str, table: Table, *, multiline: bool = False) -> DataFrame:
     """As :func:`read_csv_text`, taking each file once as it appears."""
-    reader = file_stream(spark, table.as_text()).options(**CSV_DIALECT, multiLine=multiline)
+    if not multiline:
+        return _records_by_line(file_stream(spark, _TEXT_LINES).text(root, recursiveFileLookup=True), table)
+    reader = file_stream(spark, table.as_text()).options(**CSV_DIALECT, multiLine=True)
     return reader.csv(root, recursiveFileLookup=True)
+
+
+def _records_by_line(lines: DataFrame, table: Table) -> DataFrame:
+    """Parse a scan of text files. Spark's CSV reader would take a record for the header if line 1 is blank."""
+    marked = lines.select("value", _is_first_line().alias("is_header"))
+    records = marked.where(~F.col("is_header") & (F.trim("value") != ""))
+    dialect = {name: str(value).lower() for name, value in CSV_DIALECT.items() if name != "header"}
+    return records.select(F.from_csv("value", table.as_text().schema, dialect).alias("record")).select("record.*")
+
+
+def _is_first_line() -> Column:
+    """Whether a scanned line opens its file. It must be computed directly on the scan.
+
+    No built-in function can look at the row before without a shuffle. So one number per line, though not
+    its text, passes through Arrow: the file's hash within its first block, and 0 in the others.
+    """
+
+    @F.arrow_udf("boolean")
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files = np.zeros(1, np.int64)
+        for batch in batches:
+            files = np.concatenate((files[-1:], batch.to_numpy()))
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+
+    file = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path").bitwiseOR(1))
+    return opens_file.asNondeterministic()(file.otherwise(0))
