@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import moment, moment_to_timestamp, previous_day, timestamp_to_date
 from lanewise.operators.quantiles import exact_quantiles
 from lanewise.operators.rows import apply_types, having
-from lanewise.sources.feeds import scan_downloads
+from lanewise.sources.feeds import judged_records
 
 
 def collector_health(downloads: DataFrame) -> DataFrame:
     """One row per feed and run date, with what that morning's attempts mean for the landed day.
 
-    ``status`` is the first that applies: 'failed' (no usable answer), 'stale' (no answer reaches the
-    batch day), 'doubled' (several do, so their rows land more than once) or 'ok'.
+    ``status`` is the first that applies: 'failed' (no usable answer), 'stale' (no answer has a row of
+    the batch day), 'doubled' (several have, so their rows land more than once) or 'ok'.
     """
-    scanned = scan_downloads(downloads).join(downloads.select("download_id", "fetched_at"), "download_id")
-    attempts = scanned.withColumn("run_date", timestamp_to_date("fetched_at"))
+    rows = judged_records(downloads, "fetched_at").withColumn("run_date", timestamp_to_date("fetched_at"))
+    attempts = rows.groupBy("download_id", "url", "fetched_at", "run_date", "verdict").agg(
+        F.count_if(F.col("day") == previous_day("run_date")).alias("batch_rows"), F.max("day").alias("last_day")
+    )
     usable = F.count_if(F.col("verdict") == "ok")
-    current = F.count_if(F.col("last_day") >= previous_day("run_date"))
+    current = F.count_if(F.col("batch_rows") > 0)
     status = F.when(usable == 0, "failed").when(current == 0, "stale").when(current > 1, "doubled").otherwise("ok")
     return attempts.groupBy("url", "run_date").agg(
         F.count("*").alias("attempts"),

@@ -1,11 +1,14 @@
 """The collectors' CSV feeds: fetching them, refusing bad answers and reading the rest.
 
-A *download* is one HTTP answer, with the columns of ``schemas.FEED_DOWNLOADS``.
+A *download* is one HTTP answer, with the columns of ``schemas.FEED_DOWNLOADS``. A long one may take
+several rows, each with the header and some of the lines as its body.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import http.client
+import io
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,6 +26,7 @@ from lanewise.schemas import FEED_DOWNLOADS, FEED_FIELDS
 from lanewise.session import checkpoint
 
 TIMEOUT_SECONDS = 60
+CHARS_PER_ROW = 4 * 1024**2
 _LINES_PER_BLOCK = 2000
 
 
@@ -30,15 +34,26 @@ def fetch_feeds(spark: SparkSession, urls: Sequence[str], timeout: float = TIMEO
     """Download each URL in a task of its own; one download per URL, numbered from 1.
 
     An error status is an answer like any other, to be refused later; an unreachable host fails the
-    job. The answers are checkpointed, so that every later step sees the same ones.
+    job, and so does an answer that breaks off. A body is passed on in rows of about CHARS_PER_ROW while it
+    is read, so it need not fit in memory. The answers are checkpointed, so that every later step sees the same.
     """
     numbers = spark.range(1, len(urls) + 1, numPartitions=max(len(urls), 1))
-    return checkpoint(numbers.mapInPandas(_downloader(list(urls), timeout), FEED_DOWNLOADS.schema))
+    return checkpoint(numbers.mapInPandas(_downloader(list(urls), timeout, CHARS_PER_ROW), FEED_DOWNLOADS.schema))
 
 
-def _downloader(urls: list[str], timeout: float) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _downloader(
+    urls: list[str], timeout: float, chars_per_row: int
+) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The task that turns download numbers into downloads. As a closure, it needs no package on the executors."""
 
+    def headed_bodies(text: io.TextIOBase) -> Iterator[str]:
+        header = text.readline().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+        while header in ("\n", "\r\n"):
+            header = text.readline()
+        yield header + "".join(text.readlines(chars_per_row))
+        while lines := text.readlines(chars_per_row):
+            yield header + "".join(lines)
+
     def fetch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number in (number for batch in batches for number in batch["id"]):
             url = urls[number - 1]
@@ -46,10 +61,13 @@ def _downloader(urls: list[str], timeout: float) -> Callable[[Iterable[pd.DataFr
                 answer = urllib.request.urlopen(url, timeout=timeout)
             except urllib.error.HTTPError as error_answer:
                 answer = error_answer
-            with answer:
-                body = answer.read().decode(answer.headers.get_content_charset("utf-8"), errors="replace")
-                content_type = answer.headers.get("Content-Type")
-                yield pd.DataFrame([(number, url, pd.Timestamp.now(), answer.status or 200, content_type, body)])
+            about = (number, url, pd.Timestamp.now(), answer.status or 200, answer.headers.get("Content-Type"))
+            with io.TextIOWrapper(answer, answer.headers.get_content_charset("utf-8"), "replace", "\n") as text:
+                for body in headed_bodies(text):
+                    yield pd.DataFrame([(*about, body)])
+                # Unlike reading all at once, reading in parts does not notice that promised bytes are missing.
+                if missing := getattr(answer, "length", None):
+                    raise http.client.IncompleteRead(b"", missing)
 
     return fetch
 
@@ -67,7 +85,8 @@ def accepted(downloads: DataFrame) -> DataFrame:
 def require_accepted(downloads: DataFrame) -> None:
     """Raise :class:`FeedRefusedError` if any answer is refused."""
     refused = downloads.where(refusal().isNotNull())
-    number, first = refused.agg(F.count("*"), F.min(F.struct("url", "status", refusal().alias("reason")))).first()
+    described = F.struct("url", "status", refusal().alias("reason"))
+    number, first = refused.agg(F.count_distinct("download_id"), F.min(described)).first()
     if number:
         others = f", and so were {number - 1} more" if number > 1 else ""
         raise FeedRefusedError(f"{first.url} was refused ({first.reason}, status {first.status}){others}")
@@ -85,7 +104,7 @@ def records(downloads: DataFrame, *keep: str, containing: str = "") -> DataFrame
     blocks = downloads.withColumn("header", header_of("body")).select(*carried, numbered_blocks)
     if containing:
         blocks = blocks.where(F.col("block").contains(containing))
-    dealt = blocks.repartition("download_id", "block_no")
+    dealt = blocks.repartition("download_id", "block_no", "block")
     return dealt.select(*carried, F.explode_outer(split_records("block", containing)).alias("fields"))
 
 
@@ -106,18 +125,23 @@ def scan_downloads(downloads: DataFrame, *, strict: bool = False) -> DataFrame:
     """
     if strict:
         require_accepted(downloads)
+    return judged_records(downloads).groupBy("download_id", "url", "verdict").agg(
+        F.when(F.col("verdict") == "ok", F.count("fields")).alias("records"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+
+
+def judged_records(downloads: DataFrame, *keep: str) -> DataFrame:
+    """As :func:`records`, with the download's ``url`` and ``verdict`` and the record's ``day``."""
     screened = downloads.withColumns({"refusal": refusal(), "body": F.when(refusal().isNull(), F.col("body"))})
     verdict = F.coalesce(
         "refusal",
         F.when(F.col("header").isNull(), "empty").when(position_of("header", "date") == 0, "no_date_column"),
         F.lit("ok"),
     )
-    dated = records(screened, "url", "refusal").withColumns({"verdict": verdict, "date": _named_field("date")})
-    return dated.groupBy("download_id", "url", "verdict").agg(
-        F.when(F.col("verdict") == "ok", F.count("fields")).alias("records"),
-        F.min(parse_date()).alias("first_day"),
-        F.max(parse_date()).alias("last_day"),
-    )
+    dated = records(screened, "url", "refusal", *keep).withColumns({"verdict": verdict, "date": _named_field("date")})
+    return dated.withColumn("day", parse_date())
 
 
 def infer_column_types(downloads: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ WITH dates AS (
            CASE WHEN text NOT LIKE '0000%' THEN TRY_CAST(text AS DATE) END AS day
     FROM download_records
 ), contents AS (
-    SELECT download_id, has_date, count(*) - 1 AS records, min(day) AS first_day, max(day) AS last_day
+    SELECT download_id, has_date, count(*) - 1 AS records, min(day) AS first_day, max(day) AS last_day,
+           list(DISTINCT day) AS days
     FROM dates
     GROUP BY ALL
 )
@@ -15,5 +16,5 @@ SELECT download_id, url,
             WHEN has_date IS NULL THEN 'empty'
             WHEN NOT has_date THEN 'no_date_column'
             ELSE 'ok' END AS verdict,
-       CASE WHEN has_date THEN records END AS records, first_day, last_day
+       CASE WHEN has_date THEN records END AS records, first_day, last_day, days
 FROM feed_downloads LEFT JOIN contents USING (download_id)

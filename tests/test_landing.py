@@ -6,6 +6,8 @@ import datetime as dt
 import email
 import io
 import shutil
+from http.client import HTTPResponse, IncompleteRead
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pandas as pd
@@ -60,7 +62,7 @@ def test_an_error_status_is_kept_as_an_answer(monkeypatch):
         raise HTTPError(url, 503, "Service Unavailable", headers, io.BytesIO(b"occup\xe9"))
 
     monkeypatch.setattr("urllib.request.urlopen", answer_busy)
-    fetch = feeds._downloader(["https://feeds.example.invalid/1"], feeds.TIMEOUT_SECONDS)
+    fetch = feeds._downloader(["https://feeds.example.invalid/1"], feeds.TIMEOUT_SECONDS, feeds.CHARS_PER_ROW)
     (download,) = fetch([pd.DataFrame({"id": [1]})])
     assert list(download.iloc[0, 3:]) == [503, "text/plain; charset=latin-1", "occup\xe9"]
 
@@ -76,6 +78,30 @@ def test_a_long_feed_is_read_whole_across_its_blocks(spark):
     assert sorted(int(duration) for (duration,) in rows_of(rows, "duration")) == list(range(7000))
 
 
+def test_a_large_feed_is_fetched_in_rows_of_bounded_size_and_lands_whole(spark, zone, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "CHARS_PER_ROW", 10_000)
+    body = "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\nduration,date\r\n" + "\r\n".join(f"{n},2024-01-01" for n in range(20_000))
+    downloads = feeds.fetch_feeds(spark, [example.feed_url(tmp_path, body)])
+    assert max(len(text) for (text,) in rows_of(downloads, "body")) < 10_100
+    assert rows_of(feeds.scan_downloads(downloads), "verdict", "records") == [("ok", 20_000)]
+    landing.land_daily_batch(downloads, zone, SECOND)
+    assert sorted(int(duration) for (duration,) in rows_of(zone.read(), "duration")) == list(range(20_000))
+
+
+def test_an_answer_that_breaks_off_fails_the_fetch(monkeypatch):
+    def answer_in_part(url, timeout):
+        """A made-up answer that is shorter than it claims to be."""
+        sent = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\ndate\n2024-01-01\n")
+        answer = HTTPResponse(SimpleNamespace(makefile=lambda mode: sent))
+        answer.begin()
+        return answer
+
+    monkeypatch.setattr("urllib.request.urlopen", answer_in_part)
+    fetch = feeds._downloader(["https://feeds.example.invalid/1"], feeds.TIMEOUT_SECONDS, feeds.CHARS_PER_ROW)
+    with pytest.raises(IncompleteRead):
+        list(fetch([pd.DataFrame({"id": [1]})]))
+
+
 def test_one_day_is_cut_by_its_date_field_and_not_by_text_elsewhere(spark):
     lines = ["date,route_code", *["2023-12-31,old"] * 5000, "2024-01-02,2024-01-01", '" 2024-01-01 08:00",kept']
     rows = feeds.feed_rows(downloads_of(spark, (200, None, "\n".join(lines))), FIRST)
