@@ -5,24 +5,28 @@ A *slot* is an hour of a working day (0-23) or of a weekend day (24-47).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.analytics.trends import daily_medians
 from lanewise.functions.clock import is_weekend, time_text
 from lanewise.functions.numbers import clamp
+from lanewise.maintenance.repairs import PLACEHOLDER_DURATION
 from lanewise.operators.lookup import Lookup
-from lanewise.operators.quantiles import exact_median, exact_quantiles, medians_by_part
+from lanewise.operators.quantiles import exact_median, medians_by_part
 from lanewise.operators.rows import having, measured
 from lanewise.session import checkpoint
 
 SLOTS = 48
-RECENT_DAYS = 7
 
 # The network's pattern weighs as much as this many readings of a route's own slot, ...
 _PRIOR_READINGS = 1.0
 # ... and no route contributes more than this many readings to that pattern.
 _MAX_VOTES = 10
 _DRIFT_NOISE = 0.08
+# A change of level needs this many measured days on either side, and must be this many standard errors.
+_MIN_LEVEL_DAYS = 4
+_MIN_STANDARD_ERRORS = 3.5
 
 
 def slot() -> Column:
@@ -39,59 +43,91 @@ def learn_baselines(traffic: DataFrame) -> DataFrame:
 
     ``median_duration``, ``least_duration``, ``greatest_duration`` and ``usual_distance`` describe the
     route as a whole. ``pace`` has, for each slot, the logarithm of its usual duration over the median;
-    where the route was seldom or never measured it leans on the pattern of the network. ``drift`` is
-    the logarithm of a lasting change seen in the days from ``recent_from`` on, as after road works.
+    where the route was seldom or never measured it leans on the pattern of the network. If the route's
+    level has changed for good, as after road works, ``changed_on`` is the first day of the new level, and
+    ``drift_before`` and ``drift_after`` are the logarithms of the two levels over the median.
     """
     known = measured(traffic, "date", "time")
-    medians = _slot_medians(known)
-    last_day = known.agg(F.max(F.unix_date("date"))).first()[0] or 0
-    recent_from = F.date_from_unix_date(F.lit(last_day - RECENT_DAYS + 1))
-    drifts = _drifts(known.where(F.col("date") >= recent_from), medians).withColumn("recent_from", recent_from)
+    changes = Lookup(level_changes(known), ["route_code"])
+    dated = changes.join(known.select("route_code", "date", "time", "duration"), "left")
+    medians = _slot_medians(dated, slot() + F.when(F.col("date") >= F.col("changed_on"), SLOTS).otherwise(0))
+    levelled = medians.join(changes.table, "route_code", "left").fillna(0.0, ["drift_before", "drift_after"])
     distances = exact_median(known.where(F.col("distance") > 0), ["route_code"], "distance", "usual_distance")
-    return _with_pace(medians).join(drifts, "route_code", "left").join(distances, "route_code", "left")
+    return _with_pace(levelled, F.col("drift_before"), F.col("drift_after")).join(distances, "route_code", "left")
+
+
+def level_changes(known: DataFrame) -> DataFrame:
+    """(route_code, changed_on, drift_before, drift_after) for the routes whose daily medians form two levels.
+
+    Each route is judged by its own days alone. The best split is found by least squares on logarithms,
+    and the levels are the medians of its two sides, so that a few bad days make no change.
+    """
+    by_date = Window.partitionBy("route_code").orderBy("date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = daily_medians(known.where(F.col("duration") != PLACEHOLDER_DURATION))
+    days = days.withColumn("level", F.log(F.col("median") / F.median("median").over(Window.partitionBy("route_code"))))
+    n_before, n_all = F.count("*").over(earlier), F.count("*").over(whole)
+    contrast = F.sum("level").over(earlier) - n_before * F.avg("level").over(whole)
+    merit = F.when(F.least(n_before, n_all - n_before) >= _MIN_LEVEL_DAYS, contrast**2 / (n_before * (n_all - n_before)))
+    split = days.withColumn("merit", merit).withColumn("changed_on", F.max_by("date", "merit").over(whole))
+
+    is_after = F.col("date") >= F.col("changed_on")
+    before, after = F.when(~is_after, F.col("level")), F.when(is_after, F.col("level"))
+    variance = (F.var_pop(before) * F.count(before) + F.var_pop(after) * F.count(after)) / (F.count("*") - 2)
+    levels = having(split, "changed_on").groupBy("route_code", "changed_on").agg(
+        F.median(before).alias("drift_before"),
+        F.median(after).alias("drift_after"),
+        F.sqrt(variance / F.count(before) + variance / F.count(after)).alias("error"),
+    )
+    change = lasting(F.col("drift_after") - F.col("drift_before"))
+    return levels.where(F.abs(change) > _MIN_STANDARD_ERRORS * F.col("error")).drop("error")
 
 
 def impute_missing_durations(traffic: DataFrame) -> DataFrame:
     """For each timed reading without a duration, its route's usual one at that hour and kind of day."""
-    baselines = Lookup(_with_pace(_slot_medians(measured(traffic, "date", "time"))), ["route_code"])
-    blank = having(traffic, "date", "time").where(F.col("duration").isNull())
+    medians = _slot_medians(measured(traffic, "date", "time"), slot())
+    baselines = Lookup(_with_pace(medians, F.lit(0.0)), ["route_code"])
+    blank = having(traffic, "date", "time").where(F.col("duration").isNull()).select("route_code", "date", "time")
     usual = F.col("median_duration") * F.exp(F.get("pace", slot()))
     estimate = F.greatest("least_duration", F.least(usual, "greatest_duration")).alias("estimated_duration")
     return baselines.join(blank).select("date", time_text(), "route_code", estimate)
 
 
-def _slot_medians(known: DataFrame) -> DataFrame:
+def _slot_medians(known: DataFrame, slots: Column) -> DataFrame:
     """Per route: its overall figures, and ``slots``, a map to each measured slot's (readings, median)."""
     names = {name: f"{name}_duration" for name in ("least", "median", "greatest")}
-    medians = medians_by_part(known, "route_code", slot(), "duration")
+    medians = medians_by_part(known, "route_code", slots, "duration")
     return checkpoint(medians.withColumnsRenamed({**names, "parts": "slots"}))
 
 
-def _with_pace(medians: DataFrame) -> DataFrame:
-    """Turn each route's ``slots`` into ``pace``: its own pattern blended with that of the network."""
-    slots = medians.select("median_duration", F.explode("slots").alias("slot", "own"))
-    votes = F.least("own.readings", F.lit(_MAX_VOTES))
-    own_pace = _log_ratio(F.col("own.median"), F.col("median_duration"))
-    pattern = slots.groupBy("slot").agg((F.sum(votes * own_pace) / F.sum(votes)).alias("pace"))
+def _with_pace(medians: DataFrame, *drifts: Column) -> DataFrame:
+    """Turn each route's ``slots`` into ``pace``: its own pattern blended with that of the network.
+
+    There is one run of SLOTS slots for each of the route's levels, whose ``drifts`` are taken out.
+    """
+
+    def own_pace(median: Column, drift: Column) -> Column:
+        return _log_ratio(median, F.col("median_duration") * F.exp(drift))
+
+    slots = medians.select("*", F.explode("slots").alias("slot", "own"))
+    votes, drift = F.least("own.readings", F.lit(_MAX_VOTES)), F.array(*drifts)[F.floor(F.col("slot") / SLOTS)]
+    voted = F.sum(votes * own_pace(F.col("own.median"), drift)) / F.sum(votes)
+    pattern = slots.groupBy((F.col("slot") % SLOTS).alias("slot")).agg(voted.alias("pace"))
     network = pattern.agg(F.map_from_entries(F.collect_list(F.struct("slot", "pace")))).scalar()
 
     def pace_in(index: Column) -> Column:
-        own, prior = F.col("slots")[index], F.zeroifnull(F.col("network")[index])
-        trust = own["readings"] / (own["readings"] + _PRIOR_READINGS)
-        return prior + F.zeroifnull(trust * (_log_ratio(own["median"], F.col("median_duration")) - prior))
+        total, readings = _PRIOR_READINGS * F.zeroifnull(F.col("network")[index]), F.lit(_PRIOR_READINGS)
+        for level, drift in enumerate(drifts):
+            own = F.col("slots")[index + level * SLOTS]
+            total += F.zeroifnull(own["readings"] * own_pace(own["median"], drift))
+            readings += F.zeroifnull(own["readings"])
+        return total / readings
 
     pace = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), pace_in).cast("array<float>")
     return medians.withColumn("network", network).withColumn("pace", pace).drop("slots", "network")
 
 
-def _drifts(recent: DataFrame, medians: DataFrame) -> DataFrame:
-    """(route_code, drift): how far the ``recent`` readings lie from the medians of their own slots."""
-    slots = exact_quantiles(recent.withColumn("slot", slot()), ["route_code", "slot"], "duration", {"median": 0.5})
-    change = _log_ratio(F.col("median"), F.col("slots")[F.col("slot")]["median"])
-    mean_change = F.sum(F.col("readings") * change) / (F.sum("readings") + _PRIOR_READINGS)
-    return slots.join(medians, "route_code").groupBy("route_code").agg(lasting(mean_change).alias("drift"))
-
-
 def _log_ratio(value: Column, base: Column) -> Column:
     """The logarithm of a ratio, held within -1 to 1: the median of a single faulty reading is that fault."""
     return clamp(F.log(value / base), 1.0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.analytics.disruptions import CONGESTION_FACTOR
 from lanewise.functions.clock import hour_number, moment, moment_to_timestamp
+from lanewise.maintenance.repairs import PLACEHOLDER_DURATION
 from lanewise.models.predictors import WEATHER_FEATURES, DurationModel
 from lanewise.operators.lookup import Lookup
 from lanewise.operators.routes import route_names, route_stations
@@ -16,8 +17,10 @@ from lanewise.operators.rows import having
 from lanewise.operators.timeline import number_runs
 from lanewise.session import checkpoint
 
-# No jam makes a trip take this many times its expected time; a collector's placeholder value does.
-FAULT_FACTOR = 4
+# A reading of this many times its expected time is a spike. It is believed unless the readings around
+# it are normal: apart from itself, at most the given share of them is slow.
+SPIKE_FACTOR = 4
+_STRAY_SHARE = 0.02
 _MIN_NEIGHBOURS = 3
 _MAX_PAUSE_HOURS = 2
 _EXPLANATIONS = ("rush_hour", "weather", "detour", "lasting_change")
@@ -29,45 +32,58 @@ def detect_incidents(traffic: DataFrame, routes: DataFrame, factor: float = CONG
     Each reading is set against what a :class:`DurationModel` expects for its route, hour, kind of
     day, weather and distance. The cause is the first of these that applies:
 
-    - 'collector_fault': the duration is not positive, or absurdly long;
+    - 'collector_fault': a placeholder duration, or a spike that the readings around it contradict;
     - 'area_wide': ``factor`` times the expected time, like most other routes of its weather station;
     - 'incident': ``factor`` times the expected time, on this route alone;
-    - 'rush_hour', 'weather', 'detour' or 'lasting_change': ``factor`` times the route's median, but
-      much as expected; the cause is whichever explains most.
+    - 'rush_hour', 'weather', 'detour' or 'lasting_change': ``factor`` times the route's median (from
+      before any change of level), but much as expected; the cause is whichever explains most.
     """
-    judged = _with_causes(checkpoint(_route_hours(traffic, routes)), math.log(factor))
+    judged = _with_causes(checkpoint(_route_hours(traffic, routes, factor)), math.log(factor))
     episodes = _episodes(judged)
     named = episodes.join(route_names(routes), "route_code", "left")
     return named.select("route_code", "route_name", *episodes.drop("route_code").columns)
 
 
-def _route_hours(traffic: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each route's sound and faulty readings per hour, with their slowness and its parts in logarithms."""
+def _route_hours(traffic: DataFrame, routes: DataFrame, factor: float) -> DataFrame:
+    """Each route's readings per hour, placeholders and spikes apart, with their slowness and its parts as logarithms."""
     model = DurationModel.fit(traffic)
     scored = model.score(having(traffic, "date", "time", "duration"))
     duration, expected = F.col("duration"), F.col("predicted_duration")
-    faulty = (duration <= 0) | (duration >= FAULT_FACTOR * expected)
-    hours = scored.groupBy("route_code", hour_number().alias("hour"), faulty.alias("faulty")).agg(
+    placeholder = (duration <= 0) | (duration == PLACEHOLDER_DURATION)
+    kinds = placeholder.alias("placeholder"), (duration >= SPIKE_FACTOR * expected).alias("spike")
+    hours = scored.groupBy("route_code", hour_number().alias("hour"), *kinds).agg(
         F.min(moment()).alias("first"),
         F.max(moment()).alias("last"),
         F.count("*").alias("readings"),
+        F.count_if(~placeholder).alias("real_readings"),
+        F.count_if(~placeholder & (duration >= factor * expected)).alias("slow_readings"),
         F.max(duration).alias("peak_duration"),
         F.avg(expected).alias("expected_duration"),
-        F.avg(F.when(~faulty, F.log(duration / expected))).alias("excess"),
-        F.avg(F.log(duration / F.col("median_duration"))).alias("slowness"),
+        F.avg(F.log(duration / expected)).alias("excess"),
+        F.avg(F.log(duration / F.col("median_duration")) - F.col("drift_before")).alias("slowness"),
         F.avg(F.col("pace") + model.effect_of("pace")).alias("rush_hour"),
         F.avg(model.effect_of(*WEATHER_FEATURES)).alias("weather"),
         F.avg(model.effect_of("detour")).alias("detour"),
-        F.avg(model.effect_of("drift")).alias("lasting_change"),
+        F.avg(F.col("drift") - F.col("drift_before")).alias("lasting_change"),
     )
-    return hours.join(route_stations(routes), "route_code", "left")
+    return _with_faults(hours).join(route_stations(routes), "route_code", "left")
+
+
+def _with_faults(hours: DataFrame) -> DataFrame:
+    """Mark placeholders and isolated spikes as ``faulty``; they are no evidence of any ``excess``."""
+    nearby = Window.partitionBy("route_code").orderBy("hour").rangeBetween(-_MAX_PAUSE_HOURS, _MAX_PAUSE_HOURS)
+    others, slow_others = (F.sum(name).over(nearby) - 1 for name in ("real_readings", "slow_readings"))
+    isolated = (others > 0) & (slow_others <= _STRAY_SHARE * others)
+    judged = hours.withColumn("faulty", F.col("placeholder") | (F.col("spike") & isolated))
+    return judged.withColumn("excess", F.when(~F.col("faulty"), F.col("excess")))
 
 
 def _with_causes(hours: DataFrame, threshold: float) -> DataFrame:
     """The route hours that are faulty, or slow by ``threshold`` in logarithms, each with its ``cause``."""
     unexplained = F.col("excess") >= threshold
     areas = having(hours, "station", "excess").groupBy("station", "hour")
-    counts = areas.agg(F.count("*").alias("routes"), F.count_if(unexplained).alias("slow_routes"))
+    slow_routes = F.count_distinct(F.when(unexplained, F.col("route_code")))
+    counts = areas.agg(F.count_distinct("route_code").alias("routes"), slow_routes.alias("slow_routes"))
     slow_areas = counts.where((F.col("slow_routes") > _MIN_NEIGHBOURS) & (2 * F.col("slow_routes") > F.col("routes")))
 
     explanations = (F.struct(F.col(name).alias("size"), F.lit(name).alias("cause")) for name in _EXPLANATIONS)
@@ -84,8 +100,9 @@ def _with_causes(hours: DataFrame, threshold: float) -> DataFrame:
 def _episodes(judged: DataFrame) -> DataFrame:
     """Merge a route's hours that have the same cause and follow closely on each other."""
     keys = ["route_code", "cause"]
-    pause = F.col("hour") - F.lag("hour").over(Window.partitionBy(*keys).orderBy("hour"))
-    runs = number_runs(judged, keys, "hour", pause <= _MAX_PAUSE_HOURS).groupBy(*keys, "run")
+    pause = F.col("hour") - F.lag("hour").over(Window.partitionBy(*keys).orderBy("order"))
+    ordered = judged.withColumn("order", F.struct("hour", "placeholder", "spike"))
+    runs = number_runs(ordered, keys, "order", pause <= _MAX_PAUSE_HOURS).groupBy(*keys, "run")
     return runs.agg(
         moment_to_timestamp(F.min("first")).alias("started_at"),
         moment_to_timestamp(F.max("last")).alias("ended_at"),

@@ -71,7 +71,7 @@ class _Predictor:
 
 
 class DurationModel(_Predictor):
-    """Travel time as the route's usual time for the slot, scaled for weather, detours and recent drift."""
+    """Travel time as the route's usual time for the slot, scaled for weather, detours and changes of level."""
 
     @classmethod
     def fit(cls, traffic: DataFrame) -> Self:
@@ -143,14 +143,14 @@ def _with_features(readings: DataFrame, baselines: Lookup) -> DataFrame:
     stretch = F.col("distance").cast("double") / F.col("usual_distance")
     features = {
         "pace": F.get("pace", slot()),
-        "drift": F.when(F.col("date") >= F.col("recent_from"), F.col("drift")),
+        "drift": F.when(F.col("date") >= F.col("changed_on"), F.col("drift_after")).otherwise(F.col("drift_before")),
         "wet": flag.isin("Y", "y"),
         "flag_unknown": flag.isNull() | ~flag.isin("Y", "y", "N", "n"),
         "humid": F.col("humidity") >= _HUMID_PERCENT,
         "detour": F.when(stretch.between(DETOUR_FACTOR, _MAX_DETOUR), F.log(stretch)),
     }
     numbers = {name: F.zeroifnull(value.cast("double")) for name, value in features.items()}
-    return baselines.join(readings).withColumns(numbers)
+    return baselines.join(readings.drop("temp", "realfeel", "aqi")).withColumns(numbers)
 
 
 def _on_grid(features: tuple[str, ...]) -> list[Column]:

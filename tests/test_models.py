@@ -162,3 +162,26 @@ def test_planted_events_are_each_given_their_cause(spark):
         *(("rush_hour", "R0", f"2024-01-{day:02d} 08:15:00", 1) for day in range(1, 29)),
         *(("weather", code, f"2024-01-{day:02d} 14:15:00", 1) for code in codes for day in (3, 10)),
     ]
+
+
+def test_a_closure_a_spike_and_road_works_are_told_apart_whatever_other_routes_hold(spark):
+    closure, rng = {10: 130, 11: 150, 12: 125}, random.Random(0)
+
+    def duration(code: str, day: int, hour: int) -> int:
+        planted = {"closed": closure.get(hour), "spiked": {10: 150}.get(hour), "stuck": {10: 999}.get(hour)}
+        return (day == 9 and planted.get(code)) or rng.randint(29, 31) * (2 if code == "works" and day >= 15 else 1)
+
+    moments = [(day, hour) for day in range(1, 29) for hour in range(24)]
+    rows = [
+        (dt.date(2024, 1, day), f"{hour:02d}:00:00", code, duration(code, day, hour))
+        for code in ("closed", "spiked", "stuck", "works")
+        for day, hour in moments
+    ]
+    for stray in ([], [("2042-01-01", "08:00:00", "stuck", 30)]):
+        found = detect_incidents(traffic_of(spark, rows + stray), routes_of(spark, []))
+        assert rows_of(found, "route_code", "cause", "started_at", "readings") == [
+            ("closed", "incident", "2024-01-09 10:00:00", 3),
+            ("spiked", "collector_fault", "2024-01-09 10:00:00", 1),
+            ("stuck", "collector_fault", "2024-01-09 10:00:00", 1),
+            ("works", "lasting_change", "2024-01-15 00:00:00", 14 * 24),
+        ]
