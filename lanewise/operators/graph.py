@@ -10,12 +10,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.lookup import Lookup, SaltedFacts
-from lanewise.operators.rows import union_all
+from lanewise.operators.lookup import Lookup, SparseLookup
+from lanewise.operators.rows import having, union_all
 from lanewise.session import checkpoint, checkpoint_measured
 
-# More links per pass mean fewer checkpoints, but more ways that are followed although they lose.
-_LINKS_PER_PASS = 2
+# The ways found so far are merged into one table whenever this many passes have added to them.
+_PASSES_PER_MERGE = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -54,22 +54,52 @@ def _undirected(edges: DataFrame) -> tuple[DataFrame, int]:
 def cheapest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
     """(place, cost, links) for every place that one-way links of positive ``cost`` lead to from ``starts``.
 
-    ``links`` is the fewest links among the ways of least cost. Each pass follows a few more links,
-    and only from the places that the pass before improved.
+    ``links`` is the fewest links among the ways of least cost. Chains are bridged first, so their length
+    costs only logarithmically many passes. A pass then stores just the ways that it offers, and shuffles
+    neither the links nor the known ways except for those of the places that it reaches.
     """
-    outgoing = SaltedFacts(links.select(F.col("origin").alias("place"), "destination", "cost"), ["place"])
-    onward = F.struct((F.col("way.cost") + F.col("cost")).alias("cost"), (F.col("way.links") + 1).alias("links"))
+    outgoing = _with_shortcuts(links).withColumnRenamed("origin", "place")
+    onward = F.struct(*((F.col(f"way.{name}") + F.col(name)).alias(name) for name in ("cost", "links")))
     no_way_yet = F.struct(F.lit(0).cast("long").alias("cost"), F.lit(0).alias("links"))
-    best = starts.select("place", no_way_yet.alias("way"), F.lit(True).alias("improved"))
-    while True:
-        best, improvements = checkpoint_measured(best, F.count_if("improved"))
-        if not improvements:
-            return best.select("place", "way.cost", "way.links")
-        offers = [best.select("place", "way", F.col("way").alias("known"))]
-        frontier = best.where("improved").select("place", "way")
-        for _link in range(_LINKS_PER_PASS):
-            reached = outgoing.join(frontier).groupBy(F.col("destination").alias("place"))
-            frontier = reached.agg(F.min(onward).alias("way"))
-            offers.append(frontier)
-        improved = ~F.min("way").eqNullSafe(F.min("known"))
-        best = union_all(offers).groupBy("place").agg(F.min("way").alias("way"), improved.alias("improved"))
+    offers = SparseLookup(starts.select("place", no_way_yet.alias("way")).distinct(), ["place"])
+    known = [offers.table.limit(0)]
+    while offers.count:
+        rivals = offers.join(union_all(known).withColumnRenamed("way", "known_way"))
+        beaten = rivals.where(F.col("known_way") <= F.col("way")).select("place")
+        reached = offers.join(outgoing).join(beaten, "place", "left_anti").groupBy(F.col("destination").alias("place"))
+        known.append(offers.table)
+        if len(known) > _PASSES_PER_MERGE:
+            known = [checkpoint(_best_ways(known))]
+        offers = SparseLookup(reached.agg(F.min(onward).alias("way")), ["place"])
+    return _best_ways(known).select("place", "way.cost", "way.links")
+
+
+def _best_ways(known: list[DataFrame]) -> DataFrame:
+    return union_all(known).groupBy("place").agg(F.min("way").alias("way"))
+
+
+def _with_shortcuts(links: DataFrame) -> DataFrame:
+    """(origin, destination, cost, links): the links, and hops over 2, 4, 8 ... links where there is no turning.
+
+    A hop leaves its origin for ``second``, and unless it turns back it can only go on to ``following``.
+    Two hops that fit together make one of twice the length.
+    """
+    roads = links.where(F.col("origin") != F.col("destination")).groupBy("origin", "destination")
+    roads = roads.agg(F.min("cost").cast("long").alias("cost"), F.lit(1).alias("links"))
+    exits = roads.groupBy("origin").agg(F.count("*"), F.min("destination"), F.max("destination"))
+    narrow = exits.toDF("destination", "exits", "low", "high").where(F.col("exits") <= 2)
+    ahead = F.array_except(F.array("low", "high"), F.array("origin"))
+    ends = (F.col("destination").alias("second"), F.when(F.size(ahead) == 1, ahead[0]).alias("following"))
+    hops = roads.join(narrow, "destination", "left").select(*roads.columns, *ends)
+    hops, unfinished, total = checkpoint_measured(hops, F.count("following"), F.count("*"))
+    levels = [hops]
+    # Only on a ring could a hop grow longer than all the links together.
+    while unfinished and 2 ** len(levels) <= total:
+        next_hops = hops.select(F.col("origin").alias("via"), F.col("second").alias("then"), F.struct("*").alias("next"))
+        fits = (F.col("destination") == F.col("via")) & (F.col("following") == F.col("then"))
+        sums = ((F.col(name) + F.col(f"next.{name}")).alias(name) for name in ("cost", "links"))
+        doubled = having(hops, "following").join(next_hops, fits)
+        doubled = doubled.select("origin", "next.destination", *sums, "second", "next.following")
+        hops, unfinished = checkpoint_measured(doubled, F.count("following"))
+        levels.append(hops)
+    return union_all(levels).select(*roads.columns)

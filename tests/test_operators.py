@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise import session
 from lanewise.operators.graph import cheapest_paths, connected_components
 from lanewise.operators.quantiles import exact_quantiles, medians_by_part
 from lanewise.operators.timeline import as_of_join, with_neighbours
@@ -105,3 +106,22 @@ def test_the_cheapest_way_has_the_fewest_links_among_equals(spark):
     graph = spark.createDataFrame(links, "origin INT, destination INT, cost INT")
     found = cheapest_paths(graph, spark.createDataFrame([(0,)], "place INT"))
     assert rows_of(found) == sorted((place, *way) for place, way in best.items())
+
+
+def test_a_long_two_way_road_takes_far_fewer_passes_than_it_has_links(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(session, "checkpoint", lambda rows, keep=session.checkpoint: passes.append(1) or keep(rows))
+    road = [link for n in range(1000) for link in ((n, n + 1, 2), (n + 1, n, 3))]
+    links = spark.createDataFrame(road, "origin INT, destination INT, cost INT")
+    found = cheapest_paths(links, spark.createDataFrame([(100,)], "place INT"))
+    assert rows_of(found) == [(n, abs(n - 100) * (2 if n > 100 else 3), abs(n - 100)) for n in range(1001)]
+    assert len(passes) < 25
+
+
+def test_the_ways_across_a_grid_and_round_a_ring_are_exact(spark):
+    cells = [(x, y) for x in range(5) for y in range(5)]
+    grid = [(10 * x + y, 10 * u + v, 1 + 2 * abs(x - u)) for x, y in cells for u, v in cells if abs(x - u) + abs(y - v) == 1]
+    ring = [(100 + n, 100 + (n + 1) % 9, 1) for n in range(9)]
+    links = spark.createDataFrame([*grid, *ring, (0, 100, 1), (0, 0, 1)], "origin INT, destination INT, cost INT")
+    found = cheapest_paths(links, spark.createDataFrame([(0,)], "place INT"))
+    assert rows_of(found) == [(10 * x + y, 3 * x + y, x + y) for x, y in cells] + [(100 + n, n + 1, n + 1) for n in range(9)]
