@@ -83,7 +83,7 @@ def duration_outliers(traffic: DataFrame, min_readings: int = 8, reach: float =
     fences = quartiles.where(F.col("readings") >= min_readings).select(
         *keys, (F.col("q1") - margin).alias("lower_fence"), (F.col("q3") + margin).alias("upper_fence")
     )
-    fenced = Lookup(fences, keys).join(readings)
+    fenced = Lookup(fences, keys).join(readings.select(*keys, "date", "time", "duration"))
     outliers = fenced.where(~F.col("duration").between(F.col("lower_fence"), F.col("upper_fence")))
     return outliers.select("date", time_text(), "route_code", "duration", "lower_fence", "upper_fence")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.analytics import co_movement, disruptions, network, profiles, sketches, trends, weather
+from lanewise.analytics import co_movement, disruptions, incident_log, network, profiles, sketches, trends, weather
 from lanewise.data_folder import DataFolder
 from lanewise.sinks.layer import Layer
 
@@ -71,6 +71,12 @@ def route_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     return disruptions.route_detours(DataFolder(spark, data_dir).traffic)
 
 
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that each logged incident added to a trip, against the route's undisturbed travel at like times."""
+    data = DataFolder(spark, data_dir)
+    return incident_log.incident_impact(data.known_incidents, data.traffic)
+
+
 def co_moving_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes of one weather station whose travel times rise and fall together."""
     data = DataFolder(spark, data_dir)

@@ -20,7 +20,8 @@ FILLED_MEASURES = ("temp", "humidity", "aqi")
 
 def station_daily_weather(traffic: DataFrame, routes: DataFrame) -> DataFrame:
     """Each station's weather per day. Means weigh hours equally, so that busy routes do not dominate."""
-    readings = Lookup(route_stations(routes), ["route_code"]).join(having(traffic, "date", "time"))
+    timed = having(traffic, "date", "time").select("route_code", "date", "time", *FILLED_MEASURES)
+    readings = Lookup(route_stations(routes), ["route_code"]).join(timed)
     hours = readings.groupBy("station", "date", hour_of_day()).agg(
         F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"),

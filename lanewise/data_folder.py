@@ -10,13 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.errors import MissingTableError
 from lanewise.folders import Folder
 from lanewise.plans.warehouse import Warehouse
-from lanewise.schemas import BRONZE_ROUTES, BRONZE_TRAFFIC, FEED_DOWNLOADS, LANDED_LINES, ROUTE_EDITS, TRAFFIC_FEED
+from lanewise.schemas import (
+    BRONZE_ROUTES,
+    BRONZE_TRAFFIC,
+    FEED_DOWNLOADS,
+    KNOWN_INCIDENTS,
+    LANDED_LINES,
+    ROUTE_EDITS,
+    TRAFFIC_FEED,
+)
 from lanewise.sinks.layer import Snapshot
 from lanewise.sources.file_streams import BYTES_PER_BATCH, file_stream
 
 INPUT_TABLES = {
     table.name: table
-    for table in (BRONZE_TRAFFIC, BRONZE_ROUTES, ROUTE_EDITS, TRAFFIC_FEED, LANDED_LINES, FEED_DOWNLOADS)
+    for table in (BRONZE_TRAFFIC, BRONZE_ROUTES, ROUTE_EDITS, TRAFFIC_FEED, LANDED_LINES, FEED_DOWNLOADS, KNOWN_INCIDENTS)
 }
 
 
@@ -77,6 +85,11 @@ class DataFolder:
         """The collectors' HTTP answers."""
         return self.read("feed_downloads")
 
+    @property
+    def known_incidents(self) -> DataFrame:
+        """The control room's log of reported incidents."""
+        return self.read("known_incidents")
+
     @property
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.path, schema_prefix=None)

@@ -43,6 +43,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         traffic_feed=_feed(rng),
         landed_lines=_landed_lines(rng),
         feed_downloads=_downloads(rng),
+        known_incidents=_incidents(rng),
     )
 
 
@@ -143,3 +144,13 @@ def _downloads(rng: random.Random) -> list[tuple]:
     answers += [(status, kind, bodies[-5]) for status in (399, 400) for kind in (None, "Text/HTML", "text/html; x")]
     fetched_at = "2024-01-16 06:00:00"
     return [(n, f"https://feeds.example.invalid/{n % 9}", fetched_at, *answer) for n, answer in enumerate(answers)]
+
+
+def _incidents(rng: random.Random) -> list[tuple]:
+    rows = []
+    for incident_id in range(120):
+        day = FIRST_DAY + dt.timedelta(rng.randrange(40))
+        start, end = (f"{day + dt.timedelta(days)} {_clock(rng)}" for days in (0, rng.choice([0, 0, 1])))
+        bounds = _mostly(rng, start, [None, f"{start}.5"]), _mostly(rng, end, [None, start, start, "9999-12-31 23:59:59"])
+        rows.append((incident_id, _mostly(rng, rng.choice(BUSY_CODES), ODD_CODES), *bounds, rng.choice(ODD_TEXTS)))
+    return rows
