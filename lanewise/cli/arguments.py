@@ -26,7 +26,7 @@ def build_parser(description: str) -> ArgumentParser:
             add_arguments(added)
         return added
 
-    add("nightly", commands.run_nightly, _warehouse, _feeds, _run_date, _new_routes)
+    add("nightly", commands.run_nightly, _warehouse, _feeds, _run_date, _new_routes, _database)
     add("catch-up", commands.catch_up_with_feed, _warehouse, _data_dir, _new_routes)
     add("land", commands.land, _warehouse, _feeds, _run_date)
     backfill = add("backfill", commands.backfill, _warehouse, _feeds)
@@ -39,7 +39,8 @@ def build_parser(description: str) -> ArgumentParser:
     add("gold", commands.build_gold, _warehouse, _database)
 
     add("import", commands.import_history, _warehouse, _data_dir)
-    add("correct", commands.correct, _warehouse, _data_dir)
+    correct = add("correct", commands.correct, _warehouse, _data_dir)
+    correct.add_argument("--batch", metavar="NAME", help="corrections under a name that was merged before are ignored")
     add("edit-routes", commands.edit_routes, _warehouse, _data_dir)
     add("dedupe", commands.dedupe, _warehouse)
     add("tidy", commands.tidy, _warehouse).add_argument("layer", choices=LAYER_TABLES)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.data_folder import DataFolder
 from lanewise.errors import EmptyBatchError, FeedRefusedError
 from lanewise.maintenance import upkeep
-from lanewise.maintenance.compaction import compact
 from lanewise.operators.rows import preview
 from lanewise.plans import audit, bronze, gold, landing, nightly, silver
+from lanewise.plans.database_loads import DatabaseWarehouse
 from lanewise.plans.warehouse import LAYER_TABLES, Warehouse
 from lanewise.registry import all_queries, query_options
 from lanewise.sinks.jdbc import BulkCopy, DatabaseLayer
@@ -53,16 +53,20 @@ def build_silver(args: Namespace) -> dict[str, int]:
 
 def build_gold(args: Namespace) -> dict[str, int]:
     """Rebuild both summaries from silver."""
-    return gold.build_gold(_source(args, "silver"), _layer(args, "gold"))
+    return gold.build_gold(_source(args, "silver"), _layer(args, "gold"), read_once=args.database)
 
 
 def run_nightly(args: Namespace) -> dict:
     """Land the day before the run date and carry all that is new through to gold; safe to run again."""
     warehouse, day = _warehouse(args), landing.batch_day(args.run_date)
-    report = nightly.run(warehouse, feeds.feed_rows(_downloads(args), day), args.routes)
+    feed = feeds.feed_rows(_downloads(args), day)
+    report = asdict(nightly.run(warehouse, feed, args.routes, through="bronze" if args.database else "gold"))
+    if args.database:
+        in_database = DatabaseWarehouse(_layer(args, "silver"), _layer(args, "gold"))
+        report["database"] = in_database.add_new_days(warehouse.bronze.latest())
     if not warehouse.landing.folder(day.isoformat()).holds_data():
         raise EmptyBatchError(f"the layers are up to date, but the feeds have no rows for {day}")
-    return asdict(report)
+    return report
 
 
 def catch_up_with_feed(args: Namespace) -> dict:
@@ -79,7 +83,7 @@ def import_history(args: Namespace) -> DataFrame:
 
 def correct(args: Namespace) -> upkeep.Report:
     """Merge the late and corrected rows of a data folder's traffic_feed into silver and gold."""
-    return upkeep.apply_corrections(_warehouse(args), _data(args).feed)
+    return upkeep.apply_corrections(_warehouse(args), _data(args).feed, args.batch)
 
 
 def edit_routes(args: Namespace) -> upkeep.Report:
@@ -94,8 +98,7 @@ def dedupe(args: Namespace) -> upkeep.Report:
 
 def tidy(args: Namespace) -> dict:
     """Compact the days of a layer that several loads have added to, and list the folders no longer in force."""
-    layer = _warehouse(args).layers[args.layer]
-    return {"rewritten_rows": {name: compact(layer, name) for name in layer.tables}, "superseded": layer.superseded()}
+    return upkeep.tidy(_warehouse(args), args.layer)
 
 
 def audit_layers(args: Namespace) -> DataFrame:

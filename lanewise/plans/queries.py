@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.data_folder import DataFolder
-from lanewise.errors import ValueTooLongError
+from lanewise.errors import LoadError, ValueTooLongError
 from lanewise.operators.rows import filter_days, union_all, with_time_text
 from lanewise.plans import audit, bronze, gold, landing, nightly, silver
+from lanewise.plans.database_loads import FAILED, DatabaseWarehouse
 from lanewise.plans.screening import ScreenedFeed
-from lanewise.plans.warehouse import Warehouse
+from lanewise.plans.warehouse import LAYER_TABLES, Warehouse
 from lanewise.schemas import DAILY_SUMMARY, HOURLY_SUMMARY
-from lanewise.session import scratch_dir
+from lanewise.session import checkpoint, scratch_dir
 from lanewise.sinks.files import write_csv
+from lanewise.sinks.jdbc import DatabaseLayer
 from lanewise.sinks.landing_zone import LandingZone
+from lanewise.sources.jdbc import Database
 
 log = logging.getLogger(__name__)
 
@@ -113,6 +117,36 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_layers({name: layer.published() for name, layer in warehouse.layers.items()})
 
 
+def nightly_to_database(spark: SparkSession, data_dir: str, first_new_day: dt.date = dt.date(2024, 1, 6)) -> DataFrame:
+    """A recovery drill: add three loads to a database, one broken off and one resent; count the tables after each."""
+    data, database = DataFolder(spark, data_dir), Database.scratch(spark, "nightly")
+    layers = {
+        layer: DatabaseLayer(
+            replace(database, schema=f"{database.schema}_{layer}"),
+            [table.without_limits() for table in LAYER_TABLES[layer]],
+        )
+        for layer in ("silver", "gold")
+    }
+    warehouse, date, day = DatabaseWarehouse(**layers), F.col("date"), first_new_day.isoformat()
+    loads = {"history": date.isNull() | (date < day), "first": date == day, "second": date > day}
+
+    def break_off() -> None:
+        raise LoadError("the drill breaks this load off")
+
+    attempts = (("history", None), ("first", None), ("second", break_off), ("second", None), ("first", None))
+    reports = []
+    for load_no, (name, check) in enumerate(attempts, start=1):
+        try:
+            status = warehouse.add_load(name, data.traffic.where(loads[name]), data.routes, check)
+        except LoadError as error:
+            log.error("load %d was rolled back: %s", load_no, error)
+            status = FAILED
+        counts = audit.count_tables(layers).withColumns({"load_no": F.lit(load_no), "status": F.lit(status)})
+        reports.append(checkpoint(counts))
+    summarised = F.when(F.col("table_name").startswith("gold."), F.col("readings")).alias("readings")
+    return union_all(reports).select("load_no", "table_name", "status", "row_count", summarised)
+
+
 def _routes_folder(data: DataFolder) -> str:
     folder = scratch_dir(data.spark, "routes")
     write_csv(data.routes, folder)

@@ -20,7 +20,7 @@ JDBC_SETTINGS = "spark.lanewise.jdbc."
 CONNECTIONS = 4
 BATCH_SIZE = 5000
 
-_DATE = '"date"'
+DATE_COLUMN = '"date"'
 
 # Derby's writers finish twice as soon by taking turns at a table as by contending for its rows.
 _EMBEDDED_TABLE_SETUP = (
@@ -33,9 +33,10 @@ _EMBEDDED_TABLE_SETUP = (
 class Database:
     """The tables of one ``schema`` behind a JDBC ``url``.
 
-    ``properties`` go to the connection as they are, the user and password among them. At most
-    ``connections`` are open for one table, reading or writing, and rows travel ``batch_size`` at a time.
-    ``table_setup`` holds statements to run on every new ``{table}`` before it is filled, such as grants.
+    ``properties`` go to the connection as they are, such as ``user``, ``password`` and the JDBC
+    ``driver`` class. At most ``connections`` are open for one table, reading or writing, and rows travel
+    ``batch_size`` at a time. ``table_setup`` holds statements to run on every new ``{table}`` before it is
+    filled, such as grants.
     """
 
     spark: SparkSession
@@ -100,6 +101,10 @@ class Database:
     def count(self, name: str) -> int:
         return int(self._ask(name, "SELECT COUNT(*) AS row_count FROM {table}").first()[0])
 
+    def count_by_day(self, name: str) -> dict[dt.date | None, int]:
+        counts = self._ask(name, f"SELECT {DATE_COLUMN}, COUNT(*) AS row_count FROM {{table}} GROUP BY {DATE_COLUMN}")
+        return {day: int(rows) for day, rows in counts.collect()}
+
     def _divided(self, name: str, bounds: tuple[dt.date, dt.date] | None) -> DataFrame:
         if bounds:
             ranges = {"partitionColumn": "date", "lowerBound": str(bounds[0]), "upperBound": str(bounds[1])}
@@ -109,9 +114,9 @@ class Database:
         if not cuts:
             return whole
         predicates = [
-            f"{_DATE} < '{cuts[0]}' OR {_DATE} IS NULL",
-            *(f"{_DATE} >= '{low}' AND {_DATE} < '{high}'" for low, high in pairwise(cuts)),
-            f"{_DATE} >= '{cuts[-1]}'",
+            f"{DATE_COLUMN} < '{cuts[0]}' OR {DATE_COLUMN} IS NULL",
+            *(f"{DATE_COLUMN} >= '{low}' AND {DATE_COLUMN} < '{high}'" for low, high in pairwise(cuts)),
+            f"{DATE_COLUMN} >= '{cuts[-1]}'",
         ]
         return self._reader(name).jdbc(self.url, self.full_name(name), predicates=predicates)
 
@@ -120,8 +125,7 @@ class Database:
 
         Evenly spaced days would not do: one reading with a reset clock stretches the span by decades.
         """
-        counts = self._ask(name, f"SELECT {_DATE}, COUNT(*) AS row_count FROM {{table}} GROUP BY {_DATE}")
-        days = sorted((day, int(rows)) for day, rows in counts.collect() if day is not None)
+        days = sorted((day, rows) for day, rows in self.count_by_day(name).items() if day is not None)
         total, before, first_days = sum(rows for _, rows in days), 0, {}
         for day, rows in days:
             first_days.setdefault(before * self.connections // total, day)

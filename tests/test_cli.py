@@ -16,7 +16,9 @@ from lanewise.plans.warehouse import Warehouse
 from lanewise.registry import all_queries, query_options
 from lanewise.schemas import TRAFFIC_FEED
 from lanewise.session import unique_name
+from lanewise.sinks import jdbc
 from lanewise.sources.jdbc import Database
+from lanewise.streaming import delivery, ingest
 from tests import example
 from tests.support import arrow_table, rows_of, settings, write_tables
 
@@ -74,6 +76,70 @@ def test_the_layers_can_live_in_a_database(spark, lanewise, tmp_path, prefix):
     assert rows_of(gold.read("hourly_traffic_summary")) == example.HOURLY
 
 
+def test_each_night_adds_only_its_own_day_to_a_database(spark, lanewise, tmp_path, prefix):
+    def night(run_date: str, routes: str = example.ROUTES) -> tuple[str, int]:
+        inputs = ["--feed", example.feed_url(tmp_path), "--run-date", run_date, "--database"]
+        listed = ["--routes", example.routes_folder(tmp_path, routes)] if routes else []
+        return json.loads(lanewise("nightly", *inputs, *listed))["database"], silver.count("traffic_staging")
+
+    connection = {
+        "spark.lanewise.jdbc.url": f"jdbc:derby:{tmp_path / 'database'};create=true",
+        "spark.lanewise.jdbc.driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    }
+    with settings(spark, connection):
+        silver, gold = (Database.configured(spark, prefix + layer) for layer in ("silver", "gold"))
+        assert night("2024-01-02", example.ROUTES.replace("Lake to", "Pond to")) == ("committed", 4)
+        with jdbc._transaction(silver) as session:
+            jdbc._execute(session, f"CREATE VIEW {silver.schema}.readings AS SELECT * FROM {silver.schema}.traffic")
+        assert night("2024-01-03") == ("committed", 4)
+        assert night("2024-01-03", routes="") == ("already_loaded", 4)
+    assert silver.count("readings") == 8
+    assert rows_of(gold.read("daily_route_summary")) == example.DAILY
+    assert rows_of(gold.read("hourly_traffic_summary")) == example.HOURLY
+
+
+def test_another_tool_s_files_give_one_row_per_line_however_they_are_quoted(spark, lanewise, tmp_path, prefix):
+    sound = [f"2024-01-01,08:00:00,A,{number}" for number in range(1000)]
+    # Deliberately damaged: a stray quote, a blank first line, and a line of only a tab.
+    files = {"quote": ["date,time", '2024-01-01,"08:00:00,A', *sound], "blank": ["", sound[0], "  ", "\t", sound[1]]}
+    landing = tmp_path / "landing"
+    (landing / "date=2024-01-01").mkdir(parents=True)
+    for name, lines in files.items():
+        (landing / "date=2024-01-01" / f"{name}.csv").write_text("\n".join(lines))
+    expected = [(None,), (None,), *sorted((number,) for number in (0, 1, *range(1000)))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000", "spark.sql.files.openCostInBytes": "1"}):
+        lanewise("bronze", "--landing", str(landing), "--routes", example.routes_folder(tmp_path))
+        streamed = Warehouse.scratch(spark).bronze
+        ingest.load_bronze(str(landing), streamed).awaitTermination()
+    assert rows_of(spark.table(f"{prefix}bronze.traffic"), "duration") == expected
+    assert rows_of(streamed.read("traffic"), "duration") == expected
+    assert len(list((tmp_path / "warehouse" / "bronze" / "traffic").glob("*/date=2024-01-01/*.parquet"))) >= 3
+
+
+def test_compaction_undoes_no_correction_and_doubles_no_reading(spark, lanewise, tmp_path, prefix, monkeypatch):
+    def reading(minute: int, duration: int) -> tuple:
+        return minute, "2024-01-02 12:00:00", "2024-01-01", f"08:{minute:02d}:00", "A", str(duration)
+
+    def arrive(*rows: tuple) -> None:
+        pq.write_table(arrow_table(TRAFFIC_FEED, rows), tmp_path / "traffic_feed.parquet" / f"{rows[0][0]}.parquet")
+        lanewise("catch-up", str(tmp_path), "--routes", routes)
+
+    routes = example.routes_folder(tmp_path, "route_code\nA\n")
+    monkeypatch.setattr(delivery, "MAX_FOLDERS_PER_DAY", 2)
+    for folder in ("traffic_feed.parquet", "corrections"):
+        (tmp_path / folder).mkdir()
+    arrive(reading(0, 999), reading(1, 21), reading(1, 21))
+    lanewise("correct", write_tables(tmp_path / "corrections", traffic_feed=[reading(0, 20), reading(2, 22)]))
+    lanewise("dedupe")
+    for minute in (3, 4, 5):
+        arrive(reading(minute, 20 + minute))
+    for layer in ("bronze", "silver"):
+        assert json.loads(lanewise("tidy", layer))["rewritten_rows"]["traffic"] == 6
+    arrive(reading(6, 26))
+    assert rows_of(spark.table(f"{prefix}gold.daily_route_summary")) == [("2024-01-01", "A", None, 7, 23.0, 20, 26, None)]
+    assert rows_of(spark.table(f"{prefix}gold.hourly_traffic_summary")) == [("A", None, 8, 7, 23.0, 20, 26)]
+
+
 def test_corrections_edits_and_repairs_reach_the_summaries(spark, lanewise, tmp_path, prefix):
     noon = "2024-01-03 12:00:00"
     data = write_tables(

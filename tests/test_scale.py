@@ -15,7 +15,7 @@ from lanewise.analytics import queries as analytics
 from lanewise.data_folder import DataFolder
 from lanewise.operators import lookup
 from lanewise.operators import queries as operators
-from lanewise.operators.lookup import Lookup
+from lanewise.operators.lookup import Lookup, SparseLookup
 from lanewise.plans import bronze, silver
 from lanewise.plans.warehouse import Warehouse
 from lanewise.schemas import BRONZE_TRAFFIC
@@ -94,17 +94,22 @@ def test_a_lookup_is_joined_as_its_measured_size_allows(spark, names, monkeypatc
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salt_changes_no_row_of_a_join(spark, names, how):
-    facts, table = facts_with(spark, 0), names.union(names.where("key = 0"))
+@pytest.mark.parametrize("kind", [Lookup, SparseLookup])
+def test_salt_and_filter_change_no_row_of_a_join(spark, names, how, kind):
+    facts, table = facts_with(spark, 0).union(facts_with(spark, None).where("key IS NULL")), names.union(names.where("key = 0"))
     with without_broadcasts(spark):
-        assert_same(Lookup(table, ["key"]).join(facts, how), facts.join(table, "key", how))
+        assert_same(kind(table, ["key"]).join(facts, how), facts.join(table, "key", how))
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, names, hot_key):
+@pytest.mark.parametrize("input_tasks", [1, 32])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, names, hot_key, input_tasks):
+    facts = facts_with(spark, hot_key)
+    if input_tasks == 1:
+        facts = facts.coalesce(1).withColumn("serial", F.monotonically_increasing_id())
     fixed_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with without_broadcasts(spark), settings(spark, fixed_tasks):
-        joined = Lookup(names, ["key"]).join(facts_with(spark, hot_key), "left")
+        joined = Lookup(names, ["key"]).join(facts, "left")
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("name")).collect()
     assert max(task.rows for task in per_task) < FACTS / 6
 
