@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ _SLICES_PER_TASK = 4
 
 # The largest share of a table that one task may hold as a hash table.
 _MAX_HASHED_BYTES = 64 * 1024**2
+_BYTES_PER_TASK = 8 * 1024**2
 
 # A Bloom filter is a table of at most this many 64-bit words, 16 MiB with their numbers. It aims at the
 # lower number of keys per word, and past the higher one it would let too much through to be of use.
@@ -32,19 +34,36 @@ _MAX_FILTER_WORDS = 1 << 20
 _KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 24
 
 
+class Stored(NamedTuple):
+    """Checkpointed rows, with their number and their approximate size in bytes."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+
+def store(rows: DataFrame) -> Stored:
+    """Checkpoint and measure rows. They are read back by only as many tasks as their size calls for."""
+    total_bytes = F.zeroifnull(F.sum(_bytes_of(F.struct("*"), rows.schema)))
+    kept, count, size = checkpoint_measured(rows, F.count("*"), total_bytes)
+    return Stored(kept.coalesce(size // _BYTES_PER_TASK + 1), count, size)
+
+
 class Lookup:
     """A table to be joined to facts in the cheapest way that its measured size allows.
 
     Within the session's broadcast limit, it is broadcast and the facts stay where they are. Beyond it
     the facts are shuffled with salt, and sorted only if a task's share of the table is too large to hash.
     The table is computed once, and measured, when the lookup is made.
+
+    Salting costs a scan of the facts' keys. Where these are as good as unique, pass ``salted=False``. The
+    table comes from a checkpoint, so adaptive execution can still split a key that turns out to be frequent.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
+    def __init__(self, table: DataFrame, on: Sequence[str], *, salted: bool = True):
         spark = table.sparkSession
-        self.on = list(on)
-        total_bytes = F.zeroifnull(F.sum(_bytes_of(F.struct("*"), table.schema)))
-        self.table, self.count, size = checkpoint_measured(table, F.count("*"), total_bytes)
+        self.on, self.salted = list(on), salted
+        self.table, self.count, size = store(table)
         if size <= broadcast_limit(spark):
             self.strategy = "broadcast"
         elif size <= _MAX_HASHED_BYTES * shuffle_partitions(spark):
@@ -58,8 +77,8 @@ class Lookup:
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined to the table; ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'."""
-        if self.is_small:
-            return facts.join(F.broadcast(self.table), self.on, how)
+        if self.is_small or not self.salted:
+            return facts.join(self.table.hint(self.strategy), self.on, how)
         return SaltedFacts(facts, self.on).join(self.table, how, self.strategy)
 
 
@@ -103,7 +122,7 @@ class SaltedFacts:
         self.on = list(on)
         self._salt, self._ways = free_name(facts, "_salt"), free_name(facts, "_ways")
         slices = _SLICES_PER_TASK * shuffle_partitions(facts.sparkSession)
-        self._hot_keys, self._hot_count = checkpoint_measured(_hot_keys(facts, self.on, slices), F.count("*"))
+        self._hot_keys = _hot_keys(facts, self.on, slices)
         keyless = reduce(or_, (F.col(name).isNull() for name in self.on))
         # The values split a key within an input partition, and the partition separates identical rows.
         # A retried task repeats both, which it would not do with a row's position.
@@ -122,7 +141,7 @@ class SaltedFacts:
         return joined.drop(self._salt)
 
     def _with_ways(self, rows: DataFrame) -> DataFrame:
-        if not self._hot_count:
+        if self._hot_keys is None:
             return rows.withColumn(self._ways, F.lit(1))
         hot_keys = self._hot_keys.toDF(*self.on, self._ways)
         return rows.join(F.broadcast(hot_keys), self.on, "left").fillna(1, self._ways)
@@ -136,15 +155,18 @@ def _is_hashable(kind: DataType) -> bool:
     return not isinstance(kind, MapType | VariantType)
 
 
-def _hot_keys(facts: DataFrame, on: list[str], slices: int) -> DataFrame:
-    """The keys that fill more than one of ``slices`` equal slices of the facts, and how many they fill.
+def _hot_keys(facts: DataFrame, on: list[str], slices: int) -> DataFrame | None:
+    """The keys that fill more than one of ``slices`` equal slices of the facts, and how many they fill, if any do.
 
     There are fewer than ``slices`` such keys, whatever the size of the facts.
     """
-    sampled = facts.select(*on).sample(_SAMPLE_FRACTION, seed=0).groupBy(*on).count()
-    share = F.col("count") / sampled.agg(F.sum("count")).scalar()
-    frequent = having(sampled, *on).where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    return frequent.select(*on, F.ceil(share * slices).cast("int").alias("_ways")).where(F.col("_ways") > 1)
+    counts = facts.select(*on).sample(_SAMPLE_FRACTION, seed=0).groupBy(*on).count()
+    counts, total, most = checkpoint_measured(counts, F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count")))
+    least = max(total // slices + 1, _MIN_SAMPLED_ROWS)
+    if most < least:
+        return None
+    frequent = having(counts, *on).where(F.col("count") >= least)
+    return frequent.select(*on, F.ceil(F.col("count") / total * slices).cast("int").alias("_ways"))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
