@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.tasks import map_rows
-from lanewise.operators.lookup import Lookup
-from lanewise.session import checkpoint_measured
+from lanewise.operators.lookup import Lookup, store
 
 LINKS_PER_SHARD = 250_000
 
@@ -25,7 +24,7 @@ def components(links: DataFrame, links_per_shard: int = LINKS_PER_SHARD, seed: i
     node joins the lowest in a random order that any shard offers, and the links that still lead from one
     merged node to another go round again. Each pass is checkpointed and shrinks the graph by a constant factor.
     """
-    links, count = checkpoint_measured(links, F.count("*"))
+    links, count, _ = store(links)
     shards = max(math.ceil(count / links_per_shard), 1)
     shard = F.pmod(F.xxhash64("node", "other"), F.lit(shards)).alias("shard")
     orders = (F.xxhash64(F.lit(seed), end).alias(f"{end}_order") for end in ("node", "other"))

@@ -55,6 +55,11 @@ def first_key() -> Column:
     return F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
 
 
+def few_documents(table: DataFrame, on: str = "key") -> SparseLookup:
+    """A lookup by ``key``, renamed to ``on``, whose joins shuffle hardly any texts but those of its own documents."""
+    return SparseLookup(table.withColumnRenamed("key", on), [on], salted=False)
+
+
 def with_results(
     docs: DataFrame,
     results: DataFrame,
@@ -69,7 +74,7 @@ def with_results(
     """
     keyed, on = _with_key(docs, key)
     result, names = free_name(docs, "_result"), [name for name in results.columns if name != "key"]
-    packed = lookup(results.select(F.col("key").alias(on), F.struct(*names).alias(result)), [on])
+    packed = lookup(results.select(F.col("key").alias(on), F.struct(*names).alias(result)), [on], salted=False)
     added = columns(F.col(result)) if columns else {name: F.col(result)[name] for name in names}
     return packed.join(keyed, "left").withColumns(dict(added)).drop(on, result)
 
@@ -77,7 +82,7 @@ def with_results(
 def without_documents(docs: DataFrame, unwanted: DataFrame, key: Column | None = None) -> DataFrame:
     """The rows of the corpus whose ``key`` is not in ``unwanted``."""
     keyed, on = _with_key(docs, key)
-    return SparseLookup(unwanted.select(F.col("key").alias(on)), [on]).join(keyed, "left_anti").drop(on)
+    return few_documents(unwanted.select("key"), on).join(keyed, "left_anti").drop(on)
 
 
 def one_row_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def one_row_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
     stays, is_repeated = F.col("key") == F.col("keeper"), F.col("n_rows") > 1
     untouched = without_documents(docs, members.where(~stays | is_repeated))
     keyed, on = _with_key(docs)
-    repeated = SparseLookup(members.where(stays & is_repeated).select(F.col("key").alias(on)), [on])
+    repeated = few_documents(members.where(stays & is_repeated).select("key"), on)
     if not repeated.count:
         return untouched
     return untouched.union(repeated.join(keyed, "left_semi").dropDuplicates([on]).drop(on))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import counting, let
-from lanewise.llm.corpus import KEY_TYPE, first_key, keyed_texts, one_row_per_group, with_results
+from lanewise.llm.corpus import KEY_TYPE, few_documents, first_key, keyed_texts, one_row_per_group, with_results
 from lanewise.llm.tasks import map_rows
 from lanewise.operators.lookup import Lookup, SparseLookup
 from lanewise.operators.rows import union_all
@@ -91,7 +91,7 @@ def _group_members(texts: DataFrame, chunk_bytes: int, prime: int) -> DataFrame:
     for attempt in count():
         prints = checkpoint(fingerprints(texts, random.Random(attempt).randrange(2, prime), chunk_bytes, prime))
         groups = prints.groupBy(*_GROUP).agg(first_key().alias("keeper"), F.sum("n_rows").alias("group_size"))
-        members = SparseLookup(Lookup(groups.where(F.col("group_size") > 1), _GROUP).join(prints), ["key"])
+        members = few_documents(Lookup(groups.where(F.col("group_size") > 1), _GROUP).join(prints))
         suspects = members.join(texts)
         collisions = Lookup(_groups_that_differ(suspects, chunk_bytes), _GROUP)
         if not collisions.count:

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import counting
 from lanewise.llm.components import components, lowest_connected
-from lanewise.llm.corpus import KEY_TYPE, first_key, keyed_texts, one_row_per_group, with_results
+from lanewise.llm.corpus import KEY_TYPE, few_documents, first_key, keyed_texts, one_row_per_group, with_results
 from lanewise.llm.tasks import map_rows
-from lanewise.operators.lookup import Lookup, SparseLookup
+from lanewise.operators.lookup import Lookup, SparseLookup, store
 from lanewise.session import checkpoint
 
 # A node counts towards a block's size once for every so many shingles.
@@ -83,7 +83,7 @@ def mark_near_duplicates(docs: DataFrame, hashing: MinMaxHashing = DEFAULT_HASHI
 
 def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHashing = DEFAULT_HASHING) -> DataFrame:
     """The rows that ``mark_near_duplicates`` keeps, with all their columns unchanged; of repeated rows, one."""
-    return one_row_per_group(docs, checkpoint(_groups(docs, hashing)))
+    return one_row_per_group(docs, store(_groups(docs, hashing)).rows)
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -127,21 +127,25 @@ def _groups(docs: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     schema = f"key {KEY_TYPE}, node binary, n_shingles long, buckets array<long>"
     signed = checkpoint(map_rows(texts, partial(_sign, hashing=hashing), schema))
-    sites = checkpoint(_sites(signed))
+    sites = store(_sites(signed)).rows
     # One document stands for each node that shares a bucket with another.
     candidates = Lookup(sites.select("node").distinct(), ["node"]).join(signed.select("key", "node"), "left_semi")
-    examples = SparseLookup(candidates.groupBy("node").agg(first_key().alias("key")), ["key"])
+    examples = few_documents(candidates.groupBy("node").agg(first_key().alias("key")))
     example_texts = examples.join(texts).select("node", "text").distinct()
     sets = map_rows(example_texts, partial(_sets, width=hashing.shingle_words), "node binary, shingles array<long>")
-    linked = _linked_nodes(sites, Lookup(sets, ["node"]), hashing)
+    linked = _linked_nodes(sites, Lookup(sets, ["node"], salted=False), hashing)
 
     documents = signed.groupBy("key", "node", "n_shingles").agg(F.count("*").alias("n_rows"))
-    placed = checkpoint(linked.join(documents, "left").withColumn("component", F.coalesce("component", "node")))
+    placed = _with_components(documents, linked)
     groups = placed.groupBy("component").agg(first_key().alias("keeper"), F.count("component").alias("size"))
     grouped = Lookup(groups.where(F.col("size") > 1).drop("size"), ["component"]).join(placed.drop("node"), "left")
     return grouped.select("key", "n_rows", "n_shingles", F.coalesce("keeper", "key").alias("keeper"))
 
 
+def _with_components(rows: DataFrame, linked: Lookup) -> DataFrame:
+    return store(linked.join(rows, "left").withColumn("component", F.coalesce("component", "node"))).rows
+
+
 def _sign(rows: Iterator[tuple], hashing: MinMaxHashing) -> Iterator[tuple]:
     signer = Signer(hashing)
     for key, text in rows:
@@ -206,7 +210,7 @@ def _crossing_tiles(crowd: DataFrame, linked: Lookup) -> DataFrame:
 
     The other, loose nodes fill the first blocks. A tile is a loose block together with any block after it.
     """
-    crowd = checkpoint(linked.join(crowd, "left").withColumn("component", F.coalesce("component", "node")))
+    crowd = _with_components(crowd, linked)
     shares = crowd.groupBy("site", "component").agg(F.sum("share").alias("share"))
     layouts = shares.groupBy("site").agg(
         F.count("*").alias("components"),

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import counting, let, total
-from lanewise.llm.corpus import KEY_TYPE, keyed_texts, whole_text, with_results
+from lanewise.llm.corpus import KEY_TYPE, few_documents, keyed_texts, whole_text, with_results
 from lanewise.llm.suffix_array import permuted_common_prefixes, suffix_array
 from lanewise.llm.tasks import map_rows
 from lanewise.operators.lookup import Lookup, SparseLookup
@@ -112,7 +112,7 @@ def _first_stretches(texts: DataFrame, min_bytes: int, choices: int, runs_per_sh
 
         return F.transform("stretches", filled)
 
-    return SparseLookup(plans, ["key"]).join(texts).select("key", F.inline(let(F.col("text"), with_bytes)))
+    return few_documents(plans).join(texts).select("key", F.inline(let(F.col("text"), with_bytes)))
 
 
 def _with_shards(runs: DataFrame, lookup: type[Lookup], few_runs: int, runs_per_shard: int, seed: int) -> DataFrame:
