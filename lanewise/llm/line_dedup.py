@@ -98,18 +98,20 @@ def _parse(line: Column, tree: TemplateTree) -> Column:
 
         def described(fields: Column) -> Column:
             leaf = F.xxhash64(n_tokens, F.slice(tokens, 1, tree.depth))
-            return F.struct(leaf.alias("leaf"), fields.alias("fields"), F.size(F.array_compact(fields)).alias("n_fields"))
+            n_fields = F.size(F.array_compact(fields))
+            return F.struct(leaf.alias("leaf"), fields.alias("fields"), n_fields.alias("n_fields"))
 
         return let(F.transform(counting(n_places), field), described)
 
     def hash_unless_wildcards(tokens: Column) -> Column:
         return F.when(F.exists(tokens, lambda token: token != WILDCARD), F.hash(F.concat_ws(" ", tokens)))
 
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", WILDCARD)).otherwise(line)
-    return let(words_of(masked), parsed)
+    masked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", WILDCARD)
+    return let(words_of(F.when(line.rlike("[0-9]"), masked).otherwise(line)), parsed)
 
 
 def _recurring(rows: DataFrame, column: str, tree: TemplateTree) -> DataFrame:
     """The rows whose value in ``column`` comes from enough different texts."""
     texts = rows.select(column, "key.text_hash").distinct().groupBy(column).count()
-    return SparseLookup(texts.where(F.col("count") >= tree.min_documents).select(column), [column]).join(rows, "left_semi")
+    recurring = texts.where(F.col("count") >= tree.min_documents).select(column)
+    return SparseLookup(recurring, [column]).join(rows, "left_semi")

@@ -167,7 +167,8 @@ def _site_of(node: str) -> Column:
 def _sites(signed: DataFrame) -> DataFrame:
     """The distinct (site, node, n_shingles) of all buckets that hold more than one node."""
     entries = signed.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min(_site_of("node")).alias("site"), F.max(_site_of("node")).alias("last"))
+    own_site = _site_of("node")
+    buckets = entries.groupBy("bucket").agg(F.min(own_site).alias("site"), F.max(own_site).alias("last"))
     shared = SparseLookup(buckets.where(F.col("site") != F.col("last")).drop("last"), ["bucket"])
     return shared.join(entries).select("site", "node", "n_shingles").distinct()
 

@@ -153,7 +153,15 @@ BASE_RECOGNIZERS = (
 # Those that score under MIN_SCORE count only beside a supporting word.
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
-    Recognizer("iban", "iban", "[0-9]", rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN_FORMS})\b", passes_mod97, 0.9, _ACCOUNT_WORDS),
+    Recognizer(
+        name="iban",
+        kind="iban",
+        trigger="[0-9]",
+        pattern=rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN_FORMS})\b",
+        is_valid=passes_mod97,
+        score=0.9,
+        supporting_words=_ACCOUNT_WORDS,
+    ),
     Recognizer(
         name="ipv6",
         kind="ip",

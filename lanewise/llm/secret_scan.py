@@ -36,7 +36,10 @@ _SECRET_NAMES = ("auth", "credential", "key", "pass", "pwd", "secret", "token")
 
 # Each rule's first group is the finding. A text is searched only if it holds one of the marks.
 _RULES = {
-    "private_key": (("-----BEGIN",), r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=])"),
+    "private_key": (
+        ("-----BEGIN",),
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=])",
+    ),
     "url_password": (("://",), r"://[^\s/:@]{1,64}+:([^\s/@]{4,}+)@"),
     "assignment": (("=", ":"), r"""[:=][ \t]{0,4}+["']?([^\s"',;]{6,}+)"""),
     "random_token": (
@@ -67,9 +70,9 @@ class SecretFilter:
         """The findings with ``score``, the forest's probability that each is a real secret."""
         if self.forest is None:
             return findings.withColumn("score", F.lit(1.0))
-        scored = self.forest.transform(findings.select(F.struct("*").alias("finding"), self.features().alias("features")))
+        described = findings.select(F.struct("*").alias("finding"), self.features().alias("features"))
         finding = F.col("finding").withField("score", vector_to_array(F.col("probability"))[1])
-        return scored.select(F.inline(F.array(finding)))
+        return self.forest.transform(described).select(F.inline(F.array(finding)))
 
 
 def candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:

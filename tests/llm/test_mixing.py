@@ -53,6 +53,6 @@ def test_documents_are_drawn_in_proportion_to_their_preference(spark):
 
 
 def test_the_mix_repeats_rows_and_leaves_out_sources_without_weight(spark):
-    rows = [(1, "a b", "kept"), (1, "a b", "kept"), (None, "c d", None), (2, "e f g h i j", "unlisted"), (3, None, None)]
+    rows = [*[(1, "a b", "kept")] * 2, (None, "c d", None), (2, "e f g h i j", "unlisted"), (3, None, None)]
     mixed = mix_sources(corpus(spark, rows), {"kept": 2, None: 1})
     assert Counter(rows_of(mixed)) == {rows[0]: 4, rows[2]: 2, rows[4]: 2}

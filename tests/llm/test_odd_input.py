@@ -38,7 +38,8 @@ def classify(docs: DataFrame) -> DataFrame:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    return scan_secrets(docs, train_secret_filter(candidates(docs).withColumn("is_secret", F.col("doc_id") < 9), trees=2))
+    findings = candidates(docs).withColumn("is_secret", F.col("doc_id") < 9)
+    return scan_secrets(docs, train_secret_filter(findings, trees=2))
 
 
 OPERATORS = {
@@ -53,7 +54,8 @@ OPERATORS = {
     "bpe": lambda docs: bpe.encode(docs, default_vocabulary()),
 }
 STAGES = {
-    f"{name}_stage": lambda docs, stage=stage: stage(docs.sparkSession, docs, "") for name, stage in corpus_pipeline.STAGES
+    f"{name}_stage": lambda docs, stage=stage: stage(docs.sparkSession, docs, "")
+    for name, stage in corpus_pipeline.STAGES
 }
 STEPS = OPERATORS | STAGES | {"secret_scan": scan}
 
@@ -69,7 +71,7 @@ def inputs(spark, tmp_path_factory) -> dict[str, DataFrame]:
 
 @pytest.fixture(scope="module")
 def outcomes(inputs):
-    """Each step's plan and rows on each input, computed several at a time."""
+    """Each step's DataFrame and its rows on each input, computed several at a time."""
 
     def run(step, docs: DataFrame):
         result = step(docs)
@@ -104,7 +106,8 @@ def test_a_stage_passes_on_its_columns_unchanged(inputs, outcomes, name):
 
 def test_huge_texts_are_read_to_their_end(outcomes):
     def huge_rows(name: str, column: str) -> list:
-        return [value for number, value in rows_of(outcomes[name, "odd"].result()[1], "doc_id", column) if number in (4, 5)]
+        _, result = outcomes[name, "odd"].result()
+        return [value for number, value in rows_of(result, "doc_id", column) if number in (4, 5)]
 
     assert huge_rows("secret_scan", "end") == [len(HUGE)] * 2
     assert huge_rows("exact_dedup", "keep_id") == [4, 5]
