@@ -42,7 +42,8 @@ def incident_impact(incidents: DataFrame, traffic: DataFrame) -> DataFrame:
         F.max("duration").alias("peak_duration"),
         (F.sum(count * delay) / F.sum(F.when(delay.isNotNull(), count))).alias("avg_delay"),
     )
-    return incidents.select("incident_id", "route_code", "cause").join(impacts, "incident_id", "left").fillna(0, "readings")
+    entries = incidents.select("incident_id", "route_code", "cause")
+    return entries.join(impacts, "incident_id", "left").fillna(0, "readings")
 
 
 def _entries_by_day(incidents: DataFrame, readings: DataFrame) -> DataFrame:

@@ -22,10 +22,8 @@ from lanewise.schemas import (
 from lanewise.sinks.layer import Snapshot
 from lanewise.sources.file_streams import BYTES_PER_BATCH, file_stream
 
-INPUT_TABLES = {
-    table.name: table
-    for table in (BRONZE_TRAFFIC, BRONZE_ROUTES, ROUTE_EDITS, TRAFFIC_FEED, LANDED_LINES, FEED_DOWNLOADS, KNOWN_INCIDENTS)
-}
+_TABLES = (BRONZE_TRAFFIC, BRONZE_ROUTES, ROUTE_EDITS, TRAFFIC_FEED, LANDED_LINES, FEED_DOWNLOADS, KNOWN_INCIDENTS)
+INPUT_TABLES = {table.name: table for table in _TABLES}
 
 
 @dataclass(frozen=True)

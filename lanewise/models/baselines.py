@@ -67,9 +67,10 @@ def level_changes(known: DataFrame) -> DataFrame:
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = daily_medians(known.where(F.col("duration") != PLACEHOLDER_DURATION))
     days = days.withColumn("level", F.log(F.col("median") / F.median("median").over(Window.partitionBy("route_code"))))
-    n_before, n_all = F.count("*").over(earlier), F.count("*").over(whole)
+    n_before = F.count("*").over(earlier)
+    n_after = F.count("*").over(whole) - n_before
     contrast = F.sum("level").over(earlier) - n_before * F.avg("level").over(whole)
-    merit = F.when(F.least(n_before, n_all - n_before) >= _MIN_LEVEL_DAYS, contrast**2 / (n_before * (n_all - n_before)))
+    merit = F.when(F.least(n_before, n_after) >= _MIN_LEVEL_DAYS, contrast**2 / (n_before * n_after))
     split = days.withColumn("merit", merit).withColumn("changed_on", F.max_by("date", "merit").over(whole))
 
     is_after = F.col("date") >= F.col("changed_on")

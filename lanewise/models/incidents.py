@@ -45,7 +45,7 @@ def detect_incidents(traffic: DataFrame, routes: DataFrame, factor: float = CONG
 
 
 def _route_hours(traffic: DataFrame, routes: DataFrame, factor: float) -> DataFrame:
-    """Each route's readings per hour, placeholders and spikes apart, with their slowness and its parts as logarithms."""
+    """Each route's readings per hour, placeholders and spikes apart, with their slowness and its parts."""
     model = DurationModel.fit(traffic)
     scored = model.score(having(traffic, "date", "time", "duration"))
     duration, expected = F.col("duration"), F.col("predicted_duration")

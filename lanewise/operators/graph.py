@@ -95,7 +95,7 @@ def _with_shortcuts(links: DataFrame) -> DataFrame:
     levels = [hops]
     # Only on a ring could a hop grow longer than all the links together.
     while unfinished and 2 ** len(levels) <= total:
-        next_hops = hops.select(F.col("origin").alias("via"), F.col("second").alias("then"), F.struct("*").alias("next"))
+        next_hops = hops.select("origin", "second", F.struct("*")).toDF("via", "then", "next")
         fits = (F.col("destination") == F.col("via")) & (F.col("following") == F.col("then"))
         sums = ((F.col(name) + F.col(f"next.{name}")).alias(name) for name in ("cost", "links"))
         doubled = having(hops, "following").join(next_hops, fits)

@@ -151,6 +151,7 @@ def _incidents(rng: random.Random) -> list[tuple]:
     for incident_id in range(120):
         day = FIRST_DAY + dt.timedelta(rng.randrange(40))
         start, end = (f"{day + dt.timedelta(days)} {_clock(rng)}" for days in (0, rng.choice([0, 0, 1])))
-        bounds = _mostly(rng, start, [None, f"{start}.5"]), _mostly(rng, end, [None, start, start, "9999-12-31 23:59:59"])
+        odd_ends = [None, start, start, "9999-12-31 23:59:59"]
+        bounds = _mostly(rng, start, [None, f"{start}.5"]), _mostly(rng, end, odd_ends)
         rows.append((incident_id, _mostly(rng, rng.choice(BUSY_CODES), ODD_CODES), *bounds, rng.choice(ODD_TEXTS)))
     return rows

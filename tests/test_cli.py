@@ -136,8 +136,9 @@ def test_compaction_undoes_no_correction_and_doubles_no_reading(spark, lanewise,
     for layer in ("bronze", "silver"):
         assert json.loads(lanewise("tidy", layer))["rewritten_rows"]["traffic"] == 6
     arrive(reading(6, 26))
-    assert rows_of(spark.table(f"{prefix}gold.daily_route_summary")) == [("2024-01-01", "A", None, 7, 23.0, 20, 26, None)]
-    assert rows_of(spark.table(f"{prefix}gold.hourly_traffic_summary")) == [("A", None, 8, 7, 23.0, 20, 26)]
+    figures = (7, 23.0, 20, 26)
+    assert rows_of(spark.table(f"{prefix}gold.daily_route_summary")) == [("2024-01-01", "A", None, *figures, None)]
+    assert rows_of(spark.table(f"{prefix}gold.hourly_traffic_summary")) == [("A", None, 8, *figures)]
 
 
 def test_corrections_edits_and_repairs_reach_the_summaries(spark, lanewise, tmp_path, prefix):

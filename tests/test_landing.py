@@ -80,7 +80,8 @@ def test_a_long_feed_is_read_whole_across_its_blocks(spark):
 
 def test_a_large_feed_is_fetched_in_rows_of_bounded_size_and_lands_whole(spark, zone, tmp_path, monkeypatch):
     monkeypatch.setattr(feeds, "CHARS_PER_ROW", 10_000)
-    body = "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\nduration,date\r\n" + "\r\n".join(f"{n},2024-01-01" for n in range(20_000))
+    body = "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\nduration,date\r\n"
+    body += "\r\n".join(f"{n},2024-01-01" for n in range(20_000))
     downloads = feeds.fetch_feeds(spark, [example.feed_url(tmp_path, body)])
     assert max(len(text) for (text,) in rows_of(downloads, "body")) < 10_100
     assert rows_of(feeds.scan_downloads(downloads), "verdict", "records") == [("ok", 20_000)]

@@ -119,7 +119,8 @@ def test_compaction_keeps_the_rows_and_leaves_whole_days_alone(spark, layer):
     assert layer.superseded() == []
     assert compact(layer, "traffic") == 4
     assert_same(layer.read("traffic"), before.read("traffic"))
-    assert {part.day for part in layer.latest().parts_of("traffic") - before.parts_of("traffic")} == {"2024-01-02", None}
+    rewritten = layer.latest().parts_of("traffic") - before.parts_of("traffic")
+    assert {part.day for part in rewritten} == {"2024-01-02", None}
     assert layer.latest().days_changed_since(before, "traffic") == set()
     assert len(layer.superseded()) == 4
     assert not any(folder in file for folder in layer.superseded() for file in layer.read("traffic").inputFiles())
@@ -214,7 +215,8 @@ def test_a_named_driver_class_is_loaded_before_connecting(spark, database):
 def test_the_catalog_forgets_superseded_partitions_but_their_files_stay(spark, layer):
     for code in "ABC":
         layer.publish(load_of(spark, code))
-    assert rows_of(spark.sql(f"SHOW PARTITIONS {layer.views.namespace}.routes_loads")) == [("load_no=2",), ("load_no=3",)]
+    partitions = spark.sql(f"SHOW PARTITIONS {layer.views.namespace}.routes_loads")
+    assert rows_of(partitions) == [("load_no=2",), ("load_no=3",)]
     assert spark.sql(f"SHOW PARTITIONS {layer.views.namespace}.traffic_loads").count() == 2
     assert codes_in(layer.snapshot(1).read) == ["A", "A"]
 

@@ -120,8 +120,10 @@ def test_a_long_two_way_road_takes_far_fewer_passes_than_it_has_links(spark, mon
 
 def test_the_ways_across_a_grid_and_round_a_ring_are_exact(spark):
     cells = [(x, y) for x in range(5) for y in range(5)]
-    grid = [(10 * x + y, 10 * u + v, 1 + 2 * abs(x - u)) for x, y in cells for u, v in cells if abs(x - u) + abs(y - v) == 1]
+    steps = [(x, y, u, v) for x, y in cells for u, v in cells if abs(x - u) + abs(y - v) == 1]
+    grid = [(10 * x + y, 10 * u + v, 1 + 2 * abs(x - u)) for x, y, u, v in steps]
     ring = [(100 + n, 100 + (n + 1) % 9, 1) for n in range(9)]
     links = spark.createDataFrame([*grid, *ring, (0, 100, 1), (0, 0, 1)], "origin INT, destination INT, cost INT")
     found = cheapest_paths(links, spark.createDataFrame([(0,)], "place INT"))
-    assert rows_of(found) == [(10 * x + y, 3 * x + y, x + y) for x, y in cells] + [(100 + n, n + 1, n + 1) for n in range(9)]
+    across = [(10 * x + y, 3 * x + y, x + y) for x, y in cells]
+    assert rows_of(found) == across + [(100 + n, n + 1, n + 1) for n in range(9)]

@@ -20,8 +20,9 @@ def test_a_feed_is_stale_unless_it_has_rows_of_the_batch_day(spark, tmp_path):
         ("fine", ["2024-01-16"]),
         *[("twice", ["2024-01-15"])] * 2,
     ]
-    rows = [(n, url, "2024-01-16 02:00:00", 200, None, "\n".join(["date", *days])) for n, (url, days) in enumerate(answers)]
-    rows.append((9, "down", "2024-01-16 02:00:00", 503, None, "date\n2024-01-15"))
+    morning = "2024-01-16 02:00:00"
+    rows = [(n, url, morning, 200, None, "\n".join(["date", *days])) for n, (url, days) in enumerate(answers)]
+    rows.append((9, "down", morning, 503, None, "date\n2024-01-15"))
     assert rows_of(quality.collector_health(spark, write_tables(tmp_path, feed_downloads=rows)), "url", "status") == [
         ("down", "failed"),
         ("fine", "ok"),
@@ -33,7 +34,8 @@ def test_a_feed_is_stale_unless_it_has_rows_of_the_batch_day(spark, tmp_path):
 
 def test_arrival_delays_are_whole_minutes_rounded_down(spark, tmp_path):
     arrivals = ["2024-01-01 07:59:30", "2024-01-01 08:10:59", "2024-01-02 08:00:00"]
-    feed = [(n, at, "2024-01-01", "08:00:00") for n, at in enumerate(arrivals)] + [(9, arrivals[0], "2024-01-01", "soon")]
+    feed = [(n, at, "2024-01-01", "08:00:00") for n, at in enumerate(arrivals)]
+    feed.append((9, arrivals[0], "2024-01-01", "soon"))
     delays = quality.feed_arrival_delays(spark, write_tables(tmp_path, traffic_feed=feed))
     assert rows_of(delays) == [("2024-01-01", 3, -1, 10, pytest.approx(1297), pytest.approx(1411.4), 1440)]
 
@@ -61,7 +63,8 @@ def test_a_place_s_index_is_the_mean_over_its_routes(spark, tmp_path):
 
 
 def test_an_incident_s_delay_is_measured_from_undisturbed_readings(spark, tmp_path):
-    readings = [(1, "08", 20), (2, "08", 22), (3, "08", 51), (3, "09", 40), (3, "08", 999), (6, "08", 5), (31, "08", 19)]
+    readings = [(1, "08", 20), (2, "08", 22), (3, "08", 51), (3, "09", 40), (3, "08", 999)]
+    readings += [(6, "08", 5), (31, "08", 19)]
     incidents = [
         (1, "A", "2024-01-03 08:00:00", "2024-01-03 09:00:00"),
         (2, "A", "2024-01-03 08:00:00.5", "2024-01-03 23:00:00"),

@@ -96,7 +96,8 @@ def test_a_lookup_is_joined_as_its_measured_size_allows(spark, names, monkeypatc
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("kind", [Lookup, SparseLookup])
 def test_salt_and_filter_change_no_row_of_a_join(spark, names, how, kind):
-    facts, table = facts_with(spark, 0).union(facts_with(spark, None).where("key IS NULL")), names.union(names.where("key = 0"))
+    facts = facts_with(spark, 0).union(facts_with(spark, None).where("key IS NULL"))
+    table = names.union(names.where("key = 0"))
     with without_broadcasts(spark):
         assert_same(kind(table, ["key"]).join(facts, how), facts.join(table, "key", how))
 

@@ -77,8 +77,8 @@ def test_a_long_running_stream_merges_the_folders_that_its_batches_leave(spark,
     assert_same(result, run_sql(sql_definition(queries.stream_dedupe_feed), awkward_dir))
 
 
-@pytest.mark.parametrize("job", [jobs.HOURLY_SUMMARY, jobs.ROUTE_STATUS, jobs.DISTINCT_FEED], ids=lambda job: job.table.name)
-def test_a_batch_of_one_row_writes_one_row_and_shuffles_no_stored_table(spark, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize("name", ["hourly_traffic_summary", "route_status", "distinct_feed"])
+def test_a_batch_of_one_row_writes_one_row_and_shuffles_no_stored_table(spark, tmp_path, monkeypatch, name):
     plans, write = [], layer.write_parquet
 
     def note_and_write(rows, *arguments):
@@ -86,8 +86,9 @@ def test_a_batch_of_one_row_writes_one_row_and_shuffles_no_stored_table(spark, t
         write(rows, *arguments)
 
     monkeypatch.setattr(layer, "write_parquet", note_and_write)
-    rows = [(n, "2024-01-02 00:00:00", "2024-01-01", f"{n % 24:02d}:00:00", f"R{n % 50}", str(n + 1)) for n in range(2001)]
-    store, name = Layer.scratch(spark, job.table), job.table.name
+    rows = [(n, "2024-01-02", "2024-01-01", f"{n % 24:02d}:00:00", f"R{n % 50}", str(n + 1)) for n in range(2001)]
+    job = jobs.BY_TABLE[name]
+    store = Layer.scratch(spark, job.table)
     pq.write_table(arrow_table(BRONZE_ROUTES, []), tmp_path / "routes.parquet")
     (tmp_path / "traffic_feed.parquet").mkdir()
     for batch in (rows[1:], rows[:1]):
@@ -103,7 +104,7 @@ def test_a_batch_of_one_row_writes_one_row_and_shuffles_no_stored_table(spark, t
 
 def test_an_empty_code_is_a_code_like_any_other_to_the_alerts(spark, tmp_path):
     history = [("2024-01-01", "08:00:00", code, 10) for code in ("", None, "A")]
-    feed = [(n, "2024-01-09 00:00:00", "2024-01-08", "08:30:00", *row) for n, row in enumerate([("", "15"), (None, "15")])]
+    feed = [(n, "2024-01-09", "2024-01-08", "08:30:00", *row) for n, row in enumerate([("", "15"), (None, "15")])]
     alerts = queries.stream_slowdown_alerts(spark, write_tables(tmp_path, traffic=history, traffic_feed=feed))
     assert rows_of(alerts) == [(0, "", "2024-01-08 08:30:00", 15, 10.0)]
 
