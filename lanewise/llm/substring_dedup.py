@@ -16,8 +16,9 @@ Hashes decide only where windows go. Whether they are equal is always decided on
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby, pairwise
+from itertools import accumulate, count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -183,9 +184,8 @@ def _runs(data: bytes, min_bytes: int, choices: int) -> tuple[np.ndarray, np.nda
     of it stayed. A run is cut where that first happens, so that the anchor counts as recurring, and
     then at intervals, so that no run is long.
     """
-    values = np.frombuffer(data, np.uint8).astype(np.uint64)
-    hashes = _over_windows(values, min_bytes - choices + 1, lambda a, b: (a ^ (a >> 29)) * _ODD_MULTIPLIER + b)
-    least = _over_windows(hashes, choices, np.minimum)
+    hashes = _substring_hashes(data, min_bytes - choices + 1)
+    least = _widened(hashes, 1, choices, np.minimum)
     cuts = least[1:] != least[:-1]
     if len(handovers := np.flatnonzero((hashes[: len(cuts)] == least[:-1]) & ~cuts)):
         is_first = (np.diff(handovers // choices) != 0) | (np.diff(least[handovers]) != 0)
@@ -194,51 +194,78 @@ def _runs(data: bytes, min_bytes: int, choices: int) -> tuple[np.ndarray, np.nda
     return least[bounds[:-1]].view(np.int64), bounds
 
 
-def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` consecutive values, by doubling the width that is covered."""
-    covered = 1
+def _substring_hashes(data: bytes, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes at every position, built up from overlapping machine words."""
+    size = 8 if length >= 8 else 1
+    mixed = np.ndarray(len(data) - size + 1, f"<u{size}", data, strides=(1,)) * _ODD_MULTIPLIER
+    return _widened(mixed ^ (mixed >> 29), size, length, lambda first, second: first * _ODD_MULTIPLIER + second)
+
+
+def _widened(values: np.ndarray, covered: int, width: int, combine: Callable) -> np.ndarray:
+    """From a value for every ``covered`` consecutive positions, one for every ``width``, by doubling."""
     while covered < width:
         step = min(covered, width - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step
     return values
 
 
+@dataclass
+class _Stretch:
+    """Consecutive windows of one text, and how many identical stretches their shard holds."""
+
+    key: dict
+    start: int
+    data: bytes
+    is_split: bool
+    copies: int = 0
+
+    def span(self, start: int, end: int) -> tuple:
+        return self.key, self.start + start, self.start + end, None, None
+
+
 def _search_shards(rows: Iterator[tuple], min_bytes: int, next_choices: int) -> Iterator[tuple]:
     """Yield the repeated spans, without anchor, and the runs that split anchors pass on, with one.
 
-    Identical stretches enter the suffix array once, with their number of copies.
+    Identical stretches enter the suffix array once, with their number of copies. So a whole shard of
+    copies leaves nothing to find.
     """
-    stretches: dict[bytes, list] = {}
+    waiting: list[_Stretch] = []
     size = 0
     for _shard, members in groupby(rows, itemgetter(0)):
+        distinct: dict[bytes, _Stretch] = {}
         for _, is_split, key, start, data in members:
-            if data in stretches:
-                stretches[data][-1] += 1
+            stretch = distinct.setdefault(data, _Stretch(key, start, data, is_split))
+            stretch.copies += 1
+            if stretch.copies > 1:
                 yield key, start, start + len(data), None, None
-            else:
-                stretches[data], size = [key, start, is_split, 1], size + len(data)
+        if any(stretch.is_split or stretch.copies == 1 for stretch in distinct.values()):
+            waiting += distinct.values()
+            size += sum(map(len, distinct))
+        else:
+            yield from (stretch.span(0, len(data)) for data, stretch in distinct.items())
         if size >= _BYTES_PER_ARRAY:
-            yield from _search(stretches, min_bytes, next_choices)
-            stretches, size = {}, 0
-    if stretches:
-        yield from _search(stretches, min_bytes, next_choices)
+            yield from _search(waiting, min_bytes, next_choices)
+            waiting, size = [], 0
+    if waiting:
+        yield from _search(waiting, min_bytes, next_choices)
 
 
-def _search(stretches: dict[bytes, list], min_bytes: int, next_choices: int) -> Iterator[tuple]:
-    text = np.append(np.frombuffer(_SEPARATOR.join(stretches), np.uint8).astype(np.uint16) + 1, np.uint16(0))
-    offsets = np.cumsum([0, *(len(data) + 1 for data in stretches)]).tolist()
+def _search(stretches: list[_Stretch], min_bytes: int, next_choices: int) -> Iterator[tuple]:
+    joined = np.frombuffer(_SEPARATOR.join(stretch.data for stretch in stretches), np.uint8)
+    text = np.append(joined.astype(np.uint16) + 1, np.uint16(0))
+    offsets = accumulate((len(stretch.data) + 1 for stretch in stretches), initial=0)
     windows = [slice(offset, following - min_bytes) for offset, following in pairwise(offsets)]
     copies = np.zeros(len(text), np.int32)
-    for own, (*_, n_copies) in zip(windows, stretches.values(), strict=True):
-        copies[own] = n_copies
+    for own, stretch in zip(windows, stretches, strict=True):
+        copies[own] = stretch.copies
     repeated, first = _compare_windows(text, copies, min_bytes)
-    for own, (data, (key, start, is_split, _)) in zip(windows, stretches.items(), strict=True):
+    for own, stretch in zip(windows, stretches, strict=True):
         for low, high in _true_ranges(repeated[own]):
-            yield key, start + low, start + high + min_bytes - 1, None, None
-        for low, high in _true_ranges(first[own]) if is_split else ():
-            anchors, bounds = _runs(data[low : high + min_bytes - 1], min_bytes, next_choices)
-            for anchor, (begin, stop) in zip(anchors.tolist(), pairwise((bounds + low).tolist()), strict=True):
-                yield key, start + begin, None, anchor, data[begin : stop + min_bytes - 1]
+            yield stretch.span(low, high + min_bytes - 1)
+        for low, high in _true_ranges(first[own]) if stretch.is_split else ():
+            anchors, bounds = _runs(stretch.data[low : high + min_bytes - 1], min_bytes, next_choices)
+            for anchor, (start, stop) in zip(anchors.tolist(), pairwise((bounds + low).tolist()), strict=True):
+                yield stretch.key, stretch.start + start, None, anchor, stretch.data[start : stop + min_bytes - 1]
 
 
 def _compare_windows(text: np.ndarray, copies: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:

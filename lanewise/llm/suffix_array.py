@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _MAX_COMPARED_AT_ONCE = 256
+_MIN_VECTOR = 128
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -73,21 +74,33 @@ def _induce(text: np.ndarray, counts: np.ndarray, smaller: np.ndarray, seeds: np
 def _sweep(text: np.ndarray, order: np.ndarray, vacant: np.ndarray, heads: np.ndarray, wanted: np.ndarray) -> None:
     """Scan ``order`` once, and put each suffix's ``wanted`` predecessor at the head of its bucket.
 
-    Everything up to the next vacant slot is already final, so it is handled as one vector.
+    Everything up to the next vacant slot is already final, so it is handled as one vector. Where that
+    slot is near, as in a run of one symbol, a plain loop over the next few slots is faster.
     """
     vacancies = bytearray(vacant)
     vacant, steps = np.frombuffer(vacancies, np.uint8), np.arange(len(text))
     induces = np.concatenate(([False], wanted[:-1]))
+    symbol_at, suffix_at, head_of, does_induce = map(memoryview, (text, order, heads, induces))
     start = 0
     while (end := vacancies.find(1, start)) >= 0:
-        scanned = order[start:end]
-        induced = scanned[induces.take(scanned)] - 1
-        symbols = text.take(induced)
-        by_bucket = symbols.argsort(kind="stable")
-        symbols = symbols.take(by_bucket)
-        slots = heads.take(symbols) + steps[: len(symbols)] - symbols.searchsorted(symbols)
-        order[slots], vacant[slots] = induced.take(by_bucket), 0
-        heads.put(symbols, slots + 1)
+        if end - start < _MIN_VECTOR:
+            end = start + _MIN_VECTOR
+            for suffix in suffix_at[start:end]:
+                if does_induce[suffix]:
+                    symbol = symbol_at[suffix - 1]
+                    slot = head_of[symbol]
+                    suffix_at[slot], vacancies[slot], head_of[symbol] = suffix - 1, 0, slot + 1
+        else:
+            scanned = order[start:end]
+            induced = scanned.compress(induces.take(scanned)) - 1
+            symbols = text.take(induced)
+            by_bucket = symbols.argsort(kind="stable")
+            symbols = symbols.take(by_bucket)
+            bounds = np.concatenate(([True], symbols[1:] != symbols[:-1], [True])).nonzero()[0]
+            buckets, sizes = symbols.take(bounds[:-1]), bounds[1:] - bounds[:-1]
+            slots = (heads.take(buckets) - bounds[:-1]).repeat(sizes) + steps[: len(symbols)]
+            order[slots], vacant[slots] = induced.take(by_bucket), 0
+            heads[buckets] += sizes
         start = end
 
 
