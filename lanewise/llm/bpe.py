@@ -28,16 +28,16 @@ from pyspark.sql.types import BinaryType
 from lanewise.llm.corpus import whole_text
 from lanewise.llm.tasks import map_values
 
-# What a task remembers of words and token pairs before it starts afresh: about 100 MB in all.
-_MEMO_ENTRIES = 400_000
+# What a task remembers of words, and of token pairs, before it starts afresh: about 100 MB each.
+_MEMO_ENTRIES = 690_000
 _LONGEST_MEMO_WORD = 64
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Internally a token is one character per byte, and this is added to a word's last byte.
 _WORD_END = 0x100
-# Words of Latin characters below the combining marks are already composed, in every version of Unicode.
-_BEYOND_LATIN = chr(0x250)
+# The UTF-8 bytes of the Latin characters below U+0240, which are already composed in every version of Unicode.
+_LATIN_BYTES = bytes(range(0xC9))
 
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -65,6 +65,7 @@ class Vocabulary:
             not model.get("end_of_word_suffix")
             or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS
             or [step.get("pattern", step["type"]) for step in splitters] != [{"Regex": _SPLIT_PATTERN}, "ByteLevel"]
+            or not all(re.fullmatch(r"[<\[]\S+", token["content"]) for token in spec["added_tokens"])
         ):
             raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
         special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -171,7 +172,8 @@ class BacktrackingEncoder:
                 symbols[token], self._origins[token] = symbols[left] + symbols[right], (rank, left, right)
         self.compatible = _Memo(partial(self._stay_apart, until=len(vocabulary.merges)))
 
-        # A match is (token, length, the match of its longest proper prefix).
+        # A match is (token, length, the match of its longest proper prefix). The automaton reads backwards,
+        # so that it reports together all the tokens that start at one position, the longest first.
         self._automaton = ahocorasick.Automaton()
         matches: dict[str, tuple | None] = {"": None}
         for token, text in sorted(symbols.items(), key=lambda entry: len(entry[1])):
@@ -179,29 +181,29 @@ class BacktrackingEncoder:
             while prefix not in matches:
                 prefix = prefix[:-1]
             matches[text] = (token, len(text), matches[prefix])
-            self._automaton.add_word(text, matches[text])
+            self._automaton.add_word(text[::-1], matches[text])
         self._automaton.make_automaton()
 
     def encode(self, word: bytes) -> list[int]:
-        symbols = word[:-1].decode("latin-1") + chr(_WORD_END + word[-1])
-        # Matches come in the order of their ends, so the last one for each start is the longest.
-        longest = [None] * len(word)
-        for last, match in self._automaton.iter(symbols):
-            longest[last + 1 - match[1]] = match
-        taken, dead_ends, position, match = [], set(), 0, longest[0]
+        backwards = chr(_WORD_END + word[-1]) + word[-2::-1].decode("latin-1")
+        # A position is known by the number of bytes after it.
+        longest, compatible = dict(reversed([*self._automaton.iter(backwards)])), self.compatible
+        taken, dead_ends, position = [], set(), len(word) - 1
+        match = longest[position]
         while True:
-            if match is None:
+            while match is None:
                 dead_ends.add(position)
                 _token, length, match = taken.pop()
-                position -= length
-            elif position + match[1] in dead_ends or (taken and not self.compatible[taken[-1][0], match[0]]):
-                match = match[2]
-            else:
-                taken.append(match)
-                position += match[1]
-                if position == len(word):
-                    return [match[0] for match in taken]
-                match = longest[position]
+                position += length
+            token, length, shorter = match
+            if position - length in dead_ends or (taken and not compatible[taken[-1][0], token]):
+                match = shorter
+                continue
+            taken.append(match)
+            position -= length
+            if position < 0:
+                return [match[0] for match in taken]
+            match = longest[position]
 
     def _stay_apart(self, pair: tuple[int, int], until: int) -> bool:
         """Whether no merge of a rank below ``until`` reaches across two tokens while they are being built.
@@ -246,15 +248,20 @@ class TextEncoder:
         self._backtracker.compatible.clear()
 
     def _encode_word(self, word: bytes) -> bytes:
+        if word.isalpha():
+            return self._encode_piece(word) if word.islower() else self._words[word.lower()]
+        if word[:-1].isalpha() and word.isascii():
+            return self._words[word[:-1]] + self._words[word[-1:]]
         text = word.decode(errors="replace")
         if text in self._special_ids:
             return struct.pack("<I", self._special_ids[text])
         if len(parts := self._specials.split(text)) > 1:
             return b"".join(self._words[part.encode()] for part in parts if part)
-        if not text.isascii() and max(text) >= _BEYOND_LATIN:
+        if word.translate(None, _LATIN_BYTES):
             pieces = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))
             return b"".join(self._encode_piece(piece.encode()) for piece, _ in pieces)
-        if (pieces := self._latin_pieces(text.lower())) == [text]:
+        lowered = text.lower()
+        if (pieces := [lowered] if lowered.isalpha() else self._latin_pieces(lowered)) == [text]:
             return self._encode_piece(word)
         return b"".join([self._words[piece.encode()] for piece in pieces])
 
