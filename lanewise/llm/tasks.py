@@ -1,17 +1,22 @@
-"""Running numpy code in tasks: Arrow batches in and out, with only a few megabytes unpacked at a time."""
+"""Running numpy code in tasks: Arrow batches in and out, with only a few megabytes unpacked at a time.
+
+Spark's own limit on a batch is 64 MB, and a task holds several copies of it outside the JVM's heap. So that
+limit is lowered for the session, unless the caller has set it.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _ROWS_UNPACKED = 256
 _BYTES_PER_BATCH = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Stream = Callable[[Iterator], Iterable]
 
@@ -28,6 +33,7 @@ def map_rows(rows: DataFrame, function: Stream, schema: str) -> DataFrame:
         return map(pa.RecordBatch.from_struct_array, _pack(function(unpacked), row_type))
 
     run.__name__ = getattr(function, "func", function).__name__
+    _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -39,9 +45,15 @@ def map_values(column: Column, function: Stream, result_type: str) -> Column:
         return _pack(function(value for batch in batches for value in _unpack(batch)), arrow_type)
 
     run.__name__ = getattr(function, "func", function).__name__
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(run, result_type)(column)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BYTES_PER_BATCH)
+
+
 def _unpack(column: pa.Array) -> Iterator:
     if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
         values = column.values.to_numpy(zero_copy_only=False)
