@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.folders import Folder, StagingFolder
 from lanewise.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules
 from lanewise.llm.corpus import read_table
 from lanewise.llm.queries import SOURCE_WEIGHTS, default_vocabulary
-from lanewise.session import scratch_dir
+from lanewise.session import shared_dir
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with Parquet tables in the shared folder between them."""
-    docs, folder = read_table(spark, sf_dir), scratch_dir(spark, "corpus")
+    """Apply the stages to the folder's documents.
+
+    Between two stages the rows are a Parquet table in the shared folder, which is removed once the next is written.
+    """
+    docs, previous = read_table(spark, sf_dir), None
     *filters, (_, last_stage) = STAGES
-    for name, stage in filters:
-        kept = stage(spark, docs, sf_dir)
-        kept.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+    for _, stage in filters:
+        kept, table = stage(spark, docs, sf_dir), StagingFolder(Folder(spark, shared_dir(spark)))
+        kept.write.parquet(table.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(kept.schema).parquet(table.path), table
     return last_stage(spark, docs, sf_dir)
