@@ -45,7 +45,7 @@ _WINDOWS_HASHED_AT_ONCE = 1 << 16
 # From one pass to the next, a window has this many times fewer anchors to choose from.
 _NARROWING = 8
 _SEPARATOR = b"\xff"
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ODD_FACTORS = tuple(np.random.default_rng(0).integers(1 << 64, size=64, dtype=np.uint64) | 1)
 
 
 def remove_repeated_passages(
@@ -121,15 +121,13 @@ def _with_shards(runs: DataFrame, lookup: type[Lookup], few_runs: int, runs_per_
     block = F.xxhash64("key", F.floor(F.col("start") / _BLOCK_BYTES))
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.min(block).alias("block"))
     n_runs = F.col("n_runs")
-    # The runs come from a checkpoint, so a retried task sees the same partition. It separates repeated rows.
-    salted = runs.withColumn("salt", F.hash(F.lit(seed), "key", "start", F.spark_partition_id()))
-    part = F.xxhash64("anchor", F.pmod("salt", F.ceil(n_runs / runs_per_shard)))
+    part = F.xxhash64("anchor", F.pmod(F.hash(F.lit(seed), "key", "start"), F.ceil(n_runs / runs_per_shard)))
     placement = {
         "shard": F.when(n_runs <= few_runs, F.col("block")).otherwise(part),
         "is_split": n_runs > runs_per_shard,
         "may_join": n_runs <= few_runs,
     }
-    return lookup(anchors.where(n_runs > 1), ["anchor"]).join(salted).withColumns(placement)
+    return lookup(anchors.where(n_runs > 1), ["anchor"]).join(runs).withColumns(placement)
 
 
 def _joined_runs(runs: Column) -> Column:
@@ -196,9 +194,14 @@ def _runs(data: bytes, min_bytes: int, choices: int) -> tuple[np.ndarray, np.nda
 
 def _substring_hashes(data: bytes, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes at every position, built up from overlapping machine words."""
-    size = 8 if length >= 8 else 1
-    mixed = np.ndarray(len(data) - size + 1, f"<u{size}", data, strides=(1,)) * _ODD_MULTIPLIER
-    return _widened(mixed ^ (mixed >> 29), size, length, lambda first, second: first * _ODD_MULTIPLIER + second)
+
+    def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        # With the same factor at every step, texts that differ only in the order of their words could collide.
+        return first * next(factors) + second
+
+    size, factors = 8 if length >= 8 else 1, iter(_ODD_FACTORS)
+    mixed = np.ndarray(len(data) - size + 1, f"<u{size}", data, strides=(1,)) * next(factors)
+    return _widened(mixed ^ (mixed >> 29), size, length, joined)
 
 
 def _widened(values: np.ndarray, covered: int, width: int, combine: Callable) -> np.ndarray:

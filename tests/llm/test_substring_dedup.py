@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 from os.path import commonprefix
 
 import numpy as np
@@ -74,6 +75,12 @@ def test_nothing_is_lost_when_anchors_are_split_over_many_shards(spark, width):
     assert found == brute_force(dict(enumerate(texts)), width)
 
 
+def test_windows_that_differ_only_in_where_a_mark_stands_are_told_apart(spark):
+    pairs = combinations(range(0, 128, 8), 2)
+    texts = ["".join("x" if place in marks else " " for place in range(128)) for marks in pairs]
+    assert set(rows_of(remove_repeated_passages(corpus(spark, texts), 128, 4), "n_removed")) == {(0,)}
+
+
 def test_repeated_rows_are_copies_and_a_split_character_is_replaced(spark):
     docs = corpus(spark, [(1, "twice over"), (1, "twice over"), (None, "abcdefé"), (None, "abcdefè"), (1, "other")])
     assert rows_of(remove_repeated_passages(docs, 6), "doc_id", "kept_bytes", "kept_text") == [
