@@ -81,7 +81,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, with_d
     ``token_ids`` is an array, or if ``packed`` a binary of little-endian 32-bit integers. ``with_decoded``
     adds what ``decode`` would, in the same pass. A special token that is written out in a text gets its id.
     Null, empty and blank texts have no tokens, and no text is truncated. Each row is encoded by itself,
-    whatever its id, and without a shuffle. Columns with the names of results are replaced.
+    whatever its id, and without a shuffle. Columns with the names of results are replaced, and an empty
+    corpus gives no rows.
     """
     fields = {"token_ids": "binary" if packed else "array<int>", "n_tokens": "long", "decoded": "string"}
     if not with_decoded:

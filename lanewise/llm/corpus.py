@@ -70,7 +70,8 @@ def with_results(
     """The corpus with the columns of ``results``, which has a ``key`` and at most one row per document.
 
     ``columns`` derives other columns instead, from a struct of the document's results or null if it has
-    none. Pass ``SparseLookup`` as ``lookup`` if most documents have none.
+    none. Pass ``SparseLookup`` as ``lookup`` if most documents have none, and ``key`` if the results are not
+    keyed by the plain ``document_key``.
     """
     keyed, on = _with_key(docs, key)
     result, names = free_name(docs, "_result"), [name for name in results.columns if name != "key"]

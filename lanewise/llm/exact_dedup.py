@@ -45,7 +45,8 @@ def mark_exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, prime
 
     Of each group, the document with the smallest id is kept; a null id comes last, and equal ids are
     decided by a hash of the text. Null and empty texts form one group. ``group_size`` counts rows, and the
-    repeats of a row share its result. Columns with the names of results are replaced.
+    repeats of a row share its result. Texts of any length are compared to their last byte. Columns with
+    the names of results are replaced, and an empty corpus gives no rows.
     """
 
     def columns(member: Column) -> dict[str, Column]:

@@ -47,7 +47,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> D
     Lines end at line feeds. Every occurrence of a recurring template is dropped, so there are no ties to
     break. Blank lines and lines of nothing but wildcards stay. Null and empty texts have one empty line.
     Copies of a text, repeated rows included, count once, so that a reprinted article is no boilerplate;
-    ids play no part. Columns with the names of results are replaced.
+    ids play no part. Long texts and lines are parsed whole. Columns with the names of results are replaced,
+    and an empty corpus gives no rows.
     """
     lines = F.split(whole_text(), "\n")
 

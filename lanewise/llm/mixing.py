@@ -40,7 +40,8 @@ def allocate_copies(
 
     A null source is a source of its own. Null and empty texts have size 0 and get only the whole copies.
     The draw depends on nothing but ``seed``, the id and the text, so reruns agree. Repeated rows each count;
-    they tie in rank and are drawn together, like one larger document. Columns named as results are replaced.
+    they tie in rank and are drawn together, like one larger document. A long text is taken whole or not at
+    all. Columns with the names of results are replaced, and an empty corpus gives no rows.
     """
     size, uniform = F.size(words_of(whole_text())).cast("long"), _uniform(seed)
     # Unlike a null, a struct that holds a null equals itself in a join.
@@ -54,9 +55,9 @@ def allocate_copies(
     ranked = quotas.join(sized).withColumn("rank", _pareto_rank(F.col("uniform"), F.col("scale") * preferred))
     plans = quotas.table.join(_cut_off_ranks(ranked), "stratum", "left")
 
-    on, plan = free_name(docs, "_stratum"), F.col(plan_name := free_name(docs, "_plan"))
+    on, plan_name = free_name(docs, "_stratum"), free_name(docs, "_plan")
     packed = Lookup(plans.select(F.col("stratum").alias(on), F.struct("*").alias(plan_name)), [on])
-    planned = packed.join(docs.withColumn(on, stratum)).withColumn("size", size)
+    planned, plan = packed.join(docs.withColumn(on, stratum)).withColumn("size", size), F.col(plan_name)
     is_drawn = _pareto_rank(uniform, plan["scale"] * preferred) <= plan["cut_off"]
     copies = plan["whole_copies"] + F.when(is_drawn, 1).otherwise(0)
     allocated = planned.withColumns({"source_size": plan["source_size"], "target": plan["target"], "copies": copies})

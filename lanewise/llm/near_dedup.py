@@ -74,7 +74,7 @@ def mark_near_duplicates(docs: DataFrame, hashing: MinMaxHashing = DEFAULT_HASHI
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
     is one shingle. Null, empty and blank texts have none, are linked with nothing and are kept. A null id
     comes last, and equal ids are decided by a hash of the text. The repeats of a row share its result.
-    Columns with the names of results are replaced.
+    Long texts count whole. Columns with the names of results are replaced, and an empty corpus gives no rows.
     """
     grouped, kept = _groups(docs, hashing), F.col("key") == F.col("keeper")
     columns = ("n_shingles", F.col("keeper.doc_id").alias("component_id"), kept.alias("kept"))

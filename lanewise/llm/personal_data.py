@@ -218,8 +218,8 @@ def find_personal_data(
     Offsets count code points from 0, and ends are exclusive. Spans are ordered by start, ties by the order
     of ``recognizers``; those of different recognizers may overlap. A score rises by SUPPORT if a supporting
     word stands within CONTEXT_CHARS of the span and before the recognizer's next match, and falls by DOUBT
-    likewise. Null and empty texts give an empty array. Each row is scanned by itself, whatever its id, and
-    a column named ``personal_data`` is replaced.
+    likewise. Null and empty texts give an empty array. Each row is scanned by itself, whatever its id and
+    however long. A column named ``personal_data`` is replaced, and an empty corpus gives no rows.
     """
     return docs.withColumn("personal_data", personal_data_spans(whole_text(), recognizers, min_score))
 

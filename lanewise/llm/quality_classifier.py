@@ -75,7 +75,7 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
 
     The score depends on every passage of the text and on nothing else, so ids and repeats play no part.
     Null, empty and blank texts are one empty passage. Of passages that weigh the same, the first is named.
-    Columns with the names of results are replaced.
+    Columns with the names of results are replaced, and an empty corpus gives no rows.
     """
     scoring = partial(_scores, model=model)
     scored = map_values(whole_text().cast("binary"), scoring, "score double, n_passages long, key_passage long")

@@ -54,7 +54,8 @@ def apply_quality_rules(docs: DataFrame, host: Column | str = "source", rules: R
 
     Null and empty texts measure 0 throughout and are too short. A document without a host is judged by
     itself and has a null rate. A limit that is just reached is no failure. Every row counts towards its
-    host, repeats and null ids included. Columns with the names of results are replaced.
+    host, repeats and null ids included. Long texts are measured whole. Columns with the names of results
+    are replaced, and an empty corpus gives no rows.
     """
     return with_results(docs, _verdicts(docs, host, rules).distinct(), key=document_key(host))
 

@@ -80,8 +80,8 @@ def candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
 
     Offsets count code points from 0, and ends are exclusive. Where findings overlap, the one that starts
     first wins, then the longer, then the earlier rule. Null and empty texts have none. Each row is scanned
-    by itself, so a null id or path is passed on and a repeated row repeats its findings. Other columns are
-    ignored, and an empty corpus gives an empty result.
+    whole and by itself, so a null id or path is passed on and a repeated row repeats its findings. Other
+    columns are ignored, and an empty corpus gives no rows.
     """
     path = F.col(path) if isinstance(path, str) else path
     texts = docs.select(F.col("doc_id").cast("long"), path.cast("string").alias("path"), whole_text().alias("text"))

@@ -58,8 +58,9 @@ def remove_repeated_passages(
     maximal (start, end) runs, ends exclusive. A cut can split a character, which ``kept_text`` shows as U+FFFD.
 
     Null and empty texts have no bytes. Repeated rows are copies of each other, and so are removed if they
-    are long enough; ids play no part. Columns with the names of results are replaced. ``runs_per_shard``
-    bounds a task's memory and has no effect on results.
+    are long enough; ids play no part. A long text is spread over many shards. Columns with the names of
+    results are replaced, and an empty corpus gives no rows. ``runs_per_shard`` bounds a task's memory and
+    has no effect on results.
     """
     if min_bytes < 1 or runs_per_shard < 2:
         raise ValueError("min_bytes must be at least 1, and runs_per_shard at least 2")
