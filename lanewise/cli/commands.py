@@ -139,8 +139,8 @@ def run_query(args: Namespace) -> DataFrame | dict[str, str]:
 
 
 def _session(args: Namespace) -> SparkSession:
-    settings = {"spark.ui.enabled": "false", **dict(args.conf)}
-    return SparkSession.builder.appName("lanewise").config(map=settings).getOrCreate()
+    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.builder.appName("lanewise").config(map=defaults | dict(args.conf)).getOrCreate()
 
 
 def _data(args: Namespace) -> DataFolder:
