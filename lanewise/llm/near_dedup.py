@@ -3,8 +3,8 @@
 1. Each permutation gives a set's minimum and its maximum, so a signature costs half the usual hashing.
    Minima and maxima go into separate bands. A pair then misses all bands no more often than it would
    under independent permutations, as the two agree with slightly negative correlation.
-2. Documents with equal sets become one *node*. Nodes that share a band meet at a *site*, named after the
-   bucket's lowest node, its pivot. A group's buckets mostly have the same pivot, so its sets travel few times.
+2. Documents with equal sets become one *node*. Nodes that share a band meet at the *site* of a pivot: the
+   lowest neighbour of the bucket's lowest node. A group's buckets have few pivots, so its sets travel few times.
 3. A site is cut into blocks of bounded size, each with the pivot. A block's overlaps are one matrix product,
    and only a spanning forest of its links is emitted. This settles a huge group of close copies in linear time.
 4. Where a site has several blocks, the nodes outside its largest component could still link across them.
@@ -170,7 +170,12 @@ def _sites(signed: DataFrame) -> DataFrame:
     own_site = _site_of("node")
     buckets = entries.groupBy("bucket").agg(F.min(own_site).alias("site"), F.max(own_site).alias("last"))
     shared = SparseLookup(buckets.where(F.col("site") != F.col("last")).drop("last"), ["bucket"])
-    return shared.join(entries).select("site", "node", "n_shingles").distinct()
+    nearest = store(shared.join(entries).select("site", "node", "n_shingles").distinct()).rows
+    # If a node is the lowest of some bucket, that site is the highest it is in. The whole site moves to the lowest.
+    pivots = nearest.groupBy(own_site.alias("own")).agg(F.min("site").alias("pivot"), F.max("site").alias("site"))
+    moves = pivots.where((F.col("site") == F.col("own")) & (F.col("pivot") < F.col("own"))).drop("own")
+    moved = Lookup(moves, ["site"]).join(nearest, "left")
+    return moved.select(F.coalesce("pivot", "site").alias("site"), "node", "n_shingles").distinct()
 
 
 def _linked_nodes(sites: DataFrame, sets: Lookup, hashing: MinMaxHashing) -> Lookup:
@@ -187,8 +192,11 @@ def _linked_nodes(sites: DataFrame, sets: Lookup, hashing: MinMaxHashing) -> Loo
     linked = components(_links_within_tiles(in_blocks, sets, hashing.percent))
     if not large.count:
         return linked
-    crowd = _able_to_link(large.join(sites, "left_semi"), sets, hashing.percent)
-    further = _links_within_tiles(_crossing_tiles(crowd, linked), sets, hashing.percent)
+    crowd = large.join(sites, "left_semi")
+    crowd_sets = SparseLookup(crowd.select("node").distinct(), ["node"], salted=False).join(sets.table, "left_semi")
+    sets = Lookup(crowd_sets, ["node"], salted=False)
+    crossing = _crossing_tiles(_able_to_link(crowd, sets, hashing.percent), linked)
+    further = _links_within_tiles(crossing, sets, hashing.percent)
     return components(linked.table.toDF("node", "other").union(further))
 
 
@@ -197,8 +205,8 @@ def _block_among(blocks: Column) -> Column:
 
 
 def _able_to_link(crowd: DataFrame, sets: Lookup, percent: int) -> DataFrame:
-    """The crowd without the nodes that share too few of their shingles with all the others put together."""
-    owned = sets.table.join(crowd, "node", "left_semi").select(_site_of("node").alias("owner"), "shingles")
+    """The crowd without the nodes that share too few of their shingles with all its other ``sets`` together."""
+    owned = sets.table.select(_site_of("node").alias("owner"), "shingles")
     shingles = owned.select("owner", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("owner", "size")))
     unshared = holders.where(F.col("n") == 1).groupBy("owner", "size").count()
