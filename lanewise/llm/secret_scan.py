@@ -28,7 +28,7 @@ from lanewise.session import checkpoint, checkpoint_measured
 CONTEXT_CHARS = 48
 MAX_TRAINING_FINDINGS = 20_000
 
-_DICTIONARY_WORDS, _CONTEXT_WORDS, _MIN_WORD_COUNT = 20_000, 128, 3
+_DICTIONARY_WORDS, _CONTEXT_WORDS, _MIN_WORD_COUNT = 20_000, 64, 3
 _SHORTEST_WORD, _LONGEST_WORD = 4, 16
 
 # Parts of the names under which credentials are assigned.
@@ -95,8 +95,8 @@ def train_secret_filter(
     """Fit a filter to rows of ``candidates`` that have been given a boolean ``is_secret``.
 
     At most ``max_findings`` distinct findings are used, drawn by hash. The dictionary is the words that recur
-    in and around them. Findings without a label are ignored, and other nulls are empty texts. Unless both
-    labels occur, there is nothing to learn and the filter removes nothing.
+    in and around them, and the path and neighbouring words are those that say most about the label. Findings
+    without one are ignored, and other nulls are empty texts. Unless both labels occur, the filter removes nothing.
     """
     columns = [_text(name).alias(name) for name in ("value", "path", "before", "after")]
     labelled = findings.select(*columns, F.col("is_secret").cast("double").alias("label")).dropna().distinct()
@@ -109,10 +109,11 @@ def train_secret_filter(
     if n_secrets in (0, n_findings):
         return SecretFilter()
     spelled = _letter_words(F.concat_ws(" ", "before", "value", "after"), f"{{{_SHORTEST_WORD},}}")
-    dictionary = frozenset(_commonest(sample, spelled, _DICTIONARY_WORDS))
-    context_words = tuple(_commonest(sample, _context_words(), _CONTEXT_WORDS))
+    dictionary = frozenset(_top_words(sample, spelled, F.count("*"), _DICTIONARY_WORDS))
+    chi_square = (F.sum("label") - F.count("*") * (n_secrets / n_findings)) ** 2 / F.count("*")
+    context_words = tuple(_top_words(sample, _context_words(), chi_square, _CONTEXT_WORDS))
     features = SecretFilter(None, dictionary, context_words).features()
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.2", seed=seed)
+    learner = RandomForestClassifier(numTrees=trees, maxDepth=14, featureSubsetStrategy="onethird", seed=seed)
     forest = learner.fit(checkpoint(sample.select("label", features.alias("features"))))
     # A copy has no training summary, which holds the session and so cannot be sent to tasks.
     return SecretFilter(forest.copy(), dictionary, context_words)
@@ -174,10 +175,11 @@ def _context_words() -> Column:
     )
 
 
-def _commonest(findings: DataFrame, words: Column, limit: int) -> list[str]:
-    counts = findings.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= _MIN_WORD_COUNT).orderBy(F.desc("count"), "word").limit(limit)
-    return [row.word for row in common.collect()]
+def _top_words(findings: DataFrame, words: Column, merit: Column, limit: int) -> list[str]:
+    """The recurring ``words`` for whose findings the aggregate ``merit`` is greatest."""
+    by_word = findings.select("label", F.explode(F.array_distinct(words)).alias("word")).groupBy("word")
+    rated = by_word.agg(F.count("*").alias("count"), merit.alias("merit")).where(F.col("count") >= _MIN_WORD_COUNT)
+    return [row.word for row in rated.orderBy(F.desc("merit"), "word").limit(limit).collect()]
 
 
 def _value_features(values: Iterator[str], dictionary: frozenset[str]) -> Iterator[list[float]]:
