@@ -55,6 +55,15 @@ def first_key() -> Column:
     return F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
 
 
+def lowest_draws(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """A training sample: the ``limit`` rows for which the 64-bit hash ``draw`` is lowest.
+
+    Rows with no real chance are dropped first. Otherwise every task would send ``limit`` rows to a single one.
+    """
+    share = (limit + 8 * limit**0.5 + 32) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
+
+
 def few_documents(table: DataFrame, on: str = "key") -> SparseLookup:
     """A lookup by ``key``, renamed to ``on``, whose joins shuffle hardly any texts but those of its own documents."""
     return SparseLookup(table.withColumnRenamed("key", on), [on], salted=False)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.attention import GatedAttention
-from lanewise.llm.corpus import whole_text
+from lanewise.llm.corpus import lowest_draws, whole_text
 from lanewise.llm.tasks import map_rows, map_values
 from lanewise.operators.lookup import Lookup
 from lanewise.session import checkpoint
@@ -52,7 +52,7 @@ def train_quality_model(
     usable = labels.select("doc_id", F.col("label").cast("double")).dropna()
     known = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).join(docs.select("doc_id").distinct(), "doc_id")
     draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    chosen = known.select("doc_id", "label", draw).orderBy("draw").limit(max_documents)
+    chosen = lowest_draws(checkpoint(known.select("doc_id", "label", draw)), F.col("draw"), max_documents)
     # At most ``max_documents`` rows are broadcast.
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = texts.select(F.xxhash64("draw", "text").alias("draw"), "label", "text").distinct()

@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.corpus import whole_text
+from lanewise.llm.corpus import lowest_draws, whole_text
 from lanewise.llm.tasks import map_rows, map_values
 from lanewise.session import checkpoint, checkpoint_measured
 
@@ -102,7 +102,7 @@ def train_secret_filter(
     labelled = findings.select(*columns, F.col("is_secret").cast("double").alias("label")).dropna().distinct()
     draw = F.xxhash64(F.lit(seed), *labelled.columns)
     # A fixed layout makes the forest's random choices the same on any cluster.
-    drawn = labelled.orderBy(draw).limit(max_findings).repartition(8)
+    drawn = lowest_draws(checkpoint(labelled), draw, max_findings).repartition(8)
     sample, n_secrets, n_findings = checkpoint_measured(
         drawn.sortWithinPartitions(draw), F.count_if(F.col("label") == 1), F.count("*")
     )
