@@ -16,6 +16,8 @@ from lanewise.session import checkpoint, checkpoint_measured
 
 # The ways found so far are merged into one table whenever this many passes have added to them.
 _PASSES_PER_MERGE = 8
+# Links that are few enough to broadcast cost little to follow, so a pass then goes this many further.
+_EXTRA_STEPS = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,22 +60,28 @@ def cheapest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
     costs only logarithmically many passes. A pass then stores just the ways that it offers, and shuffles
     neither the links nor the known ways except for those of the places that it reaches.
     """
-    outgoing = _with_shortcuts(links).withColumnRenamed("origin", "place")
-    onward = F.struct(*((F.col(f"way.{name}") + F.col(name)).alias(name) for name in ("cost", "links")))
+    outgoing = Lookup(_with_shortcuts(links).withColumnRenamed("origin", "place"), ["place"])
     no_way_yet = F.struct(F.lit(0).cast("long").alias("cost"), F.lit(0).alias("links"))
     offers = SparseLookup(starts.select("place", no_way_yet.alias("way")).distinct(), ["place"])
     known = [offers.table.limit(0)]
     while offers.count:
         rivals = offers.join(union_all(known).withColumnRenamed("way", "known_way"))
         beaten = rivals.where(F.col("known_way") <= F.col("way")).select("place")
-        reached = offers.join(outgoing).join(beaten, "place", "left_anti").groupBy(F.col("destination").alias("place"))
+        steps = [_onward(offers.join(outgoing.table).join(beaten, "place", "left_anti"))]
+        for _step in range(_EXTRA_STEPS if outgoing.is_small else 0):
+            steps.append(_onward(outgoing.join(steps[-1])))
         known.append(offers.table)
         if len(known) > _PASSES_PER_MERGE:
             known = [checkpoint(_best_ways(known))]
-        offers = SparseLookup(reached.agg(F.min(onward).alias("way")), ["place"])
+        offers = SparseLookup(_best_ways(steps), ["place"])
     return _best_ways(known).select("place", "way.cost", "way.links")
 
 
+def _onward(ways_and_links: DataFrame) -> DataFrame:
+    longer = F.struct(*((F.col(f"way.{name}") + F.col(name)).alias(name) for name in ("cost", "links")))
+    return ways_and_links.groupBy(F.col("destination").alias("place")).agg(F.min(longer).alias("way"))
+
+
 def _best_ways(known: list[DataFrame]) -> DataFrame:
     return union_all(known).groupBy("place").agg(F.min("way").alias("way"))
 
