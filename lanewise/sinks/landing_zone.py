@@ -85,7 +85,8 @@ class LandingZone:
 
     def count_rows(self, days: Iterable[str]) -> DataFrame:
         """(date, count) for those of the landed ``days`` that hold records, by folder and not by content."""
-        return self.read(days).select(_folder_day(F.input_file_name()).alias("date")).groupBy("date").count()
+        rows = read_csv_text(self.spark, [self.folder(day).path for day in days], LANDED_TRAFFIC, "file_path")
+        return rows.select(_folder_day(F.col("file_path")).alias("date")).groupBy("date").count()
 
     def lines(self) -> DataFrame:
         """All landed files as a ``schemas.LANDED_LINES`` table; a file's id is a hash of its path.

@@ -22,7 +22,7 @@ _TEXT_LINES = Table("lines", {"value": "STRING"})
 
 
 def read_csv_text(
-    spark: SparkSession, paths: str | Sequence[str], table: Table, *, multiline: bool = False
+    spark: SparkSession, paths: str | Sequence[str], table: Table, *metadata: str, multiline: bool = False
 ) -> DataFrame:
     """All files below ``paths`` as text, bound by position to the table's columns. Lines end in LF or CRLF.
 
@@ -32,16 +32,20 @@ def read_csv_text(
     By default every line is a record, except a file's first and those with nothing but spaces. So large
     files are split between tasks and a stray quote harms one line only. ``multiline`` lets quoted values
     hold line breaks, for files that are known to be well formed; it is implied for a path marked WELL_FORMED.
+
+    ``metadata`` names fields of Spark's file metadata, such as ``file_path``, to add as columns.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     trusted = [path for path in paths if multiline or (Folder(spark, path) / WELL_FORMED).exists()]
     found = []
     if trusted:
         reader = spark.read.schema(table.as_text().schema).options(**CSV_DIALECT, multiLine=True)
-        found.append(reader.csv(trusted, recursiveFileLookup=True))
+        found.append(reader.csv(trusted, recursiveFileLookup=True).select("*", *_metadata_columns(metadata)))
     if others := sorted(set(paths) - set(trusted)):
-        found.append(_records_by_line(spark.read.text(others, recursiveFileLookup=True), table))
-    return union_all(found) if found else no_rows(spark, table.as_text())
+        found.append(_records_by_line(spark.read.text(others, recursiveFileLookup=True), table, *metadata))
+    if found:
+        return union_all(found)
+    return no_rows(spark, table.as_text().with_columns(**dict.fromkeys(metadata, "STRING")))
 
 
 def read_csv(
@@ -70,12 +74,17 @@ def stream_csv_text(spark: SparkSession, root: str, table: Table, *, multiline:
     return reader.csv(root, recursiveFileLookup=True)
 
 
-def _records_by_line(lines: DataFrame, table: Table) -> DataFrame:
+def _metadata_columns(names: Sequence[str]) -> list[str]:
+    return [f"_metadata.{name}" for name in names]
+
+
+def _records_by_line(lines: DataFrame, table: Table, *metadata: str) -> DataFrame:
     """Parse a scan of text files. Spark's CSV reader would take a record for the header if line 1 is blank."""
-    marked = lines.select("value", _is_first_line().alias("is_header"))
+    marked = lines.select("value", _is_first_line().alias("is_header"), *_metadata_columns(metadata))
     records = marked.where(~F.col("is_header") & (F.trim("value") != ""))
     dialect = {name: str(value).lower() for name, value in CSV_DIALECT.items() if name != "header"}
-    return records.select(F.from_csv("value", table.as_text().schema, dialect).alias("record")).select("record.*")
+    parsed = records.withColumn("record", F.from_csv("value", table.as_text().schema, dialect))
+    return parsed.select("record.*", *metadata)
 
 
 def _is_first_line() -> Column:

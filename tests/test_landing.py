@@ -178,6 +178,15 @@ def test_backfill_lands_only_what_is_missing(spark, zone, feed):
     assert files_in(zone.root.path) == before
 
 
+def test_rows_are_counted_under_their_own_day_when_one_task_reads_many_files(zone, feed, tmp_path):
+    landing.land_day(feed, zone, FIRST)
+    others = {f"2024-02-{day:02d}": day for day in range(1, 29)}
+    for day, rows in others.items():
+        (tmp_path / "landing" / f"date={day}").mkdir()
+        (tmp_path / "landing" / f"date={day}" / "traffic.csv").write_text("date\n" + "x\n" * rows)
+    assert rows_of(zone.count_rows(zone.days())) == [("2024-01-01", 4), *others.items()]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split_between_tasks(spark, zone, tmp_path):
     expected = [(day, number, f"line {number}") for day in ("2024-01-01", "2024-01-02") for number in range(1, 501)]
     for day in ("2024-01-01", "2024-01-02"):
