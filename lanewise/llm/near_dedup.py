@@ -238,7 +238,8 @@ def _crossing_tiles(crowd: DataFrame, linked: Lookup) -> DataFrame:
 
 def _links_within_tiles(tiles: DataFrame, sets: Lookup, percent: int) -> DataFrame:
     filled = sets.join(tiles).select("site", "tile", "node", "shingles")
-    dealt = filled.repartition("site", "tile").sortWithinPartitions("site", "tile", "node")
+    # Tiles differ widely in size. Ranges even that out, where a hash could give one task several full ones.
+    dealt = filled.repartitionByRange("site", "tile").sortWithinPartitions("site", "tile", "node")
     return map_rows(dealt, partial(_spanning_links, percent=percent), "node binary, other binary")
 
 
