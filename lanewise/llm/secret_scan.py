@@ -34,14 +34,29 @@ _SHORTEST_WORD, _LONGEST_WORD = 4, 16
 # Parts of the names under which credentials are assigned.
 _SECRET_NAMES = ("auth", "credential", "key", "pass", "pwd", "secret", "token")
 
-# Each rule's first group is the finding. A text is searched only if it holds one of the marks.
+# How the access keys of well-known services begin.
+_KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "gho_", "ghp_", "ghs_", "github_pat_", "glpat-", "sk_live_", "xoxb-", "xoxp-")
+
+# Within JSON or source code, a private key's line breaks are escaped. An encrypted key begins with header lines.
+_GAP, _BASE64 = r"(?:\s|\\[nr])", "[A-Za-z0-9+/=]"
+_KEY_HEADERS = rf"(?:[A-Za-z-]{{1,32}}+: [^\n\\]{{1,128}}+{_GAP}++){{0,8}}+"
+
+# The finding is the group that matched. A text is searched only if it holds one of the rule's marks.
 _RULES = {
     "private_key": (
         ("-----BEGIN",),
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=])",
+        rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----{_GAP}*+{_KEY_HEADERS}"
+        rf"(?=(?:{_BASE64}|{_GAP}){{40}})({_BASE64}++(?:{_GAP}++{_BASE64}++)*+)",
+    ),
+    "url_password": (("://",), r"://[^\s/:@]{0,64}+:([^\s/@]{4,}+)@"),
+    "service_key": (_KEY_PREFIXES, rf"\b((?:{'|'.join(_KEY_PREFIXES)})[\w-]{{16,}}+)"),
+    "web_token": (("eyJ",), r"(?<![\w-])(eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++)"),
+    "authorization": (("Basic ", "Bearer "), r"\b(?:Basic|Bearer) ([\w+/~-]{12,}+(?:\.[\w+/~-]++)*+={0,2})"),
+    "assignment": (
+        ("=", ":"),
+        r"""[:=][ \t]{0,4}+(?!["']?(?:Basic|Bearer|-----BEGIN) )"""
+        r"""(?:"([^"\n]{6,128}+)"|'([^'\n]{6,128}+)'|["']?([^\s"',;]{6,}+))""",
     ),
-    "url_password": (("://",), r"://[^\s/:@]{1,64}+:([^\s/@]{4,}+)@"),
-    "assignment": (("=", ":"), r"""[:=][ \t]{0,4}+["']?([^\s"',;]{6,}+)"""),
     "random_token": (
         tuple("0123456789"),
         r"(?<![\w+/-])(?=[\w+/-]{16})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])([\w+/-]++={0,2})",
@@ -86,7 +101,7 @@ def candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
     path = F.col(path) if isinstance(path, str) else path
     texts = docs.select(F.col("doc_id").cast("long"), path.cast("string").alias("path"), whole_text().alias("text"))
     schema = "doc_id long, path string, rule string, start long, end long, value string, before string, after string"
-    return map_rows(texts.where(F.col("text").rlike("[0-9=:-]")), _propose, schema)
+    return map_rows(texts, _propose, schema)
 
 
 def train_secret_filter(
@@ -130,7 +145,8 @@ def _propose(rows: Iterator[tuple]) -> Iterator[tuple]:
     patterns = {rule: re.compile(pattern, re.ASCII) for rule, (_, pattern) in _RULES.items()}
     for doc_id, path, text in rows:
         marked = (rule for rule, (marks, _) in _RULES.items() if any(mark in text for mark in marks))
-        spans = [(*match.span(1), rule) for rule in marked for match in _matches(rule, patterns[rule], text)]
+        matches = ((rule, match) for rule in marked for match in _matches(rule, patterns[rule], text))
+        spans = [(*match.span(match.lastindex), rule) for rule, match in matches]
         reached = 0
         for start, end, rule in sorted(spans, key=lambda span: (span[0], -span[1])):
             if start >= reached:
@@ -188,13 +204,13 @@ def _value_features(values: Iterator[str], dictionary: frozenset[str]) -> Iterat
     A step repeats a character, counts upwards, or leads between lower case, upper case, digits and others.
     """
     for value in values:
-        length, pairs = max(len(value), 1), list(pairwise(value))
+        length = max(len(value), 1)
         entropy = sum(count / length * math.log2(length / count) for count in Counter(value).values())
-        distances = Counter(ord(second) - ord(first) for first, second in pairs)
-        changes = Counter(4 * _class_of(first) + _class_of(second) for first, second in pairs)
+        distances = Counter(ord(second) - ord(first) for first, second in pairwise(value))
+        changes = Counter(4 * _class_of(first) + _class_of(second) for first, second in pairwise(value))
         steps = (distances[0], distances[1], *(changes[change] for change in range(16)))
         coverage = _covered(value.lower(), dictionary) / length
-        yield [len(value), entropy, coverage, *(count / max(len(pairs), 1) for count in steps)]
+        yield [len(value), entropy, coverage, *(count / max(length - 1, 1) for count in steps)]
 
 
 def _class_of(character: str) -> int:
