@@ -7,14 +7,16 @@ training sample and of the corpus; scoring needs no shuffle.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanewise.folders import Folder
 from lanewise.llm.attention import GatedAttention
 from lanewise.llm.corpus import lowest_draws, whole_text
 from lanewise.llm.tasks import map_rows, map_values
@@ -82,6 +84,18 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
     return docs.withColumns({name: scored[name] for name in ("score", "n_passages", "key_passage")})
 
 
+def save_quality_model(spark: SparkSession, model: GatedAttention, path: str) -> None:
+    """Store the weights in a folder that holds none yet, so that later corpora are scored alike."""
+    weights = {name: values.tolist() for name, values in model._asdict().items()}
+    Folder(spark, path).add_text("weights.json", json.dumps(weights))
+
+
+def load_quality_model(spark: SparkSession, path: str) -> GatedAttention:
+    """A saved model, ready to score."""
+    weights = json.loads(Folder(spark, path).read_text("weights.json"))
+    return GatedAttention(**{name: np.array(values) for name, values in weights.items()})
+
+
 def passage_features(text: bytes) -> np.ndarray:
     """One row of FEATURES numbers for every PASSAGE_WORDS words of a UTF-8 text, and at least one row."""
     words = text.split()

@@ -9,7 +9,14 @@ import pytest
 
 from lanewise.llm import queries
 from lanewise.llm.attention import GatedAttention
-from lanewise.llm.quality_classifier import PASSAGE_WORDS, score_quality, train_quality_model
+from lanewise.llm.quality_classifier import (
+    FEATURES,
+    PASSAGE_WORDS,
+    load_quality_model,
+    save_quality_model,
+    score_quality,
+    train_quality_model,
+)
 from tests.llm.support import by_id, corpus, prose, texts_in, write_corpus
 from tests.support import rows_of
 
@@ -73,3 +80,13 @@ def test_conflicting_labels_are_averaged_and_repeated_rows_count_once(spark):
     docs = corpus(spark, [(1, prose(1))] * 3 + [(2, prose(1))])
     model = train_quality_model(docs, labels_of(spark, [(1, 1), (1, 0), (2, 0)]), steps=300)
     assert rows_of(score_quality(docs, model), "score") == [(pytest.approx(0.25, abs=0.03),)] * 4
+
+
+def test_a_saved_model_scores_as_before_and_is_never_overwritten(spark, tmp_path):
+    random, untrained = np.random.default_rng(0), GatedAttention.untrained(FEATURES)
+    model = GatedAttention(*(random.normal(size=part.shape) for part in untrained))
+    save_quality_model(spark, model, f"{tmp_path}/model")
+    with pytest.raises(FileExistsError):
+        save_quality_model(spark, untrained, f"{tmp_path}/model")
+    docs, loaded = corpus(spark, [prose(1), prose(2, 500), None]), load_quality_model(spark, f"{tmp_path}/model")
+    assert by_id(score_quality(docs, loaded)) == by_id(score_quality(docs, model))
