@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import let, running_sums, total
 from lanewise.llm.corpus import whole_text
+from lanewise.llm.redaction import redacted
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -224,6 +225,18 @@ def find_personal_data(
     return docs.withColumn("personal_data", personal_data_spans(whole_text(), recognizers, min_score))
 
 
+def redact_personal_data(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The corpus with ``redacted_text``, which has ``<EMAIL>``, ``<CARD>`` and so on in place of personal data.
+
+    The spans are those of ``find_personal_data``; where they overlap, the first names them all. Null and empty
+    texts give an empty text. A column named ``redacted_text`` is replaced, and an empty corpus gives no rows.
+    """
+    spans = personal_data_spans(whole_text(), recognizers, min_score)
+    return docs.withColumn("redacted_text", let(spans, lambda found: redacted(whole_text(), found)))
+
+
 def personal_data_spans(
     text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> Column:

@@ -8,6 +8,7 @@ Texts are scanned where they are read, and the forest is trained and applied by
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -18,11 +19,14 @@ from itertools import pairwise
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.corpus import lowest_draws, whole_text
+from lanewise.folders import Folder
+from lanewise.llm.corpus import KEY_TYPE, document_key, lowest_draws, whole_text, with_results
+from lanewise.llm.redaction import redacted
 from lanewise.llm.tasks import map_rows, map_values
+from lanewise.operators.lookup import SparseLookup
 from lanewise.session import checkpoint, checkpoint_measured
 
 CONTEXT_CHARS = 48
@@ -73,6 +77,24 @@ class SecretFilter:
     dictionary: frozenset[str] = frozenset()
     context_words: tuple[str, ...] = ()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the filter in a new folder. The words come last, so a half-saved filter cannot be loaded."""
+        folder = Folder(spark, path)
+        if folder.holds_data():
+            raise FileExistsError(f"{path} is not empty")
+        if self.forest is not None:
+            self.forest.save((folder / "forest").path)
+        words = {"dictionary": sorted(self.dictionary), "context": self.context_words}
+        folder.add_text("words.json", json.dumps(words))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretFilter:
+        """A saved filter, ready to score."""
+        folder = Folder(spark, path)
+        words, trees = json.loads(folder.read_text("words.json")), folder / "forest"
+        forest = RandomForestClassificationModel.load(trees.path) if trees.exists() else None
+        return cls(forest, frozenset(words["dictionary"]), tuple(words["context"]))
+
     def features(self) -> Column:
         """A finding's feature vector, from its ``value``, ``path``, ``before`` and ``after``."""
         of_value = map_values(_text("value"), partial(_value_features, dictionary=self.dictionary), "array<double>")
@@ -98,10 +120,7 @@ def candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
     whole and by itself, so a null id or path is passed on and a repeated row repeats its findings. Other
     columns are ignored, and an empty corpus gives no rows.
     """
-    path = F.col(path) if isinstance(path, str) else path
-    texts = docs.select(F.col("doc_id").cast("long"), path.cast("string").alias("path"), whole_text().alias("text"))
-    schema = "doc_id long, path string, rule string, start long, end long, value string, before string, after string"
-    return map_rows(texts, _propose, schema)
+    return _keyed_candidates(docs, path).select("key.doc_id", "*").drop("key")
 
 
 def train_secret_filter(
@@ -141,9 +160,36 @@ def scan_secrets(
     return secret_filter.score(candidates(docs, path)).withColumn("is_secret", F.col("score") >= min_score)
 
 
+def redact_secrets(
+    docs: DataFrame, secret_filter: SecretFilter, path: Column | str = "source", min_score: float = 0.5
+) -> DataFrame:
+    """The corpus with ``n_secrets`` and ``redacted_text``, which has ``<SECRET>`` in place of each of them.
+
+    The secrets are those of ``scan_secrets``; false alarms stay in the text. Null and empty texts give an empty
+    text. A row's result depends on its own text and path only, whatever its id and however often it is repeated.
+    Columns with the names of results are replaced, and an empty corpus gives no rows.
+    """
+
+    def columns(result: Column) -> dict[str, Column]:
+        spans = F.coalesce(result["spans"], F.array())
+        return {"n_secrets": F.size(spans).cast("long"), "redacted_text": redacted(whole_text(), spans)}
+
+    scored = secret_filter.score(_keyed_candidates(docs, path))
+    spans = F.sort_array(F.collect_set(F.struct("start", "end", F.lit("secret").alias("kind"))))
+    secrets = scored.where(F.col("score") >= min_score).groupBy("key").agg(spans.alias("spans"))
+    return with_results(docs, secrets, columns, SparseLookup, document_key(path))
+
+
+def _keyed_candidates(docs: DataFrame, path: Column | str) -> DataFrame:
+    path = F.col(path) if isinstance(path, str) else path
+    texts = docs.select(document_key(path), path.cast("string").alias("path"), whole_text().alias("text"))
+    finding = "rule string, start long, end long, value string, before string, after string"
+    return map_rows(texts, _propose, f"key {KEY_TYPE}, path string, {finding}")
+
+
 def _propose(rows: Iterator[tuple]) -> Iterator[tuple]:
     patterns = {rule: re.compile(pattern, re.ASCII) for rule, (_, pattern) in _RULES.items()}
-    for doc_id, path, text in rows:
+    for key, path, text in rows:
         marked = (rule for rule, (marks, _) in _RULES.items() if any(mark in text for mark in marks))
         matches = ((rule, match) for rule in marked for match in _matches(rule, patterns[rule], text))
         spans = [(*match.span(match.lastindex), rule) for rule, match in matches]
@@ -151,7 +197,7 @@ def _propose(rows: Iterator[tuple]) -> Iterator[tuple]:
         for start, end, rule in sorted(spans, key=lambda span: (span[0], -span[1])):
             if start >= reached:
                 before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
-                yield doc_id, path, rule, start, end, text[start:end], before, after
+                yield key, path, rule, start, end, text[start:end], before, after
                 reached = end
 
 

@@ -15,11 +15,11 @@ from lanewise.llm.exact_dedup import mark_exact_duplicates
 from lanewise.llm.line_dedup import drop_template_lines
 from lanewise.llm.mixing import allocate_copies
 from lanewise.llm.near_dedup import mark_near_duplicates
-from lanewise.llm.personal_data import find_personal_data
+from lanewise.llm.personal_data import find_personal_data, redact_personal_data
 from lanewise.llm.quality_classifier import score_quality, train_quality_model
 from lanewise.llm.quality_rules import apply_quality_rules
 from lanewise.llm.queries import default_vocabulary
-from lanewise.llm.secret_scan import candidates, scan_secrets, train_secret_filter
+from lanewise.llm.secret_scan import SecretFilter, candidates, redact_secrets, scan_secrets, train_secret_filter
 from lanewise.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import prose, write_corpus
 from tests.support import plan_of, rows_of
@@ -45,6 +45,8 @@ def scan(docs: DataFrame) -> DataFrame:
 OPERATORS = {
     "near_dedup": mark_near_duplicates,
     "personal_data": find_personal_data,
+    "personal_data_redaction": redact_personal_data,
+    "secret_redaction": partial(redact_secrets, secret_filter=SecretFilter()),
     "exact_dedup": mark_exact_duplicates,
     "substring_dedup": remove_repeated_passages,
     "quality_classifier": classify,
@@ -116,7 +118,7 @@ def test_huge_texts_are_read_to_their_end(outcomes):
     assert huge_rows("quality_rules", "n_words") == huge_rows("mixing", "size") == [150_001, 150_002]
 
 
-@pytest.mark.parametrize("name", ["personal_data", "quality_rules", "mixing", "line_dedup"])
+@pytest.mark.parametrize("name", ["personal_data", "personal_data_redaction", "quality_rules", "mixing", "line_dedup"])
 def test_the_native_operators_run_no_python(outcomes, name):
     plan = plan_of(outcomes[name, "odd"].result()[0])
     assert not [step for step in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if step in plan]

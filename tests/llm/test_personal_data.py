@@ -6,7 +6,7 @@ import random
 import re
 
 from lanewise.llm import queries
-from lanewise.llm.personal_data import find_personal_data
+from lanewise.llm.personal_data import find_personal_data, redact_personal_data
 from tests.llm.support import by_id, corpus, prose, sha256, texts_in, write_corpus
 
 
@@ -85,3 +85,10 @@ def test_very_long_runs_and_very_many_spans_are_no_trouble(spark):
     found = spans_in(spark, texts)
     assert [len(spans) for spans in found] == [0, 0, 1, 50_000]
     assert set(found[3]) == {("email", "a@b.co", 0.9)}
+
+
+def test_redaction_replaces_confirmed_spans_only(spark):
+    texts = ["😀 a@b.co paid with 4111-1111-1111-1111, not 4111-1111-1111-1112", "me@10.0.0.1", prose("clean"), None]
+    found = by_id(redact_personal_data(corpus(spark, texts)))
+    expected = ["😀 <EMAIL> paid with <CARD>, not 4111-1111-1111-1112", "<EMAIL>", prose("clean"), ""]
+    assert [found[number].redacted_text for number in range(len(texts))] == expected
