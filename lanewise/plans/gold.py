@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.folders import Folder
 from lanewise.functions.clock import hour_of_day
 from lanewise.operators.summaries import DAILY, HOURLY, Summary
 from lanewise.schemas import MONTHLY_HOURS
-from lanewise.session import checkpoint, side_by_side
+from lanewise.session import checkpoint, shared_dir, side_by_side, temporary_checkpoints
 from lanewise.sinks import Target
 from lanewise.sinks.layer import Day, Layer, Load, Snapshot
 from lanewise.sinks.stored_summary import add_to_summary
@@ -31,8 +32,14 @@ def build_gold(source: Source, target: Target, *, read_once: bool = False) -> di
     Each summary scans its own few columns. Where reading is dear, as from a database, pass ``read_once``.
     """
     traffic, routes = source.read("traffic"), source.read("routes")
-    if read_once:
-        traffic, routes = checkpoint(traffic), checkpoint(routes)
+    if not read_once:
+        return _publish_summaries(traffic, routes, target)
+    spark = traffic.sparkSession
+    with temporary_checkpoints(Folder(spark, shared_dir(spark))):
+        return _publish_summaries(checkpoint(traffic), checkpoint(routes), target)
+
+
+def _publish_summaries(traffic: DataFrame, routes: DataFrame, target: Target) -> dict[str, int]:
     counts = target.publish({name: summary.of(traffic, routes) for name, summary in SUMMARIES.items()})
     log.info("gold rows: %s", counts)
     return counts
@@ -47,7 +54,7 @@ def update_gold(silver: Layer, gold: Layer) -> dict[str, int]:
     """
     latest = silver.latest()
     renamed = _follow_route_list(gold, latest)
-    with gold.load() as load:
+    with temporary_checkpoints(gold.root / "_work"), gold.load() as load:
         taken = silver.snapshot(load.marks.get(READINGS_MARK, 0))
         load.marks |= {READINGS_MARK: latest.load_no, _NAMES_MARK: latest.load_no}
         updated = side_by_side(gold.spark, lambda name: _catch_up(load, SUMMARIES[name], taken, latest), SUMMARIES)

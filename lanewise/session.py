@@ -8,12 +8,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lanewise.folders import Folder, StagingFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
@@ -68,6 +70,17 @@ def checkpoints_in(folder: str) -> Iterator[None]:
         _checkpoint_folder.reset(token)
 
 
+@contextmanager
+def temporary_checkpoints(parent: Folder) -> Iterator[None]:
+    """Keep a block's checkpoints in a new subfolder of ``parent``, and remove it when the block ends."""
+    work = StagingFolder(parent)
+    try:
+        with checkpoints_in(work.path):
+            yield
+    finally:
+        work.remove()
+
+
 def checkpoint_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
     """Checkpoint ``rows`` and evaluate some aggregates over them in the same pass."""
     observation = Observation()
@@ -83,7 +96,7 @@ def side_by_side(spark: SparkSession, work: Callable[[str], Result], names: Iter
     An error is raised only after all the work has ended.
     """
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+        running = {name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name) for name in names}
     return {name: outcome.result() for name, outcome in running.items()}
 
 

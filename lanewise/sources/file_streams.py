@@ -10,7 +10,14 @@ from lanewise.schemas import Table
 # How much input one micro-batch takes, so that a backlog is worked off in steps that can be resumed.
 BYTES_PER_BATCH = 256 * 1024**3
 
+MAX_FILE_AGE_SETTING = "spark.lanewise.stream.maxFileAge"
+
 
 def file_stream(spark: SparkSession, table: Table, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
-    """A reader that takes each file once, however old it is; Spark would pass over those a week behind."""
-    return spark.readStream.schema(table.schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    """A reader that takes each file once, however old it is; Spark would pass over those a week behind.
+
+    That means remembering every file's name. MAX_FILE_AGE_SETTING, such as ``90d``, bounds this memory: files
+    that are so much older than the newest are forgotten, and are ignored should they only then appear.
+    """
+    max_age = spark.conf.get(MAX_FILE_AGE_SETTING, "36500d")
+    return spark.readStream.schema(table.schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=max_age)

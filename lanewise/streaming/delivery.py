@@ -9,9 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lanewise.folders import StagingFolder
 from lanewise.maintenance.compaction import compact
-from lanewise.session import checkpoints_in
+from lanewise.session import temporary_checkpoints
 from lanewise.sinks.layer import Layer, Load
 
 # The keyword arguments of ``DataStreamWriter.trigger``.
@@ -42,14 +41,10 @@ def deliver(
     """
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        work = StagingFolder(target.root / "_work")
-        try:
-            with target.load() as load, checkpoints_in(work.path):
-                if number > load.marks.get(_STREAM_MARK, -1):
-                    apply(load, batch)
-                    load.marks[_STREAM_MARK] = number
-        finally:
-            work.remove()
+        with temporary_checkpoints(target.root / "_work"), target.load() as load:
+            if number > load.marks.get(_STREAM_MARK, -1):
+                apply(load, batch)
+                load.marks[_STREAM_MARK] = number
         for name in target.tables:
             compact(target, name, MAX_FOLDERS_PER_DAY)
 
