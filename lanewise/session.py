@@ -96,7 +96,9 @@ def side_by_side(spark: SparkSession, work: Callable[[str], Result], names: Iter
     An error is raised only after all the work has ended.
     """
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name) for name in names}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name) for name in names
+        }
     return {name: outcome.result() for name, outcome in running.items()}
 
 
