@@ -4,14 +4,15 @@ A line descends the tree by its token count and then by its leading tokens; a to
 wildcard from the start. Within the leaf, a field is constant if enough documents have the same value at
 that place, and variable otherwise. The constant fields are the line's template. Counting makes the outcome
 independent of the order of the lines, so the tree is built by aggregations, with DataFrame functions only.
-Lines travel as hashes, and only the texts that lose a line are ever shuffled.
+Lines with the same tokens are one wording, which is parsed once. Lines travel as hashes, apart from a sample
+of each wording in a recurring leaf and the texts that lose a line.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import counting, let
@@ -26,14 +27,13 @@ WILDCARD = "<*>"
 class TemplateTree:
     """A line is dropped if its template is in ``min_documents`` different texts.
 
-    Lines with the same token count and first ``depth`` tokens share a leaf. Every token is a field, but
-    a line of more than ``max_fields`` tokens is cut into that many runs of tokens. A line with variable
-    fields has a template only if ``min_constant_fields``, and a ``similarity`` share of its fields, are constant.
+    Lines with the same token count and first ``depth`` tokens share a leaf. Every token is a field, however
+    long the line. A line with variable fields has a template only if ``min_constant_fields``, and a
+    ``similarity`` share of its fields, are constant.
     """
 
     min_documents: int = 5
     depth: int = 2
-    max_fields: int = 12
     similarity: float = 0.6
     min_constant_fields: int = 4
 
@@ -70,49 +70,56 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> D
 def template_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataFrame:
     """(key, line_no, template) for every line whose template recurs; ``template`` is a hash."""
     lines = keyed_texts(docs).select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.col("line").rlike(r"\S"))
-    parsed = checkpoint(worded.select("key", "line_no", F.inline(F.array(_parse(F.col("line"), tree)))))
+    worded = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth)).alias("leaf")
+    placed = checkpoint(worded.select("key", "line_no", leaf, F.xxhash64("tokens").alias("wording")))
     # No field can recur in a leaf that does not.
-    in_busy_leaves = checkpoint(_recurring(parsed, "leaf", tree))
-    fields = in_busy_leaves.select("key", "line_no", "leaf", "n_fields", F.posexplode("fields").alias("place", "value"))
-    cell = F.xxhash64("leaf", "place", "value").alias("cell")
-    cells = fields.where(F.col("value").isNotNull()).select("key", "line_no", "n_fields", cell)
-    constants = _recurring(cells, "cell", tree).groupBy("key", "line_no", "n_fields")
-    templates = constants.agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-    n_constant, n_fields = F.size("cells"), F.col("n_fields")
-    is_similar = (n_constant >= tree.min_constant_fields) & (n_constant >= tree.similarity * n_fields)
-    templated = templates.where((n_constant == n_fields) | is_similar)
-    named = checkpoint(templated.select("key", "line_no", F.xxhash64("cells").alias("template")))
-    return _recurring(named, "template", tree)
-
-
-def _parse(line: Column, tree: TemplateTree) -> Column:
-    """A struct of the line's ``leaf``, its ``fields`` as hashes (null for wildcards) and how many are no wildcards."""
-
-    def parsed(tokens: Column) -> Column:
-        n_tokens = F.size(tokens).cast("long")
-        n_places = F.least(n_tokens, F.lit(tree.max_fields))
+    busy_leaves = _recurring(placed.select("leaf", "key.text_hash"), "leaf", tree)
+    in_busy_leaves = checkpoint(busy_leaves.join(placed, "left_semi"))
+    templates = _templates(_wordings(in_busy_leaves, lines, tree), tree)
+    return SparseLookup(templates, ["wording"]).join(in_busy_leaves).select("key", "line_no", "template")
 
-        def field(place: Column) -> Column:
-            start, end = (F.floor(bound * n_tokens / n_places).cast("int") for bound in (place, place + 1))
-            return let(F.slice(tokens, start + 1, end - start), hash_unless_wildcards)
 
-        def described(fields: Column) -> Column:
-            leaf = F.xxhash64(n_tokens, F.slice(tokens, 1, tree.depth))
-            n_fields = F.size(F.array_compact(fields))
-            return F.struct(leaf.alias("leaf"), fields.alias("fields"), n_fields.alias("n_fields"))
+def _tokens(line: Column) -> Column:
+    masked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", WILDCARD)
+    return words_of(F.when(line.rlike("[0-9]"), masked).otherwise(line))
 
-        return let(F.transform(counting(n_places), field), described)
 
-    def hash_unless_wildcards(tokens: Column) -> Column:
-        return F.when(F.exists(tokens, lambda token: token != WILDCARD), F.hash(F.concat_ws(" ", tokens)))
+def _wordings(placed: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(wording, texts, cells) for each wording in ``placed``; a cell is a hash of a field's leaf, place and value.
 
-    masked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", WILDCARD)
-    return let(words_of(F.when(line.rlike("[0-9]"), masked).otherwise(line)), parsed)
+    ``texts`` holds the hashes of up to ``min_documents`` of its texts: with that many, all that it has recurs.
+    """
+    sample = F.min(F.struct("key", "line_no")).alias("sample")
+    per_text = placed.groupBy("leaf", "wording", F.col("key.text_hash").alias("text_hash")).agg(sample)
+    number = F.row_number().over(Window.partitionBy("leaf", "wording").orderBy("text_hash"))
+    enough = per_text.withColumn("number", number).where(F.col("number") <= tree.min_documents)
+    texts = F.collect_list("text_hash").alias("texts")
+    samples = enough.groupBy("leaf", "wording").agg(texts, F.min("sample").alias("sample"))
+    sampled = SparseLookup(samples.select("sample.*", "leaf", "wording", "texts"), ["key", "line_no"], salted=False)
+
+    def cell(token: Column, place: Column) -> Column:
+        return F.when(token != WILDCARD, F.xxhash64("leaf", place, token))
+
+    cells = F.array_compact(F.transform(_tokens(F.col("line")), cell)).alias("cells")
+    return checkpoint(sampled.join(lines).dropDuplicates(["key", "line_no"]).select("wording", "texts", cells))
+
+
+def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(wording, template) for the wordings whose template recurs."""
+    n_fields, text_hash = F.size("cells").alias("n_fields"), F.explode("texts").alias("text_hash")
+    cells = wordings.select("wording", "texts", "cells", n_fields).withColumn("cell", F.explode("cells")).drop("cells")
+    constants = _recurring(cells.select("cell", text_hash), "cell", tree).join(cells, "left_semi")
+    per_wording = constants.groupBy("wording", "texts", "n_fields")
+    templates = per_wording.agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    n_constant, n_fields = F.size("cells"), F.col("n_fields")
+    is_similar = (n_constant >= tree.min_constant_fields) & (n_constant >= tree.similarity * n_fields)
+    templated = templates.where((n_constant == n_fields) | is_similar)
+    named = checkpoint(templated.select("wording", "texts", F.xxhash64("cells").alias("template")))
+    return _recurring(named.select("template", text_hash), "template", tree).join(named.drop("texts"), "left_semi")
 
 
-def _recurring(rows: DataFrame, column: str, tree: TemplateTree) -> DataFrame:
-    """The rows whose value in ``column`` comes from enough different texts."""
-    texts = rows.select(column, "key.text_hash").distinct().groupBy(column).count()
-    recurring = texts.where(F.col("count") >= tree.min_documents).select(column)
-    return SparseLookup(recurring, [column]).join(rows, "left_semi")
+def _recurring(sightings: DataFrame, column: str, tree: TemplateTree) -> SparseLookup:
+    """A lookup of the values in ``column`` that come with enough different values of ``text_hash``."""
+    texts = sightings.distinct().groupBy(column).count()
+    return SparseLookup(texts.where(F.col("count") >= tree.min_documents).select(column), [column])

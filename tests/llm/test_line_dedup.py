@@ -14,9 +14,7 @@ def brute_force(texts: dict[int, str], tree: TemplateTree = DEFAULT_TREE) -> dic
 
     def cells_of(line: str) -> set[tuple]:
         tokens = [None if re.search("[0-9]", token) else token for token in words_in(line)]
-        count, places = len(tokens), min(len(tokens), tree.max_fields)
-        fields = [tuple(tokens[place * count // places : (place + 1) * count // places]) for place in range(places)]
-        return {(count, *tokens[: tree.depth], place, field) for place, field in enumerate(fields) if any(field)}
+        return {(len(tokens), *tokens[: tree.depth], place, token) for place, token in enumerate(tokens) if token}
 
     def recurring(parts_of) -> set:
         holders = defaultdict(set)
@@ -64,6 +62,18 @@ def test_variable_fields_are_generalised_and_other_lines_stay(spark):
         assert row.kept_text.split("\n") == [page(number)[line] for line in (1, 2, 3, 6)]
 
 
+def test_long_lines_are_compared_token_by_token(spark):
+    def notice(kind: str, number: int, variable: range) -> str:
+        words = enumerate(prose(kind, 60).split())
+        return " ".join(prose((number, place), 1) if place in variable else word for place, word in words)
+
+    # Of 60 tokens, 55, 36 and 35 are constant, and 36 are needed.
+    kinds = {"few names": range(7, 60, 11), "just alike": range(2, 50, 2), "unlike": range(2, 52, 2)}
+    pages = ["\n".join(notice(kind, number, places) for kind, places in kinds.items()) for number in range(5)]
+    found = by_id(drop_template_lines(corpus(spark, pages)))
+    assert [row.dropped_lines for row in found.values()] == [[0, 1]] * 5
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     rows = [*((number, "reprinted\narticle") for number in range(3)), (3, "chorus\nchorus"), (4, None)]
     rows += [(None, "menu\nfirst"), (None, "menu\nfirst"), (None, "menu")]
