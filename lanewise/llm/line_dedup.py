@@ -1,9 +1,11 @@
 """Dropping boilerplate lines by their templates, found with a fixed-depth log-parsing tree (He et al., 2017).
 
 A line descends the tree by its token count and then by its leading tokens; a token with a digit is a
-wildcard from the start. Within the leaf, a field is constant if enough documents have the same value at
-that place, and variable otherwise. The constant fields are the line's template. Counting makes the outcome
-independent of the order of the lines, so the tree is built by aggregations, with DataFrame functions only.
+wildcard from the start. The fields in which some lines of a leaf agree are a template of theirs, and their other
+fields are variable. A line goes if any of its templates recurs, so the outcome is independent of the order of the
+lines, and more documents never save one. Counting fields finds most templates, and merging lines finds the rest,
+with DataFrame functions only.
+
 Lines with the same tokens are one wording, which is parsed once. Lines travel as hashes, apart from a sample
 of each wording in a recurring leaf and the texts that lose a line.
 """
@@ -22,14 +24,18 @@ from lanewise.session import checkpoint
 
 WILDCARD = "<*>"
 
+# A leaf is sorted in blocks of about this many wordings. They decide how soon a template is found, never whether.
+_WORDINGS_PER_BLOCK = 128
+
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """A line is dropped if its template is in ``min_documents`` different texts.
+    """A line is dropped if one of its templates is in ``min_documents`` different texts.
 
     Lines with the same token count and first ``depth`` tokens share a leaf. Every token is a field, however
     long the line. A line with variable fields has a template only if ``min_constant_fields``, and a
-    ``similarity`` share of its fields, are constant.
+    ``similarity`` share of its fields, are constant. Among near copies of a line, the search for one can take
+    time exponential in ``min_documents``.
     """
 
     min_documents: int = 5
@@ -68,7 +74,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> D
 
 
 def template_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataFrame:
-    """(key, line_no, template) for every line whose template recurs; ``template`` is a hash."""
+    """(key, line_no, template) for every line with a recurring template; ``template`` is a hash of one."""
     lines = keyed_texts(docs).select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth)).alias("leaf")
@@ -106,17 +112,134 @@ def _wordings(placed: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFr
 
 
 def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(wording, template) for the wordings whose template recurs."""
-    n_fields, text_hash = F.size("cells").alias("n_fields"), F.explode("texts").alias("text_hash")
-    cells = wordings.select("wording", "texts", "cells", n_fields).withColumn("cell", F.explode("cells")).drop("cells")
-    constants = _recurring(cells.select("cell", text_hash), "cell", tree).join(cells, "left_semi")
-    per_wording = constants.groupBy("wording", "texts", "n_fields")
-    templates = per_wording.agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-    n_constant, n_fields = F.size("cells"), F.col("n_fields")
-    is_similar = (n_constant >= tree.min_constant_fields) & (n_constant >= tree.similarity * n_fields)
-    templated = templates.where((n_constant == n_fields) | is_similar)
-    named = checkpoint(templated.select("wording", "texts", F.xxhash64("cells").alias("template")))
-    return _recurring(named.select("template", text_hash), "template", tree).join(named.drop("texts"), "left_semi")
+    """(wording, template) for the wordings with a recurring template.
+
+    Counting, and then merging with neighbours, settle most of them cheaply. The others are searched in full.
+    """
+    ranked = checkpoint(_ranked(wordings, tree))
+    counted = ranked.join(_by_counting(ranked, tree), "wording", "left")
+    tried = checkpoint(_by_neighbours(counted, tree))
+    is_open = F.col("template").isNull()
+    unsettled = SparseLookup(tried.where(is_open).select("wording"), ["wording"], salted=False)
+    return tried.where(~is_open).union(_by_search(unsettled.join(ranked, "left_semi"), ranked, tree))
+
+
+def _ranked(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The wordings that have the ``needed`` number of recurring ``cells``, with only those, the most widespread first.
+
+    ``spreads`` says how many wordings have each of them.
+    """
+    n_fields = F.size("cells")
+    n_similar = F.greatest(F.lit(max(tree.min_constant_fields, 1)), F.ceil(tree.similarity * n_fields))
+    sized = wordings.withColumn("needed", F.least(n_fields, n_similar).cast("int"))
+    cells = sized.select("wording", "texts", "needed", F.explode("cells").alias("cell"))
+    sightings = cells.select("cell", F.posexplode("texts").alias("number", "text_hash"))
+    spread = F.count_if(F.col("number") == 0).alias("spread")
+    counts = sightings.groupBy("cell").agg(spread, F.count_distinct("text_hash").alias("n_texts"))
+    recurring = SparseLookup(counts.where(F.col("n_texts") >= tree.min_documents).drop("n_texts"), ["cell"])
+    ranking = F.sort_array(F.collect_list(F.struct("spread", "cell")), asc=False).alias("ranking")
+    ranked = recurring.join(cells).groupBy("wording", "texts", "needed").agg(ranking)
+    arrays = {"cells": F.col("ranking.cell"), "spreads": F.col("ranking.spread")}
+    return ranked.where(F.size("ranking") >= F.col("needed")).withColumns(arrays).drop("ranking")
+
+
+def _by_counting(ranked: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(wording, template) where a wording gets to a recurring template by giving up its least widespread cells."""
+
+    def ends_tie(size: Column) -> Column:
+        return ~F.get("spreads", size - 1).eqNullSafe(F.get("spreads", size))
+
+    sizes = F.filter(F.sequence("needed", F.size("cells")), ends_tie)
+    templates = F.transform(sizes, lambda size: F.xxhash64(F.slice("cells", 1, size)))
+    forms = ranked.select("wording", "texts", F.explode(templates).alias("template"))
+    recurring = _recurring(forms.select("template", F.explode("texts").alias("text_hash")), "template", tree)
+    return recurring.join(forms.drop("texts"), "left_semi").groupBy("wording").agg(F.min("template").alias("template"))
+
+
+def _by_neighbours(counted: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(wording, template or null), where those without a template were merged with their neighbours in sorted order."""
+    block = F.pmod("wording", F.ceil(F.col("spreads")[0] / _WORDINGS_PER_BLOCK))
+    in_order = Window.partitionBy(F.col("cells")[0], block).orderBy("cells", "wording")
+    around = in_order.rowsBetween(-2 * tree.min_documents, 2 * tree.min_documents)
+    nearby = counted.withColumn("others", F.collect_list(F.struct("cells", "needed", "texts")).over(around))
+    merged = _merge_closest(F.transform("others", _difference), tree)
+    return nearby.select("wording", F.coalesce("template", merged).alias("template"))
+
+
+def _by_search(unsettled: DataFrame, ranked: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(wording, template) for each unsettled wording that shares a recurring template with any others at all."""
+    # Each template of a wording has a cell from outside its first ``needed - 1``.
+    rarest = unsettled.select("wording", F.explode(F.slice("cells", "needed", F.size("cells"))).alias("cell"))
+    others = ranked.select(F.col("wording").alias("other_wording"), F.struct("cells", "needed", "texts").alias("other"))
+    met = SparseLookup(rarest, ["cell"]).join(others.select("other_wording", F.explode("other.cells").alias("cell")))
+    pairs = met.select("wording", "other_wording").distinct().join(others, "other_wording").join(unsettled, "wording")
+    alike = pairs.withColumn("difference", _difference(F.col("other"))).where(_is_similar(F.col("difference")))
+    gathered = alike.groupBy("wording").agg(F.collect_set("difference").alias("differences")).join(unsettled, "wording")
+    template = F.coalesce(_merge_closest(F.col("differences"), tree), _merge_any(F.col("differences"), tree))
+    return checkpoint(gathered.select("wording", template.alias("template"))).dropna()
+
+
+def _alone() -> Column:
+    """A cluster of just the row's wording: which of its cells are ``lost``, how many are ``needed``, and ``texts``."""
+    return F.struct(F.array().cast("array<bigint>").alias("lost"), "needed", "texts")
+
+
+def _difference(other: Column) -> Column:
+    """What another wording brings to a cluster around the row's."""
+    lost = F.array_except("cells", other["cells"])
+    return F.struct(lost.alias("lost"), other["needed"].alias("needed"), other["texts"].alias("texts"))
+
+
+def _grown(cluster: Column, difference: Column) -> Column:
+    """The cluster with one more wording, or null if that adds no text or leaves too few cells constant."""
+    merged = F.struct(
+        F.array_union(cluster["lost"], difference["lost"]).alias("lost"),
+        F.greatest(cluster["needed"], difference["needed"]).alias("needed"),
+        F.array_union(cluster["texts"], difference["texts"]).alias("texts"),
+    )
+    return let(merged, lambda new: F.when(_is_similar(new) & (F.size(new["texts"]) > F.size(cluster["texts"])), new))
+
+
+def _is_similar(cluster: Column) -> Column:
+    return F.size("cells") - F.size(cluster["lost"]) >= cluster["needed"]
+
+
+def _closest_first(differences: Column) -> Column:
+    sized = F.transform(differences, lambda one: F.struct(F.size(one["lost"]).alias("size"), one.alias("difference")))
+    return F.sort_array(sized)["difference"]
+
+
+def _template_of(cluster: Column, tree: TemplateTree) -> Column:
+    """A hash of the cells that a cluster's wordings share, or null if they are in too few texts."""
+    return F.when(_recurs(cluster, tree), F.xxhash64(F.array_except("cells", cluster["lost"])))
+
+
+def _recurs(cluster: Column, tree: TemplateTree) -> Column:
+    return F.size(cluster["texts"]) >= tree.min_documents
+
+
+def _merge_closest(differences: Column, tree: TemplateTree) -> Column:
+    """The template, if any, that the row's wording gets to by taking in each other wording that still fits."""
+
+    def step(cluster: Column, difference: Column) -> Column:
+        return F.coalesce(F.when(~_recurs(cluster, tree), _grown(cluster, difference)), cluster)
+
+    return F.aggregate(_closest_first(differences), _alone(), step, lambda cluster: _template_of(cluster, tree))
+
+
+def _merge_any(differences: Column, tree: TemplateTree) -> Column:
+    """A template of the row's wording and any choice of the others; all choices are tried until one recurs."""
+
+    def step(clusters: Column, difference: Column) -> Column:
+        def kept(grown: Column) -> Column:
+            recurring = F.filter(grown, lambda cluster: _recurs(cluster, tree))
+            return F.when(F.size(recurring) > 0, recurring).otherwise(F.concat(clusters, grown))
+
+        grown = F.array_compact(F.transform(clusters, lambda cluster: _grown(cluster, difference)))
+        return F.when(_recurs(clusters[0], tree), clusters).otherwise(let(grown, kept))
+
+    start = F.array(_alone())
+    return F.aggregate(_closest_first(differences), start, step, lambda clusters: _template_of(clusters[0], tree))
 
 
 def _recurring(sightings: DataFrame, column: str, tree: TemplateTree) -> SparseLookup:

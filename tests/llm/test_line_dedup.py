@@ -1,39 +1,42 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from lanewise.llm import queries
 from lanewise.llm.line_dedup import DEFAULT_TREE, TemplateTree, drop_template_lines
-from tests.llm.support import by_id, corpus, prose, texts_in, words_in
+from tests.llm.support import by_id, corpus, edited, prose, texts_in, words_in
 from tests.support import rows_of, without_broadcasts
 
 
 def brute_force(texts: dict[int, str], tree: TemplateTree = DEFAULT_TREE) -> dict[int, str]:
-    """The same tree, built in memory from the tokens themselves."""
-
-    def cells_of(line: str) -> set[tuple]:
-        tokens = [None if re.search("[0-9]", token) else token for token in words_in(line)]
-        return {(len(tokens), *tokens[: tree.depth], place, token) for place, token in enumerate(tokens) if token}
-
-    def recurring(parts_of) -> set:
-        holders = defaultdict(set)
-        for text in texts.values():
-            for part in (part for line in text.split("\n") for part in parts_of(line)):
-                holders[part].add(text)
-        return {part for part, own in holders.items() if len(own) >= tree.min_documents}
-
-    def templates_of(line: str) -> set[frozenset]:
-        cells = cells_of(line)
-        shared = cells & constants
-        similar = len(shared) >= max(tree.min_constant_fields, tree.similarity * len(cells))
-        return {frozenset(shared)} if shared and (shared == cells or similar) else set()
-
-    constants = recurring(cells_of)
-    templates = recurring(templates_of)
+    """Tries as a template whatever any lines of a leaf have in common, without counting fields."""
+
+    def fits(cells: frozenset, template: frozenset) -> bool:
+        similar = len(template) >= max(tree.min_constant_fields, tree.similarity * len(cells))
+        return template == cells or (similar and template < cells)
+
+    leaves = defaultdict(lambda: defaultdict(set))
+    for text in texts.values():
+        for line in text.split("\n"):
+            tokens = [None if re.search("[0-9]", token) else token for token in words_in(line)]
+            if cells := frozenset((place, token) for place, token in enumerate(tokens) if token):
+                leaves[len(tokens), *tokens[: tree.depth]][cells].add((text, line))
+
+    dropped = set()
+    for leaf in leaves.values():
+        templates = set()
+        for cells in leaf:
+            templates |= {cells, *(cells & other for other in templates if fits(cells, cells & other))}
+        for template in templates:
+            fitting = [holder for cells, holders in leaf.items() if fits(cells, template) for holder in holders]
+            if len({text for text, _ in fitting}) >= tree.min_documents:
+                dropped |= {line for _, line in fitting}
     return {
-        number: "\n".join(line for line in text.split("\n") if not templates_of(line) & templates)
-        for number, text in texts.items()
+        number: "\n".join(line for line in text.split("\n") if line not in dropped) for number, text in texts.items()
     }
 
 
@@ -74,6 +77,48 @@ def test_long_lines_are_compared_token_by_token(spark):
     assert [row.dropped_lines for row in found.values()] == [[0, 1]] * 5
 
 
+def bylines(count: int, choices: int) -> list[str]:
+    """Lines of one template, whose names and topics are each drawn from so many choices."""
+    names, topics = ([prose((kind, number), 1) for number in range(choices)] for kind in ("name", "topic"))
+    choose = random.Random(0).choice
+    return [f"Posted by {choose(names)} in {choose(topics)} with no comments" for _ in range(count)]
+
+
+def surviving(spark, lines: list[str]) -> list[str]:
+    """The lines that stay when each heads a text of its own."""
+    docs = corpus(spark, [f"{line}\n{number}" for number, line in enumerate(lines)])
+    found = by_id(drop_template_lines(docs), "dropped_lines")
+    return [line for number, line in enumerate(lines) if found[number] != ([0],)]
+
+
+@pytest.mark.parametrize("documents", [500, 5_000, 20_000])
+def test_a_template_is_found_although_its_variable_values_recur(spark, documents):
+    assert len(surviving(spark, bylines(documents, 1_000))) == 0
+
+
+def test_a_rare_template_is_found_in_the_leaf_of_a_common_one(spark):
+    names = [prose(("name", number), 1) for number in range(20)]
+    rare = [f"Posted by {name} on behalf of the editors" for name in names[:5]]
+    unlike = [f"Posted by {name} {prose(number, 5)}" for number, name in enumerate(names * 10)]
+    assert surviving(spark, [*bylines(500, 20), *rare, *unlike]) == unlike
+
+
+def test_a_line_fits_a_template_that_is_rarer_than_its_variable_value(spark):
+    names = [prose(("name", 0), 1), *prose("guests", 5).split()]
+    rare = [f"Posted by {name} on behalf of the editors" for name in names]
+    assert surviving(spark, [*bylines(500, 20), *rare]) == []
+
+
+def test_lines_that_vary_in_different_places_equal_brute_force(spark):
+    choose, words = random.Random(0), [*prose("few", 3).split(), "7"]
+    lines = [edited(prose(number % 6, 30), 2 + number % 5, number) for number in range(90)]
+    lines += [" ".join(["See", "also", *choose.choices(words, k=9)]) for _ in range(150)]
+    texts = {number: "\n".join(lines[number::120]) for number in range(120)}
+    found = by_id(drop_template_lines(corpus(spark, texts.values())))
+    assert {number: row.kept_text for number, row in found.items()} == brute_force(texts)
+    assert 0 < sum(len(row.dropped_lines) for row in found.values()) < len(lines)
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     rows = [*((number, "reprinted\narticle") for number in range(3)), (3, "chorus\nchorus"), (4, None)]
     rows += [(None, "menu\nfirst"), (None, "menu\nfirst"), (None, "menu")]
