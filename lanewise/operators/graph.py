@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise.operators.lookup import Lookup, SparseLookup
 from lanewise.operators.rows import having, union_all
-from lanewise.session import checkpoint, checkpoint_measured
+from lanewise.session import checkpoint, checkpoint_measured, checkpoints_as_tables
 
 # The ways found so far are merged into one table whenever this many passes have added to them.
 _PASSES_PER_MERGE = 8
@@ -26,6 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every place merges into its neighbour of least hash, itself included. That shrinks
     the graph by a constant factor whatever its shape, so even a long chain takes few passes.
     """
+    with checkpoints_as_tables(links.sparkSession):
+        return _merge_neighbours(links)
+
+
+def _merge_neighbours(links: DataFrame) -> DataFrame:
     edges, remaining = _undirected(links.select("origin", "destination").toDF("component", "other"))
     members = edges.select(F.col("component").alias("place"), "component").distinct()
     for seed in count():
@@ -60,7 +65,12 @@ def cheapest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
     costs only logarithmically many passes. A pass then stores just the ways that it offers, and shuffles
     neither the links nor the known ways except for those of the places that it reaches.
     """
-    outgoing = Lookup(_with_shortcuts(links).withColumnRenamed("origin", "place"), ["place"])
+    with checkpoints_as_tables(links.sparkSession):
+        return _follow(_with_shortcuts(links), starts)
+
+
+def _follow(hops: DataFrame, starts: DataFrame) -> DataFrame:
+    outgoing = Lookup(hops.withColumnRenamed("origin", "place"), ["place"])
     no_way_yet = F.struct(F.lit(0).cast("long").alias("cost"), F.lit(0).alias("links"))
     offers = SparseLookup(starts.select("place", no_way_yet.alias("way")).distinct(), ["place"])
     known = [offers.table.limit(0)]
@@ -90,7 +100,8 @@ def _with_shortcuts(links: DataFrame) -> DataFrame:
     """(origin, destination, cost, links): the links, and hops over 2, 4, 8 ... links where there is no turning.
 
     A hop leaves its origin for ``second``, and unless it turns back it can only go on to ``following``.
-    Two hops that fit together make one of twice the length.
+    Two hops that fit together make one of twice the length, unless the ``least`` place that they leave is the
+    same. They have then gone round a ring, which no cheapest way does.
     """
     roads = links.where(F.col("origin") != F.col("destination")).groupBy("origin", "destination")
     roads = roads.agg(F.min("cost").cast("long").alias("cost"), F.lit(1).alias("links"))
@@ -98,16 +109,16 @@ def _with_shortcuts(links: DataFrame) -> DataFrame:
     narrow = exits.toDF("destination", "exits", "low", "high").where(F.col("exits") <= 2)
     ahead = F.array_except(F.array("low", "high"), F.array("origin"))
     ends = (F.col("destination").alias("second"), F.when(F.size(ahead) == 1, ahead[0]).alias("following"))
-    hops = roads.join(narrow, "destination", "left").select(*roads.columns, *ends)
-    hops, unfinished, total = checkpoint_measured(hops, F.count("following"), F.count("*"))
+    hops = roads.join(narrow, "destination", "left").select(*roads.columns, *ends, F.col("origin").alias("least"))
+    hops, unfinished = checkpoint_measured(hops, F.count("following"))
     levels = [hops]
-    # Only on a ring could a hop grow longer than all the links together.
-    while unfinished and 2 ** len(levels) <= total:
+    while unfinished:
         next_hops = hops.select("origin", "second", F.struct("*")).toDF("via", "then", "next")
         fits = (F.col("destination") == F.col("via")) & (F.col("following") == F.col("then"))
         sums = ((F.col(name) + F.col(f"next.{name}")).alias(name) for name in ("cost", "links"))
-        doubled = having(hops, "following").join(next_hops, fits)
-        doubled = doubled.select("origin", "next.destination", *sums, "second", "next.following")
+        least = F.least("least", "next.least").alias("least")
+        doubled = having(hops, "following").join(next_hops, fits).where(F.col("least") != F.col("next.least"))
+        doubled = doubled.select("origin", "next.destination", *sums, "second", "next.following", least)
         hops, unfinished = checkpoint_measured(doubled, F.count("following"))
         levels.append(hops)
     return union_all(levels).select(*roads.columns)
