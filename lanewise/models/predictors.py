@@ -84,10 +84,13 @@ class DurationModel(_Predictor):
         regression = LinearRegression(weightCol="weight", regParam=1e-6, solver="normal")
         return cls(baselines, *_fit_weights(regression, grid, features, neutral_labels=[0.0]))
 
-    def score(self, readings: DataFrame) -> DataFrame:
-        """Add the features and ``predicted_duration`` to the timed readings of known routes."""
+    def score(self, readings: DataFrame, period: Column | None = None) -> DataFrame:
+        """Add the features and ``predicted_duration`` to the timed readings of known routes.
+
+        To total the scores per route and ``period`` afterwards, name it here; see :meth:`Lookup.join_sliced`.
+        """
         predicted = F.col("median_duration") * F.exp(F.col("pace") + self._linear_score())
-        return _with_features(readings, self.baselines).withColumn("predicted_duration", predicted)
+        return _with_features(readings, self.baselines, period).withColumn("predicted_duration", predicted)
 
     @staticmethod
     def evaluate(scored: DataFrame) -> dict[str, float | None]:
@@ -138,7 +141,7 @@ def _congested() -> Column:
     return F.col("duration") >= CONGESTION_FACTOR * F.col("median_duration")
 
 
-def _with_features(readings: DataFrame, baselines: Lookup) -> DataFrame:
+def _with_features(readings: DataFrame, baselines: Lookup, period: Column | None = None) -> DataFrame:
     flag = F.trim("rsi_flag")
     stretch = F.col("distance").cast("double") / F.col("usual_distance")
     features = {
@@ -150,7 +153,9 @@ def _with_features(readings: DataFrame, baselines: Lookup) -> DataFrame:
         "detour": F.when(stretch.between(DETOUR_FACTOR, _MAX_DETOUR), F.log(stretch)),
     }
     numbers = {name: F.zeroifnull(value.cast("double")) for name, value in features.items()}
-    return baselines.join(readings.drop("temp", "realfeel", "aqi")).withColumns(numbers)
+    needed = readings.drop("temp", "realfeel", "aqi")
+    joined = baselines.join(needed) if period is None else baselines.join_sliced(needed, period)
+    return joined.withColumns(numbers)
 
 
 def _on_grid(features: tuple[str, ...]) -> list[Column]:
