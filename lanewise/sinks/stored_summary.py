@@ -9,17 +9,18 @@ from lanewise.session import checkpoint
 from lanewise.sinks.layer import Load, days_of
 
 
-def add_to_summary(load: Load, summary: Summary, additions: DataFrame) -> int:
+def add_to_summary(load: Load, summary: Summary, additions: DataFrame, *, rebalance: bool = True) -> int:
     """Update the stored groups that ``additions`` touch and insert the others; return the rows written.
 
     ``additions`` is the same summary of the new readings alone. Of a summary kept by day, only the
     touched days are read and rewritten. One that is stored as partial rows is merely appended to.
+    Pass ``rebalance=False`` for additions that already come grouped by day.
     """
     name = summary.table.name
     if load.layer.tables[name].fold:
-        return load.append(name, additions)
+        return load.append(name, additions, rebalance=rebalance)
     if not load.base.parts_of(name):
-        return load.replace(name, additions)
+        return load.replace(name, additions, rebalance=rebalance)
     if not summary.table.by_day:
         return load.replace(name, summary.combine(load.base.read_stored(name), additions))
     additions = checkpoint(additions)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.functions.clock import HOUR, hour_number, moment_to_timestamp, timestamp_to_date
 from lanewise.operators.rows import having
+from lanewise.operators.sizing import dealt_by_range
 from lanewise.operators.summaries import SLIDING, Summary
 from lanewise.sinks.layer import Layer, Load
 from lanewise.sinks.stored_summary import add_to_summary
@@ -36,16 +37,17 @@ def maintain_sliding_windows(readings: DataFrame, store: Layer, trigger: Trigger
     """Keep :func:`sliding_windows` of a stream of typed readings current in ``store``."""
 
     def add_batch(load: Load, batch: DataFrame) -> None:
-        add_to_summary(load, SLIDING, sliding_windows(batch))
+        add_to_summary(load, SLIDING, sliding_windows(batch), rebalance=False)
 
     return deliver(readings.select("date", "time", "route_code", "duration"), store, add_batch, trigger)
 
 
 def sliding_windows(readings: DataFrame, window_hours: int = WINDOW_HOURS) -> DataFrame:
-    """Each route's travel times in windows of ``window_hours`` that start at every full hour."""
+    """Each route's travel times in windows of ``window_hours`` that start at every full hour, grouped by day."""
     timed = having(readings, "date", "time", "route_code").withColumn("hour", hour_number())
     starts = F.array(*(F.col("hour") - hours_back for hours_back in range(window_hours)))
-    totals = SLIDING.totals(timed.withColumn("start", F.explode(starts)), "route_code", "start")
+    windowed = timed.select("route_code", "duration", F.explode(starts).alias("start"))
+    totals = SLIDING.totals(dealt_by_range(windowed, "start", "route_code"), "route_code", "start")
     window_start = moment_to_timestamp(F.col("start") * HOUR)
     windows = totals.withColumns({"window_start": window_start, "date": timestamp_to_date(window_start)})
     return SLIDING.with_means(windows)
