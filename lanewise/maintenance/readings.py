@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import moment, moment_to_timestamp, second_of_day
 from lanewise.operators.lookup import Lookup
 from lanewise.operators.rows import apply_types, having, union_all
+from lanewise.operators.sizing import dealt_by_range
 from lanewise.schemas import SILVER_TRAFFIC
 from lanewise.sinks.layer import Layer, days_of
 
@@ -45,8 +46,12 @@ def upsert_observations(silver: Layer, feed: DataFrame, batch: str | None = None
 
 
 def distinct_readings(traffic: DataFrame) -> DataFrame:
-    """Each reading once, with its number of ``copies``. Times compare in whole seconds; weather is ignored."""
-    readings = traffic.withColumn("time", second_of_day()).groupBy(*SILVER_TRAFFIC.columns)
+    """Each reading once, with its number of ``copies``. Times compare in whole seconds; weather is ignored.
+
+    The rows come grouped by day.
+    """
+    keys = SILVER_TRAFFIC.columns
+    readings = dealt_by_range(traffic.withColumn("time", second_of_day()).select(*keys), *keys).groupBy(*keys)
     return readings.agg(F.count("*").alias("copies")).withColumn("time", moment_to_timestamp("time"))
 
 
@@ -57,6 +62,6 @@ def dedupe_observations(silver: Layer, traffic: DataFrame | None = None) -> int:
     """
     with silver.load() as load:
         inflated = load.base.read("traffic") if traffic is None else traffic
-        removed = inflated.count() - load.replace("traffic", distinct_readings(inflated))
+        removed = inflated.count() - load.replace("traffic", distinct_readings(inflated), rebalance=False)
     log.info("removed %d repeated readings", removed)
     return removed

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.data_folder import DataFolder
+from lanewise.maintenance.readings import distinct_readings
 from lanewise.operators import sizing
 from lanewise.streaming.summaries import sliding_windows
 from tests.support import write_tables
@@ -29,3 +30,7 @@ def assert_bounded(rows, total: int) -> None:
 
 def test_sliding_windows_are_totalled_in_tasks_of_bounded_size(busy_day):
     assert_bounded(sliding_windows(busy_day.traffic), 2 * READINGS)
+
+
+def test_readings_are_deduplicated_in_tasks_of_bounded_size(busy_day):
+    assert_bounded(distinct_readings(busy_day.traffic), READINGS)
