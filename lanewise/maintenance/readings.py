@@ -11,11 +11,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import moment, moment_to_timestamp, second_of_day
-from lanewise.operators.lookup import Lookup
+from lanewise.functions.clock import format_date, moment, moment_to_timestamp, second_of_day
+from lanewise.operators.lookup import SparseLookup, store
 from lanewise.operators.rows import apply_types, having, union_all
 from lanewise.operators.sizing import dealt_by_range
 from lanewise.schemas import SILVER_TRAFFIC
+from lanewise.sinks.files import gathered_by_day
 from lanewise.sinks.layer import Layer, days_of
 
 log = logging.getLogger(__name__)
@@ -34,15 +35,18 @@ def upsert_observations(silver: Layer, feed: DataFrame, batch: str | None = None
         return 0
     offers = having(apply_types(feed), "date", "time", "route_code").groupBy("date", "time", "route_code")
     latest = offers.agg(F.max_by(F.struct("duration", "distance"), F.struct("arrived_at", "line_id")).alias("latest"))
-    winners = Lookup(latest.select("date", "time", "route_code", "latest.*", moment().alias("moment")), key)
-    days = days_of(winners.table)
+    winners = store(latest.select("date", "time", "route_code", "latest.*")).rows.withColumn("moment", moment())
+    days = days_of(winners)
     with silver.load() as load:
         load.marks |= marks
         stored = load.base.read_stored("traffic", days).withColumn("moment", moment())
-        kept = winners.join(stored, "left_anti").withColumn("outcome", F.lit("kept"))
-        replaced = winners.join(stored.select(*key), "left_semi").distinct().withColumn("outcome", F.lit("updated"))
-        merged = winners.table.join(replaced, key, "left").fillna("inserted", "outcome")
-        return load.replace_days("traffic", days, union_all([kept, merged]))
+        # Only winners on stored days can replace anything. The rows that they spare stay grouped by day.
+        on_stored_day = format_date().isin(days & load.base.days_of("traffic"))
+        rivals = SparseLookup(winners.where(on_stored_day).select(*key), key, salted=False)
+        kept = rivals.join(stored, "left_anti").withColumn("outcome", F.lit("kept"))
+        replaced = rivals.join(stored.select(*key), "left_semi").distinct().withColumn("outcome", F.lit("updated"))
+        merged = winners.join(replaced, key, "left").fillna("inserted", "outcome")
+        return load.replace_days("traffic", days, union_all([kept, gathered_by_day(merged)]), rebalance=False)
 
 
 def distinct_readings(traffic: DataFrame) -> DataFrame:

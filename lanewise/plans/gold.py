@@ -100,7 +100,8 @@ def _monthly_hours(gold: Layer, latest: Snapshot) -> DataFrame:
         months = set(map(_month_of, latest.days_changed_since(taken, "traffic")))
         days = {day for day in latest.days_of("traffic") if _month_of(day) in months}
         keys = F.trunc("date", "month").alias("date"), "route_code", hour_of_day()
-        load.replace_days(MONTHLY_HOURS.name, months, HOURLY.totals(latest.read_stored("traffic", days), *keys))
+        totals = HOURLY.totals(latest.read_stored("traffic", days), *keys)
+        load.replace_days(MONTHLY_HOURS.name, months, totals, rebalance=False)
         load.marks[READINGS_MARK] = latest.load_no
     return store.latest().read_stored(MONTHLY_HOURS.name)
 

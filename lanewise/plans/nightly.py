@@ -16,6 +16,7 @@ from lanewise.plans.bronze import csv_sources, update_bronze
 from lanewise.plans.gold import update_gold
 from lanewise.plans.silver import update_silver
 from lanewise.plans.warehouse import Warehouse
+from lanewise.sinks.files import needs_gathering, unsorted_writes
 from lanewise.sources import Source
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,12 @@ def run(warehouse: Warehouse, feed: DataFrame, routes_folder: str | None = None,
 
 
 def import_history(warehouse: Warehouse, history: Source) -> None:
-    """Start a warehouse from typed ``traffic`` and ``routes`` tables that predate its landing zone."""
-    warehouse.bronze.publish({name: history.read(name) for name in warehouse.bronze.tables})
-    update_silver(warehouse.bronze, warehouse.silver)
+    """Start a warehouse from typed ``traffic`` and ``routes`` tables that predate its landing zone.
+
+    The readings are shuffled only if their days are too scattered to be written as they lie.
+    """
+    contents = {name: history.read(name) for name in warehouse.bronze.tables}
+    with unsorted_writes(warehouse.spark):
+        warehouse.bronze.publish(contents, rebalance=needs_gathering(contents["traffic"]))
+        update_silver(warehouse.bronze, warehouse.silver)
     update_gold(warehouse.silver, warehouse.gold)
