@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.data_folder import DataFolder
 from lanewise.errors import EmptyBatchError
 from lanewise.operators import routes, rows, summaries
+from lanewise.operators.sizing import tasks_for
 from lanewise.schemas import SILVER_ROUTES
 
 log = logging.getLogger(__name__)
@@ -73,9 +74,10 @@ def listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repartition_for_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings dealt evenly to one task per core, whatever the sizes of the files they came from."""
-    cores = spark.sparkContext.defaultParallelism
-    return rows.with_time_text(rows.spread_over(DataFolder(spark, data_dir).traffic, cores))
+    """The readings dealt evenly to tasks of bounded size, at least one per core, whatever files they came from."""
+    traffic = DataFolder(spark, data_dir).traffic
+    writers = max(tasks_for(traffic), spark.sparkContext.defaultParallelism)
+    return rows.with_time_text(rows.spread_over(traffic, writers))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

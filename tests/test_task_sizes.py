@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.data_folder import DataFolder
 from lanewise.maintenance.readings import distinct_readings
 from lanewise.operators import sizing
+from lanewise.operators.queries import repartition_for_write
 from lanewise.streaming.summaries import sliding_windows
 from tests.support import write_tables
 
@@ -34,3 +35,7 @@ def test_sliding_windows_are_totalled_in_tasks_of_bounded_size(busy_day):
 
 def test_readings_are_deduplicated_in_tasks_of_bounded_size(busy_day):
     assert_bounded(distinct_readings(busy_day.traffic), READINGS)
+
+
+def test_readings_are_dealt_to_writers_of_bounded_size(spark, busy_day):
+    assert_bounded(repartition_for_write(spark, busy_day.path), READINGS)
