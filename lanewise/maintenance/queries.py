@@ -62,7 +62,7 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrections_to_gold(spark: SparkSession, data_dir: str, second_run: dt.date = dt.date(2024, 1, 9)) -> DataFrame:
     """Correct silver in two runs and repeat the first, compacting after each; return gold's hourly summary."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
-    import_history(warehouse, data)
+    import_history(warehouse, data, expect_corrections=True)
     is_early = timestamp_to_date("arrived_at") < second_run.isoformat()
     for batch, arrivals in (("first", is_early), ("second", ~is_early), ("first", is_early)):
         upkeep.apply_corrections(warehouse, data.feed.where(arrivals), batch, new_days=True)

@@ -45,19 +45,24 @@ def _publish_summaries(traffic: DataFrame, routes: DataFrame, target: Target) ->
     return counts
 
 
-def update_gold(silver: Layer, gold: Layer) -> dict[str, int]:
+def update_gold(silver: Layer, gold: Layer, *, expect_corrections: bool = False) -> dict[str, int]:
     """Bring gold level with silver without reading the whole history, and return the rows written per table.
 
     - New readings are summarised alone and added to the stored summaries.
     - A new route list renames the stored groups.
     - A correction can undo any extreme, so its days are summarised again, and its months for the hourly summary.
+
+    With ``expect_corrections``, the first load adds up the hourly summary from totals by month and keeps those.
+    Otherwise the first correction has to read all of silver again to make them.
     """
     latest = silver.latest()
     renamed = _follow_route_list(gold, latest)
     with temporary_checkpoints(gold.root / "_work"), gold.load() as load:
         taken = silver.snapshot(load.marks.get(READINGS_MARK, 0))
         load.marks |= {READINGS_MARK: latest.load_no, _NAMES_MARK: latest.load_no}
-        updated = side_by_side(gold.spark, lambda name: _catch_up(load, SUMMARIES[name], taken, latest), SUMMARIES)
+        updated = side_by_side(
+            gold.spark, lambda name: _catch_up(load, SUMMARIES[name], taken, latest, expect_corrections), SUMMARIES
+        )
     return {name: rows + renamed.get(name, 0) for name, rows in updated.items()}
 
 
@@ -76,10 +81,12 @@ def _follow_route_list(gold: Layer, latest: Snapshot) -> dict[str, int]:
         return side_by_side(gold.spark, rename, SUMMARIES)
 
 
-def _catch_up(load: Load, summary: Summary, taken: Snapshot, latest: Snapshot) -> int:
+def _catch_up(load: Load, summary: Summary, taken: Snapshot, latest: Snapshot, expect_corrections: bool) -> int:
     """Carry into one summary what has happened to silver's readings between two snapshots."""
     name, routes = summary.table.name, latest.read("routes")
     if not taken.load_no:
+        if summary is HOURLY and expect_corrections:
+            return load.replace(name, _hourly_from_months(load.layer, latest, routes))
         return load.replace(name, summary.of(latest.read("traffic"), routes))
     days = latest.days_changed_since(taken, "traffic")
     if not days:
@@ -88,8 +95,12 @@ def _catch_up(load: Load, summary: Summary, taken: Snapshot, latest: Snapshot) -
         return add_to_summary(load, summary, summary.of(latest.layer.read_parts("traffic", added), routes))
     if summary is DAILY:
         return load.replace_days(name, days, DAILY.of(latest.read_stored("traffic", days), routes))
-    months = _monthly_hours(load.layer, latest)
-    return load.replace(name, HOURLY.named(HOURLY.regroup(months, *HOURLY.unnamed_keys), routes))
+    return load.replace(name, _hourly_from_months(load.layer, latest, routes))
+
+
+def _hourly_from_months(gold: Layer, latest: Snapshot, routes: DataFrame) -> DataFrame:
+    """The hourly summary of all of silver, added up from its totals by month."""
+    return HOURLY.named(HOURLY.regroup(_monthly_hours(gold, latest), *HOURLY.unnamed_keys), routes)
 
 
 def _monthly_hours(gold: Layer, latest: Snapshot) -> DataFrame:

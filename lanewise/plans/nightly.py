@@ -52,13 +52,14 @@ def run(warehouse: Warehouse, feed: DataFrame, routes_folder: str | None = None,
     return report
 
 
-def import_history(warehouse: Warehouse, history: Source) -> None:
+def import_history(warehouse: Warehouse, history: Source, *, expect_corrections: bool = False) -> None:
     """Start a warehouse from typed ``traffic`` and ``routes`` tables that predate its landing zone.
 
-    The readings are shuffled only if their days are too scattered to be written as they lie.
+    The readings are shuffled only if their days are too scattered to be written as they lie. Pass
+    ``expect_corrections`` to spare the first correction a second pass over the history.
     """
     contents = {name: history.read(name) for name in warehouse.bronze.tables}
     with unsorted_writes(warehouse.spark):
         warehouse.bronze.publish(contents, rebalance=needs_gathering(contents["traffic"]))
         update_silver(warehouse.bronze, warehouse.silver)
-    update_gold(warehouse.silver, warehouse.gold)
+    update_gold(warehouse.silver, warehouse.gold, expect_corrections=expect_corrections)
