@@ -60,7 +60,7 @@ def run_nightly(args: Namespace) -> dict:
     """Land the day before the run date and carry all that is new through to gold; safe to run again."""
     warehouse, day = _warehouse(args), landing.batch_day(args.run_date)
     feed = feeds.feed_rows(_downloads(args), day)
-    report = asdict(nightly.run(warehouse, feed, args.routes, through="bronze" if args.database else "gold"))
+    report = asdict(nightly.run(warehouse, feed, args.routes, through="bronze" if args.database else "gold", day=day))
     if args.database:
         in_database = DatabaseWarehouse(_layer(args, "silver"), _layer(args, "gold"))
         report["database"] = in_database.add_new_days(warehouse.bronze.latest())

@@ -7,6 +7,7 @@ stopped anywhere is finished by running it again, and a run with nothing to do w
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
@@ -32,11 +33,19 @@ class RunReport:
     written_rows: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
-def run(warehouse: Warehouse, feed: DataFrame, routes_folder: str | None = None, *, through: str = "gold") -> RunReport:
+def run(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    routes_folder: str | None = None,
+    *,
+    through: str = "gold",
+    day: dt.date | None = None,
+) -> RunReport:
     """Land the days of ``feed`` and carry them through the layers; the first stage that fails ends the run.
 
     ``routes_folder`` holds the route list as CSV; without it the warehouse keeps the list it has.
-    ``through`` names the last stage to run.
+    ``through`` names the last stage to run. If ``feed`` has been cut to one ``day``, name it: once that day
+    is landed, a restart goes on without reading the feed again.
     """
     updates = {
         "bronze": lambda: update_bronze(csv_sources(warehouse.landing, routes_folder), warehouse.bronze),
@@ -44,7 +53,7 @@ def run(warehouse: Warehouse, feed: DataFrame, routes_folder: str | None = None,
         "gold": lambda: update_gold(warehouse.silver, warehouse.gold),
     }
     layers = STAGES[1 : STAGES.index(through) + 1]
-    report = RunReport(warehouse.landing.land(feed))
+    report = RunReport(warehouse.landing.land(feed, day=day.isoformat() if day else None))
     log.info("landed days: %s", report.landed_days)
     for layer in layers:
         report.written_rows[layer] = updates[layer]()
