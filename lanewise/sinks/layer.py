@@ -30,7 +30,7 @@ from lanewise.operators.rows import conform, no_rows, union_all
 from lanewise.schemas import Table
 from lanewise.session import scratch_dir, side_by_side
 from lanewise.sinks.checks import WriteCheck
-from lanewise.sinks.files import gathered_by_day, write_parquet
+from lanewise.sinks.files import counting_reader, gathered_by_day, write_parquet
 from lanewise.sinks.layer_views import LOAD_RECORDS, LayerViews
 
 log = logging.getLogger(__name__)
@@ -155,13 +155,17 @@ class Layer:
         staged = self.root / name / f"load_no={part.load_no}"
         return staged / f"date={part.day or _NULL_PARTITION}" if self.tables[name].by_day else staged
 
-    def read_parts(self, name: str, parts: Iterable[Part]) -> DataFrame:
-        """The stored columns of some of a table's folders."""
+    def read_parts(self, name: str, parts: Iterable[Part], *, to_count: bool = False) -> DataFrame:
+        """The stored columns of some of a table's folders.
+
+        Pass ``to_count`` if only the number of rows is wanted. Spark then adds up one figure per file.
+        """
         table = self.tables[name]
         folders = sorted(self.folder_of(name, part).path for part in parts)
         if not folders:
             return no_rows(self.spark, table)
-        reader = self.spark.read.schema(table.schema).option("basePath", (self.root / name).path)
+        reader = counting_reader(self.spark) if to_count else self.spark.read
+        reader = reader.schema(table.schema).option("basePath", (self.root / name).path)
         return reader.parquet(*folders).select(*table.stored_types)
 
 
@@ -269,9 +273,9 @@ class Load:
         """Take whole days out of the table. Their files stay, for readers of earlier snapshots."""
         self.parts[name] = frozenset(part for part in self.parts.get(name, ()) if part.day not in days)
 
-    def read_staged(self, name: str) -> DataFrame:
+    def read_staged(self, name: str, *, to_count: bool = False) -> DataFrame:
         """What this load has written to a table, read back from its files."""
-        return self.layer.read_parts(name, self._staged[name])
+        return self.layer.read_parts(name, self._staged[name], to_count=to_count)
 
     def commit(self) -> None:
         """Make all changes visible at once. A load that changed nothing leaves no trace."""
@@ -303,7 +307,7 @@ class Load:
             stored = stored.sortWithinPartitions(*table.partition_columns, table.sorted_by)
         write_parquet(check.watch(stored), folder.path, *table.partition_columns)
         self._staged[name] = self.layer.parts_in(table, self.load_no)
-        return check.verify(self.read_staged(name).count())
+        return check.verify(self.read_staged(name, to_count=True).count())
 
     def _require_turn(self) -> None:
         """Refuse to go on if this load's number, and with it its folders, now belongs to a published load."""
