@@ -10,7 +10,7 @@ from lanewise.operators.lookup import Lookup
 from lanewise.operators.quantiles import exact_median, exact_quantiles
 from lanewise.operators.rows import having, measured
 from lanewise.operators.timeline import number_runs
-from lanewise.session import checkpoint
+from lanewise.session import checkpoint_partitioned, shuffle_partitions
 
 # A route is congested at this multiple of its median travel time, and off its way at this multiple
 # of its usual distance.
@@ -25,14 +25,29 @@ def congestion_episodes(traffic: DataFrame, factor: float = CONGESTION_FACTOR, m
     the first or last moment of their day are compared across days.
     """
     readings = measured(traffic, "date", "time")
-    moments = checkpoint(readings.groupBy("route_code", moment().alias("moment")).agg(F.max("duration").alias("value")))
-    medians = Lookup(exact_median(moments, ["route_code"], "value", "median"), ["route_code"])
-    judged = medians.join(moments).withColumns(
-        {"day": F.floor(F.col("moment") / DAY), "congested": F.col("value") >= factor * F.col("median")}
-    )
+    moments = checkpoint_partitioned(_moments_by_day(readings))
+    medians = Lookup(exact_median(moments, ["route_code"], "value", "median"), ["route_code"], salted=False)
+    # The moments stay where they are. A median travels to them in one row for each day that has a jam.
+    route_day, congested = ["route_code", "day"], F.col("value") >= factor * F.col("median")
+    peaks = moments.groupBy(*route_day).agg(F.max("value").alias("value"))
+    jammed_days = medians.join(peaks).where(congested).drop("value")
+    judged = moments.join(jammed_days.hint("merge"), route_day).withColumn("congested", congested)
     return _joined_across_midnight(_runs_within_days(judged, max_pause), max_pause)
 
 
+def _moments_by_day(readings: DataFrame) -> DataFrame:
+    """One row per route and moment, dealt and sorted by route and day.
+
+    Repeats are merged before the sort, so a task holds at most one row per second of even the busiest route's day.
+    """
+    day = F.floor(F.col("moment") / DAY)
+    # A task holds its rows in both phases of the grouping and in the sort, so it gets under a third of the usual share.
+    tasks = 4 * shuffle_partitions(readings.sparkSession)
+    dealt = readings.select("route_code", moment().alias("moment"), "duration").repartition(tasks, "route_code", day)
+    moments = dealt.withColumn("day", day).groupBy("route_code", "day", "moment").agg(F.max("duration").alias("value"))
+    return moments.sortWithinPartitions("route_code", "day")
+
+
 def _runs_within_days(judged: DataFrame, max_pause: int) -> DataFrame:
     """One row per run of congested moments inside one day, marked if it opens or closes that day."""
     route_day = ["route_code", "day"]

congestion_episodes: shuffle the readings only once

Symptom: Finding jams shuffled over five times the size of the traffic table.
Evidence: On 0.07 GB, nearly every reading moved three times: to merge repeats (118 MB), to meet its route's median (107 MB) and to be sorted by day (111 MB).
Fix: Readings are dealt once by route and day and stay there. Medians travel to them in one row per day that has a jam, with no new broadcast. One task now merges all repeats of a route's day, holding at most one row per second.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1108 -> 1231 s, shuffle 4.05 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 604 -> 403 MB; at 6 GB of input CPU 4540 -> 3509 s, shuffle 27.36 -> 10.25 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1009 -> 983 s, shuffle 2.85 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 604 -> 403 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from lanewise.folders import Folder, StagingFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 Result = TypeVar("Result")
 
@@ -60,6 +61,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_partitioned(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows that were dealt by some keys, so that joins and windows on those keys do not move them again.
+
+    A checkpoint of an adaptive plan forgets its partitioning and order, so this one job runs with a fixed plan.
+    """
+    conf = rows.sparkSession.conf
+    earlier = conf.get(ADAPTIVE_SETTING)
+    conf.set(ADAPTIVE_SETTING, "false")
+    try:
+        return checkpoint(rows)
+    finally:
+        conf.set(ADAPTIVE_SETTING, earlier)
+
+
 @contextmanager
 def checkpoints_in(folder: str) -> Iterator[None]:
     """Keep a block's checkpoints as tables in ``folder``, to give them a lifetime other than the shared folder's."""
