@@ -25,4 +25,6 @@ def add_to_summary(load: Load, summary: Summary, additions: DataFrame, *, rebala
         return load.replace(name, summary.combine(load.base.read_stored(name), additions))
     additions = checkpoint(additions)
     days = days_of(additions)
-    return load.replace_days(name, days, summary.combine(load.base.read_stored(name, days), additions))
+    if days & load.base.days_of(name):
+        additions = summary.combine(load.base.read_stored(name, days), additions)
+    return load.replace_days(name, days, additions)

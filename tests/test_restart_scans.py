@@ -1,4 +1,4 @@
-"""A restarted night's run reads the feed only while its day is still missing."""
+"""A restarted night's run reads the feed only while its day is still missing, and totals that day once."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ import datetime as dt
 
 import pytest
 
+from lanewise.data_folder import DataFolder
 from lanewise.definitions import sql_definition
+from lanewise.maintenance.summaries import merge_batch
+from lanewise.operators.summaries import DAILY, daily_route_summary
 from lanewise.plans import nightly
 from lanewise.plans.queries import resume_daily_run
 from lanewise.plans.warehouse import Warehouse
-from lanewise.sinks import landing_zone
-from tests.support import assert_same, feed_of, rows_of, run_sql, write_tables
+from lanewise.schemas import DAILY_SUMMARY
+from lanewise.sinks import landing_zone, layer
+from tests.support import assert_same, feed_of, plan_of, routes_of, rows_of, run_sql, traffic_of, write_tables
 
 DAY = dt.date(2024, 1, 15)
 # Made up for the test: a repeat, rows that lack a field, and a row of another day.
@@ -59,3 +63,32 @@ def test_a_day_that_was_staged_before_a_stop_is_moved_in_without_the_feed(spark,
         zone.land(feed, day=DAY.isoformat())
     assert zone.land(feed, day=DAY.isoformat()) == []
     assert (rows_of(zone.read(), "duration"), len(feed_scans)) == ([("20",)] * 2, 1)
+
+
+@pytest.mark.parametrize(("stored_day", "regrouped"), [("2024-01-01", False), ("2024-01-15", True)])
+def test_a_day_s_totals_are_regrouped_only_if_gold_holds_that_day(spark, tmp_path, monkeypatch, stored_day, regrouped):
+    plans, write = [], layer.write_parquet
+
+    def note_and_write(rows, path, *partition_by):
+        if f"/{DAILY_SUMMARY.name}/" in path:
+            plans.append(plan_of(rows))
+        write(rows, path, *partition_by)
+
+    data = DataFolder(spark, write_tables(tmp_path, traffic=[(stored_day, "08:00:00", "A", 10)]))
+    warehouse = Warehouse.scratch(spark)
+    nightly.import_history(warehouse, data)
+    monkeypatch.setattr(layer, "write_parquet", note_and_write)
+    nightly.run(warehouse, feed_of(spark, ODD_ROWS[:3]), day=DAY)
+    assert ["Aggregate" in plan for plan in plans] == [regrouped]
+    expected = daily_route_summary(warehouse.silver.read("traffic"), data.routes)
+    assert_same(warehouse.gold.read(DAILY_SUMMARY.name), expected)
+
+
+def test_batches_of_new_stored_null_and_no_days_add_up(spark):
+    # Made up for the test: a route that is listed twice, and repeated readings with and without a route.
+    routes, store, readings = routes_of(spark, [("A", "name")] * 2), layer.Layer.scratch(spark, DAILY_SUMMARY), []
+    for number, days in enumerate([["2024-01-01"], [None], [], [None, "2024-01-02"], ["2024-01-03"]]):
+        batch = [(day, None, code, 10, distance) for day in days for code in ("A", None) for distance in (1, 1, 2)]
+        merge_batch(store, DAILY, str(number), traffic_of(spark, batch), routes)
+        readings += batch
+    assert_same(store.read(DAILY_SUMMARY.name), daily_route_summary(traffic_of(spark, readings), routes))
